@@ -103,7 +103,8 @@ def rolling_active_users(spark: SparkSession, folder: str) -> DataFrame:
 
 def linked_accounts(spark: SparkSession, folder: str) -> DataFrame:
     """The groups of accounts that are linked, directly or through others, by shared sessions."""
-    return users.account_groups(RawTables(spark, folder).values(CLICKSTREAM))
+    logins = RawTables(spark, folder).values(CLICKSTREAM, "user_id", "session_id")
+    return users.account_groups(logins)
 
 
 def approx_active_users(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
@@ -127,4 +128,5 @@ def approx_heavy_hitters(spark: SparkSession, folder: str) -> DataFrame:
         "session_id": F.col("session_id"),
         "page": page_of(F.col("page_url")),
     }
-    return sketches.heavy_hitters(RawTables(spark, folder).values(CLICKSTREAM), keys)
+    clicks = RawTables(spark, folder).values(CLICKSTREAM, "user_id", "session_id", "page_url")
+    return sketches.heavy_hitters(clicks, keys)

@@ -66,3 +66,13 @@ def one_row_each(label: str, values: Mapping[Any, Mapping[str, Column]]) -> Colu
             )
         )
     )
+
+
+def once(value: Column) -> Column:
+    """A costly value as a column that is computed exactly once per row.
+
+    The optimizer copies an ordinary expression into every filter that uses it. With a parser that
+    multiplies the work, and the generated code outgrows what the JVM will compile. It can't look
+    into a generator, even one that yields a single value.
+    """
+    return F.explode(F.array(value))

@@ -14,6 +14,7 @@ _ISO_TIME = r"\A\d{4}-\d\d-\d\d(?:[T ]\d\d:\d\d:\d\d(?:\.\d{1,6})?+(?:Z|[+-]\d\d
 _DATE_LENGTH = len("YYYY-MM-DD")
 _SECONDS_LENGTH = len("YYYY-MM-DD HH:MM:SS")
 _OFFSET_LENGTH = len("+HH:MM")
+_MICROS_BEFORE_EPOCH = 10**17
 
 
 def micros(span: timedelta) -> int:
@@ -27,17 +28,21 @@ def parse_time(text: Column) -> Column:
     """
     in_years = (text >= str(FIRST_YEAR)) & (text < str(LAST_YEAR + 1))
     has_zone = text.endswith("Z") | F.substring(text, -_OFFSET_LENGTH, 1).isin("+", "-")
-    completion = (
-        F.when(F.octet_length(text) == _DATE_LENGTH, "T00:00:00Z").when(has_zone, "").otherwise("Z")
+    # The cast takes text without a zone in the session's. The optimizer settles the first case.
+    zoned = (
+        F.when(F.current_timezone().isin("UTC", "Etc/UTC") | has_zone, text)
+        .when(F.octet_length(text) == _DATE_LENGTH, F.concat(text, F.lit("T00:00:00Z")))
+        .otherwise(F.concat(text, F.lit("Z")))
     )
-    instant = F.concat(text, completion).try_cast("timestamp")
-    return F.when(in_years & text.rlike(_ISO_TIME), instant)
+    return F.when(in_years & text.rlike(_ISO_TIME), zoned.try_cast("timestamp"))
 
 
 def time_slice(instant: Column, width: timedelta) -> Column:
     """The number of the span of `width`, counted from the epoch, that holds the instant."""
-    since_epoch, size = F.unix_micros(instant), F.lit(micros(width))
-    return F.call_function("div", since_epoch - F.pmod(since_epoch, size), size)
+    size = micros(width)
+    # Division cuts towards zero, so the count starts before all instants and is moved back after.
+    lead = _MICROS_BEFORE_EPOCH // size + 1
+    return F.call_function("div", F.unix_micros(instant) + lead * size, F.lit(size)) - lead
 
 
 def shifted(instant: Column, by: timedelta) -> Column:

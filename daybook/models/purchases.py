@@ -5,9 +5,8 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daybook.functions.times import utc_date
@@ -19,7 +18,9 @@ ORDER_PAGE = "/thanks"
 
 # A user's own purchase rate outweighs the shop's once the user has this many sessions.
 _PRIOR_SESSIONS = 6.0
-_FEATURES = ["section", "campaign", "habit"]
+_CATEGORIES = ["section", "campaign"]
+# This many of the commonest sections and campaigns get a weight; rarer ones share the intercept.
+_OWN_WEIGHTS = 100
 
 
 def first_clicks(clicks: DataFrame) -> DataFrame:
@@ -57,13 +58,33 @@ def predict_purchases(clicks: DataFrame, cutoff: date) -> DataFrame:
 
     sessions = _with_habit(stored.rows, cutoff, base_rate)
     # Sessions with equal features are learned from as one weighted row.
-    cells = sessions.where(is_past).groupBy(*_FEATURES, purchased.cast("int").alias("label")).count()
-    hasher = FeatureHasher(inputCols=_FEATURES, outputCol="features", numFeatures=2**12)
-    regression = LogisticRegression(weightCol="count", regParam=1e-3, maxIter=30, tol=1e-4)
-    model = regression.fit(hasher.transform(store(cells).rows))
-    return model.transform(hasher.transform(sessions.where(~is_past))).select(
-        "session_id", purchased, vector_to_array(F.col("probability"))[1].alias("probability")
+    cells = sessions.where(is_past).groupBy(*_CATEGORIES, "habit", purchased).count()
+    probability = _fit(store(cells).rows).alias("probability")
+    return sessions.where(~is_past).select("session_id", purchased, probability)
+
+
+def _fit(cells: DataFrame) -> Column:
+    """The fitted model as a plain expression, so that scoring is generated code like the rest."""
+    commonest = (
+        cells.unpivot("count", _CATEGORIES, "category", "value")
+        .groupBy("category", "value")
+        .agg(F.sum("count").alias("count"))
+        .orderBy(F.desc("count"), "category", "value")
+        .take(_OWN_WEIGHTS)
+    )
+    terms = [F.col("habit"), *((F.col(c.category) == c.value).cast("double") for c in commonest)]
+    examples = cells.select(
+        array_to_vector(F.array(*terms)).alias("features"),
+        F.col("purchased").cast("double").alias("label"),
+        "count",
     )
+    model = LogisticRegression(weightCol="count", regParam=1e-3, maxIter=30, tol=1e-4).fit(examples)
+    habit_weight, *weights = model.coefficients.toArray().tolist()
+    log_odds = model.intercept + habit_weight * F.col("habit")
+    for category in _CATEGORIES:
+        own = [(c.value, w) for c, w in zip(commonest, weights) if c.category == category]
+        log_odds += F.coalesce(*(F.when(F.col(category) == v, w) for v, w in own), F.lit(0.0))
+    return 1 / (1 + F.exp(-log_odds))
 
 
 def _with_habit(sessions: DataFrame, cutoff: date, base_rate: float) -> DataFrame:

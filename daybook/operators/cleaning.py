@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from daybook.datasets import CLICKSTREAM, INGEST_DATE, TRANSACTIONS, Dataset
+from daybook.frames import once
 from daybook.functions.names import standardize_names
 from daybook.functions.times import parse_time
 from daybook.functions.values import null_if_missing, parse_amount, parse_id
@@ -19,7 +20,7 @@ _READERS = {
     "bigint": parse_id,
     "double": parse_amount,
     "string": null_if_missing,
-    "timestamp": parse_time,
+    "timestamp": lambda text: once(parse_time(text)),
 }
 
 
@@ -31,12 +32,12 @@ def with_standard_names(rows: DataFrame) -> DataFrame:
 def read_values(rows: DataFrame, dataset: Dataset) -> DataFrame:
     """Give every text column its type in `dataset`; missing and unreadable values become null.
 
-    Columns that the dataset doesn't know stay text, and those that `rows` lacks stay absent.
+    Columns that the dataset doesn't know stay text, and those that `rows` lacks stay absent. Times
+    are parsed even if nothing uses them, so leave them out where they aren't needed.
     """
-    text_columns = [name for name, kind in rows.dtypes if kind == "string"]
-    return rows.withColumns(
-        {name: _READERS[dataset.types.get(name, "string")](rows[name]) for name in text_columns}
-    )
+    kinds = {name: dataset.types.get(name, own) for name, own in rows.dtypes if own == "string"}
+    values = {name: _READERS[kind](rows[name]).alias(name) for name, kind in kinds.items()}
+    return rows.select(*(values.get(name, name) for name in rows.columns))
 
 
 def count_copies(rows: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from daybook.datasets import TRANSACTIONS
+from daybook.datasets import INGEST_DATE, TRANSACTIONS
 from daybook.rates import reports
 from daybook.sources.tables import RawTables
 
@@ -32,9 +32,11 @@ def rate_jumps(spark: SparkSession, folder: str, threshold: float = 0.03) -> Dat
 def currencies_without_rate(spark: SparkSession, folder: str) -> DataFrame:
     """The currencies of each delivery for which no rate is published."""
     tables = RawTables(spark, folder)
-    return reports.unlisted_currencies(tables.values(TRANSACTIONS), tables.rates())
+    used = tables.values(TRANSACTIONS, "currency", INGEST_DATE)
+    return reports.unlisted_currencies(used, tables.rates())
 
 
 def currency_inventory(spark: SparkSession, folder: str) -> DataFrame:
     """All currencies found in the transactions, with their use and spellings."""
-    return reports.currencies_in_use(RawTables(spark, folder).values(TRANSACTIONS))
+    used = RawTables(spark, folder).values(TRANSACTIONS, "currency", INGEST_DATE)
+    return reports.currencies_in_use(used)

@@ -40,7 +40,7 @@ class RateArchive:
         staging = f"{self.path}/_staging-{uuid.uuid4().hex}"
         n_tasks = self._spark.sparkContext.defaultParallelism
         documents = snapshots.select(F.col("snapshot_date").alias("day"), "body")
-        documents.repartition(n_tasks, "day").write.partitionBy("day").text(staging)
+        documents.repartition(n_tasks).write.partitionBy("day").text(staging)
         days = [name.removeprefix("day=") for name in files.names(staging)]
         for day in days:
             staged, folder = f"{staging}/day={day}", f"{self.path}/{day}"

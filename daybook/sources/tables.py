@@ -56,9 +56,9 @@ class RawTables:
             for name, dataset in DATASETS.items()
         )
 
-    def values(self, dataset: Dataset) -> DataFrame:
-        """The delivered rows with typed values, repeats included."""
-        return read_values(self.delivered(dataset), dataset)
+    def values(self, dataset: Dataset, *columns: str) -> DataFrame:
+        """The delivered rows with typed values, repeats included: all columns, or those named."""
+        return read_values(self.delivered(dataset).select(*(columns or "*")), dataset)
 
     def cleaned(self, dataset: Dataset) -> DataFrame:
         """The distinct typed rows of each delivery."""
