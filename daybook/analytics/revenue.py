@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date, timedelta
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -98,10 +98,10 @@ def roll_up(converted: DataFrame) -> DataFrame:
     )
 
 
-def spending_by_user(loaded: DataFrame, first_day: date, last_day: date) -> DataFrame:
-    """Each user's loaded rows and USD total in a period. Only the period's folders are read."""
+def spending_by_user(loaded: DataFrame) -> DataFrame:
+    """Each user's loaded rows, the deliveries that hold them, and their total in USD."""
     return (
-        loaded.where(F.col(INGEST_DATE).between(first_day, last_day) & F.isnotnull("user_id"))
+        loaded.where(F.isnotnull("user_id"))
         .groupBy("user_id")
         .agg(
             F.count("*").alias("n_rows"),

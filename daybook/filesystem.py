@@ -1,39 +1,66 @@
-"""Listings and small files on whatever file system Spark is configured to reach."""
+"""Listings and small files on whatever file system Spark is configured to reach.
+
+PySpark has no API for these, so this is the one module that calls Hadoop's classes in the JVM.
+"""
 
 from __future__ import annotations
 
 import re
+import uuid
+from datetime import date
 
 from pyspark.sql import SparkSession
 
+# What Spark calls the folder of rows whose partition column is null.
+_NO_DAY = "__HIVE_DEFAULT_PARTITION__"
+
 
 def literal_path(path: str) -> str:
     """Escape the characters that Spark's readers would take for a glob pattern."""
     return re.sub(r"([*?\[\]{}\\])", r"\\\1", path)
 
 
+def day_folders(spark: SparkSession, path: str, day_column: str) -> dict[date | None, str]:
+    """The folders `<day_column>=YYYY-MM-DD` under `path` by their days, ready for a reader."""
+    folders = {}
+    for name in FileSystem(spark, path).names(path):
+        column, _, day = name.partition("=")
+        if column == day_column:
+            key = None if day == _NO_DAY else date.fromisoformat(day)
+            folders[key] = literal_path(f"{path}/{name}")
+    return folders
+
+
 class FileSystem:
     """The Hadoop file system that holds `path`."""
 
     def __init__(self, spark: SparkSession, path: str):
         self._jvm = spark._jvm
         self._conf = spark._jsparkSession.sessionState().newHadoopConf()
-        self._package = self._jvm.org.apache.hadoop.fs
-        self.path = self._package.Path
-        self.hadoop = self.path(path).getFileSystem(self._conf)
+        self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
+        self._hadoop = self._path(path).getFileSystem(self._conf)
 
     def exists(self, path: str) -> bool:
-        return self.hadoop.exists(self.path(path))
+        return self._hadoop.exists(self._path(path))
+
+    def has_match(self, pattern: str) -> bool:
+        return bool(self._hadoop.globStatus(self._path(pattern)))
+
+    def file_size(self, path: str) -> int | None:
+        """The bytes of a file; None for a folder."""
+        status = self._hadoop.getFileStatus(self._path(path))
+        return status.getLen() if status.isFile() else None
 
     def names(self, folder: str) -> list[str]:
         """The sorted names in a folder, without those Spark hides; none if it doesn't exist."""
-        if not self.exists(folder):
+        path = self._path(folder)
+        if not self._hadoop.exists(path):
             return []
-        names = (entry.getPath().getName() for entry in self.hadoop.listStatus(self.path(folder)))
+        names = (entry.getPath().getName() for entry in self._hadoop.listStatus(path))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
     def read_text(self, path: str) -> str:
-        stream = self.hadoop.open(self.path(path))
+        stream = self._hadoop.open(self._path(path))
         try:
             return bytes(stream.readAllBytes()).decode()
         finally:
@@ -41,7 +68,7 @@ class FileSystem:
 
     def create_text(self, path: str, text: str) -> None:
         """Write a new file; fail if it exists."""
-        stream = self.hadoop.create(self.path(path), False)
+        stream = self._hadoop.create(self._path(path), False)
         try:
             stream.write(text.encode())
         finally:
@@ -49,13 +76,32 @@ class FileSystem:
 
     def rename(self, source: str, target: str) -> None:
         """Give a file or folder a name that is still free."""
-        if self.exists(target):
+        new_path = self._path(target)
+        if self._hadoop.exists(new_path):
             raise FileExistsError(target)
-        if not self.hadoop.rename(self.path(source), self.path(target)):
+        if not self._hadoop.rename(self._path(source), new_path):
             raise OSError(f"could not rename {source} to {target}")
 
     def copy(self, source: str, target: str) -> None:
         """Write the content of one file to another, which may exist already."""
-        self._package.FileUtil.copy(
-            self.hadoop, self.path(source), self.hadoop, self.path(target), False, self._conf
+        getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").copy(
+            self._hadoop, self._path(source), self._hadoop, self._path(target), False, self._conf
         )
+
+
+class TemporaryFolder(FileSystem):
+    """A new folder with a random name under `parent`, removed at the latest when Spark ends.
+
+    It is the only kind of path that the library itself ever removes.
+    """
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        super().__init__(spark, parent)
+        self.path = f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex}"
+        self._made = self._path(self.path)
+        self._hadoop.mkdirs(self._made)
+        self._hadoop.deleteOnExit(self._made)
+
+    def discard(self) -> None:
+        self._hadoop.delete(self._made, True)
+        self._hadoop.cancelDeleteOnExit(self._made)

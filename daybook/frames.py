@@ -1,19 +1,23 @@
-"""Small helpers for building DataFrames."""
+"""Small helpers for building and running DataFrames."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from datetime import date
+from datetime import date, timedelta
 from functools import reduce
-from typing import Any
+from typing import Any, TypeVar
 
 import pyarrow as pa
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+T = TypeVar("T")
+
 
 def frame_of(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A few rows, such as log entries, as a frame that needs no Python worker to be read."""
@@ -27,6 +31,11 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
+def date_range(first: date, last: date) -> list[date]:
+    """Every date from `first` to `last`, both included."""
+    return [first + timedelta(days=n) for n in range((last - first).days + 1)]
+
+
 def calendar(rows: DataFrame, column: str) -> DataFrame:
     """Every date from the least to the greatest value of a date column."""
     span = rows.agg(F.sequence(F.min(column), F.max(column)).alias("dates"))
@@ -42,8 +51,9 @@ def dates_in(rows: DataFrame, column: str) -> list[date | None]:
 def on_dates(column: str, dates: Iterable[date | None]) -> Column:
     """True where a date column has one of `dates`, among which null counts as a value."""
     dates = set(dates)
-    listed = F.col(column).isin(sorted(dates - {None}))
-    return listed | F.isnull(column) if None in dates else listed
+    listed = ", ".join(f"DATE '{day.isoformat()}'" for day in sorted(dates - {None}))
+    condition = f"{column} IN ({listed})" if listed else "false"
+    return F.expr(f"{condition} OR {column} IS NULL" if None in dates else condition)
 
 
 @contextmanager
@@ -56,6 +66,13 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def side_by_side(spark: SparkSession, *steps: Callable[[], T]) -> list[T]:
+    """Run independent steps as concurrent Spark jobs. All have ended when this returns or raises."""
+    with ThreadPoolExecutor(len(steps)) as pool:
+        started = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in started]
+
+
 def one_row_each(label: str, values: Mapping[Any, Mapping[str, Column]]) -> Column:
     """A generator of one row per key of `values`: the key as `label`, then the key's columns."""
     return F.inline(

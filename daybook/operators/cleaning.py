@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import lru_cache
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -35,9 +37,18 @@ def read_values(rows: DataFrame, dataset: Dataset) -> DataFrame:
     Columns that the dataset doesn't know stay text, and those that `rows` lacks stay absent. Times
     are parsed even if nothing uses them, so leave them out where they aren't needed.
     """
-    kinds = {name: dataset.types.get(name, own) for name, own in rows.dtypes if own == "string"}
-    values = {name: _READERS[kind](rows[name]).alias(name) for name, kind in kinds.items()}
-    return rows.select(*(values.get(name, name) for name in rows.columns))
+    return rows.select(
+        *(
+            _reading(name, dataset.types.get(name, kind)) if kind == "string" else name
+            for name, kind in rows.dtypes
+        )
+    )
+
+
+@lru_cache
+def _reading(name: str, kind: str) -> Column:
+    """Kept, because building an expression takes many calls to the JVM and every batch needs it."""
+    return _READERS[kind](F.col(name)).alias(name)
 
 
 def count_copies(rows: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from daybook.operators.joins import lookup, with_group_total
 from daybook.scratch import Stored, store
 
 # Steps that run as one plan between two stored states.
-_RANK_STEPS = 7
+_RANK_STEPS = 5
 _HOPS = 5
 
 
@@ -85,35 +85,42 @@ def page_rank(
             (damping * F.col("weight") / F.col("total")).alias("share"),
         )
     )
-    # Solving rank = 1 + shares * rank and scaling the result accounts for nodes without edges,
+    # Solving rank = jump + shares * rank and scaling the result accounts for nodes without edges,
     # since their walkers jump like all others.
     start = store(nodes.select("node", F.lit(1.0).alias("rank")), total=F.sum("rank"))
+    jump = 1 - damping
 
     def inflows(ranks: DataFrame) -> DataFrame:
-        passed = lookup(shares.rows, ranks, ["node"], "inner", facts_bytes=start.n_bytes).select(
-            F.col("target").alias("node"), (F.col("share") * F.col("rank")).alias("rank")
-        )
-        return passed.unionByName(start.rows)
+        passed = lookup(shares.rows, ranks, ["node"], "inner", facts_bytes=start.n_bytes)
+        jumps = start.rows.withColumn("rank", F.lit(jump))
+        return passed.selectExpr("target AS node", "share * rank AS rank").unionByName(jumps)
 
     # A relative change of c in one step leaves a relative error of at most c * reach, and scaling
     # the ranks at most doubles it.
     reach = math.log(max(start.n_rows, 1) / (1 - damping), 1 / damping) + 1 / (1 - damping)
+    summed = F.sum("rank").alias("rank")
     state, change = start, math.inf if shares.n_rows else 0.0
     while 2 * change * reach > tolerance:
         ranks = state.rows.select("node", "rank")
         for _ in range(_RANK_STEPS - 1):
-            ranks = inflows(ranks).groupBy("node").agg(F.sum("rank").alias("rank"))
+            ranks = inflows(ranks).groupBy("node").agg(summed)
         last_step = (
             union_all([inflows(ranks), ranks.withColumnRenamed("rank", "before")])
             .groupBy("node")
-            .agg(F.sum("rank").alias("rank"), F.sum("before").alias("before"))
+            .agg(summed, F.sum("before").alias("before"))
         )
         previous = state
         state = store(
-            last_step, total=F.sum("rank"), change=F.max(1 - F.col("before") / F.col("rank"))
+            last_step,
+            total=F.sum("rank"),
+            lost=F.expr("avg(before - rank)"),
+            change=F.expr("max(abs(1 - before / rank))"),
         )
         if previous is not start:
             previous.discard()
+        # Any jump gives the same scaled result. The one that keeps the total steady converges in a
+        # fraction of the steps.
+        jump += state.metrics["lost"]
         change = state.metrics["change"]
     shares.discard()
     return state.rows.select("node", (F.col("rank") / F.lit(state.metrics["total"])).alias("rank"))

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from daybook.scratch import store
+from daybook.scratch import SLOT_BYTES, store
 
 BROADCAST_BYTES = 64 * 2**20
 SALTS = 1024
@@ -15,6 +15,11 @@ SALTS = 1024
 _SALT = "__salt"
 
 
+def is_small(n_bytes: int) -> bool:
+    """Whether so many bytes may be broadcast."""
+    return n_bytes <= BROADCAST_BYTES
+
+
 def lookup(
     rows: DataFrame,
     facts: DataFrame,
@@ -30,7 +35,7 @@ def lookup(
     if facts_bytes is None:
         stored = store(facts)
         facts, facts_bytes = stored.rows, stored.n_bytes
-    if facts_bytes <= BROADCAST_BYTES:
+    if is_small(facts_bytes):
         return rows.join(F.broadcast(facts), list(keys), how)
     salted = _salted(rows)
     # A fact is copied only to the salts in use, so rare keys aren't multiplied.
@@ -38,6 +43,24 @@ def lookup(
     return salted.join(copies.hint("merge"), [*keys, _SALT], how).drop(_SALT)
 
 
+def with_daily_facts(rows: DataFrame, facts: DataFrame, day_column: str) -> DataFrame:
+    """Add the columns of `facts`, one short row per day. The calendar bounds the broadcast."""
+    added = facts.drop(day_column).columns
+    return rows.join(F.broadcast(facts), day_column, "left").select(*rows.columns, *added)
+
+
+def sieve(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], n_wanted: int) -> DataFrame:
+    """Thin out `rows` before a shuffle, keeping at least those whose keys occur in `wanted`.
+
+    Only the hashes of the `n_wanted` rows are broadcast. If even they are too many, all rows stay.
+    """
+    if not is_small(n_wanted * 2 * SLOT_BYTES):
+        return rows
+    key_hash = F.xxhash64(*keys)
+    hashes = F.broadcast(wanted.select(key_hash.alias("__hash")))
+    return rows.join(hashes, key_hash == F.col("__hash"), "left_semi")
+
+
 def with_group_total(rows: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
     """Add the sum of `value` over each row's group, without bringing a group into one task."""
     salted = _salted(rows)

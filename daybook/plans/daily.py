@@ -5,15 +5,14 @@ from __future__ import annotations
 import itertools
 import logging
 from collections.abc import Collection
-from concurrent.futures import ThreadPoolExecutor
-from datetime import UTC, date, datetime, timedelta
+from datetime import UTC, date, datetime
+from functools import partial
 from typing import NamedTuple
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import functions as F
 
 from daybook.datasets import CLICKSTREAM, DATASETS, TRANSACTIONS, Dataset
-from daybook.frames import cached, dates_in, frame_of
+from daybook.frames import date_range, frame_of, side_by_side
 from daybook.operators.cleaning import read_values
 from daybook.plans.loads import MISSING_INPUT, VALIDATION, LoadResult, load, record, task_name
 from daybook.quality import validation
@@ -52,24 +51,28 @@ def delivery_dates(inbox: Inbox) -> list[date]:
 def due_dates(inbox: Inbox) -> list[date]:
     """Every date from the first delivery to the last, since one is due each day."""
     days = delivery_dates(inbox)
-    n_days = (days[-1] - days[0]).days + 1 if days else 0
-    return [days[0] + timedelta(days=n) for n in range(n_days)]
+    return date_range(days[0], days[-1]) if days else []
 
 
 def quarantine_responses(warehouse: Warehouse, rates: RateBook) -> None:
     """Keep every rejected response with its body and its reason, and log the latest ones."""
-    with cached(rates.rejected()) as rejected:
-        latest = rejected.orderBy(F.desc("response_id")).take(_REJECTIONS_LOGGED)
-        if latest:
-            warehouse.rejected_responses.replace_days(rejected)
+    rejected = rates.rejected().withColumn("fetch_month", F.trunc("fetch_date", "month"))
+    latest = rejected.orderBy(F.desc("response_id")).take(_REJECTIONS_LOGGED)
     for row in reversed(latest):
         log.warning("rates of %s rejected (%s): %r", row.fetch_date, row.reason, row.body)
+    if latest:
+        warehouse.rejected_responses.insert_missing(rejected, ["fetch_date", "response_id"])
 
 
 def archive_rates(warehouse: Warehouse, rates: RateBook) -> list[date]:
     """Archive each day's accepted document, quarantine what is rejected, and return the days."""
-    quarantine_responses(warehouse, rates)
-    return warehouse.rate_archive.write(rates.snapshots())
+    days, _, _ = side_by_side(
+        warehouse.spark,
+        rates.snapshot_dates,
+        lambda: warehouse.rate_archive.write(rates.snapshots()),
+        lambda: quarantine_responses(warehouse, rates),
+    )
+    return days
 
 
 def run_in_sequence(
@@ -102,17 +105,16 @@ def run_with_gate(
     rates, ready, stopped = _take_rates(warehouse, rates, run_dates)
     warehouse.alert_log.append([Alert(day, FETCH_TASK, NO_RATES) for day in stopped])
 
-    @inheritable_thread_target(warehouse.spark)
     def process(dataset: Dataset) -> dict[date, LoadResult]:
         own_rules = rules if dataset is TRANSACTIONS else None
         results = _load_apart(warehouse, inbox, dataset, rates, ready, own_rules)
         return {result.run_date: result for result in results}
 
-    with ThreadPoolExecutor(len(DATASETS)) as pool:
-        loads = dict(zip(DATASETS, pool.map(process, DATASETS.values())))
-
+    spark = warehouse.spark
+    results = side_by_side(spark, *(partial(process, dataset) for dataset in DATASETS.values()))
+    loads = dict(zip(DATASETS, results, strict=True))
     states = [state for day in sorted(run_dates) for state in _states(day, day in ready, loads)]
-    spark, now = warehouse.spark, datetime.now(UTC)
+    now = datetime.now(UTC)
     warehouse.task_states.append(states, now)
     markers = [(now, s.run_date) for s in states if (s.task, s.state) == (FINAL_TASK, SUCCEEDED)]
     if markers:
@@ -124,7 +126,7 @@ def find_failures(
     inbox: Inbox, rates: RateBook, run_dates: Collection[date], rules: Rules = Rules()
 ) -> list[Alert]:
     """The alerts that `run_with_gate` raises on these inputs, found without loading anything."""
-    fetched = set(dates_in(rates.snapshots(), "snapshot_date"))
+    fetched = set(rates.snapshot_dates())
     converted = rates.convert(read_values(inbox.delivered(TRANSACTIONS, run_dates), TRANSACTIONS))
     verdicts = dict(validation.verdicts(converted, rules).collect())
     alerts = []
@@ -138,7 +140,7 @@ def find_failures(
 
 
 def load_pending(
-    warehouse: Warehouse, inbox: Inbox, rates: RateBook, dates_per_step: int = 31
+    warehouse: Warehouse, inbox: Inbox, rates: RateBook, dates_per_step: int = 92
 ) -> list[LoadResult]:
     """Load every delivery that the run log doesn't show as loaded; call it again after a stop.
 

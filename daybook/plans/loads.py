@@ -1,4 +1,9 @@
-"""The load: clean, convert, validate, publish and log any number of deliveries in one pass."""
+"""The load: clean, convert, validate, publish and log any number of deliveries in one pass.
+
+The input is parsed and shuffled once. Its distinct rows are kept while one aggregate counts and
+judges every delivery, and are then written. The run log comes last, so it never claims a load that
+didn't finish.
+"""
 
 from __future__ import annotations
 
@@ -7,16 +12,15 @@ from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from datetime import UTC, date, datetime
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from daybook.datasets import INGEST_DATE, TRANSACTIONS, Dataset
-from daybook.frames import cached, on_dates
+from daybook.frames import cached, side_by_side
 from daybook.operators.cleaning import COPIES, count_copies, read_values
 from daybook.quality import validation
 from daybook.quality.validation import Rules
 from daybook.rates.book import RateBook
-from daybook.sinks.day_table import DayTable
 from daybook.sinks.logs import FAIL, PASS, SUCCESS, Alert, LogEntry
 from daybook.sinks.warehouse import Warehouse
 from daybook.sources.deliveries import OVERLONG
@@ -68,21 +72,16 @@ def load(
     fails, or is `expected` and absent, whatever is stored for its day stays and an alert is raised.
     """
     with cached(_clean(delivered, dataset, rates)) as cleaned:
-        tallies = _tally(cleaned, rules)
-        results = [_result(dataset, tally, rules) for tally in tallies]
+        tallies = _tally(cleaned, *(rules.tally(cleaned) if rules else ()))
+        results = [_judge(dataset, day, tally, rules) for day, tally in tallies.items()]
         _quarantine_overlong(warehouse, dataset, cleaned, tallies)
         rows = _records(cleaned)
         if rules:
             rows = rows.withColumn("validation_status", F.lit(validation.PASSED))
         published = {r.run_date: r.rows_out for r in results if not r.failure}
-        _replace(warehouse.loaded(dataset), rows, published)
-
-    for day in sorted(set(expected) - {result.run_date for result in results}):
-        log.warning("%s of %s: the input is missing or empty", dataset.name, day)
-        if rules:
-            results.append(LoadResult(dataset.name, day, 0, 0, FAIL, MISSING_INPUT))
-    record(warehouse, results)
-    return sorted(results, key=lambda result: result.run_date)
+        warehouse.loaded(dataset).replace_counted_days(rows, published)
+    absent = _absent(dataset, set(expected) - tallies.keys())
+    return record(warehouse, results + absent if rules else results)
 
 
 def load_validated(
@@ -105,34 +104,39 @@ def load_good_rows(
     delivered: DataFrame,
     rates: RateBook,
     rules: Rules = Rules(),
+    expected: Collection[date] = (),
 ) -> list[LoadResult]:
     """Publish the rows that pass and quarantine the others with their reasons, refusing no day."""
+    is_bad = F.isnotnull("reasons")
     with cached(validation.with_reasons(_clean(delivered, dataset, rates), rules)) as cleaned:
-        tallies = _tally(cleaned, None)
+        tallies = _tally(cleaned, F.count_if(is_bad & ~_is_overlong(cleaned)).alias("n_bad"))
+        n_bad = {day: tally["n_bad"] for day, tally in tallies.items()}
+        n_good = {day: tally["rows_out"] - tally["n_bad"] for day, tally in tallies.items()}
         _quarantine_overlong(warehouse, dataset, cleaned, tallies)
-        rows, is_good = _records(cleaned), F.isnull("reasons")
-        n_bad = dict(rows.where(~is_good).groupBy(INGEST_DATE).count().collect())
-        bad = {t[INGEST_DATE]: n_bad.get(t[INGEST_DATE], 0) for t in tallies}
-        good = {t[INGEST_DATE]: t["rows_out"] - bad[t[INGEST_DATE]] for t in tallies}
-        _replace(warehouse.rejected_rows(dataset), rows.where(~is_good), bad)
-        _replace(warehouse.loaded(dataset), rows.where(is_good).drop("reasons"), good)
+        bad, good = _records(cleaned).where(is_bad), _records(cleaned).where(~is_bad)
+        side_by_side(
+            warehouse.spark,
+            lambda: warehouse.rejected_rows(dataset).replace_counted_days(bad, n_bad),
+            lambda: warehouse.loaded(dataset).replace_counted_days(good.drop("reasons"), n_good),
+        )
     results = [
-        LoadResult(dataset.name, t[INGEST_DATE], t["rows_in"], good[t[INGEST_DATE]], PASS)
-        for t in tallies
+        LoadResult(dataset.name, day, tally["rows_in"], n_good[day], PASS)
+        for day, tally in tallies.items()
     ]
-    record(warehouse, results)
-    return results
+    return record(warehouse, results + _absent(dataset, set(expected) - tallies.keys()))
 
 
-def record(warehouse: Warehouse, results: Sequence[LoadResult]) -> None:
-    """Append a run-log row for every result and an alert for every failure."""
+def record(warehouse: Warehouse, results: Sequence[LoadResult]) -> list[LoadResult]:
+    """Append a run-log row for every result and an alert for every failure, in order of date."""
+    results = sorted(results, key=lambda result: result.run_date)
     now = datetime.now(UTC)
-    warehouse.run_log.append(
-        [LogEntry(r.dataset, r.rows_in, r.rows_out, r.status, now, r.run_date) for r in results]
-    )
     warehouse.alert_log.append(
         [Alert(r.run_date, task_name(r.dataset), r.failure) for r in results if r.failure]
     )
+    warehouse.run_log.append(
+        [LogEntry(r.dataset, r.rows_in, r.rows_out, r.status, now, r.run_date) for r in results]
+    )
+    return results
 
 
 def _clean(delivered: DataFrame, dataset: Dataset, rates: RateBook | None) -> DataFrame:
@@ -141,20 +145,23 @@ def _clean(delivered: DataFrame, dataset: Dataset, rates: RateBook | None) -> Da
     return rates.convert(cleaned, unlisted=_UNLISTED) if rates else cleaned
 
 
+def _is_overlong(cleaned: DataFrame) -> Column:
+    return F.isnotnull(OVERLONG) if OVERLONG in cleaned.columns else F.lit(False)
+
+
 def _records(cleaned: DataFrame) -> DataFrame:
     """The cleaned rows without overlong records and without working columns."""
-    rows = cleaned.where(F.isnull(OVERLONG)) if OVERLONG in cleaned.columns else cleaned
-    return rows.drop(OVERLONG, COPIES, _UNLISTED)
+    return cleaned.where(~_is_overlong(cleaned)).drop(OVERLONG, COPIES, _UNLISTED)
 
 
-def _tally(cleaned: DataFrame, rules: Rules | None) -> list[Row]:
-    """One row of counts per delivery. Warns of currencies without a rate."""
-    is_overlong = F.isnotnull(OVERLONG) if OVERLONG in cleaned.columns else F.lit(False)
+def _tally(cleaned: DataFrame, *more: Column) -> dict[date, Row]:
+    """The counts of each delivery, and `more` aggregates. Warns of currencies without a rate."""
+    is_overlong = _is_overlong(cleaned)
     aggregates = [
         F.sum(COPIES).alias("rows_in"),
         F.count_if(~is_overlong).alias("rows_out"),
         F.count_if(is_overlong).alias("n_overlong"),
-        *(rules.tally(cleaned) if rules else ()),
+        *more,
     ]
     if _UNLISTED in cleaned.columns:
         aggregates.append(validation.values_for_message(F.col(_UNLISTED)).alias("unlisted"))
@@ -162,36 +169,35 @@ def _tally(cleaned: DataFrame, rules: Rules | None) -> list[Row]:
     for tally in tallies:
         if "unlisted" in tally and tally["unlisted"]:
             log.warning("no rates on %s for %s", tally[INGEST_DATE], tally["unlisted"])
-    return tallies
+    return {tally[INGEST_DATE]: tally for tally in tallies}
 
 
-def _result(dataset: Dataset, tally: Row, rules: Rules | None) -> LoadResult:
-    day, rows_in, rows_out = tally[INGEST_DATE], tally["rows_in"], tally["rows_out"]
+def _judge(dataset: Dataset, day: date, tally: Row, rules: Rules | None) -> LoadResult:
+    rows_in, rows_out = tally["rows_in"], tally["rows_out"]
     issues = validation.issues(tally) if rules else []
     if tally["n_overlong"]:
         issues.append(f"{tally['n_overlong']} record(s) with more fields than their header")
     if issues:
         log.warning("%s of %s: %s", dataset.name, day, "; ".join(issues))
     if rules and issues:
-        return LoadResult(dataset.name, day, rows_in, 0, FAIL, VALIDATION, issues)
+        return LoadResult(dataset.name, day, rows_in, 0, FAIL, VALIDATION, tuple(issues))
     log.info("%s of %s: %d rows in, %d out", dataset.name, day, rows_in, rows_out)
-    return LoadResult(dataset.name, day, rows_in, rows_out, PASS if rules else SUCCESS, None, issues)
+    status = PASS if rules else SUCCESS
+    return LoadResult(dataset.name, day, rows_in, rows_out, status, issues=tuple(issues))
+
+
+def _absent(dataset: Dataset, days: Collection[date]) -> list[LoadResult]:
+    for day in sorted(days):
+        log.warning("%s of %s: the input is missing or empty", dataset.name, day)
+    return [LoadResult(dataset.name, day, 0, 0, FAIL, MISSING_INPUT) for day in days]
 
 
 def _quarantine_overlong(
-    warehouse: Warehouse, dataset: Dataset, cleaned: DataFrame, tallies: list[Row]
+    warehouse: Warehouse, dataset: Dataset, cleaned: DataFrame, tallies: dict[date, Row]
 ) -> None:
     if OVERLONG in cleaned.columns:
         records = cleaned.where(F.isnotnull(OVERLONG)).select(
             f"{OVERLONG}.*", F.col(COPIES).alias("n_copies"), INGEST_DATE
         )
-        counts = {tally[INGEST_DATE]: tally["n_overlong"] for tally in tallies}
-        _replace(warehouse.overlong_records(dataset.name), records, counts)
-
-
-def _replace(table: DayTable, rows: DataFrame, rows_by_day: dict[date, int]) -> None:
-    """Replace the given days with their rows, even where there are none."""
-    filled = [day for day, n_rows in rows_by_day.items() if n_rows]
-    table.replace_with_nothing(rows_by_day.keys() - set(filled))
-    if filled:
-        table.replace_days(rows.where(on_dates(INGEST_DATE, filled)))
+        counts = {day: tally["n_overlong"] for day, tally in tallies.items()}
+        warehouse.overlong_records(dataset.name).replace_counted_days(records, counts)

@@ -11,13 +11,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daybook.datasets import CLICKSTREAM, INGEST_DATE, TRANSACTIONS, Dataset
-from daybook.frames import cached, dates_in
+from daybook.frames import side_by_side
 from daybook.functions.times import utc_date
+from daybook.functions.values import parse_id
 from daybook.operators.cleaning import VERSION_ORDER, current_transactions, read_values
 from daybook.rates.book import RateBook
-from daybook.sinks.versioned_table import VersionedTable
 from daybook.sinks.warehouse import Warehouse
-from daybook.sources.deliveries import Inbox
+from daybook.sources.deliveries import Inbox, declared_fields
 
 # Runs of neighbouring ids share a part, so that a day of rising ids rewrites few parts, while
 # scattered ids still fill no more than a fixed number of them.
@@ -31,9 +31,8 @@ class CurrentTransactions:
     def __init__(self, warehouse: Warehouse, rates: RateBook | None = None):
         self._rates = rates
         run = F.call_function("div", F.col("transaction_id"), F.lit(IDS_PER_RUN))
-        self.table = VersionedTable(
-            warehouse.spark,
-            warehouse.path("merged/transactions"),
+        self.table = warehouse.versioned_table(
+            "merged/transactions",
             f"{TRANSACTIONS.schema}, amount_in_usd double, {INGEST_DATE} date,"
             " first_ingest_date date",
             part=F.pmod(run, F.lit(PARTS)),
@@ -43,15 +42,24 @@ class CurrentTransactions:
         )
 
     def merge(self, delivered: DataFrame) -> None:
-        """Insert new ids, update those for which `delivered` has a newer row, set the rest aside."""
-        rows = read_values(delivered.select(*TRANSACTIONS.columns, INGEST_DATE), TRANSACTIONS)
-        nameless = rows.where(F.isnull("transaction_id"))
-        if days := dates_in(nameless, INGEST_DATE):
-            self.without_id.insert_missing(nameless.distinct(), rows.columns, days)
+        """Insert new ids, update those with a newer row, and set rows without an id aside."""
+        rows = declared_fields(delivered, TRANSACTIONS)
+        rows = rows.withColumn("transaction_id", parse_id(F.col("transaction_id")))
+        has_id = F.isnotnull("transaction_id")
+        side_by_side(
+            delivered.sparkSession,
+            lambda: self._upsert(rows.where(has_id)),
+            lambda: self._set_aside(rows.where(~has_id)),
+        )
+
+    def _set_aside(self, delivered: DataFrame) -> None:
+        self.without_id.insert_missing(read_values(delivered, TRANSACTIONS), TRANSACTIONS.columns)
 
-        parts = self.table.parts_of(rows.where(F.isnotnull("transaction_id")))
+    def _upsert(self, delivered: DataFrame) -> None:
+        parts = self.table.parts_of(delivered)
         if not parts:
             return
+        rows = read_values(delivered, TRANSACTIONS)
         arrived = self._rates.convert(rows) if self._rates else rows
         versions = self.table.read(parts).unionByName(
             arrived.withColumn("first_ingest_date", F.col(INGEST_DATE)), allowMissingColumns=True
@@ -71,27 +79,18 @@ class ClickHistory:
         schema = f"{CLICKSTREAM.schema}, first_ingest_date date, batch_id bigint, click_date date"
         self.table = warehouse.table(name, schema, "click_date")
 
-    def merge(self, delivered: DataFrame, batch_id: int | None = None) -> list[date]:
-        """Add the clicks that are new, stamped with `batch_id`; return the days of all of them.
+    def merge(self, delivered: DataFrame, batch_id: int | None = None) -> dict[date | None, int]:
+        """Add the clicks that are new, stamped with `batch_id`; count all delivered ones by day.
 
         Only the folders of those days are read, and only those that gain clicks get new files.
         """
-        clicks = (
-            read_values(delivered, CLICKSTREAM)
-            .groupBy(*CLICKSTREAM.columns)
-            .agg(F.min(INGEST_DATE).alias("first_ingest_date"))
-            .withColumns(
-                {
-                    "batch_id": F.lit(batch_id).cast("bigint"),
-                    "click_date": utc_date(F.col("click_time")),
-                }
-            )
+        clicks = read_values(declared_fields(delivered, CLICKSTREAM), CLICKSTREAM).select(
+            *CLICKSTREAM.columns,
+            F.col(INGEST_DATE).alias("first_ingest_date"),
+            F.lit(batch_id).cast("bigint").alias("batch_id"),
+            utc_date(F.col("click_time")).alias("click_date"),
         )
-        with cached(clicks):
-            days = dates_in(clicks, "click_date")
-            if days:
-                self.table.insert_missing(clicks, CLICKSTREAM.columns, days)
-        return [day for day in days if day is not None]
+        return self.table.insert_missing(clicks, CLICKSTREAM.columns)
 
 
 def merge_in_steps(

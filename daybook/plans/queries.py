@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from daybook.analytics.revenue import spending_by_user
 from daybook.datasets import CLICKSTREAM, INGEST_DATE, TRANSACTIONS, Dataset
-from daybook.frames import frame_of, union_all
+from daybook.frames import date_range, frame_of, on_dates, union_all
 from daybook.functions.times import utc_midnight
 from daybook.operators.cleaning import transaction_versions
 from daybook.plans import daily, uploads
@@ -22,10 +22,9 @@ from daybook.quality.deliveries import load_counts
 from daybook.quality.validation import Rules
 from daybook.sinks import exports
 from daybook.sinks.logs import PASS
-from daybook.sinks.versioned_table import VersionedTable
 from daybook.sinks.warehouse import Warehouse
 from daybook.sources.logs import parse_alerts, typed_run_log
-from daybook.sources.tables import RawTables
+from daybook.sources.tables import RawTables, per_dataset
 
 
 def rates_archive_load(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
@@ -39,10 +38,11 @@ def rate_responses_rejected(
     spark: SparkSession, folder: str, output: str | None = None
 ) -> DataFrame:
     """Quarantine the rate responses that can't be used, each with its reason."""
-    warehouse = Warehouse(spark, output)
-    daily.quarantine_responses(warehouse, RawTables(spark, folder).rates())
+    rates, warehouse = RawTables(spark, folder).rates(), Warehouse(spark, output)
+    daily.quarantine_responses(warehouse, rates)
+    recovered = on_dates("fetch_date", rates.snapshot_dates()).alias("day_recovered")
     return warehouse.rejected_responses.read().select(
-        "response_id", "fetch_date", "reason", "error_type", "day_recovered"
+        "response_id", "fetch_date", "reason", "error_type", recovered
     )
 
 
@@ -53,7 +53,7 @@ def transactions_rerun_replace(
     tables, warehouse = RawTables(spark, folder), Warehouse(spark, output)
     rates = tables.rates()
     for name in ("transactions_raw", "transactions_resent"):
-        load(warehouse, TRANSACTIONS, tables.read(name), rates)
+        load(warehouse, TRANSACTIONS, tables.read_for_parsing(name), rates)
     return warehouse.loaded(TRANSACTIONS).read()
 
 
@@ -63,7 +63,7 @@ def failed_days_backfill(spark: SparkSession, folder: str, output: str | None =
     rates = tables.rates()
     first, resent = (
         {r.run_date: r.status for r in load(warehouse, TRANSACTIONS, rows, rates, Rules())}
-        for rows in map(tables.read, ("transactions_raw", "transactions_resent"))
+        for rows in map(tables.read_for_parsing, ("transactions_raw", "transactions_resent"))
     )
     attempts = frame_of(
         spark,
@@ -103,7 +103,7 @@ def processed_period_query(
     tables, warehouse = RawTables(spark, folder), Warehouse(spark, output)
     table = warehouse.loaded(TRANSACTIONS)
     table.replace_days(tables.converted_transactions())
-    return spending_by_user(table.read(), first_day, last_day)
+    return spending_by_user(table.read(set(date_range(first_day, last_day))))
 
 
 def clickstream_files_load(
@@ -111,7 +111,7 @@ def clickstream_files_load(
 ) -> DataFrame:
     """Load the uploaded clickstream files, whose headers differ, into one clean table."""
     warehouse = Warehouse(spark, output)
-    uploads.load_uploaded_clicks(warehouse, RawTables(spark, folder).read("csv_files"))
+    uploads.load_uploaded_clicks(warehouse, RawTables(spark, folder).uploads())
     return warehouse.loaded(uploads.UPLOADED_CLICKSTREAM).read()
 
 
@@ -120,13 +120,13 @@ def transactions_files_load(
 ) -> DataFrame:
     """Load the uploaded transaction files, converting to USD where amount and currency exist."""
     tables, warehouse = RawTables(spark, folder), Warehouse(spark, output)
-    uploads.load_uploaded_transactions(warehouse, tables.read("csv_files"), tables.rates())
+    uploads.load_uploaded_transactions(warehouse, tables.uploads(), tables.rates())
     return warehouse.loaded(uploads.UPLOADED_TRANSACTIONS).read()
 
 
 def csv_ragged_records(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """List the uploaded records with too many or too few fields, and quarantine the former."""
-    files = RawTables(spark, folder).read("csv_files")
+    files = RawTables(spark, folder).uploads()
     return uploads.quarantine_ragged(Warehouse(spark, output), files).select(
         "file_id", "record_no", "n_fields", "n_expected", "outcome"
     )
@@ -134,7 +134,7 @@ def csv_ragged_records(spark: SparkSession, folder: str, output: str | None = No
 
 def input_guards(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Find the days on which an expected upload is missing or empty, and log them as failed."""
-    files = RawTables(spark, folder).read("csv_files")
+    files = RawTables(spark, folder).uploads()
     return uploads.guard_inputs(Warehouse(spark, output), files)
 
 
@@ -172,13 +172,14 @@ def chunked_export(
     chunk_rows: int = exports.CHUNK_ROWS,
 ) -> DataFrame:
     """Write both raw datasets in chunks of equal size, and count the rows of each chunk."""
-    warehouse = Warehouse(spark, output)
+    tables, warehouse = RawTables(spark, folder), Warehouse(spark, output)
 
-    def export(rows: DataFrame, dataset: Dataset) -> DataFrame:
-        chunks = exports.write_chunks(rows, warehouse.path(f"chunks/{dataset.name}"), chunk_rows)
+    def export(dataset: Dataset) -> DataFrame:
+        path = warehouse.path(f"chunks/{dataset.name}")
+        chunks = exports.write_chunks(tables.raw(dataset), path, chunk_rows)
         return chunks.groupBy("chunk_no").agg(F.count("*").alias("n_rows"))
 
-    return RawTables(spark, folder).per_dataset(export)
+    return per_dataset(export)
 
 
 def processed_csv_export(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
@@ -212,7 +213,7 @@ def transaction_version_history(
 ) -> DataFrame:
     """Store every version of every transaction, with the dates on which it was valid."""
     versions = transaction_versions(RawTables(spark, folder).values(TRANSACTIONS))
-    path = Warehouse(spark, output).path("merged/transaction_versions")
-    table = VersionedTable(spark, path, versions.schema.toNullable().toDDL())
+    schema = versions.schema.toNullable().toDDL()
+    table = Warehouse(spark, output).versioned_table("merged/transaction_versions", schema)
     table.commit(versions)
     return table.read()

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +11,7 @@ from daybook.datasets import ACCEPTED_CURRENCIES, CLICKSTREAM, INGEST_DATE, TRAN
 from daybook.quality import deliveries, payments, profiles, runs, time_formats, uploads, validation
 from daybook.quality.validation import Rules
 from daybook.sources.logs import parse_alerts, typed_run_log
-from daybook.sources.tables import RawTables
+from daybook.sources.tables import RawTables, per_dataset
 
 
 def validation_report(
@@ -66,12 +66,13 @@ def amount_outliers(spark: SparkSession, folder: str) -> DataFrame:
 
 def dataset_exploration_report(spark: SparkSession, folder: str) -> DataFrame:
     """Rows, nulls per column and duplicate rows of both datasets before cleaning."""
-    return RawTables(spark, folder).per_dataset(profiles.explore)
+    return _on_both(spark, folder, profiles.explore)
 
 
 def missing_token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """The placeholders that stand for missing values in each raw column, and how often."""
-    return RawTables(spark, folder).per_dataset(lambda rows, _: profiles.placeholder_counts(rows))
+    tables = RawTables(spark, folder)
+    return per_dataset(lambda dataset: profiles.placeholder_counts(tables.raw(dataset)))
 
 
 def duplicate_click_groups(spark: SparkSession, folder: str) -> DataFrame:
@@ -81,22 +82,23 @@ def duplicate_click_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_column_cardinality(spark: SparkSession, folder: str) -> DataFrame:
     """An estimate of the distinct values in every column of every delivery."""
-    return RawTables(spark, folder).per_dataset(profiles.column_cardinalities)
+    return _on_both(spark, folder, profiles.column_cardinalities)
 
 
 def row_count_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Rows in against rows out for each delivery, with every removed row accounted for."""
-    return RawTables(spark, folder).per_dataset(deliveries.reconcile)
+    return _on_both(spark, folder, deliveries.reconcile)
 
 
 def late_arrival_report(spark: SparkSession, folder: str) -> DataFrame:
     """How many days after their event the rows of each delivery arrive."""
-    return RawTables(spark, folder).per_dataset(deliveries.arrival_lags)
+    return _on_both(spark, folder, deliveries.arrival_lags)
 
 
 def delivery_volume_anomalies(spark: SparkSession, folder: str) -> DataFrame:
     """Deliveries that are absent, much smaller or much larger than those of the week before."""
-    counts = RawTables(spark, folder).per_dataset(lambda rows, _: deliveries.volumes(rows))
+    tables = RawTables(spark, folder)
+    counts = per_dataset(lambda dataset: deliveries.volumes(tables.raw(dataset)))
     return deliveries.flag_volumes(counts)
 
 
@@ -109,7 +111,7 @@ def resent_delivery_diff(spark: SparkSession, folder: str) -> DataFrame:
 
 def time_text_recovery(spark: SparkSession, folder: str) -> DataFrame:
     """The time texts that the standard reading loses, recovered where their format is known."""
-    return RawTables(spark, folder).per_dataset(time_formats.recover_times)
+    return _on_both(spark, folder, time_formats.recover_times)
 
 
 def time_format_guessing(spark: SparkSession, folder: str) -> DataFrame:
@@ -119,7 +121,7 @@ def time_format_guessing(spark: SparkSession, folder: str) -> DataFrame:
         texts = rows.select(INGEST_DATE, F.col(dataset.time_column).alias("time_text"))
         return time_formats.guess_times(texts, "time_text")
 
-    return RawTables(spark, folder).per_dataset(guess)
+    return _on_both(spark, folder, guess)
 
 
 def csv_header_standardize(spark: SparkSession, folder: str) -> DataFrame:
@@ -129,7 +131,7 @@ def csv_header_standardize(spark: SparkSession, folder: str) -> DataFrame:
 
 def csv_schema_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Each day's uploaded columns with their types and fill, to show schema drift."""
-    return uploads.schema_profile(RawTables(spark, folder).read("csv_files"))
+    return uploads.schema_profile(RawTables(spark, folder).uploads())
 
 
 def run_completion(spark: SparkSession, folder: str) -> DataFrame:
@@ -140,3 +142,11 @@ def run_completion(spark: SparkSession, folder: str) -> DataFrame:
 def alert_log_parse(spark: SparkSession, folder: str) -> DataFrame:
     """The text alert log, with its multi-line messages, as a table of failures by task."""
     return parse_alerts(RawTables(spark, folder).read("alert_log"))
+
+
+def _on_both(
+    spark: SparkSession, folder: str, report: Callable[[DataFrame, Dataset], DataFrame]
+) -> DataFrame:
+    """One report on the delivered rows of each dataset."""
+    tables = RawTables(spark, folder)
+    return per_dataset(lambda dataset: report(tables.delivered(dataset), dataset))

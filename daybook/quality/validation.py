@@ -15,9 +15,8 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from daybook.datasets import ACCEPTED_CURRENCIES, INGEST_DATE, TRANSACTIONS
-from daybook.frames import one_row_each
-from daybook.operators.joins import lookup
-from daybook.scratch import store
+from daybook.frames import frame_of
+from daybook.operators.joins import with_daily_facts
 
 log = logging.getLogger(__name__)
 
@@ -27,10 +26,14 @@ KEY_FIELDS = ("transaction_id", "amount", "currency")
 NULL_VALUES = "null_values"
 NON_POSITIVE_AMOUNT = "non_positive_amount"
 INVALID_CURRENCY = "invalid_currency"
+RULE_NAMES = (NULL_VALUES, NON_POSITIVE_AMOUNT, INVALID_CURRENCY)
 
 PASSED, FAILED = "passed", "failed"
 
 _VALUES_PER_MESSAGE = 100
+_REPORT_SCHEMA = (
+    f"{INGEST_DATE} date, rule_name string, n_rows bigint, n_checked bigint, verdict string"
+)
 
 
 def is_currency_code(currency: Column) -> Column:
@@ -109,28 +112,22 @@ def verdicts(transactions: DataFrame, rules: Rules = Rules()) -> DataFrame:
 
 def report(transactions: DataFrame, rules: Rules = Rules()) -> DataFrame:
     """Per delivery and rule, the rows that break it and the verdict. Warns of each failure."""
-    tallies = store(
-        transactions.groupBy(INGEST_DATE).agg(
-            F.count("*").alias("n_checked"), *rules.tally(transactions)
-        )
-    ).rows
-    counts = {rule: F.col(rule) for rule in rules.breaches(transactions)}
-    failed = F.greatest(*counts.values()) > 0
-    for tally in sorted(tallies.where(failed).collect()):
-        log.warning("transactions of %s fail: %s", tally[INGEST_DATE], "; ".join(issues(tally)))
-    return tallies.select(
-        INGEST_DATE,
-        one_row_each("rule_name", {rule: {"n_rows": count} for rule, count in counts.items()}),
-        "n_checked",
-        verdict(failed).alias("verdict"),
+    tallies = transactions.groupBy(INGEST_DATE).agg(
+        F.count("*").alias("n_checked"), *rules.tally(transactions)
     )
+    lines = []
+    for tally in sorted(tallies.collect()):
+        day, found = tally[INGEST_DATE], issues(tally)
+        if found:
+            log.warning("transactions of %s fail: %s", day, "; ".join(found))
+        status = FAILED if found else PASSED
+        lines += [(day, rule, tally[rule], tally["n_checked"], status) for rule in RULE_NAMES]
+    return frame_of(transactions.sparkSession, lines, _REPORT_SCHEMA)
 
 
 def stamp_status(transactions: DataFrame, rules: Rules = Rules()) -> DataFrame:
     """Every row with `validation_status`, the verdict on its whole delivery."""
-    return lookup(transactions, verdicts(transactions, rules), [INGEST_DATE]).select(
-        *transactions.columns, "validation_status"
-    )
+    return with_daily_facts(transactions, verdicts(transactions, rules), INGEST_DATE)
 
 
 def with_reasons(transactions: DataFrame, rules: Rules = Rules()) -> DataFrame:
@@ -152,9 +149,9 @@ def null_counts(transactions: DataFrame, rules: Rules = Rules()) -> DataFrame:
 
 def non_positive_rows(transactions: DataFrame) -> DataFrame:
     """The rows with an amount of zero or less, each with the number of such rows in its delivery."""
-    rows = store(transactions.where(F.col("amount") <= 0)).rows
+    rows = transactions.where(F.col("amount") <= 0)
     counts = rows.groupBy(INGEST_DATE).agg(F.count("*").alias("n_in_delivery"))
-    return lookup(rows, counts, [INGEST_DATE]).select(*rows.columns, "n_in_delivery")
+    return with_daily_facts(rows, counts, INGEST_DATE)
 
 
 def invalid_currencies(transactions: DataFrame, rules: Rules = Rules()) -> DataFrame:

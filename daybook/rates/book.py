@@ -4,15 +4,15 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Collection
-from datetime import date
+from datetime import date, timedelta
 from functools import cached_property
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from daybook.datasets import INGEST_DATE
-from daybook.frames import on_dates
+from daybook.frames import frame_of, on_dates
 from daybook.operators import joins
 from daybook.sources.responses import parse_responses
 
@@ -21,88 +21,96 @@ log = logging.getLogger(__name__)
 # A listed rate takes at most this many times the room in a row that it takes in JSON.
 _ROW_TO_JSON_RATIO = 8
 
+_ACCEPTED_ID = "if(reason IS NULL, response_id, NULL)"
+_PERIODS_SCHEMA = "fetch_date date, response_id bigint, body_bytes bigint, last_day date"
 
-class _Extent(NamedTuple):
-    last_day: date | None
-    # An upper bound on the size of the table of rates in force.
-    n_bytes: int
+
+class _Period(NamedTuple):
+    """A snapshot, and the last day on which it is known to be in force."""
+
+    fetch_date: date
+    response_id: int
+    body_bytes: int
+    last_day: date
 
 
 class RateBook:
-    """The rates in responses (response_id, fetch_date, http_status, body), in units per USD."""
+    """The rates in responses (response_id, fetch_date, http_status, body), in units per USD.
+
+    A date's snapshot is its last accepted response. The rates in force on a day are those of the
+    latest snapshot on or before it. The responses must not change while the book is in use.
+    """
 
     def __init__(self, responses: DataFrame):
         self._received = responses
-        self._parsed = parse_responses(responses)
 
     def fetched_on(self, days: Collection[date]) -> RateBook:
         """The book of only these days' responses."""
         return RateBook(self._received.where(on_dates("fetch_date", days)))
 
+    def snapshot_dates(self) -> list[date]:
+        return [period.fetch_date for period in self._periods]
+
     def snapshots(self) -> DataFrame:
-        """(snapshot_date, body, rates): each date's last accepted response."""
-        accepted_id = F.when(F.isnull("reason"), F.col("response_id"))
+        """(snapshot_date, body, rates) for every date with an accepted response."""
         return (
             self._parsed.groupBy(F.col("fetch_date").alias("snapshot_date"))
-            .agg(*(F.max_by(name, accepted_id).alias(name) for name in ("body", "rates")))
+            .agg(*(F.expr(f"max_by({n}, {_ACCEPTED_ID}) AS {n}") for n in ("body", "rates")))
             .where(F.isnotnull("rates"))
         )
 
     def rejected(self) -> DataFrame:
-        """The responses that can't be used, with the reason and whether their day has another."""
-        recovered = F.bool_or(F.isnull("reason")).over(Window.partitionBy("fetch_date"))
-        return (
-            self._parsed.drop("rates")
-            .withColumn("day_recovered", recovered)
-            .where(F.isnotnull("reason"))
-        )
+        """The responses that can't be used, with their `reason` and `error_type`."""
+        return self._parsed.drop("rates").where(F.isnotnull("reason"))
 
     def listed_rates(self) -> DataFrame:
         """(snapshot_date, currency, rate, usable) for every code of every snapshot."""
-        usable = F.coalesce(F.col("rate") != 0, F.lit(False))
         return (
             self.snapshots()
-            .select("snapshot_date", F.explode("rates").alias("currency", "rate"))
-            .withColumn("usable", usable)
+            .selectExpr("snapshot_date", "explode(rates) AS (currency, rate)")
+            .withColumn("usable", F.expr("coalesce(rate != 0, false)"))
         )
 
     def in_force(self) -> DataFrame:
-        """For every day up to the last call, the rates of the latest snapshot on or before it."""
-        # This window has no partitions, but also just one row per day.
-        days = self._days_until_next(Window.orderBy("snapshot_date"))
+        """For every day up to the last call, the rates in force, their snapshot and its age."""
+        periods = frame_of(self._received.sparkSession, self._periods, _PERIODS_SCHEMA)
         return (
-            self.snapshots()
-            .withColumn("days", days)
-            .withColumn("run_date", F.explode("days"))
-            .select(
+            self._parsed.join(F.broadcast(periods), ["fetch_date", "response_id"])
+            .selectExpr("*", "explode(sequence(fetch_date, last_day)) AS run_date")
+            .selectExpr(
                 "run_date",
-                F.explode("rates").alias("currency", "rate"),
-                "snapshot_date",
-                F.datediff("run_date", "snapshot_date").alias("age_days"),
+                "explode_outer(rates) AS (currency, rate)",
+                "fetch_date AS snapshot_date",
+                "datediff(run_date, fetch_date) AS age_days",
             )
+            # A plain explode would make the optimizer add a filter that parses each body again.
+            .where(F.isnotnull("currency"))
         )
 
     def with_rate(self, rows: DataFrame, day: Column, currency: Column, name: str) -> DataFrame:
-        """Add `name`, a struct with the `rate` in force on `day`; null if the code isn't listed."""
-        rates = self.in_force().select("run_date", "currency", F.struct("rate").alias(name))
-        proven_small = self._extent.n_bytes <= joins.BROADCAST_BYTES
-        return self._join(rows, rates, day, currency, self._extent.n_bytes if proven_small else None)
+        """Add `name`: the `rate` in force on `day` and its `snapshot_date`; null if unlisted."""
+        rates = self.in_force().selectExpr(
+            "run_date", "currency", f"struct(rate, snapshot_date) AS `{name}`"
+        )
+        n_bytes = _ROW_TO_JSON_RATIO * sum(
+            period.body_bytes * ((period.last_day - period.fetch_date).days + 1)
+            for period in self._periods
+        )
+        return self._join(rows, rates, day, currency, n_bytes if joins.is_small(n_bytes) else None)
 
     def with_last_usable_rate(self, rows: DataFrame, day: Column, currency: Column) -> DataFrame:
         """Add the `rate_date` and `rate` of the latest snapshot up to `day` that has a usable rate.
 
         Spelling the rates out day by day turns this as-of join into an equi-join.
         """
-        days = self._days_until_next(Window.partitionBy("currency").orderBy("snapshot_date"))
+        by_date = Window.partitionBy("currency").orderBy("snapshot_date")
+        until = F.coalesce(F.date_sub(F.lead("snapshot_date").over(by_date), 1), self._last_day)
         rates = (
             self.listed_rates()
             .where("usable")
-            .withColumn("days", days)
-            .select(
-                F.explode("days").alias("run_date"),
-                "currency",
-                F.col("snapshot_date").alias("rate_date"),
-                "rate",
+            .withColumn("days", F.sequence("snapshot_date", until))
+            .selectExpr(
+                "explode(days) AS run_date", "currency", "snapshot_date AS rate_date", "rate"
             )
         )
         return self._join(rows, rates, day, currency, None)
@@ -134,16 +142,24 @@ class RateBook:
         keys = ["__day", "__code"]
         return joins.lookup(keyed, rates, keys, facts_bytes=n_bytes).drop(*keys)
 
-    def _days_until_next(self, snapshots_in_order: WindowSpec) -> Column:
-        before_next = F.date_sub(F.lead("snapshot_date").over(snapshots_in_order), 1)
-        return F.sequence("snapshot_date", F.coalesce(before_next, self._last_day))
+    @cached_property
+    def _parsed(self) -> DataFrame:
+        return parse_responses(self._received)
 
-    @property
+    @cached_property
     def _last_day(self) -> Column:
-        return F.lit(self._extent.last_day).cast("date")
+        return F.lit(self._periods[-1].last_day if self._periods else None).cast("date")
 
     @cached_property
-    def _extent(self) -> _Extent:
-        n_days = F.datediff(F.max("fetch_date"), F.min("fetch_date")).cast("bigint") + 1
-        n_bytes = n_days * F.max(F.octet_length("body")) * _ROW_TO_JSON_RATIO
-        return _Extent(*self._received.agg(F.max("fetch_date"), F.nvl(n_bytes, F.lit(0))).first())
+    def _periods(self) -> list[_Period]:
+        """The book's table of contents. It takes one short row per day, whatever the bodies hold."""
+        days = self._parsed.groupBy("fetch_date").agg(
+            F.expr(f"max({_ACCEPTED_ID}) AS response_id"),
+            F.expr(f"max_by(octet_length(body), {_ACCEPTED_ID})"),
+        )
+        called = sorted(days.collect(), key=lambda day: day.fetch_date)
+        answered = [day for day in called if day.response_id is not None]
+        if not answered:
+            return []
+        ends = [*(day.fetch_date - timedelta(days=1) for day in answered[1:]), called[-1].fetch_date]
+        return [_Period(*day, end) for day, end in zip(answered, ends, strict=True)]

@@ -7,7 +7,6 @@ gets a new folder of its own, which is removed when the application ends.
 from __future__ import annotations
 
 import tempfile
-import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass
 from typing import Any
@@ -16,36 +15,14 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
-from daybook.filesystem import FileSystem
+from daybook.filesystem import TemporaryFolder, literal_path
 
-_SLOT_BYTES = 8
+SLOT_BYTES = 8
 
 
-def _shared_root(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if root:
-        return root
-    if not context.master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="daybook-"))
-    return context.getCheckpointDir()
-
-
-class ScratchFolder:
-    """A new, empty folder that lives as long as the application."""
-
-    def __init__(self, spark: SparkSession):
-        self.path = f"{_shared_root(spark).rstrip('/')}/daybook-{uuid.uuid4().hex}"
-        files = FileSystem(spark, self.path)
-        self._hadoop, self._made = files.hadoop, files.path(self.path)
-        self._hadoop.mkdirs(self._made)
-        self._hadoop.deleteOnExit(self._made)
-
-    def discard(self) -> None:
-        """Free the space early."""
-        self._hadoop.delete(self._made, True)
-        self._hadoop.cancelDeleteOnExit(self._made)
+def scratch_folder(spark: SparkSession) -> TemporaryFolder:
+    """A new, empty folder that all executors can reach, for as long as the application runs."""
+    return TemporaryFolder(spark, _shared_root(spark), "daybook")
 
 
 @dataclass(frozen=True)
@@ -56,38 +33,50 @@ class Stored:
     n_rows: int
     n_bytes: int
     metrics: Mapping[str, Any]
-    folder: ScratchFolder
+    folder: TemporaryFolder
 
     def discard(self) -> None:
+        """Free the space early."""
         self.folder.discard()
 
 
 def store(rows: DataFrame, **metrics: Column) -> Stored:
     """Write `rows` once, counting them, their uncompressed bytes and any further aggregates."""
     spark = rows.sparkSession
-    folder = ScratchFolder(spark)
+    folder = scratch_folder(spark)
     path = f"{folder.path}/rows"
-    row_bytes = sum(_bytes(rows[field.name], field.dataType) for field in rows.schema)
+    row_bytes = " + ".join(_bytes(f"`{field.name}`", field.dataType) for field in rows.schema)
     seen = Observation()
     rows.observe(
         seen,
-        F.count("*").alias("n_rows"),
-        F.sum(row_bytes).alias("n_bytes"),
+        F.expr("count(*) AS n_rows"),
+        F.expr(f"sum({row_bytes}) AS n_bytes"),
         *(metric.alias(name) for name, metric in metrics.items()),
     ).write.parquet(path)
     measured = seen.get
-    written = spark.read.schema(rows.schema).parquet(path)
+    written = spark.read.schema(rows.schema).parquet(literal_path(path))
     return Stored(written, measured["n_rows"], measured["n_bytes"] or 0, measured, folder)
 
 
-def _bytes(value: Column, kind: DataType) -> Column:
-    """What a value takes in a row in memory."""
-    slot = F.lit(_SLOT_BYTES)
+def _shared_root(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if root:
+        return root
+    if not context.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="daybook-"))
+    return context.getCheckpointDir()
+
+
+def _bytes(value: str, kind: DataType) -> str:
+    """SQL for the room that a value takes in a row in memory."""
+    parts = [str(SLOT_BYTES)]
     if isinstance(kind, (StringType, BinaryType)):
-        return slot + F.coalesce(F.octet_length(value), F.lit(0))
-    if isinstance(kind, StructType):
-        return slot + sum(_bytes(value[field.name], field.dataType) for field in kind)
-    if isinstance(kind, ArrayType):
-        items = F.aggregate(value, slot, lambda total, item: total + _bytes(item, kind.elementType))
-        return slot + F.coalesce(items, F.lit(0))
-    return slot
+        parts.append(f"coalesce(octet_length({value}), 0)")
+    elif isinstance(kind, StructType):
+        parts += (_bytes(f"{value}.`{field.name}`", field.dataType) for field in kind)
+    elif isinstance(kind, ArrayType):
+        item_bytes = _bytes("item", kind.elementType)
+        parts.append(f"coalesce(aggregate({value}, 0, (total, item) -> total + {item_bytes}), 0)")
+    return " + ".join(parts)

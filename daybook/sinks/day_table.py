@@ -2,28 +2,30 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 
 from daybook.datasets import INGEST_DATE
-from daybook.filesystem import FileSystem, literal_path
-from daybook.frames import frame_of, on_dates
+from daybook.filesystem import day_folders
+from daybook.frames import cached, frame_of, on_dates, union_all
+from daybook.operators.joins import sieve
 
+# From this many rows on, a file isn't worth a shuffle to make it larger.
+ROWS_PER_FILE = 250_000
 
-def day_writer(rows: DataFrame, day_column: str) -> DataFrameWriter:
+
+def day_writer(rows: DataFrame, day_column: str, gather: bool = True) -> DataFrameWriter:
     """A writer that replaces the folders of the days in `rows`, and no others.
 
-    Spark stages the files and swaps the folders only when all tasks have finished. Rebalancing
-    gives a small day one file and spreads a large day over many tasks.
+    Spark stages the files and swaps the folders only when all tasks have finished. To `gather` the
+    days costs a shuffle, which gives a small day one file and spreads a large day over many tasks.
     """
-    return (
-        rows.hint("rebalance", day_column)
-        .write.partitionBy(day_column)
-        .mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-    )
+    placed = rows.hint("rebalance", day_column) if gather else rows
+    writer = placed.write.partitionBy(day_column)
+    return writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
 
 
 class DayTable:
@@ -35,43 +37,78 @@ class DayTable:
         self.schema = schema
         self.day_column = day_column
 
-    def exists(self) -> bool:
-        return FileSystem(self._spark, self.path).exists(self.path)
+    def days(self) -> list[date | None]:
+        """The days that have a folder; None stands for the folder of rows without a day."""
+        return list(self._folders())
 
     def read(self, days: Collection[date | None] | None = None) -> DataFrame:
-        """The declared columns of all days or of some. A table not yet written has no rows."""
-        if not self.exists():
-            return self._no_rows()
-        rows = self._spark.read.schema(self.schema).parquet(literal_path(self.path))
-        return rows if days is None else rows.where(on_dates(self.day_column, days))
+        """The declared columns of all days or of some. Other days' files aren't even listed."""
+        return self._read(days, all_columns=False)
 
-    def read_all_columns(self) -> DataFrame:
-        """Every column of any day, the senders' extra ones too. This opens all files' footers."""
-        return self._spark.read.parquet(literal_path(self.path), mergeSchema=True)
+    def read_all_columns(self, days: Collection[date | None] | None = None) -> DataFrame:
+        """Every column that is stored, the senders' extra ones too. This opens all files' footers."""
+        return self._read(days, all_columns=True)
 
     def replace_days(self, rows: DataFrame) -> None:
         """Replace every day that occurs in `rows` as a whole."""
         day_writer(rows, self.day_column).parquet(self.path)
 
-    def replace_with_nothing(self, days: Collection[date]) -> None:
-        """Store an empty result for days whose rerun gave no rows, if they had any before."""
-        files = FileSystem(self._spark, self.path)
-        for folder in (f"{self.path}/{self.day_column}={day}" for day in days):
-            if files.exists(folder):
-                self._no_rows().drop(self.day_column).write.parquet(folder, mode="overwrite")
-
-    def insert_missing(
-        self, rows: DataFrame, keys: Sequence[str], days: Collection[date | None]
-    ) -> None:
-        """Append the rows whose keys aren't stored yet, nulls being equal.
+    def replace_counted_days(self, rows: DataFrame, counts: Mapping[date, int]) -> None:
+        """Replace just the days of `counts`, which says how many of `rows` each has.
 
-        `rows` must be distinct by `keys` and lie within `days`; only those folders are read. Doing
-        it again adds just what is still missing, so a stopped write can simply be repeated.
+        A stored day that now has no rows is emptied. Days that are large enough to give every task
+        a good file are written from where their rows lie.
         """
-        stored = self.read(days).select(*keys)
-        same = [rows[key].eqNullSafe(stored[key]) for key in keys]
-        missing = rows.join(stored, same, "left_anti")
-        day_writer(missing, self.day_column).parquet(self.path, mode="append")
+        filled = [day for day, n_rows in counts.items() if n_rows]
+        for day in (counts.keys() - set(filled)) & set(self.days()):
+            folder = f"{self.path}/{self.day_column}={day}"
+            self._no_rows().drop(self.day_column).write.parquet(folder, mode="overwrite")
+        if filled:
+            n_tasks = int(self._spark.conf.get("spark.sql.shuffle.partitions"))
+            gather = sum(counts.values()) < ROWS_PER_FILE * n_tasks * len(filled)
+            own_rows = rows.where(on_dates(self.day_column, filled))
+            day_writer(own_rows, self.day_column, gather).parquet(self.path)
+
+    def insert_missing(self, rows: DataFrame, keys: Sequence[str]) -> dict[date | None, int]:
+        """Append one row for each key that its day doesn't hold yet; count all `rows` by day.
+
+        Nulls are equal. Where `rows` repeats a key, the other columns take their least values.
+        Only days that gain rows get new files, and doing it again adds just what is still missing,
+        so a stopped write can simply be repeated.
+        """
+        keys = [*keys, self.day_column]
+        others = [F.min(name).alias(name) for name in rows.columns if name not in keys]
+        with cached(rows):
+            counts = dict(rows.groupBy(self.day_column).count().collect())
+            if not counts:
+                return counts
+            both = [rows.withColumn("__stored", F.lit(False))]
+            if known_days := counts.keys() & set(self.days()):
+                # A few late rows must not make it shuffle all the large days that they fall on.
+                late = rows.where(on_dates(self.day_column, known_days))
+                stored = sieve(self.read(known_days), late, keys, sum(map(counts.get, known_days)))
+                both.append(stored.select(*keys, F.lit(True).alias("__stored")))
+            missing = (
+                union_all(both)
+                .groupBy(*keys)
+                .agg(F.bool_or("__stored").alias("__stored"), *others)
+                .where("NOT __stored")
+                .select(*rows.columns)
+            )
+            day_writer(missing, self.day_column).parquet(self.path, mode="append")
+        return counts
+
+    def _read(self, days: Collection[date | None] | None, all_columns: bool) -> DataFrame:
+        folders = [path for day, path in self._folders().items() if days is None or day in days]
+        if not folders:
+            return self._no_rows()
+        reader = self._spark.read.option("basePath", self.path)
+        if all_columns:
+            return reader.parquet(*folders, mergeSchema=True)
+        return reader.schema(self.schema).parquet(*folders)
+
+    def _folders(self) -> dict[date | None, str]:
+        return day_folders(self._spark, self.path, self.day_column)
 
     def _no_rows(self) -> DataFrame:
         return frame_of(self._spark, [], self.schema)

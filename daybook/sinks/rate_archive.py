@@ -2,15 +2,12 @@
 
 from __future__ import annotations
 
-import uuid
-from datetime import date
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from daybook.filesystem import FileSystem, literal_path
+from daybook.filesystem import FileSystem, TemporaryFolder, literal_path
 from daybook.frames import frame_of
-from daybook.sources.responses import RESPONSES_SCHEMA, json_text, json_whole_number
+from daybook.sources.responses import HTTP_OK, RESPONSES_SCHEMA, json_text, json_whole_number
 
 _FILE_NAME = "rates.json"
 _DOCUMENT_SCHEMA = (
@@ -30,32 +27,31 @@ class RateArchive:
         self._spark = spark
         self.path = str(path).rstrip("/")
 
-    def write(self, snapshots: DataFrame) -> list[date]:
-        """Archive the `body` of each `snapshot_date` as it was received, and return the dates.
+    def write(self, snapshots: DataFrame) -> None:
+        """Archive the `body` of each `snapshot_date` as it was received.
 
         Spark can't choose the names of its files, so it writes them to a staging folder of this
         call's own, from where they take their places.
         """
         files = FileSystem(self._spark, self.path)
-        staging = f"{self.path}/_staging-{uuid.uuid4().hex}"
-        n_tasks = self._spark.sparkContext.defaultParallelism
+        archived = set(files.names(self.path))
+        staging = TemporaryFolder(self._spark, self.path, "_staging")
         documents = snapshots.select(F.col("snapshot_date").alias("day"), "body")
-        documents.repartition(n_tasks).write.partitionBy("day").text(staging)
-        days = [name.removeprefix("day=") for name in files.names(staging)]
-        for day in days:
-            staged, folder = f"{staging}/day={day}", f"{self.path}/{day}"
+        n_tasks = self._spark.sparkContext.defaultParallelism
+        documents.repartition(n_tasks).write.mode("append").partitionBy("day").text(staging.path)
+        for name in files.names(staging.path):
+            day, staged = name.removeprefix("day="), f"{staging.path}/{name}"
             (written,) = files.names(staged)
-            if files.exists(folder):
-                files.copy(f"{staged}/{written}", f"{folder}/{_FILE_NAME}")
+            if day in archived:
+                files.copy(f"{staged}/{written}", f"{self.path}/{day}/{_FILE_NAME}")
             else:
                 files.rename(f"{staged}/{written}", f"{staged}/{_FILE_NAME}")
-                files.rename(staged, folder)
-        files.hadoop.delete(files.path(staging), True)
-        return [date.fromisoformat(day) for day in days]
+                files.rename(staged, f"{self.path}/{day}")
+        staging.discard()
 
     def summary(self) -> DataFrame:
         """Per document: its date, base currency, update times and number of codes."""
-        if not self._has_documents():
+        if not self.has_documents():
             return frame_of(self._spark, [], _SUMMARY_SCHEMA)
         documents = self._spark.read.json(self._pattern, _DOCUMENT_SCHEMA, multiLine=True)
         codes = F.array_distinct(F.map_keys("conversion_rates"))
@@ -69,7 +65,7 @@ class RateArchive:
 
     def responses(self) -> DataFrame:
         """The documents as responses for a rate book; of a day's files the last by name counts."""
-        if not self._has_documents():
+        if not self.has_documents():
             return frame_of(self._spark, [], RESPONSES_SCHEMA)
         by_name = Window.partitionBy("fetch_date").orderBy("file_name")
         return (
@@ -78,7 +74,7 @@ class RateArchive:
             .select(
                 F.row_number().over(by_name).cast("bigint").alias("response_id"),
                 "fetch_date",
-                F.lit(200).alias("http_status"),
+                F.lit(HTTP_OK).alias("http_status"),
                 F.col("value").alias("body"),
             )
         )
@@ -87,9 +83,8 @@ class RateArchive:
     def _pattern(self) -> str:
         return f"{literal_path(self.path)}/????-??-??/*.json"
 
-    def _has_documents(self) -> bool:
-        files = FileSystem(self._spark, self.path)
-        return bool(files.hadoop.globStatus(files.path(self._pattern)))
+    def has_documents(self) -> bool:
+        return FileSystem(self._spark, self.path).has_match(self._pattern)
 
 
 def _folder_date() -> Column:

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, SparkSession
 
 from daybook.datasets import INGEST_DATE, Dataset
-from daybook.scratch import ScratchFolder
+from daybook.scratch import scratch_folder
 from daybook.sinks.day_table import DayTable
 from daybook.sinks.logs import AlertLog, RunLog, TaskLog
 from daybook.sinks.rate_archive import RateArchive
+from daybook.sinks.versioned_table import VersionedTable
 from daybook.sources.responses import RESPONSES_SCHEMA
 
 
@@ -17,7 +18,7 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
-        self.root = str(root).rstrip("/") if root else ScratchFolder(spark).path
+        self.root = str(root).rstrip("/") if root else scratch_folder(spark).path
         self.run_log = RunLog(spark, self.path("metadata/run_log"))
         self.alert_log = AlertLog(spark, self.path("metadata/alerts"))
         self.task_states = TaskLog(spark, self.path("metadata/task_states"))
@@ -27,8 +28,8 @@ class Warehouse:
         )
         self.rejected_responses = self.table(
             "quarantine/rate_responses",
-            f"{RESPONSES_SCHEMA}, reason string, error_type string, day_recovered boolean",
-            "fetch_date",
+            f"{RESPONSES_SCHEMA}, reason string, error_type string, fetch_month date",
+            "fetch_month",
         )
 
     def path(self, name: str) -> str:
@@ -37,6 +38,9 @@ class Warehouse:
     def table(self, name: str, schema: str, day_column: str = INGEST_DATE) -> DayTable:
         return DayTable(self.spark, self.path(name), schema, day_column)
 
+    def versioned_table(self, name: str, schema: str, part: Column | None = None) -> VersionedTable:
+        return VersionedTable(self.spark, self.path(name), schema, part)
+
     def loaded(self, dataset: Dataset, validated: bool = False) -> DayTable:
         """A dataset's cleaned rows; `validated` adds the stamp that validated loads leave."""
         stamp = ["validation_status string"] if validated else []

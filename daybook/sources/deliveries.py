@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybook.datasets import INGEST_DATE, Dataset
-from daybook.filesystem import FileSystem, literal_path
+from daybook.filesystem import FileSystem, day_folders, literal_path
 from daybook.frames import frame_of, union_all
 from daybook.functions.csv_text import split_fields
 from daybook.functions.names import standardize_names
@@ -63,23 +63,17 @@ class CsvInbox:
         return f"{self._root}/{dataset.name}"
 
     def dates(self, dataset: Dataset) -> list[date]:
-        prefix = f"{INGEST_DATE}="
-        names = FileSystem(self._spark, self._root).names(self.folder(dataset))
-        return [
-            date.fromisoformat(name.removeprefix(prefix))
-            for name in names
-            if name.startswith(prefix)
-        ]
+        """The dates that have a folder."""
+        return list(self._day_folders(dataset))
 
     def delivered(self, dataset: Dataset, run_dates: Collection[date] | None = None) -> DataFrame:
         """The records as text, with `ingest_date` and `OVERLONG`. Absent dates give no rows."""
-        folder = self.folder(dataset)
-        paths = [
-            f"{literal_path(folder)}/{INGEST_DATE}={day}"
-            for day in self.dates(dataset)
-            if run_dates is None or day in run_dates
-        ]
-        return _read_files(self._spark, paths, dataset, base_path=folder)
+        folders = self._day_folders(dataset)
+        paths = [path for day, path in folders.items() if run_dates is None or day in run_dates]
+        return _read_files(self._spark, paths, dataset, base_path=self.folder(dataset))
+
+    def _day_folders(self, dataset: Dataset) -> dict[date, str]:
+        return day_folders(self._spark, self.folder(dataset), INGEST_DATE)
 
 
 def read_delivery(spark: SparkSession, path: str, dataset: Dataset, run_date: date) -> DataFrame:
@@ -88,6 +82,12 @@ def read_delivery(spark: SparkSession, path: str, dataset: Dataset, run_date: da
     return _read_files(spark, paths, dataset).withColumn(INGEST_DATE, F.lit(run_date))
 
 
+def declared_fields(delivered: DataFrame, dataset: Dataset) -> DataFrame:
+    """The dataset's own columns and `ingest_date`, of the records that fit their header."""
+    records = delivered.where(F.isnull(OVERLONG)) if OVERLONG in delivered.columns else delivered
+    return records.select(*dataset.columns, INGEST_DATE)
+
+
 def overlong_record(file: Column, record_no: Column, fields: Column, n_expected: Column) -> Column:
     """The value of the `OVERLONG` column."""
     record = F.struct(

@@ -7,7 +7,30 @@ from pyspark.sql import functions as F
 
 RESPONSES_SCHEMA = "response_id bigint, fetch_date date, http_status int, body string"
 
-_HTTP_OK = 200
+HTTP_OK = 200
+
+_NUMBER_TYPES = "BIGINT|DECIMAL|DOUBLE"
+
+# Spark's parsers ignore what follows the first value. Whatever follows can't fit both inside an
+# array and inside an object, so the body is tried in both.
+_MEMBERS = """
+    CASE WHEN json_array_length('[' || body || ']') = 1 THEN try_variant_get(
+        try_parse_json('{"body":' || body || '}'), '$.body', 'map<string, variant>'
+    ) END
+"""
+_RATE_TYPES = """
+    schema_of_variant(to_variant_object(map_values(
+        try_cast(members['conversion_rates'] AS map<string, variant>)
+    )))
+"""
+_REASON = f"""
+    CASE WHEN http_status IS NULL OR body IS NULL THEN 'no_response'
+         WHEN members IS NULL THEN 'bad_json'
+         WHEN http_status != {HTTP_OK} THEN 'http_error'
+         WHEN try_cast(members['result'] AS string) IS DISTINCT FROM 'success' THEN 'not_success'
+         WHEN ({_RATE_TYPES} RLIKE '^ARRAY<({_NUMBER_TYPES}|VOID)') IS NOT TRUE THEN 'no_rates'
+    END
+"""
 
 
 def parse_responses(responses: DataFrame) -> DataFrame:
@@ -17,24 +40,11 @@ def parse_responses(responses: DataFrame) -> DataFrame:
     allows a member to be given twice, so this switches on Spark's setting that takes the last one.
     """
     responses.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    members, listed = F.col("__members"), F.col("__listed")
-    all_numbers = F.forall(F.map_values(listed), lambda rate: _is_null(rate) | _is_number(rate))
-    reason = (
-        F.when(F.isnull("http_status") | F.isnull("body"), "no_response")
-        .when(members.isNull(), "bad_json")
-        .when(F.col("http_status") != _HTTP_OK, "http_error")
-        .when(~json_text(members["result"]).eqNullSafe("success"), "not_success")
-        .when(listed.isNull() | ~all_numbers, "no_rates")
-    )
-    return (
-        responses.withColumn("__members", _whole_object(F.col("body")))
-        .withColumn("__listed", members["conversion_rates"].try_cast("map<string, variant>"))
-        .select(
-            *responses.columns,
-            reason.alias("reason"),
-            json_text(members["error-type"]).alias("error_type"),
-            F.transform_values(listed, lambda _, rate: rate.try_cast("double")).alias("rates"),
-        )
+    return responses.withColumn("members", F.expr(_MEMBERS)).select(
+        *responses.columns,
+        F.expr(f"{_REASON} AS reason"),
+        json_text(F.expr("members['error-type']")).alias("error_type"),
+        F.expr("try_cast(members['conversion_rates'] AS map<string, double>) AS rates"),
     )
 
 
@@ -46,23 +56,5 @@ def json_text(value: Column) -> Column:
 def json_whole_number(value: Column) -> Column:
     """A variant's value if it is a JSON number without a fraction, else null."""
     whole = value.try_cast("bigint")
-    return F.when(_is_number(value) & (value.try_cast("double") == whole), whole)
-
-
-def _whole_object(text: Column) -> Column:
-    """The members of a text that is one JSON object and nothing else.
-
-    Spark's parsers ignore what follows the first value. Whatever follows can't fit both inside an
-    array and inside an object, so the text is tried in both.
-    """
-    in_array = F.json_array_length(F.concat(F.lit("["), text, F.lit("]")))
-    in_object = F.try_parse_json(F.concat(F.lit('{"body":'), text, F.lit("}")))
-    return F.when(in_array == 1, F.try_variant_get(in_object, "$.body", "map<string, variant>"))
-
-
-def _is_number(value: Column) -> Column:
-    return F.substring_index(F.schema_of_variant(value), "(", 1).isin("BIGINT", "DECIMAL", "DOUBLE")
-
-
-def _is_null(value: Column) -> Column:
-    return value.isNull() | F.is_variant_null(value)
+    is_number = F.schema_of_variant(value).rlike(f"^({_NUMBER_TYPES})")
+    return F.when(is_number & (value.try_cast("double") == whole), whole)

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybook.datasets import CLICKSTREAM, DATASETS, INGEST_DATE, TRANSACTIONS, Dataset
+from daybook.filesystem import FileSystem, literal_path
 from daybook.frames import dates_in, on_dates, union_all
 from daybook.operators.cleaning import current_transactions, distinct_clicks, read_values
 from daybook.rates.book import RateBook
@@ -29,6 +30,9 @@ SCHEMAS = {
     "alert_log": "line_no bigint, line_text string",
 }
 
+# Spark gives a file up to this size to one or two tasks, however many cores there are.
+_SMALL_FILE_BYTES = 12 * 2**20
+
 
 class RawTables:
     """The tables `<folder>/<name>.parquet`, and the usual readings of them."""
@@ -38,27 +42,35 @@ class RawTables:
         self._folder = str(folder).rstrip("/")
 
     def read(self, name: str) -> DataFrame:
-        return self._spark.read.schema(SCHEMAS[name]).parquet(f"{self._folder}/{name}.parquet")
+        return self._spark.read.schema(SCHEMAS[name]).parquet(literal_path(self._path(name)))
+
+    def read_for_parsing(self, name: str) -> DataFrame:
+        """Like `read`, but a table that is one small file is dealt out to all cores."""
+        rows, path = self.read(name), self._path(name)
+        size = FileSystem(self._spark, path).file_size(path)
+        if size is None or size > _SMALL_FILE_BYTES:
+            return rows
+        return rows.repartition(self._spark.sparkContext.defaultParallelism, "_metadata.row_index")
+
+    def raw(self, dataset: Dataset) -> DataFrame:
+        return self.read(f"{dataset.name}_raw")
+
+    def uploads(self) -> DataFrame:
+        return self.read_for_parsing("csv_files")
 
     def dates(self, dataset: Dataset) -> list[date]:
         """The dates with a delivery."""
-        return dates_in(self.delivered(dataset), INGEST_DATE)
+        return dates_in(self.raw(dataset), INGEST_DATE)
 
     def delivered(self, dataset: Dataset, run_dates: Collection[date] | None = None) -> DataFrame:
         """The rows as they were delivered, of all dates or of some."""
-        rows = self.read(f"{dataset.name}_raw")
+        rows = self.read_for_parsing(f"{dataset.name}_raw")
         return rows if run_dates is None else rows.where(on_dates(INGEST_DATE, run_dates))
 
-    def per_dataset(self, report: Callable[[DataFrame, Dataset], DataFrame]) -> DataFrame:
-        """One report on the delivered rows of each dataset, under a leading column `dataset`."""
-        return union_all(
-            report(self.delivered(dataset), dataset).select(F.lit(name).alias("dataset"), "*")
-            for name, dataset in DATASETS.items()
-        )
-
     def values(self, dataset: Dataset, *columns: str) -> DataFrame:
         """The delivered rows with typed values, repeats included: all columns, or those named."""
-        return read_values(self.delivered(dataset).select(*(columns or "*")), dataset)
+        rows = self.raw(dataset).select(*columns) if columns else self.delivered(dataset)
+        return read_values(rows, dataset)
 
     def cleaned(self, dataset: Dataset) -> DataFrame:
         """The distinct typed rows of each delivery."""
@@ -76,3 +88,14 @@ class RawTables:
 
     def rates(self) -> RateBook:
         return RateBook(self.read("rate_responses"))
+
+    def _path(self, name: str) -> str:
+        return f"{self._folder}/{name}.parquet"
+
+
+def per_dataset(report: Callable[[Dataset], DataFrame]) -> DataFrame:
+    """One report on each dataset, under a leading column `dataset`."""
+    return union_all(
+        report(dataset).select(F.lit(name).alias("dataset"), "*")
+        for name, dataset in DATASETS.items()
+    )

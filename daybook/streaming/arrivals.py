@@ -1,8 +1,8 @@
-"""Arriving files as a stream, and the start of a query on them."""
+"""Arriving files as a stream, and what all jobs on such streams share."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -21,24 +21,41 @@ def read_arrivals(
     return reader.parquet(folder)
 
 
-def start(
-    stream: DataFrame,
-    handle: Callable[[DataFrame, int], None],
-    warehouse: Warehouse,
-    name: str,
-    every: str | None,
-    output_mode: str = "append",
-) -> StreamingQuery:
-    """Run `handle` on each batch, saving the progress in the warehouse under `name`.
-
-    With `every`, such as "5 minutes", the query keeps running. Without, it works off the files that
-    are there and ends; started again, it goes on with the new ones.
-    """
-    trigger = {"processingTime": every} if every else {"availableNow": True}
-    return (
-        stream.writeStream.foreachBatch(handle)
-        .outputMode(output_mode)
-        .option("checkpointLocation", warehouse.path(f"streams/{name}/progress"))
-        .trigger(**trigger)
-        .start()
-    )
+class StreamingJob(ABC):
+    """A job that keeps its progress and its state in the warehouse, under `streams/<name>`."""
+
+    output_mode = "append"
+
+    def __init__(self, warehouse: Warehouse, name: str, *inputs: Dataset):
+        self.warehouse = warehouse
+        self.folder = f"streams/{name}"
+        self.inputs = inputs
+
+    def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
+        """Start on one stream for each of the job's `inputs`, or go on from the saved progress.
+
+        With `every`, such as "5 minutes", the query keeps running. Without, it works off the files
+        that are there and ends.
+        """
+        trigger = {"processingTime": every} if every else {"availableNow": True}
+        return (
+            self.prepare(*streams)
+            .writeStream.foreachBatch(self.handle)
+            .outputMode(self.output_mode)
+            .option("checkpointLocation", self.warehouse.path(f"{self.folder}/progress"))
+            .trigger(**trigger)
+            .start()
+        )
+
+    def prepare(self, *streams: DataFrame) -> DataFrame:
+        """The stream whose batches `handle` gets."""
+        (stream,) = streams
+        return stream
+
+    @abstractmethod
+    def handle(self, batch: DataFrame, batch_id: int) -> None:
+        """Bring the stored result up to date. After a stop, the last batch comes again."""
+
+    @abstractmethod
+    def read(self) -> DataFrame:
+        """The stored result."""

@@ -2,158 +2,174 @@
 
 from __future__ import annotations
 
+from abc import abstractmethod
 from collections.abc import Iterable
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from daybook.analytics.pages import hourly_views
 from daybook.analytics.sessions import PAYMENT_KEY, clicks_before
 from daybook.datasets import CLICKSTREAM, INGEST_DATE, TRANSACTIONS
-from daybook.frames import cached, dates_in, union_all
-from daybook.functions.times import micros, micros_between, utc_date
+from daybook.frames import side_by_side, union_all
+from daybook.functions.times import micros, micros_between, time_slice, utc_date
 from daybook.operators.cleaning import read_values
+from daybook.operators.joins import sieve
 from daybook.operators.visits import LONGEST_PAUSE, click_spans, join_spans, with_visit_no
 from daybook.plans.merges import ClickHistory
-from daybook.sinks.versioned_table import VersionedTable
 from daybook.sinks.warehouse import Warehouse
-from daybook.streaming import arrivals
+from daybook.streaming.arrivals import StreamingJob
 
 _DAY = timedelta(days=1)
 _EPOCH = date(1970, 1, 1)
 
 
-class HourlyPageViews:
-    """Distinct clicks per hour and page. A batch recounts the days on which its clicks happened."""
+class _ClickSummary(StreamingJob):
+    """A table to which every distinct click is added once, by the batch that first brings it.
 
-    name = "hourly_page_views"
-
-    def __init__(self, warehouse: Warehouse):
-        self._warehouse = warehouse
-        self._clicks = ClickHistory(warehouse, f"streams/{self.name}/clicks")
-        self._views = warehouse.table(
-            f"streams/{self.name}/views",
-            "hour_start timestamp, page string, n_clicks bigint, click_date date",
-            "click_date",
-        )
+    The table's version is the last batch counted in it, so a replay counts nothing twice.
+    """
 
-    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
-        return arrivals.start(stream, self.handle, self._warehouse, self.name, every)
+    def __init__(self, warehouse: Warehouse, name: str, schema: str, part: Column):
+        super().__init__(warehouse, name, CLICKSTREAM)
+        self._clicks = ClickHistory(warehouse, f"{self.folder}/clicks")
+        self._table = warehouse.versioned_table(f"{self.folder}/result", schema, part)
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
-        if days := self._clicks.merge(batch, batch_id):
-            views = hourly_views(self._clicks.table.read(days))
-            self._views.replace_days(views.withColumn("click_date", utc_date(F.col("hour_start"))))
+        if self._table.version() >= batch_id:
+            return
+        if days := self._clicks.merge(batch, batch_id).keys() - {None}:
+            new_clicks = self._clicks.table.read(days).where(F.col("batch_id") == batch_id)
+            parts = self._parts_changed_on(days)
+            summary = self._add(self._table.read(parts), new_clicks)
+            self._table.commit(summary, replacing=parts, version=batch_id)
 
     def read(self) -> DataFrame:
-        return self._views.read().drop("click_date")
+        return self._table.read()
 
+    @abstractmethod
+    def _parts_changed_on(self, days: set[date]) -> set[int]:
+        """The parts of the table that clicks of these days can change."""
 
-class Visits:
+    @abstractmethod
+    def _add(self, stored: DataFrame, new_clicks: DataFrame) -> DataFrame:
+        """The rows of those parts with the new clicks counted in."""
+
+
+class HourlyPageViews(_ClickSummary):
+    """Distinct clicks per hour and page, stored by day."""
+
+    def __init__(self, warehouse: Warehouse):
+        schema = "hour_start timestamp, page string, n_clicks bigint"
+        super().__init__(warehouse, "hourly_page_views", schema, _part_of("hour_start"))
+
+    def _parts_changed_on(self, days: set[date]) -> set[int]:
+        return _parts(days)
+
+    def _add(self, stored: DataFrame, new_clicks: DataFrame) -> DataFrame:
+        both = stored.unionByName(hourly_views(new_clicks))
+        return both.groupBy("hour_start", "page").agg(F.sum("n_clicks").alias("n_clicks"))
+
+
+class Visits(_ClickSummary):
     """Each user's visits. A batch's new clicks extend and join the stored visits around them.
 
     Visits are stored by the day on which they end, so a click can only touch those of its own day
-    and of the two next to it. The few visits that last about a day or more have a part of their own.
+    and of the two next to it. The few that last about a day or more have a part of their own.
     """
 
-    name = "visits"
     _LONG_VISITS = 10**7
 
     def __init__(self, warehouse: Warehouse, pause: timedelta = LONGEST_PAUSE):
         if not timedelta(0) < pause < _DAY:
             raise ValueError("the pause must be positive and shorter than a day")
-        self._warehouse = warehouse
-        self._pause = pause
-        self._clicks = ClickHistory(warehouse, f"streams/{self.name}/clicks")
         is_long = micros_between(F.col("started"), F.col("ended")) > micros(_DAY - pause)
-        self._visits = VersionedTable(
-            warehouse.spark,
-            warehouse.path(f"streams/{self.name}/visits"),
+        super().__init__(
+            warehouse,
+            "visits",
             "user_id bigint, started timestamp, ended timestamp, n_clicks bigint",
-            part=F.when(is_long, self._LONG_VISITS).otherwise(F.unix_date(utc_date(F.col("ended")))),
+            F.when(is_long, self._LONG_VISITS).otherwise(_part_of("ended")),
         )
+        self._pause = pause
 
-    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
-        return arrivals.start(stream, self.handle, self._warehouse, self.name, every)
-
-    def handle(self, batch: DataFrame, batch_id: int) -> None:
-        """The table's version is the last batch counted in it, so a replay counts nothing twice."""
-        if self._visits.version() >= batch_id:
-            return
-        days = self._clicks.merge(batch, batch_id)
-        if not days:
-            return
-        new_clicks = self._clicks.table.read(days).where(
-            (F.col("batch_id") == batch_id) & F.isnotnull("user_id")
-        )
-        parts = {self._LONG_VISITS, *((day - _EPOCH).days for day in _around(days, -1, 0, 1))}
-        spans = union_all([self._visits.read(parts), click_spans(new_clicks, self._pause)])
-        visits = join_spans(with_visit_no(spans, self._pause), "user_id", "visit_no")
-        self._visits.commit(visits, replacing=parts, version=batch_id)
+    def _parts_changed_on(self, days: set[date]) -> set[int]:
+        return {self._LONG_VISITS, *_parts(_around(days, -1, 0, 1))}
 
-    def read(self) -> DataFrame:
-        return self._visits.read()
+    def _add(self, stored: DataFrame, new_clicks: DataFrame) -> DataFrame:
+        new_spans = click_spans(new_clicks.where(F.isnotnull("user_id")), self._pause)
+        spans = with_visit_no(union_all([stored, new_spans]), self._pause)
+        return join_spans(spans, "user_id", "visit_no")
 
 
-class ClicksBeforePayments:
+class ClicksBeforePayments(StreamingJob):
     """Each payment's clicks in the time before it, whichever of the two arrives first.
 
-    Both sides are stored, and a batch matches them again for the days that it can have changed.
+    Both sides are stored, and a batch matches them again for its own users on the days that it can
+    have changed. Matches only ever gain clicks, so merging them again does no harm.
     """
 
-    name = "clicks_before_payments"
-
     def __init__(self, warehouse: Warehouse, lookback: timedelta = timedelta(minutes=30)):
         if not timedelta(0) < lookback <= _DAY:
             raise ValueError("the lookback must be positive and at most a day")
-        self._warehouse = warehouse
+        super().__init__(warehouse, "clicks_before_payments", CLICKSTREAM, TRANSACTIONS)
         self._lookback = lookback
-        self._clicks = ClickHistory(warehouse, f"streams/{self.name}/clicks")
+        self._clicks = ClickHistory(warehouse, f"{self.folder}/clicks")
         key = "transaction_id bigint, user_id bigint, txn_time timestamp"
         self._payments = warehouse.table(
-            f"streams/{self.name}/payments", f"{key}, txn_date date", "txn_date"
+            f"{self.folder}/payments", f"{key}, txn_date date", "txn_date"
         )
-        self._matches = warehouse.table(
-            f"streams/{self.name}/matches",
-            f"{key}, n_clicks bigint, first_click_time timestamp, txn_date date",
-            "txn_date",
+        self._matches = warehouse.versioned_table(
+            f"{self.folder}/result",
+            f"{key}, n_clicks bigint, first_click_time timestamp",
+            _part_of("txn_time"),
         )
 
-    def start(
-        self, clicks: DataFrame, transactions: DataFrame, every: str | None = None
-    ) -> StreamingQuery:
-        both = union_all([clicks.withColumn("is_click", F.lit(True)), transactions])
-        return arrivals.start(both, self.handle, self._warehouse, self.name, every)
+    def prepare(self, *streams: DataFrame) -> DataFrame:
+        clicks, transactions = streams
+        payments = read_values(transactions.select(*PAYMENT_KEY), TRANSACTIONS).dropna()
+        return union_all([clicks.withColumn("is_click", F.lit(True)), payments])
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
-        clicks = batch.where("is_click").select(*CLICKSTREAM.columns, INGEST_DATE)
-        days = _around(self._clicks.merge(clicks, batch_id), 0, 1)
-        days |= self._store_payments(batch.where(F.isnull("is_click")))
-        if days:
-            matches = clicks_before(
-                self._payments.read(days),
-                self._clicks.table.read(_around(days, -1, 0)),
-                self._lookback,
+        new_clicks = batch.where("is_click").select(*CLICKSTREAM.columns, INGEST_DATE)
+        clicked, paid = side_by_side(
+            batch.sparkSession,
+            lambda: self._clicks.merge(new_clicks, batch_id),
+            lambda: self._store_payments(batch.where(F.isnull("is_click"))),
+        )
+        days = _around(clicked.keys() - {None}, 0, 1) | paid.keys()
+        if not days:
+            return
+        n_rows = sum(clicked.values()) + sum(paid.values())
+        payments, clicks = (
+            sieve(stored, batch, ["user_id"], n_rows)
+            for stored in (self._payments.read(days), self._clicks.table.read(_around(days, -1, 0)))
+        )
+        matches = (
+            self._matches.read(_parts(days))
+            .unionByName(clicks_before(payments, clicks, self._lookback))
+            .groupBy(*PAYMENT_KEY)
+            .agg(
+                F.max("n_clicks").alias("n_clicks"),
+                F.min("first_click_time").alias("first_click_time"),
             )
-            self._matches.replace_days(matches.withColumn("txn_date", utc_date(F.col("txn_time"))))
+        )
+        self._matches.commit(matches, replacing=_parts(days))
 
     def read(self) -> DataFrame:
-        return self._matches.read().drop("txn_date")
-
-    def _store_payments(self, transactions: DataFrame) -> set[date]:
-        payments = (
-            read_values(transactions.select(*PAYMENT_KEY), TRANSACTIONS)
-            .dropna()
-            .distinct()
-            .withColumn("txn_date", utc_date(F.col("txn_time")))
-        )
-        with cached(payments):
-            days = dates_in(payments, "txn_date")
-            if days:
-                self._payments.insert_missing(payments, PAYMENT_KEY, days)
-        return set(days)
+        return self._matches.read()
+
+    def _store_payments(self, payments: DataFrame) -> dict[date, int]:
+        dated = payments.select(*PAYMENT_KEY, utc_date(F.col("txn_time")).alias("txn_date"))
+        return self._payments.insert_missing(dated, PAYMENT_KEY)
+
+
+def _part_of(time_column: str) -> Column:
+    return time_slice(F.col(time_column), _DAY)
+
+
+def _parts(days: Iterable[date]) -> set[int]:
+    return {(day - _EPOCH).days for day in days}
 
 
 def _around(days: Iterable[date], *offsets: int) -> set[date]:

@@ -3,50 +3,40 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
 
-from daybook.datasets import INGEST_DATE, Dataset
-from daybook.frames import dates_in
+from daybook.datasets import TRANSACTIONS, Dataset
 from daybook.operators.cleaning import read_values
 from daybook.plans.merges import CurrentTransactions
 from daybook.rates.book import RateBook
 from daybook.sinks.warehouse import Warehouse
-from daybook.streaming import arrivals
+from daybook.streaming.arrivals import StreamingJob
 
 
-class StreamingLoad:
+class StreamingLoad(StreamingJob):
     """Writes each distinct row of each `ingest_date` once; with `rates`, converted to USD."""
 
     def __init__(self, warehouse: Warehouse, dataset: Dataset, rates: RateBook | None = None):
-        self._warehouse = warehouse
+        super().__init__(warehouse, f"load_{dataset.name}", dataset)
         self._dataset = dataset
         self._rates = rates
         self._table = warehouse.loaded(dataset)
 
-    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
-        name = f"load_{self._dataset.name}"
-        return arrivals.start(stream, self.handle, self._warehouse, name, every)
-
     def handle(self, batch: DataFrame, batch_id: int) -> None:
-        if days := dates_in(batch, INGEST_DATE):
-            cleaned = read_values(batch, self._dataset).distinct()
-            rows = self._rates.convert(cleaned) if self._rates else cleaned
-            self._table.insert_missing(rows, cleaned.columns, days)
+        rows = read_values(batch, self._dataset)
+        converted = self._rates.convert(rows) if self._rates else rows
+        self._table.insert_missing(converted, self._dataset.columns)
 
     def read(self) -> DataFrame:
         return self._table.read()
 
 
-class StreamingUpsert:
+class StreamingUpsert(StreamingJob):
     """Keeps the newest version of every transaction."""
 
     def __init__(self, warehouse: Warehouse, rates: RateBook | None = None):
-        self._warehouse = warehouse
+        super().__init__(warehouse, "upsert_transactions", TRANSACTIONS)
         self._current = CurrentTransactions(warehouse, rates)
 
-    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
-        return arrivals.start(stream, self.handle, self._warehouse, "upsert_transactions", every)
-
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         self._current.merge(batch)
 

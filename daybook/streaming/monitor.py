@@ -14,9 +14,8 @@ from daybook.quality import validation
 from daybook.quality.validation import Rules
 from daybook.rates.book import RateBook
 from daybook.sinks.logs import Alert
-from daybook.sinks.versioned_table import VersionedTable
 from daybook.sinks.warehouse import Warehouse
-from daybook.streaming import arrivals
+from daybook.streaming.arrivals import StreamingJob
 
 TASK = "monitor_transactions"
 
@@ -26,28 +25,39 @@ _COUNTS = {
     validation.INVALID_CURRENCY: "n_invalid_currency",
 }
 _PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
-# The state is one row per date, whatever the volume, and each partition of it costs files per batch.
+# The state is one row per date, whatever the volume, and each partition costs files per batch.
 _STATE_PARTITIONS = 4
 
 
-class ValidationMonitor:
+class ValidationMonitor(StreamingJob):
     """Counts every delivered row, repeats included, in Spark's own state store."""
 
+    output_mode = "complete"
+
     def __init__(self, warehouse: Warehouse, rates: RateBook, rules: Rules = Rules()):
-        self._warehouse = warehouse
+        super().__init__(warehouse, TASK, TRANSACTIONS)
         self._rates = rates
         self._rules = rules
         counts = ", ".join(f"{name} bigint" for name in ("n_rows", *_COUNTS.values()))
-        self._table = VersionedTable(
-            warehouse.spark,
-            warehouse.path(f"streams/{TASK}/counts"),
-            f"{INGEST_DATE} date, {counts}, verdict string",
+        self._table = warehouse.versioned_table(
+            f"{self.folder}/counts", f"{INGEST_DATE} date, {counts}, verdict string"
         )
 
-    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
-        converted = self._rates.convert(read_values(stream, TRANSACTIONS))
+    def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
+        # A query copies the session's settings when it starts.
+        settings = self.warehouse.spark.conf
+        usual = settings.get(_PARTITIONS_SETTING)
+        settings.set(_PARTITIONS_SETTING, _STATE_PARTITIONS)
+        try:
+            return super().start(*streams, every=every)
+        finally:
+            settings.set(_PARTITIONS_SETTING, usual)
+
+    def prepare(self, *streams: DataFrame) -> DataFrame:
+        (transactions,) = streams
+        converted = self._rates.convert(read_values(transactions, TRANSACTIONS))
         breaches = self._rules.breaches(converted)
-        counts = (
+        return (
             converted.groupBy(INGEST_DATE)
             .agg(
                 F.count("*").alias("n_rows"),
@@ -55,22 +65,14 @@ class ValidationMonitor:
             )
             .withColumn("verdict", validation.verdict(F.greatest(*_COUNTS.values()) > 0))
         )
-        # A query copies the session's settings when it starts.
-        settings = stream.sparkSession.conf
-        usual = settings.get(_PARTITIONS_SETTING)
-        settings.set(_PARTITIONS_SETTING, _STATE_PARTITIONS)
-        try:
-            return arrivals.start(counts, self.handle, self._warehouse, TASK, every, "complete")
-        finally:
-            settings.set(_PARTITIONS_SETTING, usual)
 
-    def handle(self, counts: DataFrame, batch_id: int) -> None:
+    def handle(self, batch: DataFrame, batch_id: int) -> None:
         """Store the counts. The alert log itself tells which dates were reported before."""
-        self._table.commit(counts)
-        alert_log = self._warehouse.alert_log
+        self._table.commit(batch)
+        alert_log = self.warehouse.alert_log
         reported = alert_log.read().where(F.col("line_text").contains(f"Task={TASK} "))
         failing = self.read().where(F.col("verdict") == validation.FAILED)
-        news = failing.join(reported, failing[INGEST_DATE] == reported["run_date"], "left_anti")
+        news = failing.select(INGEST_DATE).subtract(reported.select("run_date"))
         alert_log.append([Alert(day, TASK, VALIDATION) for day in dates_in(news, INGEST_DATE)])
 
     def read(self) -> DataFrame:
