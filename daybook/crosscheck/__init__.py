@@ -38,16 +38,14 @@ _READINGS = {
 def statement(query: Callable) -> str | None:
     """The SQL for a query function, over views named like the raw tables; None if it has none."""
     path = Path(inspect.getfile(query)).parent / "sql" / f"{query.__name__}.sql"
-    if not path.exists():
-        return None
-    views = Path(__file__).with_name("readings.sql").read_text()
-    return expand(f"{views}\nSELECT * FROM (\n{path.read_text()})")
+    return over_readings(path.read_text()) if path.exists() else None
 
 
-def expand(sql: str) -> str:
-    """Spell out the readings of values."""
+def over_readings(select: str) -> str:
+    """A whole statement for a query on the shared views, the readings of values spelled out."""
+    views = Path(__file__).with_name("readings.sql").read_text()
     return re.sub(
         r"@(text|amount|time)\(([\w.]+)\)",
         lambda call: f"({_READINGS[call[1]].replace('$', call[2])})",
-        sql,
+        f"{views}\nSELECT * FROM (\n{select})",
     )

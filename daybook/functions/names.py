@@ -17,6 +17,11 @@ from pyspark.sql import functions as F
 _SPACE = r"[\p{IsWhite_Space}\x1c-\x1f]"
 
 
+def is_working(name: str) -> bool:
+    """Whether a column is one of the library's own rather than a delivered one."""
+    return name.startswith("__")
+
+
 def standardize_names(names: Iterable[str], reserved: Sequence[str] = ()) -> list[str]:
     """The standard names of one header; `reserved` names count as taken."""
     taken = list(reserved)

@@ -11,6 +11,11 @@ def page_of(url: Column) -> Column:
     return F.substring_index(F.substring_index(url, "?", 1), "#", 1)
 
 
+def is_order(url: Column) -> Column:
+    """Whether the URL is that of the page which confirms an order."""
+    return page_of(url) == "/thanks"
+
+
 def section_of(url: Column) -> Column:
     """The first segment of the path, such as `product`; empty for the home page."""
     return F.split_part(page_of(url), F.lit("/"), F.lit(2))

@@ -10,12 +10,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daybook.functions.times import utc_date
-from daybook.functions.urls import campaign_of, page_of, section_of
+from daybook.functions.urls import campaign_of, is_order, section_of
 from daybook.operators.joins import lookup
 from daybook.scratch import store
 
-ORDER_PAGE = "/thanks"
-
 # A user's own purchase rate outweighs the shop's once the user has this many sessions.
 _PRIOR_SESSIONS = 6.0
 _CATEGORIES = ["section", "campaign"]
@@ -31,7 +29,7 @@ def first_clicks(clicks: DataFrame) -> DataFrame:
         .groupBy("session_id")
         .agg(
             F.min(F.struct("click_time", "page_url", "user_id")).alias("first"),
-            F.bool_or(page_of(F.col("page_url")) == ORDER_PAGE).alias("purchased"),
+            F.bool_or(is_order(F.col("page_url"))).alias("purchased"),
         )
         .select(
             "session_id",

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daybook.frames import union_all
-from daybook.operators.joins import lookup, with_group_total
+from daybook.operators.joins import join_sized, with_group_total
 from daybook.scratch import Stored, store
 
 # Steps that run as one plan between two stored states.
@@ -48,7 +48,7 @@ def _large_star(edges: Stored) -> DataFrame:
     """Hang the greater neighbours of every node on its least neighbour."""
     parents = _least_neighbours(edges.rows).withColumnRenamed("high", "low")
     return (
-        lookup(edges.rows, parents, ["low"], facts_bytes=edges.n_bytes)
+        join_sized(edges.rows, parents, ["low"], "left", edges.n_bytes)
         .groupBy("high", F.coalesce("least", "low").alias("low"))
         .agg(F.bool_or(F.isnotnull("least")).alias("moved"))
     )
@@ -58,7 +58,7 @@ def _small_star(edges: DataFrame, edges_bytes: int) -> DataFrame:
     """Hang every node and its lesser neighbours on the least of them."""
     moves = F.col("low") != F.col("least")
     return (
-        lookup(edges, _least_neighbours(edges), ["high"], facts_bytes=edges_bytes)
+        join_sized(edges, _least_neighbours(edges), ["high"], "left", edges_bytes)
         .select(
             F.when(moves, F.col("low")).otherwise(F.col("high")).alias("high"),
             F.col("least").alias("low"),
@@ -91,7 +91,7 @@ def page_rank(
     jump = 1 - damping
 
     def inflows(ranks: DataFrame) -> DataFrame:
-        passed = lookup(shares.rows, ranks, ["node"], "inner", facts_bytes=start.n_bytes)
+        passed = join_sized(shares.rows, ranks, ["node"], "inner", start.n_bytes)
         jumps = start.rows.withColumn("rank", F.lit(jump))
         return passed.selectExpr("target AS node", "share * rank AS rank").unionByName(jumps)
 
@@ -145,7 +145,7 @@ def hop_distances(starts: DataFrame, edges: DataFrame) -> DataFrame:
         for _ in range(_HOPS):
             distance += 1
             frontier = (
-                lookup(outgoing, frontier, ["node"], "left_semi", facts_bytes=frontier_bytes)
+                join_sized(outgoing, frontier, ["node"], "left_semi", frontier_bytes)
                 .select(F.col("target").alias("node"))
                 .distinct()
             )

@@ -29,12 +29,19 @@ def lookup(
 ) -> DataFrame:
     """Join `facts` to `rows`: by broadcast if they are small, else by a salted shuffle.
 
-    `facts_bytes` is an upper bound on their size that the caller can vouch for. Without it they are
-    stored and measured.
+    `facts_bytes` is an upper bound on their size that the caller can vouch for. Unless it proves
+    them small, they are stored and measured.
     """
-    if facts_bytes is None:
+    if facts_bytes is None or not is_small(facts_bytes):
         stored = store(facts)
         facts, facts_bytes = stored.rows, stored.n_bytes
+    return join_sized(rows, facts, keys, how, facts_bytes)
+
+
+def join_sized(
+    rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str, facts_bytes: int
+) -> DataFrame:
+    """Like `lookup`, for facts whose size is known closely enough not to measure it."""
     if is_small(facts_bytes):
         return rows.join(F.broadcast(facts), list(keys), how)
     salted = _salted(rows)
@@ -43,10 +50,10 @@ def lookup(
     return salted.join(copies.hint("merge"), [*keys, _SALT], how).drop(_SALT)
 
 
-def with_daily_facts(rows: DataFrame, facts: DataFrame, day_column: str) -> DataFrame:
-    """Add the columns of `facts`, one short row per day. The calendar bounds the broadcast."""
-    added = facts.drop(day_column).columns
-    return rows.join(F.broadcast(facts), day_column, "left").select(*rows.columns, *added)
+def with_daily_facts(rows: DataFrame, facts: DataFrame, *keys: str) -> DataFrame:
+    """Add the columns of `facts`, a short row per delivery. The calendar bounds the broadcast."""
+    added = facts.drop(*keys).columns
+    return rows.join(F.broadcast(facts), list(keys), "left").select(*rows.columns, *added)
 
 
 def sieve(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], n_wanted: int) -> DataFrame:

@@ -100,7 +100,8 @@ def run_with_gate(
 ) -> list[TaskState]:
     """Archive the rates, run both loads side by side, and mark the dates on which all went well.
 
-    Transactions are published only if they pass `rules`. Every failed task raises one alert.
+    Transactions are published only if they pass `rules`. Every failed task raises one alert, and
+    withdraws the marker that an earlier run of its date may have left.
     """
     rates, ready, stopped = _take_rates(warehouse, rates, run_dates)
     warehouse.alert_log.append([Alert(day, FETCH_TASK, NO_RATES) for day in stopped])
@@ -116,9 +117,9 @@ def run_with_gate(
     states = [state for day in sorted(run_dates) for state in _states(day, day in ready, loads)]
     now = datetime.now(UTC)
     warehouse.task_states.append(states, now)
-    markers = [(now, s.run_date) for s in states if (s.task, s.state) == (FINAL_TASK, SUCCEEDED)]
-    if markers:
-        warehouse.completions.replace_days(frame_of(spark, markers, warehouse.completions.schema))
+    n_markers = {s.run_date: int(s.state == SUCCEEDED) for s in states if s.task == FINAL_TASK}
+    markers = frame_of(spark, [(now, day) for day in n_markers], warehouse.completions.schema)
+    warehouse.completions.replace_counted_days(markers, n_markers)
     return states
 
 
@@ -201,11 +202,16 @@ def _load_apart(
         results = [LoadResult(dataset.name, days[0], 0, 0, FAIL, failure)]
         record(warehouse, results)
         return results
-    halves = days[: len(days) // 2], days[len(days) // 2 :]
-    return [r for half in halves for r in _load_apart(warehouse, inbox, dataset, rates, half, rules)]
+    return [
+        result
+        for half in (days[: len(days) // 2], days[len(days) // 2 :])
+        for result in _load_apart(warehouse, inbox, dataset, rates, half, rules)
+    ]
 
 
-def _states(day: date, has_rates: bool, loads: dict[str, dict[date, LoadResult]]) -> list[TaskState]:
+def _states(
+    day: date, has_rates: bool, loads: dict[str, dict[date, LoadResult]]
+) -> list[TaskState]:
     states = [TaskState(day, FETCH_TASK, SUCCEEDED if has_rates else FAILED)]
     for dataset, results in loads.items():
         task, result = task_name(dataset), results.get(day)

@@ -19,7 +19,9 @@ from daybook.plans import daily, uploads
 from daybook.plans.loads import load, load_good_rows
 from daybook.plans.merges import ClickHistory, CurrentTransactions, merge_in_steps
 from daybook.quality.deliveries import load_counts
+from daybook.quality.time_formats import with_guessed_times
 from daybook.quality.validation import Rules
+from daybook.rates.book import RateBook
 from daybook.sinks import exports
 from daybook.sinks.logs import PASS
 from daybook.sinks.warehouse import Warehouse
@@ -46,6 +48,26 @@ def rate_responses_rejected(
     )
 
 
+def transactions_load_from_archive(
+    spark: SparkSession, folder: str, output: str | None = None
+) -> DataFrame:
+    """Archive the rates, then load all transactions with nothing but the archived documents."""
+    tables, warehouse = RawTables(spark, folder), Warehouse(spark, output)
+    warehouse.rate_archive.write(tables.rates().snapshots())
+    archived = RateBook(warehouse.rate_archive.responses())
+    load(warehouse, TRANSACTIONS, tables.delivered(TRANSACTIONS), archived)
+    return warehouse.loaded(TRANSACTIONS).read()
+
+
+def clickstream_guessed_times_load(
+    spark: SparkSession, folder: str, output: str | None = None
+) -> DataFrame:
+    """Load the clickstream, reading times in foreign formats instead of losing them."""
+    tables, warehouse = RawTables(spark, folder), Warehouse(spark, output)
+    load(warehouse, CLICKSTREAM, with_guessed_times(tables.delivered(CLICKSTREAM), CLICKSTREAM))
+    return warehouse.loaded(CLICKSTREAM).read()
+
+
 def transactions_rerun_replace(
     spark: SparkSession, folder: str, output: str | None = None
 ) -> DataFrame:
@@ -189,6 +211,16 @@ def processed_csv_export(spark: SparkSession, folder: str, output: str | None =
     return exports.read_csv_records(spark, path)
 
 
+def transactions_csv_export(
+    spark: SparkSession, folder: str, output: str | None = None
+) -> DataFrame:
+    """Write the cleaned transactions with their USD amounts as CSV, and read them back."""
+    path = Warehouse(spark, output).path(f"csv/{TRANSACTIONS.name}")
+    converted = RawTables(spark, folder).converted_transactions()
+    exports.write_daily_csv(converted, path)
+    return exports.read_daily_csv(spark, path, converted.schema)
+
+
 def transactions_upsert(
     spark: SparkSession, folder: str, output: str | None = None, n_steps: int = 3
 ) -> DataFrame:

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import logging
+from dataclasses import replace
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daybook.datasets import CLICKSTREAM, INGEST_DATE, TRANSACTIONS
+from daybook.datasets import CLICKSTREAM, DATASETS, INGEST_DATE, TRANSACTIONS
 from daybook.plans.loads import LoadResult, load
 from daybook.quality.uploads import input_states, ragged_records
 from daybook.quality.validation import values_for_message
@@ -20,14 +21,19 @@ from daybook.sources.uploads import file_label, read_uploads, with_header
 
 log = logging.getLogger(__name__)
 
-# The shops choose their own ids, so these needn't be numbers.
-UPLOADED_CLICKSTREAM = CLICKSTREAM.as_text("bigint")
-UPLOADED_TRANSACTIONS = TRANSACTIONS.as_text("bigint")
+# The shops choose their own ids, which needn't be numbers. Their rows are therefore stored and
+# logged apart from the daily deliveries.
+UPLOADED = {
+    name: replace(dataset.as_text("bigint"), name=f"uploaded_{name}")
+    for name, dataset in DATASETS.items()
+}
+UPLOADED_CLICKSTREAM = UPLOADED[CLICKSTREAM.name]
+UPLOADED_TRANSACTIONS = UPLOADED[TRANSACTIONS.name]
 
 
 def load_uploaded_clicks(warehouse: Warehouse, files: DataFrame) -> list[LoadResult]:
     """Load each date's clickstream files, whatever their headers, as one delivery."""
-    return load(warehouse, UPLOADED_CLICKSTREAM, read_uploads(files, UPLOADED_CLICKSTREAM))
+    return load(warehouse, UPLOADED_CLICKSTREAM, read_uploads(files, CLICKSTREAM))
 
 
 def load_uploaded_transactions(
@@ -43,7 +49,7 @@ def load_uploaded_transactions(
     for day, n_files, labels in sorted(skipped.collect()):
         if n_files:
             log.warning("%d file(s) of %s lack an amount or a currency: %s", n_files, day, labels)
-    return load(warehouse, UPLOADED_TRANSACTIONS, read_uploads(files, UPLOADED_TRANSACTIONS), rates)
+    return load(warehouse, UPLOADED_TRANSACTIONS, read_uploads(files, TRANSACTIONS), rates)
 
 
 def quarantine_ragged(warehouse: Warehouse, files: DataFrame) -> DataFrame:
@@ -67,5 +73,7 @@ def guard_inputs(warehouse: Warehouse, files: DataFrame) -> DataFrame:
     for row in lacking:
         log.warning("%s of %s: the input is %s", row.dataset, row[INGEST_DATE], row.input_state)
     now = datetime.now(UTC)
-    warehouse.run_log.append([LogEntry(r.dataset, 0, 0, FAIL, now, r[INGEST_DATE]) for r in lacking])
+    warehouse.run_log.append(
+        [LogEntry(UPLOADED[row.dataset].name, 0, 0, FAIL, now, row[INGEST_DATE]) for row in lacking]
+    )
     return states

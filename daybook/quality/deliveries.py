@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from daybook.datasets import DATASETS, INGEST_DATE, Dataset
@@ -54,7 +54,24 @@ def arrival_lags(delivered: DataFrame, dataset: Dataset) -> DataFrame:
         .distinct()
         .groupBy(INGEST_DATE, lag)
         .agg(F.count("*").alias("n_rows"))
-        .withColumn("share", F.col("n_rows") / F.sum("n_rows").over(Window.partitionBy(INGEST_DATE)))
+        .withColumn("share", _share_of_delivery())
+    )
+
+
+def replays(delivered: DataFrame, dataset: Dataset) -> DataFrame:
+    """Per delivery, how many of its distinct rows were first delivered on each earlier date.
+
+    A `share` near 1 means that the sender sent an old file again.
+    """
+    return (
+        read_values(delivered, dataset)
+        .groupBy(*dataset.columns)
+        .agg(F.collect_set(INGEST_DATE).alias("dates"))
+        .select(F.explode("dates").alias(INGEST_DATE), F.array_min("dates").alias("first_date"))
+        .groupBy(INGEST_DATE, "first_date")
+        .agg(F.count("*").alias("n_rows"))
+        .withColumn("share", _share_of_delivery())
+        .where(F.col("first_date") < F.col(INGEST_DATE))
     )
 
 
@@ -67,8 +84,8 @@ def flag_volumes(counts: DataFrame, low: float = 0.5, high: float = 1.5) -> Data
 
     An absent delivery counts as zero rows.
     """
-    week_before = Window.partitionBy("dataset").orderBy(INGEST_DATE).rowsBetween(-_BASELINE_DAYS, -1)
-    week = F.sort_array(F.collect_list("rows_in").over(week_before))
+    by_date = Window.partitionBy("dataset").orderBy(INGEST_DATE)
+    week = F.sort_array(F.collect_list("rows_in").over(by_date.rowsBetween(-_BASELINE_DAYS, -1)))
     rows_in, baseline = F.col("rows_in"), F.col("baseline")
     flag = (
         F.when(rows_in < baseline * low, "low")
@@ -97,3 +114,7 @@ def replacement_diff(first: DataFrame, resent: DataFrame, dataset: Dataset) -> D
         .agg(change.alias("change_kind"))
         .where(F.isnotnull("change_kind"))
     )
+
+
+def _share_of_delivery() -> Column:
+    return F.col("n_rows") / F.sum("n_rows").over(Window.partitionBy(INGEST_DATE))

@@ -1,4 +1,4 @@
-"""Payments that pass validation and yet look wrong. Both checks take current transactions."""
+"""Payments that look wrong or are lacking. The checks take current transactions."""
 
 from __future__ import annotations
 
@@ -8,11 +8,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from daybook.functions.times import micros, micros_between, shifted, time_slice
+from daybook.functions.urls import is_order
 from daybook.operators.joins import lookup
+from daybook.operators.ordered import as_of_join
 from daybook.operators.quantiles import exact_quantiles
 from daybook.scratch import store
 
 _GAPS_PER_SLICE = 20
+_ORDER_SLICE = timedelta(hours=1)
 
 
 def double_charges(transactions: DataFrame, gap: timedelta = timedelta(seconds=60)) -> DataFrame:
@@ -23,14 +26,14 @@ def double_charges(transactions: DataFrame, gap: timedelta = timedelta(seconds=6
     """
     width = max(gap, timedelta(seconds=1)) * _GAPS_PER_SLICE
     time = F.col("txn_time")
-    own_slice = time_slice(time, width)
+    own_slice, last_slice = time_slice(time, width), time_slice(shifted(time, gap), width)
     in_order = Window.partitionBy("user_id", "amount", "currency", "slice").orderBy(
         time, "transaction_id"
     )
     return (
         transactions.dropna(subset=["user_id", "amount", "currency", "txn_time"])
         .withColumn("currency", F.upper("currency"))
-        .withColumn("slice", F.explode(F.sequence(own_slice, time_slice(shifted(time, gap), width))))
+        .withColumn("slice", F.explode(F.sequence(own_slice, last_slice)))
         .withColumns(
             {
                 "previous_id": F.lag("transaction_id").over(in_order),
@@ -63,3 +66,20 @@ def implausible_amounts(transactions: DataFrame, spreads: float = 3.0) -> DataFr
         .where(F.col("amount") > q3 + spreads * (q3 - q1))
         .select(*amounts.columns, q1, q3)
     )
+
+
+def unpaid_orders(
+    clicks: DataFrame, transactions: DataFrame, leeway: timedelta = timedelta(minutes=30)
+) -> DataFrame:
+    """The order confirmations among distinct clicks whose user paid nothing within `leeway`."""
+    orders = clicks.where(is_order(F.col("page_url"))).dropna(subset=["user_id", "click_time"])
+    matched = as_of_join(
+        orders.withColumn("deadline", shifted(F.col("click_time"), leeway)),
+        transactions.select("user_id", "txn_time").distinct(),
+        ["user_id"],
+        "deadline",
+        "txn_time",
+        lambda time: time_slice(time, _ORDER_SLICE),
+    )
+    too_early = F.col("txn_time") < shifted(F.col("click_time"), -leeway)
+    return matched.where(F.isnull("txn_time") | too_early).select(*clicks.columns)

@@ -21,6 +21,12 @@ def validation_report(
     return validation.report(RawTables(spark, folder).converted_transactions(), Rules(accepted))
 
 
+def lenient_validation_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The same report if only key fields are required and any three-letter currency will do."""
+    cleaned = RawTables(spark, folder).cleaned(TRANSACTIONS)
+    return validation.report(cleaned, validation.LENIENT_RULES)
+
+
 def validation_status_stamp(spark: SparkSession, folder: str) -> DataFrame:
     """Every cleaned transaction, marked with the verdict on its delivery."""
     return validation.stamp_status(RawTables(spark, folder).converted_transactions())
@@ -64,6 +70,12 @@ def amount_outliers(spark: SparkSession, folder: str) -> DataFrame:
     return payments.implausible_amounts(RawTables(spark, folder).current_transactions())
 
 
+def orders_without_payment(spark: SparkSession, folder: str) -> DataFrame:
+    """Confirmed orders with no payment within half an hour, a sign of lost transactions."""
+    tables = RawTables(spark, folder)
+    return payments.unpaid_orders(tables.clicks(), tables.current_transactions())
+
+
 def dataset_exploration_report(spark: SparkSession, folder: str) -> DataFrame:
     """Rows, nulls per column and duplicate rows of both datasets before cleaning."""
     return _on_both(spark, folder, profiles.explore)
@@ -95,6 +107,11 @@ def late_arrival_report(spark: SparkSession, folder: str) -> DataFrame:
     return _on_both(spark, folder, deliveries.arrival_lags)
 
 
+def replayed_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each delivery repeats which earlier one."""
+    return _on_both(spark, folder, deliveries.replays)
+
+
 def delivery_volume_anomalies(spark: SparkSession, folder: str) -> DataFrame:
     """Deliveries that are absent, much smaller or much larger than those of the week before."""
     tables = RawTables(spark, folder)
@@ -117,11 +134,11 @@ def time_text_recovery(spark: SparkSession, folder: str) -> DataFrame:
 def time_format_guessing(spark: SparkSession, folder: str) -> DataFrame:
     """Every delivered time as a UTC instant, read in formats guessed from its own delivery."""
 
-    def guess(rows: DataFrame, dataset: Dataset) -> DataFrame:
-        texts = rows.select(INGEST_DATE, F.col(dataset.time_column).alias("time_text"))
-        return time_formats.guess_times(texts, "time_text")
+    def texts(rows: DataFrame, dataset: Dataset) -> DataFrame:
+        return rows.select(INGEST_DATE, F.col(dataset.time_column).alias("time_text"))
 
-    return _on_both(spark, folder, guess)
+    delivered = _on_both(spark, folder, texts)
+    return time_formats.guess_times(delivered, "time_text", ["dataset", INGEST_DATE])
 
 
 def csv_header_standardize(spark: SparkSession, folder: str) -> DataFrame:
@@ -134,6 +151,11 @@ def csv_schema_profile(spark: SparkSession, folder: str) -> DataFrame:
     return uploads.schema_profile(RawTables(spark, folder).uploads())
 
 
+def reuploaded_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The uploaded files that repeat an earlier one byte for byte."""
+    return uploads.repeated_files(RawTables(spark, folder).read("csv_files"))
+
+
 def run_completion(spark: SparkSession, folder: str) -> DataFrame:
     """The days that the run log shows as finished with both datasets passing."""
     return runs.completed_days(typed_run_log(RawTables(spark, folder).read("run_log")))

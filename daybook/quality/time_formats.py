@@ -2,104 +2,95 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+from datetime import timedelta
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daybook.datasets import INGEST_DATE, Dataset
-from daybook.functions.times import parse_time, utc_date
+from daybook.frames import once
+from daybook.functions.times import parse_time, shifted, utc_date
 from daybook.functions.values import null_if_missing
-from daybook.operators.joins import lookup
+from daybook.operators.joins import with_daily_facts
 
-_MONTHS = ("jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec")
+_MONTHS = "jan,feb,mar,apr,may,jun,jul,aug,sep,oct,nov,dec"
 
-# Rewrites that bring the spelling of numbers, clock times and zones to the standard form.
+# Rewrites that bring the spelling of months, numbers, clock times and zones to one form.
 _TIDYING = (
-    (r"(?<!\d)(\d)(?=[/.:-]\d| [A-Za-z]{3}\b)", "0$1"),
+    (r"(?i)\A(?:mon|tue|wed|thu|fri|sat|sun)[a-z]*,? ", ""),
+    (r"(?i)\A([a-z]{3})[a-z]*\.? (\d\d?),? ", "$2 $1 "),
+    (r"(?i)\A(\d\d?)[ -]([a-z]{3})[a-z]*[ -]", "$1 $2 "),
+    (r"(?<!\d)(\d)(?=[/.:-]\d| [A-Za-z]{3} )", "0$1"),
     (r"\A(\d{4}[/.-]\d\d[/.-])(\d)(?!\d)", "$10$2"),
     (r"([T ]\d\d:\d\d)(?![:\d])", "$1:00"),
     (r"(:\d\d\.\d{6})\d+", "$1"),
+    (r"(?i) 12(:\d\d:\d\d) ?[ap]m\b", " 00$1"),
+    (r"(?i)( (?:0[1-9]|1[01]):\d\d:\d\d) ?[ap]m\b", "$1"),
     (r" ?(?:UTC|GMT)\z", "Z"),
     (r"(:\d\d(?:\.\d+)?) ?([+-]\d\d):?(\d\d)\z", "$1$2:$3"),
 )
-_TWO_NUMBERS_AND_YEAR = r"\A(\d\d)[/.-](\d\d)[/.-](\d{4})"
-_DAY_MONTH_NAME_YEAR = r"\A(?:[A-Za-z]{3}, )?(\d\d) ([A-Za-z]{3}) (\d{4})(.*)"
+_AFTERNOON = r"(?i)\d ?pm\b"
+
+_DAY_FIRST = r"\A(\d\d)[/.-](\d\d)[/.-](\d{4})"
+_MONTH_NAME = r"\A(\d\d) ([A-Za-z]{3}) (\d{4})"
+
+# A format's name, the shape of its tidied texts, and the rewrite to the standard form.
+_WRITTEN_FORMATS = (
+    ("iso", r"\A(\d{4})-(\d\d)-(\d\d)", "$1-$2-$3"),
+    ("year_first", r"\A(\d{4})[/.](\d\d)[/.](\d\d)", "$1-$2-$3"),
+    ("day_first", _DAY_FIRST, "$3-$2-$1"),
+    ("month_name", _MONTH_NAME, "$3-<month>-$1"),
+    ("compact", r"\A(\d{4})(\d\d)(\d\d)\z", "$1-$2-$3"),
+    ("compact", r"\A(\d{4})(\d\d)(\d\d)T?(\d\d)(\d\d)(\d\d)(?!\d)", "$1-$2-$3 $4:$5:$6"),
+)
+_EPOCH_DIGITS = {"epoch_seconds": 10, "epoch_millis": 13, "epoch_micros": 16}
 
 
 def recover_times(delivered: DataFrame, dataset: Dataset) -> DataFrame:
-    """Each time text that the standard reading loses, its rows, and its instant if that is known."""
+    """Each time text that the standard reading loses, its rows, and its instant if it is known."""
     text = F.col("time_text")
+    day_first = r"\A(\d\d)/(\d\d)/(\d{4})( \d\d:\d\d:\d\d)\z"
     readings = {
-        "epoch_seconds": _epoch(text, 10),
-        "epoch_millis": _epoch(text, 13),
-        "day_first": _reordered(text, r"\A(\d\d)/(\d\d)/(\d{4})( \d\d:\d\d:\d\d)\z", "$3-$2-$1$4"),
+        "epoch_seconds": _epoch(text, _EPOCH_DIGITS["epoch_seconds"]),
+        "epoch_millis": _epoch(text, _EPOCH_DIGITS["epoch_millis"]),
+        "day_first": parse_time(F.col("reordered")),
     }
+    known_form = _first_of({name: reading.isNotNull() for name, reading in readings.items()})
     return (
         delivered.select(null_if_missing(F.col(dataset.time_column)).alias("time_text"))
-        .where(text.isNotNull() & parse_time(text).isNull())
+        .withColumn("standard", once(parse_time(text)))
+        .where(text.isNotNull() & F.isnull("standard"))
         .groupBy(text)
         .agg(F.count("*").alias("n_rows"))
+        .withColumn("reordered", F.regexp_replace(text, day_first, "$3-$2-$1$4"))
         .select(
             text,
-            F.coalesce(_name_of_first(readings), F.lit("unknown")).alias("time_form"),
+            F.coalesce(known_form, F.lit("unknown")).alias("time_form"),
             F.coalesce(*readings.values()).alias("recovered_time"),
             "n_rows",
         )
     )
 
 
-def guess_times(delivered: DataFrame, column: str) -> DataFrame:
+def guess_times(
+    delivered: DataFrame, column: str, delivery: Sequence[str] = (INGEST_DATE,)
+) -> DataFrame:
     """Add `parsed_time`, the `time_format` it was read in, and the delivery's commonest format.
 
     Most formats show in a value's shape. Whether `03/04/2024` starts with the day or the month is
-    decided per delivery: the order that reads more of its values wins, and on a tie the one that
-    puts them nearer to the delivery's date. So the result doesn't depend on the order of the rows,
+    decided per `delivery`: the order that reads more of its values wins, and on a tie the one that
+    puts them nearer to its `ingest_date`. So the result doesn't depend on the order of the rows,
     and a delivery may mix formats.
     """
-    tidied = F.col("__tidied")
-    shapes = {
-        "iso": F.coalesce(F.col("__standard"), parse_time(tidied)),
-        "year_first": _reordered(tidied, r"\A(\d{4})[/.](\d\d)[/.](\d\d)", "$1-$2-$3"),
-        "compact": F.coalesce(
-            _reordered(tidied, r"\A(\d{4})(\d\d)(\d\d)\z", "$1-$2-$3"),
-            _reordered(tidied, r"\A(\d{4})(\d\d)(\d\d)T?(\d\d)(\d\d)(\d\d)", "$1-$2-$3 $4:$5:$6"),
-        ),
-        "month_name": _with_month_name(tidied),
-        "epoch_seconds": _epoch(tidied, 10),
-        "epoch_millis": _epoch(tidied, 13),
-        "epoch_micros": _epoch(tidied, 16),
-    }
-    orders = {
-        "day_first": _reordered(tidied, _TWO_NUMBERS_AND_YEAR, "$3-$2-$1"),
-        "month_first": _reordered(tidied, _TWO_NUMBERS_AND_YEAR, "$3-$1-$2"),
-    }
-    read = {name: F.col(f"__{name}") for name in (*shapes, *orders)}
-    candidates = (
-        delivered.withColumn("__standard", parse_time(F.col(column)))
-        .withColumn("__tidied", F.when(F.isnull("__standard"), _tidy(F.col(column))))
-        .withColumns({f"__{name}": reading for name, reading in (shapes | orders).items()})
-    )
-
-    def best_of(names: list[str]) -> Column:
-        """The format that reads the most values, then the one that puts them nearest."""
-        fits = [
-            F.struct(
-                (-F.count(read[name])).alias("unread"),
-                F.sum(F.abs(F.datediff(INGEST_DATE, utc_date(read[name])))).alias("distance"),
-                F.lit(name).alias("name"),
-            )
-            for name in names
-        ]
-        best = F.least(*fits)
-        return F.when(best["unread"] < 0, best["name"])
-
-    guesses = candidates.groupBy(INGEST_DATE).agg(
-        best_of(list(orders)).alias("__order"), best_of(list(read)).alias("delivery_format")
-    )
-    allowed = read | {name: F.when(F.col("__order") == name, read[name]) for name in orders}
-    return lookup(candidates, guesses, [INGEST_DATE]).select(
+    read = _with_readings(delivered, F.col(column))
+    swap = F.col("__month_first") & (F.col("__format") == "day_first")
+    parsed = F.when(swap, F.col("__swapped")).otherwise(F.col("__time"))
+    own_format = F.when(swap, "month_first").otherwise(F.col("__format"))
+    return with_daily_facts(read, _conventions(read, delivery), *delivery).select(
         *delivered.columns,
-        F.coalesce(*allowed.values()).alias("parsed_time"),
-        _name_of_first(allowed).alias("time_format"),
+        parsed.alias("parsed_time"),
+        F.when(parsed.isNotNull(), own_format).alias("time_format"),
         "delivery_format",
     )
 
@@ -110,6 +101,64 @@ def with_guessed_times(delivered: DataFrame, dataset: Dataset) -> DataFrame:
     return guessed.withColumn(dataset.time_column, F.col("parsed_time")).select(*delivered.columns)
 
 
+def _with_readings(rows: DataFrame, text: Column) -> DataFrame:
+    """Add a text's `__format` and `__time`, and `__swapped`, its time if the month comes first.
+
+    Texts in the standard form, usually nearly all, skip the tidying and all further patterns.
+    """
+    standard, tidied = F.col("__standard"), F.col("__tidied")
+    month = F.find_in_set(F.lower(F.regexp_extract(tidied, _MONTH_NAME, 2)), F.lit(_MONTHS))
+    epochs = {name: _epoch(tidied, digits) for name, digits in _EPOCH_DIGITS.items()}
+    names, rewrites = [F.when(standard.isNotNull(), "iso")], []
+    for name, shape, rewrite in _WRITTEN_FORMATS:
+        names.append(F.when(tidied.rlike(shape), name))
+        rewrites.append(F.when(tidied.rlike(shape), F.regexp_replace(tidied, shape, rewrite)))
+    names.append(_first_of({name: epoch.isNotNull() for name, epoch in epochs.items()}))
+    rewritten = F.replace(F.coalesce(*rewrites), F.lit("<month>"), F.lpad(month, 2, "0"))
+    swapped = F.when(tidied.rlike(_DAY_FIRST), F.regexp_replace(tidied, _DAY_FIRST, "$3-$1-$2"))
+
+    def instant(name: str) -> Column:
+        time = parse_time(F.col(name))
+        in_afternoon = tidied.isNotNull() & text.rlike(_AFTERNOON)
+        return once(F.when(in_afternoon, shifted(time, timedelta(hours=12))).otherwise(time))
+
+    return (
+        rows.withColumn("__standard", once(parse_time(text)))
+        .withColumn("__tidied", once(F.when(standard.isNull(), _tidy(text))))
+        .withColumns({"__time": rewritten, "__swapped": swapped})
+        .withColumn("__time", instant("__time"))
+        .withColumn("__swapped", instant("__swapped"))
+        .select(
+            *rows.columns,
+            F.coalesce(*names).alias("__format"),
+            F.coalesce(standard, "__time", *epochs.values()).alias("__time"),
+            "__swapped",
+        )
+    )
+
+
+def _conventions(read: DataFrame, delivery: Sequence[str]) -> DataFrame:
+    """Per delivery, whether it writes the `__month_first`, and its `delivery_format`."""
+
+    def fit(time: str) -> Column:
+        distance = F.abs(F.datediff(INGEST_DATE, utc_date(F.col(time))))
+        return F.struct(F.count(time).alias("n_read"), (-F.sum(distance)).alias("nearness"))
+
+    month_first = F.col("swapped") > F.col("straight")
+    n_read = F.greatest("straight.n_read", "swapped.n_read")
+    name = F.when(month_first, "month_first").otherwise(F.col("__format"))
+    return (
+        read.groupBy(*delivery, "__format")
+        .agg(fit("__time").alias("straight"), fit("__swapped").alias("swapped"))
+        .where(n_read > 0)
+        .groupBy(*delivery)
+        .agg(
+            F.bool_or(month_first).alias("__month_first"),
+            F.min_by(name, F.struct(-n_read, name)).alias("delivery_format"),
+        )
+    )
+
+
 def _tidy(text: Column) -> Column:
     text = F.trim(text)
     for pattern, replacement in _TIDYING:
@@ -117,22 +166,12 @@ def _tidy(text: Column) -> Column:
     return text
 
 
-def _reordered(text: Column, pattern: str, standard_form: str) -> Column:
-    return F.when(text.rlike(pattern), parse_time(F.regexp_replace(text, pattern, standard_form)))
-
-
-def _with_month_name(text: Column) -> Column:
-    day, name, year, rest = (F.regexp_extract(text, _DAY_MONTH_NAME_YEAR, n) for n in (1, 2, 3, 4))
-    month = F.find_in_set(F.lower(name), F.lit(",".join(_MONTHS)))
-    standard = F.format_string("%s-%02d-%s%s", year, month, day, rest)
-    return F.when(text.rlike(_DAY_MONTH_NAME_YEAR), parse_time(standard))
-
-
 def _epoch(text: Column, digits: int) -> Column:
     """Time since the epoch: in seconds if it has 10 digits, milliseconds 13, microseconds 16."""
     number = F.when(text.rlike(rf"\A\d{{{digits}}}\z"), text.try_cast("bigint"))
     return F.timestamp_micros(number * 10 ** (16 - digits))
 
 
-def _name_of_first(readings: dict[str, Column]) -> Column:
-    return F.coalesce(*(F.when(reading.isNotNull(), name) for name, reading in readings.items()))
+def _first_of(conditions: Mapping[str, Column]) -> Column:
+    """The name of the first condition that holds."""
+    return F.coalesce(*(F.when(condition, name) for name, condition in conditions.items()))

@@ -1,4 +1,4 @@
-"""Checks on uploaded CSV files: their headers, ragged records, types and presence."""
+"""Checks on uploaded CSV files: their headers, ragged records, types, repeats and presence."""
 
 from __future__ import annotations
 
@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from daybook.datasets import INGEST_DATE
 from daybook.functions.csv_text import split_records
 from daybook.functions.values import null_if_missing, parse_amount
+from daybook.operators.joins import lookup
 from daybook.quality.deliveries import expected_deliveries
+from daybook.scratch import store
 from daybook.sources.uploads import explode_records, with_header
 
 # From the narrowest to the widest: a column has the widest type of its values.
@@ -72,6 +74,25 @@ def schema_profile(files: DataFrame) -> DataFrame:
     )
 
 
+def repeated_files(files: DataFrame) -> DataFrame:
+    """The non-empty files whose text came before in their dataset, with the first file's id."""
+    digested = store(
+        files.where(F.col("file_text") != "")
+        .withColumn("digest", F.sha2("file_text", 256))
+        .drop("file_text")
+    )
+    originals = (
+        digested.rows.groupBy("dataset", "digest")
+        .agg(F.min("file_id").alias("first_file_id"), F.count("*").alias("n_uploads"))
+        .where(F.col("n_uploads") > 1)
+    )
+    return (
+        lookup(digested.rows, originals, ["dataset", "digest"], "inner", digested.n_bytes)
+        .where(F.col("file_id") != F.col("first_file_id"))
+        .select("file_id", "dataset", INGEST_DATE, "file_name", "first_file_id", "n_uploads")
+    )
+
+
 def input_states(files: DataFrame) -> DataFrame:
     """For both datasets and every date, whether the input is present, empty or missing."""
     n_records = F.greatest(F.size(split_records(F.col("file_text"))) - 1, F.lit(0))

@@ -14,13 +14,13 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from daybook.datasets import ACCEPTED_CURRENCIES, INGEST_DATE, TRANSACTIONS
+from daybook.datasets import ACCEPTED_CURRENCIES, INGEST_DATE
 from daybook.frames import frame_of
+from daybook.functions.names import is_working
 from daybook.operators.joins import with_daily_facts
 
 log = logging.getLogger(__name__)
 
-ALL_FIELDS = (*TRANSACTIONS.columns, "amount_in_usd")
 KEY_FIELDS = ("transaction_id", "amount", "currency")
 
 NULL_VALUES = "null_values"
@@ -45,13 +45,16 @@ def is_currency_code(currency: Column) -> Column:
 class Rules:
     """No null in a `required` field, amounts above zero, and only `accepted` currencies.
 
-    With `accepted=None`, any code of three letters will do.
+    With `accepted=None` any code of three letters will do. With `required=None` all fields are
+    required, a sender's extra ones and the converted amount too.
     """
 
     accepted: Sequence[str] | None = ACCEPTED_CURRENCIES
-    required: Sequence[str] = ALL_FIELDS
+    required: Sequence[str] | None = None
 
     def required_in(self, rows: DataFrame) -> list[str]:
+        if self.required is None:
+            return [name for name in rows.columns if name != INGEST_DATE and not is_working(name)]
         return [name for name in self.required if name in rows.columns]
 
     def breaches(self, rows: DataFrame) -> dict[str, Column]:
@@ -84,6 +87,10 @@ class Rules:
         ]
 
 
+# For senders whose optional fields may be empty and who trade in any currency.
+LENIENT_RULES = Rules(accepted=None, required=KEY_FIELDS)
+
+
 def values_for_message(value: Column) -> Column:
     """An aggregate of bounded size for log lines: the commonest values, in ascending order."""
     commonest = F.call_function("approx_top_k", value, F.lit(_VALUES_PER_MESSAGE))
@@ -148,7 +155,7 @@ def null_counts(transactions: DataFrame, rules: Rules = Rules()) -> DataFrame:
 
 
 def non_positive_rows(transactions: DataFrame) -> DataFrame:
-    """The rows with an amount of zero or less, each with the number of such rows in its delivery."""
+    """The rows with an amount of zero or less, each with their number in its delivery."""
     rows = transactions.where(F.col("amount") <= 0)
     counts = rows.groupBy(INGEST_DATE).agg(F.count("*").alias("n_in_delivery"))
     return with_daily_facts(rows, counts, INGEST_DATE)

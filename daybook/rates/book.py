@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from daybook.datasets import INGEST_DATE
 from daybook.frames import frame_of, on_dates
-from daybook.operators import joins
+from daybook.operators.joins import lookup
 from daybook.sources.responses import parse_responses
 
 log = logging.getLogger(__name__)
@@ -43,6 +43,7 @@ class RateBook:
 
     def __init__(self, responses: DataFrame):
         self._received = responses
+        self._parsed = parse_responses(responses)
 
     def fetched_on(self, days: Collection[date]) -> RateBook:
         """The book of only these days' responses."""
@@ -71,6 +72,19 @@ class RateBook:
             .withColumn("usable", F.expr("coalesce(rate != 0, false)"))
         )
 
+    def revisions(self) -> DataFrame:
+        """(snapshot_date, currency, first_rate, rate) where a day's later calls changed a rate."""
+        days = self._parsed.groupBy(F.col("fetch_date").alias("snapshot_date")).agg(
+            F.expr(f"min_by(rates, {_ACCEPTED_ID}) AS first"),
+            F.expr(f"max_by(rates, {_ACCEPTED_ID}) AS last"),
+        )
+        both = F.map_zip_with("first", "last", lambda _, first, last: F.array(first, last))
+        return (
+            days.select("snapshot_date", F.explode(both).alias("currency", "both"))
+            .selectExpr("snapshot_date", "currency", "both[0] AS first_rate", "both[1] AS rate")
+            .where("first_rate IS DISTINCT FROM rate")
+        )
+
     def in_force(self) -> DataFrame:
         """For every day up to the last call, the rates in force, their snapshot and its age."""
         periods = frame_of(self._received.sparkSession, self._periods, _PERIODS_SCHEMA)
@@ -96,7 +110,7 @@ class RateBook:
             period.body_bytes * ((period.last_day - period.fetch_date).days + 1)
             for period in self._periods
         )
-        return self._join(rows, rates, day, currency, n_bytes if joins.is_small(n_bytes) else None)
+        return self._join(rows, rates, day, currency, n_bytes)
 
     def with_last_usable_rate(self, rows: DataFrame, day: Column, currency: Column) -> DataFrame:
         """Add the `rate_date` and `rate` of the latest snapshot up to `day` that has a usable rate.
@@ -140,11 +154,7 @@ class RateBook:
         keyed = rows.withColumns({"__day": known_day, "__code": F.upper(currency)})
         rates = rates.withColumnsRenamed({"run_date": "__day", "currency": "__code"})
         keys = ["__day", "__code"]
-        return joins.lookup(keyed, rates, keys, facts_bytes=n_bytes).drop(*keys)
-
-    @cached_property
-    def _parsed(self) -> DataFrame:
-        return parse_responses(self._received)
+        return lookup(keyed, rates, keys, facts_bytes=n_bytes).drop(*keys)
 
     @cached_property
     def _last_day(self) -> Column:
@@ -152,7 +162,7 @@ class RateBook:
 
     @cached_property
     def _periods(self) -> list[_Period]:
-        """The book's table of contents. It takes one short row per day, whatever the bodies hold."""
+        """The book's table of contents: one short row per day, whatever the bodies hold."""
         days = self._parsed.groupBy("fetch_date").agg(
             F.expr(f"max({_ACCEPTED_ID}) AS response_id"),
             F.expr(f"max_by(octet_length(body), {_ACCEPTED_ID})"),
@@ -161,5 +171,6 @@ class RateBook:
         answered = [day for day in called if day.response_id is not None]
         if not answered:
             return []
-        ends = [*(day.fetch_date - timedelta(days=1) for day in answered[1:]), called[-1].fetch_date]
+        ends = [day.fetch_date - timedelta(days=1) for day in answered[1:]]
+        ends.append(called[-1].fetch_date)
         return [_Period(*day, end) for day, end in zip(answered, ends, strict=True)]

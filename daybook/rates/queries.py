@@ -29,6 +29,12 @@ def rate_jumps(spark: SparkSession, folder: str, threshold: float = 0.03) -> Dat
     return reports.sudden_moves(RawTables(spark, folder).rates(), threshold)
 
 
+def rate_revision_impact(spark: SparkSession, folder: str) -> DataFrame:
+    """How far rates that were revised during a day move the USD value of that day's delivery."""
+    tables = RawTables(spark, folder)
+    return reports.revision_impact(tables.cleaned(TRANSACTIONS), tables.rates())
+
+
 def currencies_without_rate(spark: SparkSession, folder: str) -> DataFrame:
     """The currencies of each delivery for which no rate is published."""
     tables = RawTables(spark, folder)

@@ -39,6 +39,22 @@ def sudden_moves(rates: RateBook, threshold: float = 0.03) -> DataFrame:
     )
 
 
+def revision_impact(transactions: DataFrame, rates: RateBook) -> DataFrame:
+    """Per delivery and currency whose rate was revised that day, its USD value at both rates.
+
+    A load that ran before the revision stored `first_usd`; running it again would store `usd`.
+    """
+    totals = (
+        transactions.dropna(subset=["amount", "currency"])
+        .groupBy(INGEST_DATE, F.upper("currency").alias("currency"))
+        .agg(F.count("*").alias("n_rows"), F.sum("amount").alias("amount"))
+    )
+    revised = rates.revisions().withColumnRenamed("snapshot_date", INGEST_DATE)
+    return totals.join(revised, [INGEST_DATE, "currency"]).withColumns(
+        {"first_usd": F.try_divide("amount", "first_rate"), "usd": F.try_divide("amount", "rate")}
+    )
+
+
 def unlisted_currencies(transactions: DataFrame, rates: RateBook) -> DataFrame:
     """Per delivery, the upper-cased currencies that its rates lack, numbered in ascending order."""
     used = (

@@ -1,9 +1,10 @@
-"""Files for readers outside Spark: daily CSV folders and chunks of a fixed number of rows."""
+"""Files for readers outside Spark: daily CSV folders, chunks of equal size and the logs as text."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from daybook.datasets import INGEST_DATE
 from daybook.filesystem import literal_path
@@ -12,6 +13,7 @@ from daybook.functions.csv_text import split_records
 from daybook.functions.times import format_utc
 from daybook.operators.joins import lookup
 from daybook.sinks.day_table import day_writer
+from daybook.sinks.logs import AlertLog, RunLog
 from daybook.sources.deliveries import files_by_layout
 
 CHUNK_ROWS = 50_000
@@ -38,6 +40,12 @@ def write_daily_csv(rows: DataFrame, path: str) -> None:
     writer.options(**_CSV_OPTIONS, maxRecordsPerFile=_RECORDS_PER_CSV_FILE).csv(path)
 
 
+def read_daily_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The rows that `write_daily_csv` wrote. Its files are small enough to be read unsplit."""
+    reader = spark.read.options(**_CSV_OPTIONS, multiLine=True).schema(schema)
+    return reader.csv(literal_path(path))
+
+
 def read_csv_records(spark: SparkSession, path: str) -> DataFrame:
     """(ingest_date, csv_record): the exact text of the records that `write_daily_csv` wrote."""
     parts = [frame_of(spark, [], f"{INGEST_DATE} date, csv_record string")]
@@ -71,3 +79,15 @@ def write_chunks(table: DataFrame, path: str, chunk_rows: int = CHUNK_ROWS) -> D
     chunked = lookup(placed, offsets, ["__file"]).select(*table.columns, chunk_no.alias("chunk_no"))
     chunked.write.partitionBy("chunk_no").parquet(path)
     return table.sparkSession.read.schema(chunked.schema).parquet(literal_path(path))
+
+
+def write_run_log_csv(run_log: RunLog, path: str) -> None:
+    """Write the run log, oldest entry first, as CSV. `path` must not exist yet."""
+    entries = run_log.read().orderBy("logged_at", "run_date", "dataset")
+    stamped = entries.withColumn("timestamp", format_utc(F.col("logged_at")))
+    stamped.drop("logged_at", "run_date").write.options(**_CSV_OPTIONS).csv(path)
+
+
+def write_alert_text(alert_log: AlertLog, path: str) -> None:
+    """Write the alert log, oldest line first, as plain text. `path` must not exist yet."""
+    alert_log.read().orderBy("segment", "line_no").select("line_text").write.text(path)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from daybook.filesystem import FileSystem, TemporaryFolder, literal_path
 from daybook.frames import frame_of
+from daybook.scratch import store
 from daybook.sources.responses import HTTP_OK, RESPONSES_SCHEMA, json_text, json_whole_number
 
 _FILE_NAME = "rates.json"
@@ -64,11 +65,14 @@ class RateArchive:
         )
 
     def responses(self) -> DataFrame:
-        """The documents as responses for a rate book; of a day's files the last by name counts."""
+        """The documents as responses for a rate book; of a day's files the last by name counts.
+
+        They are copied to one table, so the book opens no small files and outlasts a rewrite.
+        """
         if not self.has_documents():
             return frame_of(self._spark, [], RESPONSES_SCHEMA)
         by_name = Window.partitionBy("fetch_date").orderBy("file_name")
-        return (
+        return store(
             self._spark.read.text(self._pattern, wholetext=True)
             .select(_folder_date().alias("fetch_date"), "_metadata.file_name", "value")
             .select(
@@ -77,7 +81,7 @@ class RateArchive:
                 F.lit(HTTP_OK).alias("http_status"),
                 F.col("value").alias("body"),
             )
-        )
+        ).rows
 
     @property
     def _pattern(self) -> str:

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from daybook.filesystem import literal_path
+
 RESPONSES_SCHEMA = "response_id bigint, fetch_date date, http_status int, body string"
 
 HTTP_OK = 200
@@ -33,6 +35,11 @@ _REASON = f"""
 """
 
 
+def read_responses(spark: SparkSession, path: str) -> DataFrame:
+    """A Parquet table with one row per call to the service."""
+    return spark.read.schema(RESPONSES_SCHEMA).parquet(literal_path(path))
+
+
 def parse_responses(responses: DataFrame) -> DataFrame:
     """Add `reason`, null if the response is accepted, its `error_type` and its map of `rates`.
 
