@@ -1,4 +1,4 @@
-"""Revenue in USD and in other currencies. Unless said otherwise, inputs are current transactions."""
+"""Revenue in USD and other currencies. Unless said otherwise, inputs are current transactions."""
 
 from __future__ import annotations
 
@@ -24,8 +24,8 @@ def total_usd() -> Column:
 
 def convert_at_transaction_date(transactions: DataFrame, rates: RateBook) -> DataFrame:
     """Each transaction at the last usable rate of the day on which it happened."""
-    rated = rates.with_last_usable_rate(transactions, utc_date(F.col("txn_time")), F.col("currency"))
-    return rated.select(
+    day = utc_date(F.col("txn_time"))
+    return rates.with_last_usable_rate(transactions, day, F.col("currency")).select(
         "transaction_id",
         "amount",
         "currency",

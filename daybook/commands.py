@@ -103,7 +103,7 @@ def stream(spark: SparkSession, args: Namespace) -> bool:
 def profile(spark: SparkSession, args: Namespace) -> bool:
     """Show the columns, nulls and duplicate rows of a CSV delivery before it is cleaned."""
     dataset = DATASETS[args.dataset].as_text("bigint")
-    delivered = read_delivery(spark, args.input, dataset, date.min).drop(OVERLONG)
+    delivered = read_delivery(spark, args.input, dataset, date.today()).drop(OVERLONG)
     profiles.explore(delivered, dataset).show(len(delivered.columns), truncate=False)
     return True
 

@@ -67,7 +67,7 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 def side_by_side(spark: SparkSession, *steps: Callable[[], T]) -> list[T]:
-    """Run independent steps as concurrent Spark jobs. All have ended when this returns or raises."""
+    """Run independent steps as concurrent Spark jobs, and wait for all even if one fails."""
     with ThreadPoolExecutor(len(steps)) as pool:
         started = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
     return [step.result() for step in started]

@@ -30,8 +30,9 @@ def parse_time(text: Column) -> Column:
     has_zone = text.endswith("Z") | F.substring(text, -_OFFSET_LENGTH, 1).isin("+", "-")
     # The cast takes text without a zone in the session's. The optimizer settles the first case.
     zoned = (
-        F.when(F.current_timezone().isin("UTC", "Etc/UTC") | has_zone, text)
+        F.when(F.current_timezone().isin("UTC", "Etc/UTC"), text)
         .when(F.octet_length(text) == _DATE_LENGTH, F.concat(text, F.lit("T00:00:00Z")))
+        .when(has_zone, text)
         .otherwise(F.concat(text, F.lit("Z")))
     )
     return F.when(in_years & text.rlike(_ISO_TIME), zoned.try_cast("timestamp"))

@@ -24,7 +24,7 @@ _PRIOR = 4.0
 # The degrees of freedom of the Student distribution of a payer's log amounts.
 _TAIL = 30.0
 _LEAST_VARIANCE = 0.01
-_HOURS_PER_DAYPART = 4
+_DAYPARTS = 6
 
 
 def score_transactions(
@@ -42,7 +42,7 @@ def score_transactions(
     browsed = clicks_before(valid, clicks).select("transaction_id", "n_clicks")
     habits = {
         "currency": (F.array_position(F.lit(list(codes)), F.upper("currency")) - 1, len(codes)),
-        "hour": (F.floor(utc_hour(F.col("txn_time")) / _HOURS_PER_DAYPART), 24 // _HOURS_PER_DAYPART),
+        "hour": (F.floor(utc_hour(F.col("txn_time")) * _DAYPARTS / 24), _DAYPARTS),
         "browsing": (F.isnotnull("n_clicks"), 2),
     }
     counts = {
@@ -72,7 +72,7 @@ def score_transactions(
     surprises = {"amount": _amount_surprise(deviation, overall["variance"])}
     surprises |= {name: _habit_surprise(name, overall[f"{name}_counts"]) for name in habits}
     named = {reason: F.col(f"{reason}_surprise") for reason in surprises}
-    worst = F.greatest(*(F.struct(s.alias("s"), F.lit(r).alias("reason")) for r, s in named.items()))
+    worst = F.greatest(*(F.struct(s.alias("s"), F.lit(r).alias("name")) for r, s in named.items()))
     return (
         lookup(stored.rows, profiles, ["user_id"])
         .select(
@@ -83,7 +83,7 @@ def score_transactions(
             "amount_in_usd",
             *(surprise.alias(f"{reason}_surprise") for reason, surprise in surprises.items()),
         )
-        .withColumns({"anomaly_score": sum(named.values()), "main_reason": worst["reason"]})
+        .withColumns({"anomaly_score": sum(named.values()), "main_reason": worst["name"]})
         .withColumn("is_anomalous", F.col("anomaly_score") > threshold)
     )
 

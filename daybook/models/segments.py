@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daybook.frames import cached
+from daybook.frames import side_by_side
 from daybook.functions.urls import page_of
 from daybook.scratch import store
 
 # A single start of k-means can end in a poor local optimum, so the best of several is kept.
 _SEEDS = (1, 2, 3)
+# Among fewer points, the sampling of k-means|| may find too few centres, on which Spark fails.
+_FEW_POINTS = 100
 
 
 def usage_shares(clicks: DataFrame) -> DataFrame:
@@ -35,15 +39,21 @@ def usage_shares(clicks: DataFrame) -> DataFrame:
 
 def segment_users(clicks: DataFrame, n_segments: int = 4) -> DataFrame:
     """The usage shares of every user, and the user's `segment` from 0."""
-    stored = store(usage_shares(clicks))
-    users = stored.rows
-    if not stored.n_rows:
-        return users.withColumn("segment", F.lit(0))
+    users = store(usage_shares(clicks)).rows
     shares = users.drop("user_id").columns
     features = array_to_vector(F.array(*shares)).alias("features")
     # Light users have few possible shares; equal ones are clustered as one weighted point.
-    with cached(users.groupBy(*shares).count().select(features, "count")) as points:
-        k_means = KMeans(k=n_segments, weightCol="count", predictionCol="segment", tol=0.005)
-        models = [k_means.setSeed(seed).fit(points) for seed in _SEEDS]
-    best = min(models, key=lambda model: model.summary.trainingCost)
+    points = store(users.groupBy(*shares).count())
+    if points.n_rows < 2:
+        return users.withColumn("segment", F.lit(0))
+    k_means = KMeans(
+        k=min(n_segments, points.n_rows),
+        initMode="random" if points.n_rows < _FEW_POINTS else "k-means||",
+        weightCol="count",
+        predictionCol="segment",
+        tol=0.005,
+    )
+    examples = points.rows.select(features, "count")
+    fits = (partial(k_means.fit, examples, {k_means.seed: seed}) for seed in _SEEDS)
+    best = min(side_by_side(clicks.sparkSession, *fits), key=lambda fit: fit.summary.trainingCost)
     return best.transform(users.select("*", features)).drop("features")

@@ -1,8 +1,8 @@
-"""A week's forecast of hourly clicks: level of the weekday, times growth, times share of the hour."""
+"""A week's forecast of hourly clicks: the weekday's level, times growth, times the hour's share."""
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F

@@ -78,46 +78,43 @@ def page_rank(
     """
     if not 0 < damping < 1:
         raise ValueError("damping must lie strictly between 0 and 1")
-    shares = store(
-        with_group_total(edges, ["source"], "weight", "total").select(
-            F.col("source").alias("node"),
-            "target",
-            (damping * F.col("weight") / F.col("total")).alias("share"),
-        )
+    state = store(nodes.select("node", F.lit(1.0).alias("rank")), total=F.sum("rank"))
+    n_nodes, ranks_bytes = state.n_rows, state.n_bytes
+    moves = with_group_total(edges, ["source"], "weight", "total").select(
+        F.col("source").alias("node"),
+        "target",
+        (damping * F.col("weight") / F.col("total")).alias("share"),
     )
+    # A loop without a share keeps every node in the result, and shows it its rank of a step before.
+    shares = store(union_all([moves, nodes.select("node", F.col("node").alias("target"))]))
+
     # Solving rank = jump + shares * rank and scaling the result accounts for nodes without edges,
     # since their walkers jump like all others.
-    start = store(nodes.select("node", F.lit(1.0).alias("rank")), total=F.sum("rank"))
-    jump = 1 - damping
-
-    def inflows(ranks: DataFrame) -> DataFrame:
-        passed = join_sized(shares.rows, ranks, ["node"], "inner", start.n_bytes)
-        jumps = start.rows.withColumn("rank", F.lit(jump))
-        return passed.selectExpr("target AS node", "share * rank AS rank").unionByName(jumps)
+    def step(ranks: DataFrame, jump: float) -> DataFrame:
+        return (
+            join_sized(shares.rows, ranks.select("node", "rank"), ["node"], "inner", ranks_bytes)
+            .groupBy(F.col("target").alias("node"))
+            .agg(
+                F.expr(f"coalesce(sum(share * rank), 0) + {jump!r}D AS rank"),
+                F.expr("sum(if(share IS NULL, rank, 0)) AS before"),
+            )
+        )
 
     # A relative change of c in one step leaves a relative error of at most c * reach, and scaling
     # the ranks at most doubles it.
-    reach = math.log(max(start.n_rows, 1) / (1 - damping), 1 / damping) + 1 / (1 - damping)
-    summed = F.sum("rank").alias("rank")
-    state, change = start, math.inf if shares.n_rows else 0.0
+    reach = math.log(max(n_nodes, 1) / (1 - damping), 1 / damping) + 1 / (1 - damping)
+    jump, change = 1 - damping, math.inf if n_nodes else 0.0
     while 2 * change * reach > tolerance:
-        ranks = state.rows.select("node", "rank")
-        for _ in range(_RANK_STEPS - 1):
-            ranks = inflows(ranks).groupBy("node").agg(summed)
-        last_step = (
-            union_all([inflows(ranks), ranks.withColumnRenamed("rank", "before")])
-            .groupBy("node")
-            .agg(summed, F.sum("before").alias("before"))
-        )
-        previous = state
+        previous, ranks = state, state.rows
+        for _ in range(_RANK_STEPS):
+            ranks = step(ranks, jump)
         state = store(
-            last_step,
+            ranks,
             total=F.sum("rank"),
             lost=F.expr("avg(before - rank)"),
             change=F.expr("max(abs(1 - before / rank))"),
         )
-        if previous is not start:
-            previous.discard()
+        previous.discard()
         # Any jump gives the same scaled result. The one that keeps the total steady converges in a
         # fraction of the steps.
         jump += state.metrics["lost"]

@@ -70,13 +70,8 @@ def sieve(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], n_wanted: int
 
 def with_group_total(rows: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
     """Add the sum of `value` over each row's group, without bringing a group into one task."""
-    salted = _salted(rows)
-    totals = (
-        salted.groupBy(*keys, _SALT)
-        .agg(F.sum(value).alias(name))
-        .withColumn(name, F.sum(name).over(Window.partitionBy(*keys)))
-    )
-    return salted.join(totals, [*keys, _SALT]).drop(_SALT)
+    totals = rows.groupBy(*keys).agg(F.sum(value).alias(name))
+    return lookup(rows, totals, keys, "inner")
 
 
 def _salted(rows: DataFrame) -> DataFrame:

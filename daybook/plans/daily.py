@@ -178,8 +178,10 @@ def _load_dates(
     days: Collection[date],
     rules: Rules | None = None,
 ) -> list[LoadResult]:
+    """Load a dataset's days. Unless it is validated, an absent delivery is just skipped."""
     own_rates = None if dataset is CLICKSTREAM else rates
-    return load(warehouse, dataset, inbox.delivered(dataset, days), own_rates, rules, days)
+    results = load(warehouse, dataset, inbox.delivered(dataset, days), own_rates, rules, days)
+    return [result for result in results if rules or result.failure != MISSING_INPUT]
 
 
 def _load_apart(

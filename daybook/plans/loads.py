@@ -70,6 +70,7 @@ def load(
 
     With `rates`, amounts are converted to USD. With `rules`, a delivery is validated first; if it
     fails, or is `expected` and absent, whatever is stored for its day stays and an alert is raised.
+    Without rules, an absent delivery shows only in a warning and in the results.
     """
     with cached(_clean(delivered, dataset, rates)) as cleaned:
         tallies = _tally(cleaned, *(rules.tally(cleaned) if rules else ()))
@@ -81,7 +82,7 @@ def load(
         published = {r.run_date: r.rows_out for r in results if not r.failure}
         warehouse.loaded(dataset).replace_counted_days(rows, published)
     absent = _absent(dataset, set(expected) - tallies.keys())
-    return record(warehouse, results + absent if rules else results)
+    return record(warehouse, results + absent) if rules else record(warehouse, results) + absent
 
 
 def load_validated(

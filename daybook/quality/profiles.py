@@ -19,7 +19,7 @@ SKETCH_BITS = 14
 
 
 def profile(rows: DataFrame, name: str = "rows") -> DataFrame:
-    """Per column: the rows, its nulls, and the rows that repeat another. Logs the columns' types."""
+    """Per column: the rows, its nulls, and the rows that repeat another. Logs the types."""
     log.info("columns of %s: %s", name, ", ".join(" ".join(column) for column in rows.dtypes))
 
     def n_rows(condition: Column) -> Column:

@@ -46,7 +46,7 @@ class DayTable:
         return self._read(days, all_columns=False)
 
     def read_all_columns(self, days: Collection[date | None] | None = None) -> DataFrame:
-        """Every column that is stored, the senders' extra ones too. This opens all files' footers."""
+        """Every stored column, the senders' extra ones too. This opens all files' footers."""
         return self._read(days, all_columns=True)
 
     def replace_days(self, rows: DataFrame) -> None:

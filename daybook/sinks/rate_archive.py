@@ -13,7 +13,7 @@ from daybook.sources.responses import HTTP_OK, RESPONSES_SCHEMA, json_text, json
 _FILE_NAME = "rates.json"
 _DOCUMENT_SCHEMA = (
     "base_code variant, time_last_update_unix variant, time_next_update_unix variant,"
-    " conversion_rates map<string, double>"
+    " conversion_rates map<string, string>"
 )
 _SUMMARY_SCHEMA = (
     "fetch_date date, base_code string, last_update timestamp, next_update timestamp,"

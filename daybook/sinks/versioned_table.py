@@ -13,6 +13,9 @@ from pyspark.sql.types import StructType
 from daybook.filesystem import FileSystem, literal_path
 from daybook.frames import frame_of
 
+# Rows that fall into more parts than this are worth a shuffle that brings each part together.
+_FILES_PER_TASK = 4
+
 
 class VersionedTable:
     """Rows in numbered parts, and per version a small file that names each part's folder.
@@ -62,7 +65,9 @@ class VersionedTable:
             raise ValueError(f"{self.path} is at version {previous}; can't commit {version}")
         attempt = f"data/{version}-{uuid.uuid4().hex}"
         columns = StructType.fromDDL(self.schema).names
-        parted = rows.select(*columns, self._part.alias("part")).hint("rebalance", "part")
+        parted = rows.select(*columns, self._part.alias("part"))
+        if len(replacing or ()) > _FILES_PER_TASK:
+            parted = parted.hint("rebalance", "part")
         parted.write.partitionBy("part").parquet(f"{self.path}/{attempt}")
 
         folders = {

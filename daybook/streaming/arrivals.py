@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from daybook.datasets import Dataset
+from daybook.filesystem import literal_path
 from daybook.sinks.warehouse import Warehouse
 
 
@@ -18,7 +19,7 @@ def read_arrivals(
     reader = spark.readStream.schema(dataset.raw_schema).option("recursiveFileLookup", True)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    return reader.parquet(literal_path(folder))
 
 
 class StreamingJob(ABC):

@@ -21,7 +21,7 @@ ODD_URLS = [
     None, "", "null", "-", "/Cart", "/cart ", " /padded ", "\t", "?src=bare", "#", "/x#y?src=no",
     "/search?q=a,b&src=&src=late", "/a?xsrc=no", "/a?b?src=no", "/a?src=x?y=z", '/say "hi"', '"',
     '""', "/back\\slash\\", '/back\\"quote', "/line\nbreak", "/cr\rhere", "/crlf\r\nhere", "\n",
-    "/end\r", "/￮", "/😀", "﻿/marked", "/nul\x00here", "/" + "long," * 2000,
+    "/end\r", "/\uffee", "/😀", "\ufeff/marked", "/nul\x00here", "/" + "long," * 2000,
 ]
 ODD_TIMES = [
     None, "", "N/A", "soon", "2024", "10:15:00", "2024-03-02", "2024-3-2", "2024-02-30 10:00:00",
@@ -112,7 +112,7 @@ _HEADERS = {
         ["transaction_id", "user_id", "amount", "currency", "txn_time", "Amount in USD"],
     ],
 }
-_BARE_FILES = [None, "", "﻿", "\n\r\n", "user_id,amount", "﻿\nuser_id\r\n\r\n"]
+_BARE_FILES = [None, "", "\ufeff", "\n\r\n", "user_id,amount", "\ufeff\nuser_id\r\n\r\n"]
 
 
 def _time(rng, delivery):
@@ -164,7 +164,7 @@ def _file_text(rng, dataset):
     text = io.StringIO(newline="")
     quoting = rng.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
     csv.writer(text, quoting=quoting, lineterminator=rng.choice(["\n", "\r\n"])).writerows(records)
-    return rng.choice(["", "", "﻿", "\n"]) + text.getvalue()
+    return rng.choice(["", "", "\ufeff", "\n"]) + text.getvalue()
 
 
 def _files(rng):
