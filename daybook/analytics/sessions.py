@@ -11,6 +11,7 @@ from daybook.frames import union_all
 from daybook.functions.times import micros, shifted, time_slice, utc_date
 from daybook.functions.urls import page_of
 from daybook.operators.visits import LONGEST_PAUSE, click_spans, join_spans, with_visit_no
+from daybook.scratch import store
 
 # A session is only ever sorted in slices of this length, so a robot's endless one stays parallel.
 SESSION_SLICE = timedelta(minutes=10)
@@ -46,7 +47,7 @@ def summarize_sessions(clicks: DataFrame) -> DataFrame:
 def cut_into_visits(clicks: DataFrame, pause: timedelta = LONGEST_PAUSE) -> DataFrame:
     """Each user's visits among distinct clicks, with the browser sessions that they span."""
     timed = clicks.dropna(subset=["user_id", "click_time"])
-    by_session = click_spans(timed, pause, "session_id")
+    by_session = store(click_spans(timed, pause, "session_id")).rows
     spans = with_visit_no(join_spans(by_session, "user_id", "span"), pause)
     return (
         by_session.join(spans.select("user_id", "span", "visit_no"), ["user_id", "span"])
@@ -132,17 +133,19 @@ def clicks_before(
         ]
     ).withColumn("slice", time_slice(F.col("time"), lookback))
 
-    running = Window.partitionBy("user_id", "slice").rowsBetween(Window.unboundedPreceding, 0)
-    forwards = running.orderBy("time", "side")
-    backwards = running.orderBy(F.desc("time"), F.desc("side"))
-
-    def within(aggregate: Column) -> Column:
-        is_upper = F.col("side") == upper
-        return F.when(is_upper, aggregate.over(forwards)).otherwise(aggregate.over(backwards))
-
+    in_order = Window.partitionBy("user_id", "slice").orderBy("time", "side")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    n_before, n_all = (F.count("click_time").over(frame) for frame in (so_far, whole))
+    first_before = F.min("click_time").over(so_far)
+    first_after = F.expr("lead(click_time) IGNORE NULLS").over(in_order)
+    is_upper = F.col("side") == upper
     return (
         timeline.withColumns(
-            {"n_clicks": within(F.count("click_time")), "first": within(F.min("click_time"))}
+            {
+                "n_clicks": F.when(is_upper, n_before).otherwise(n_all - n_before),
+                "first": F.when(is_upper, first_before).otherwise(first_after),
+            }
         )
         .where((F.col("side") != 0) & (F.col("n_clicks") > 0))
         .groupBy(*PAYMENT_KEY)

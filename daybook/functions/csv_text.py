@@ -27,6 +27,10 @@ def first_record(text: Column) -> Column:
     return F.nullif(F.regexp_extract(text, rf"\A{_RECORD}", 1), F.lit(""))
 
 
+def count_fields(record: Column) -> Column:
+    return F.regexp_count(F.concat(record, F.lit(",")), F.lit(_FIELD_AND_COMMA))
+
+
 def split_fields(record: Column) -> Column:
     """The fields of one record, without their quoting."""
     quoted = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD_AND_COMMA), 1)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daybook.frames import union_all
-from daybook.operators.joins import join_sized, with_group_total
+from daybook.operators.joins import join_sized
 from daybook.scratch import Stored, store
 
 # Steps that run as one plan between two stored states.
@@ -78,15 +78,28 @@ def page_rank(
     """
     if not 0 < damping < 1:
         raise ValueError("damping must lie strictly between 0 and 1")
-    state = store(nodes.select("node", F.lit(1.0).alias("rank")), total=F.sum("rank"))
+    # Numbers are joined and shuffled in every step, in place of names that may be long.
+    named = store(nodes.withColumn("number", F.monotonically_increasing_id()))
+    for end in ("source", "target"):
+        numbered = join_sized(edges, named.rows.toDF(end, "number"), [end], "inner", named.n_bytes)
+        edges = numbered.drop(end).withColumnRenamed("number", end)
+    ranks = _ranks(named.rows.select(F.col("number").alias("node")), edges, damping, tolerance)
+    return named.rows.join(ranks.withColumnRenamed("node", "number"), "number").drop("number")
+
+
+def _ranks(nodes: DataFrame, edges: DataFrame, damping: float, tolerance: float) -> DataFrame:
+    state = store(nodes.withColumn("rank", F.lit(1.0)), total=F.sum("rank"))
     n_nodes, ranks_bytes = state.n_rows, state.n_bytes
-    moves = with_group_total(edges, ["source"], "weight", "total").select(
+    totals = edges.groupBy("source").agg(F.sum("weight").alias("total"))
+    moves = join_sized(edges, totals, ["source"], "inner", ranks_bytes).select(
         F.col("source").alias("node"),
         "target",
         (damping * F.col("weight") / F.col("total")).alias("share"),
     )
     # A loop without a share keeps every node in the result, and shows it its rank of a step before.
-    shares = store(union_all([moves, nodes.select("node", F.col("node").alias("target"))]))
+    loops = nodes.withColumn("target", F.col("node"))
+    # With a target's edges stored together, each step adds them up before it shuffles.
+    shares = store(union_all([moves, loops]).hint("rebalance", "target"))
 
     # Solving rank = jump + shares * rank and scaling the result accounts for nodes without edges,
     # since their walkers jump like all others.

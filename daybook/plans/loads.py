@@ -17,8 +17,10 @@ from pyspark.sql import functions as F
 
 from daybook.datasets import INGEST_DATE, TRANSACTIONS, Dataset
 from daybook.frames import cached, side_by_side
+from daybook.functions.csv_text import split_fields
 from daybook.operators.cleaning import COPIES, count_copies, read_values
 from daybook.quality import validation
+from daybook.quality.tallies import tally_deliveries
 from daybook.quality.validation import Rules
 from daybook.rates.book import RateBook
 from daybook.sinks.logs import FAIL, PASS, SUCCESS, Alert, LogEntry
@@ -73,7 +75,7 @@ def load(
     Without rules, an absent delivery shows only in a warning and in the results.
     """
     with cached(_clean(delivered, dataset, rates)) as cleaned:
-        tallies = _tally(cleaned, *(rules.tally(cleaned) if rules else ()))
+        tallies = _tally(cleaned, rules)
         results = [_judge(dataset, day, tally, rules) for day, tally in tallies.items()]
         _quarantine_overlong(warehouse, dataset, cleaned, tallies)
         rows = _records(cleaned)
@@ -110,7 +112,7 @@ def load_good_rows(
     """Publish the rows that pass and quarantine the others with their reasons, refusing no day."""
     is_bad = F.isnotnull("reasons")
     with cached(validation.with_reasons(_clean(delivered, dataset, rates), rules)) as cleaned:
-        tallies = _tally(cleaned, F.count_if(is_bad & ~_is_overlong(cleaned)).alias("n_bad"))
+        tallies = _tally(cleaned, n_bad=F.count_if(is_bad & ~_is_overlong(cleaned)))
         n_bad = {day: tally["n_bad"] for day, tally in tallies.items()}
         n_good = {day: tally["rows_out"] - tally["n_bad"] for day, tally in tallies.items()}
         _quarantine_overlong(warehouse, dataset, cleaned, tallies)
@@ -155,22 +157,24 @@ def _records(cleaned: DataFrame) -> DataFrame:
     return cleaned.where(~_is_overlong(cleaned)).drop(OVERLONG, COPIES, _UNLISTED)
 
 
-def _tally(cleaned: DataFrame, *more: Column) -> dict[date, Row]:
-    """The counts of each delivery, and `more` aggregates. Warns of currencies without a rate."""
+def _tally(cleaned: DataFrame, rules: Rules | None = None, **more: Column) -> dict[date, Row]:
+    """Each delivery's rows, breaches of `rules` and `more` counts. Warns of absent rates."""
     is_overlong = _is_overlong(cleaned)
-    aggregates = [
-        F.sum(COPIES).alias("rows_in"),
-        F.count_if(~is_overlong).alias("rows_out"),
-        F.count_if(is_overlong).alias("n_overlong"),
-        *more,
-    ]
-    if _UNLISTED in cleaned.columns:
-        aggregates.append(validation.values_for_message(F.col(_UNLISTED)).alias("unlisted"))
-    tallies = sorted(cleaned.groupBy(INGEST_DATE).agg(*aggregates).collect())
-    for tally in tallies:
-        if "unlisted" in tally and tally["unlisted"]:
-            log.warning("no rates on %s for %s", tally[INGEST_DATE], tally["unlisted"])
-    return {tally[INGEST_DATE]: tally for tally in tallies}
+    counts = {
+        "rows_in": F.sum(COPIES),
+        "rows_out": F.count_if(~is_overlong),
+        "n_overlong": F.count_if(is_overlong),
+        **more,
+    }
+    values = {_UNLISTED: F.col(_UNLISTED)} if _UNLISTED in cleaned.columns else {}
+    if rules:
+        counts |= rules.counts(cleaned)
+        values |= rules.offenders(cleaned)
+    tallies = tally_deliveries(cleaned, counts, values)
+    for day, tally in tallies.items():
+        if _UNLISTED in values and tally[_UNLISTED]:
+            log.warning("no rates on %s for %s", day, tally[_UNLISTED])
+    return tallies
 
 
 def _judge(dataset: Dataset, day: date, tally: Row, rules: Rules | None) -> LoadResult:
@@ -198,7 +202,11 @@ def _quarantine_overlong(
 ) -> None:
     if OVERLONG in cleaned.columns:
         records = cleaned.where(F.isnotnull(OVERLONG)).select(
-            f"{OVERLONG}.*", F.col(COPIES).alias("n_copies"), INGEST_DATE
+            f"{OVERLONG}.file",
+            f"{OVERLONG}.record_no",
+            split_fields(F.col(f"{OVERLONG}.text")).alias("fields"),
+            F.col(COPIES).alias("n_copies"),
+            INGEST_DATE,
         )
         counts = {day: tally["n_overlong"] for day, tally in tallies.items()}
         warehouse.overlong_records(dataset.name).replace_counted_days(records, counts)

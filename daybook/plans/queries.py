@@ -6,13 +6,14 @@ The output goes to the warehouse at `output`, or to one that ends with the appli
 from __future__ import annotations
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybook.analytics.revenue import spending_by_user
-from daybook.datasets import CLICKSTREAM, INGEST_DATE, TRANSACTIONS, Dataset
-from daybook.frames import date_range, frame_of, on_dates, union_all
+from daybook.datasets import CLICKSTREAM, DATASETS, INGEST_DATE, TRANSACTIONS, Dataset
+from daybook.frames import date_range, frame_of, on_dates, side_by_side, union_all
 from daybook.functions.times import utc_midnight
 from daybook.operators.cleaning import transaction_versions
 from daybook.plans import daily, uploads
@@ -26,7 +27,7 @@ from daybook.sinks import exports
 from daybook.sinks.logs import PASS
 from daybook.sinks.warehouse import Warehouse
 from daybook.sources.logs import parse_alerts, typed_run_log
-from daybook.sources.tables import RawTables, per_dataset
+from daybook.sources.tables import RawTables
 
 
 def rates_archive_load(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
@@ -199,9 +200,10 @@ def chunked_export(
     def export(dataset: Dataset) -> DataFrame:
         path = warehouse.path(f"chunks/{dataset.name}")
         chunks = exports.write_chunks(tables.raw(dataset), path, chunk_rows)
-        return chunks.groupBy("chunk_no").agg(F.count("*").alias("n_rows"))
+        name = F.lit(dataset.name).alias("dataset")
+        return chunks.groupBy(name, "chunk_no").agg(F.count("*").alias("n_rows"))
 
-    return per_dataset(export)
+    return union_all(side_by_side(spark, *(partial(export, each) for each in DATASETS.values())))
 
 
 def processed_csv_export(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from daybook.datasets import CLICKSTREAM, DATASETS, INGEST_DATE, TRANSACTIONS
 from daybook.plans.loads import LoadResult, load
+from daybook.quality.tallies import tally_deliveries
 from daybook.quality.uploads import input_states, ragged_records
-from daybook.quality.validation import values_for_message
 from daybook.rates.book import RateBook
 from daybook.scratch import store
 from daybook.sinks.logs import FAIL, LogEntry
@@ -41,12 +41,12 @@ def load_uploaded_transactions(
 ) -> list[LoadResult]:
     """Load each date's transaction files as one delivery, converting what can be converted."""
     convertible = F.array_contains("names", "amount") & F.array_contains("names", "currency")
-    skipped = (
-        with_header(files.where(F.col("dataset") == TRANSACTIONS.name))
-        .groupBy(INGEST_DATE)
-        .agg(F.count_if(~convertible), values_for_message(F.when(~convertible, file_label())))
+    skipped = tally_deliveries(
+        with_header(files.where(F.col("dataset") == TRANSACTIONS.name)),
+        {"n_files": F.count_if(~convertible)},
+        {"labels": F.when(~convertible, file_label())},
     )
-    for day, n_files, labels in sorted(skipped.collect()):
+    for day, n_files, labels in skipped.values():
         if n_files:
             log.warning("%d file(s) of %s lack an amount or a currency: %s", n_files, day, labels)
     return load(warehouse, UPLOADED_TRANSACTIONS, read_uploads(files, TRANSACTIONS), rates)

@@ -18,6 +18,7 @@ from daybook.datasets import ACCEPTED_CURRENCIES, INGEST_DATE
 from daybook.frames import frame_of
 from daybook.functions.names import is_working
 from daybook.operators.joins import with_daily_facts
+from daybook.quality.tallies import tally_deliveries
 
 log = logging.getLogger(__name__)
 
@@ -30,7 +31,7 @@ RULE_NAMES = (NULL_VALUES, NON_POSITIVE_AMOUNT, INVALID_CURRENCY)
 
 PASSED, FAILED = "passed", "failed"
 
-_VALUES_PER_MESSAGE = 100
+_NULLS_IN = "nulls_in_"
 _REPORT_SCHEMA = (
     f"{INGEST_DATE} date, rule_name string, n_rows bigint, n_checked bigint, verdict string"
 )
@@ -75,32 +76,27 @@ class Rules:
     def any_breach(self, rows: DataFrame) -> Column:
         return reduce(operator.or_, self.breaches(rows).values())
 
-    def tally(self, rows: DataFrame) -> list[Column]:
-        """The aggregates of one delivery that `issues` needs, all computed in the same pass."""
-        breaches = self.breaches(rows)
-        nulls = [F.when(F.bool_or(F.isnull(name)), name) for name in self.required_in(rows)]
+    def counts(self, rows: DataFrame) -> dict[str, Column]:
+        """The aggregates that `issues` needs in a delivery's tally."""
+        nulls = {f"{_NULLS_IN}{name}": F.isnull(name) for name in self.required_in(rows)}
+        return {name: F.count_if(holds) for name, holds in (self.breaches(rows) | nulls).items()}
+
+    def offenders(self, rows: DataFrame) -> dict[str, Column]:
+        """The values that `issues` needs in a delivery's tally."""
         currency = F.col("currency") if "currency" in rows.columns else F.lit("")
-        return [
-            *(F.count_if(breach).alias(rule) for rule, breach in breaches.items()),
-            F.concat_ws(", ", *nulls).alias("null_fields"),
-            values_for_message(F.when(breaches[INVALID_CURRENCY], currency)).alias("currencies"),
-        ]
+        return {"currencies": F.when(self.breaches(rows)[INVALID_CURRENCY], currency)}
 
 
 # For senders whose optional fields may be empty and who trade in any currency.
 LENIENT_RULES = Rules(accepted=None, required=KEY_FIELDS)
 
 
-def values_for_message(value: Column) -> Column:
-    """An aggregate of bounded size for log lines: the commonest values, in ascending order."""
-    commonest = F.call_function("approx_top_k", value, F.lit(_VALUES_PER_MESSAGE))
-    return F.sort_array(F.array_compact(commonest["item"]))
-
-
 def issues(tally: Row) -> list[str]:
     """What is wrong with a delivery, in words; nothing if it passes."""
+    filled = [name for name, value in tally.asDict().items() if value]
+    null_fields = [name.removeprefix(_NULLS_IN) for name in filled if name.startswith(_NULLS_IN)]
     texts = {
-        NULL_VALUES: f"nulls in {tally['null_fields']}",
+        NULL_VALUES: f"nulls in {', '.join(null_fields)}",
         NON_POSITIVE_AMOUNT: "a zero or negative amount",
         INVALID_CURRENCY: f"no currency or one of {tally['currencies']}",
     }
@@ -119,13 +115,10 @@ def verdicts(transactions: DataFrame, rules: Rules = Rules()) -> DataFrame:
 
 def report(transactions: DataFrame, rules: Rules = Rules()) -> DataFrame:
     """Per delivery and rule, the rows that break it and the verdict. Warns of each failure."""
-    tallies = transactions.groupBy(INGEST_DATE).agg(
-        F.count("*").alias("n_checked"), *rules.tally(transactions)
-    )
+    counts = {"n_checked": F.count("*"), **rules.counts(transactions)}
     lines = []
-    for tally in sorted(tallies.collect()):
-        day, found = tally[INGEST_DATE], issues(tally)
-        if found:
+    for day, tally in tally_deliveries(transactions, counts, rules.offenders(transactions)).items():
+        if found := issues(tally):
             log.warning("transactions of %s fail: %s", day, "; ".join(found))
         status = FAILED if found else PASSED
         lines += [(day, rule, tally[rule], tally["n_checked"], status) for rule in RULE_NAMES]

@@ -20,12 +20,12 @@ from pyspark.sql import functions as F
 from daybook.datasets import INGEST_DATE, Dataset
 from daybook.filesystem import FileSystem, day_folders, literal_path
 from daybook.frames import frame_of, union_all
-from daybook.functions.csv_text import split_fields
+from daybook.functions.csv_text import count_fields, split_fields
 from daybook.functions.names import standardize_names
 
 log = logging.getLogger(__name__)
 
-# Null on good records; on a record with more fields than its header, its file and all its fields.
+# Null on good records; on a record with more fields than its header, its file and its text.
 OVERLONG = "__overlong"
 
 # Names that a delivered column can't have, so that it gets a suffix instead.
@@ -88,12 +88,12 @@ def declared_fields(delivered: DataFrame, dataset: Dataset) -> DataFrame:
     return records.select(*dataset.columns, INGEST_DATE)
 
 
-def overlong_record(file: Column, record_no: Column, fields: Column, n_expected: Column) -> Column:
+def overlong_record(is_overlong: Column, file: Column, record_no: Column, text: Column) -> Column:
     """The value of the `OVERLONG` column."""
     record = F.struct(
-        file.alias("file"), record_no.cast("bigint").alias("record_no"), fields.alias("fields")
+        file.alias("file"), record_no.cast("bigint").alias("record_no"), text.alias("text")
     )
-    return F.when(F.size(fields) > n_expected, record).alias(OVERLONG)
+    return F.when(is_overlong, record).alias(OVERLONG)
 
 
 class Layout(NamedTuple):
@@ -162,10 +162,7 @@ def _read_layout(
         fields.append(f"{INGEST_DATE} date")
     if layout.multiline_end:
         reader = reader.options(multiLine=True, lineSep=layout.multiline_end)
-    overlong = overlong_record(
-        F.col("_metadata.file_path"),
-        F.lit(None),
-        split_fields(F.btrim(_UNMATCHED, F.lit("\r\n"))),
-        F.lit(len(layout.names)),
-    )
+    text = F.btrim(_UNMATCHED, F.lit("\r\n"))
+    is_overlong = count_fields(text) > len(layout.names)
+    overlong = overlong_record(is_overlong, F.col("_metadata.file_path"), F.lit(None), text)
     return reader.schema(", ".join(fields)).csv(files).select("*", overlong).drop(_UNMATCHED)

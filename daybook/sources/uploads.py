@@ -35,11 +35,11 @@ def with_header(files: DataFrame, reserved: tuple[str, ...] = ()) -> DataFrame:
 
 
 def explode_records(files: DataFrame) -> DataFrame:
-    """One row per record, with `fields` and `record_no` in place of the text. The header is 0."""
+    """One row per `record`, with its `fields` and its `record_no`, which is 0 for the header."""
     kept = [name for name in files.columns if name != "file_text"]
-    records = F.posexplode(split_records(F.col("file_text"))).alias("record_no", "__record")
-    return files.select(*kept, records).select(
-        *kept, F.col("record_no").cast("bigint"), split_fields(F.col("__record")).alias("fields")
+    records = F.posexplode(split_records(F.col("file_text"))).alias("record_no", "record")
+    return files.select(*kept, records).withColumns(
+        {"record_no": F.col("record_no").cast("bigint"), "fields": split_fields(F.col("record"))}
     )
 
 
@@ -55,7 +55,8 @@ def read_uploads(files: DataFrame, dataset: Dataset) -> DataFrame:
     ]
     if len(extras) > MAX_EXTRA_COLUMNS:
         values.append(_other_fields(names, fields, columns).alias("other_fields"))
-    overlong = overlong_record(file_label(), F.col("record_no"), fields, F.size(names))
+    is_overlong = F.size(fields) > F.size(names)
+    overlong = overlong_record(is_overlong, file_label(), F.col("record_no"), F.col("record"))
     return (
         explode_records(own.withColumn("places", places))
         .where(F.col("record_no") > 0)

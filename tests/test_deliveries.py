@@ -49,11 +49,11 @@ def test_fields_come_back_exactly(read, line_end, with_breaks):
 @pytest.mark.parametrize("url", ["/x", '"/x\ny"'])
 def test_short_records_are_padded_and_long_ones_marked(read, url):
     rows = read(f'{HEADER}\n1,a,{url},t\n2,b\n3,c,/z,t,"more, still"\n4,d,/z,t,\n')
-    assert rows_of(rows, "user_id", "click_time", f"{OVERLONG}.fields") == [
+    assert rows_of(rows, "user_id", "click_time", f"{OVERLONG}.text") == [
         ("1", "t", None),
         ("2", None, None),
-        ("3", "t", ["3", "c", "/z", "t", "more, still"]),
-        ("4", "t", ["4", "d", "/z", "t", ""]),
+        ("3", "t", '3,c,/z,t,"more, still"'),
+        ("4", "t", "4,d,/z,t,"),
     ]
 
 
