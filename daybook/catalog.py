@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import inspect
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from datetime import date
+from typing import Any
 
 from pyspark.sql import DataFrame
 
@@ -20,6 +22,14 @@ QUERIES: dict[str, Callable[..., DataFrame]] = {
     if function.__module__ == module.__name__ and not name.startswith("_")
 }
 
+_PARSERS = {
+    str: str,
+    int: int,
+    float: float,
+    date: date.fromisoformat,
+    tuple: lambda text: tuple(text.split(",")),
+}
+
 
 def purpose(name: str) -> str:
     return inspect.getdoc(QUERIES[name]).splitlines()[0]
@@ -28,3 +38,16 @@ def purpose(name: str) -> str:
 def writes_tables(name: str) -> bool:
     """Whether the query stores tables, and so takes the root of a warehouse as `output`."""
     return "output" in inspect.signature(QUERIES[name]).parameters
+
+
+def parse_options(name: str, assignments: Iterable[str]) -> dict[str, Any]:
+    """Keyword arguments for a query from texts `key=value`, each of its default's type."""
+    parameters = inspect.signature(QUERIES[name]).parameters
+    parsers = {key: _PARSERS.get(type(own.default)) for key, own in parameters.items()}
+    options = {}
+    for key, _, text in (assignment.partition("=") for assignment in assignments):
+        if not parsers.get(key):
+            known = ", ".join(key for key in parsers if parsers[key]) or "none"
+            raise ValueError(f"{name} has no parameter {key!r}; it has {known}")
+        options[key] = parsers[key](text)
+    return options

@@ -17,6 +17,11 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = parser.parse_args(argv)
     if getattr(args, "until", None) and args.until < args.date:
         parser.error("--until lies before --date")
+    if args.command == "query":
+        try:
+            args.options = catalog.parse_options(args.name, args.set)
+        except ValueError as error:
+            parser.error(str(error))
     if args.command == "list":
         for name in catalog.QUERIES:
             print(f"{name}: {catalog.purpose(name)}")
@@ -75,6 +80,7 @@ def _parser() -> ArgumentParser:
     option = command(commands.query)
     option("name", choices=catalog.QUERIES, metavar="NAME", help="see the command 'list'")
     option("--tables", required=True, help="the folder of raw tables")
+    option("--set", action="append", default=[], metavar="KEY=VALUE", help="a query's parameter")
     option("--warehouse", help="keep the tables that the query writes under this root")
     option("--to", help="save the whole result to this new Parquet folder")
     option("--rows", type=int, default=20, help="how many rows to show otherwise")

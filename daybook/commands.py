@@ -145,8 +145,8 @@ def export_logs(spark: SparkSession, args: Namespace) -> bool:
 
 def query(spark: SparkSession, args: Namespace) -> bool:
     """Run a ready-made query on a folder of raw tables, and show or save its result."""
-    options = {"output": args.warehouse} if catalog.writes_tables(args.name) else {}
-    result = catalog.QUERIES[args.name](spark, args.tables, **options)
+    output = {"output": args.warehouse} if catalog.writes_tables(args.name) else {}
+    result = catalog.QUERIES[args.name](spark, args.tables, **output, **args.options)
     if args.to:
         result.write.parquet(args.to)
     else:

@@ -15,6 +15,7 @@ _FIELD = rf"(?:{_QUOTED})?+{_PLAIN}"
 _SKIPPED = r"(?:\A\uFEFF)?+(?:\r?\n)*+"
 _RECORD = rf"\G{_SKIPPED}(?!\z)({_FIELD}(?:,{_FIELD})*+)"
 _FIELD_AND_COMMA = rf"\G((?:{_QUOTED})?+[^,]*+),"
+_LEFT_OPEN = rf'\A(?:(?:{_QUOTED}|(?!"))[^,]*+,)*+"(?:[^"]++|"")*+\z'
 
 
 def split_records(text: Column) -> Column:
@@ -27,6 +28,12 @@ def first_record(text: Column) -> Column:
     return F.nullif(F.regexp_extract(text, rf"\A{_RECORD}", 1), F.lit(""))
 
 
+def ends_in_quotes(line: Column, starts_in_quotes: bool = False) -> Column:
+    """Whether a quoted field is still open at the end of a line."""
+    text = F.concat(F.lit('"'), line) if starts_in_quotes else line
+    return F.when(line.contains('"'), text.rlike(_LEFT_OPEN)).otherwise(starts_in_quotes)
+
+
 def count_fields(record: Column) -> Column:
     return F.regexp_count(F.concat(record, F.lit(",")), F.lit(_FIELD_AND_COMMA))
 

@@ -15,6 +15,7 @@ from daybook.frames import union_all
 from daybook.scratch import store
 
 _SLICE = "__slice"
+_LINES_PER_SLICE = 100_000
 
 
 def with_previous(
@@ -102,6 +103,24 @@ def as_of_join(
     )
 
 
+def join_lines(lines: DataFrame, keys: Sequence[str], opens: Column) -> DataFrame:
+    """Join each line (line_no, line_text) that `opens` an entry with those that continue it.
+
+    An entry keeps the number of its first line. Lines before a group's first entry are left out.
+    """
+    openers = lines.where(opens).select(*keys, F.col("line_no").alias("__first"))
+    owned = as_of_join(
+        lines, openers, keys, "line_no", "__first", lambda no: F.floor(no / _LINES_PER_SLICE)
+    )
+    in_order = F.sort_array(F.collect_list(F.struct("line_no", "line_text")))
+    return (
+        owned.where(F.isnotnull("__first"))
+        .groupBy(*keys, "__first")
+        .agg(F.array_join(in_order["line_text"], "\n").alias("line_text"))
+        .withColumnRenamed("__first", "line_no")
+    )
+
+
 def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
     """Add `name`, each row's place in its group from 1. Keys must not be null.
 

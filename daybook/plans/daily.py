@@ -11,16 +11,15 @@ from typing import NamedTuple
 
 from pyspark.sql import functions as F
 
-from daybook.datasets import CLICKSTREAM, DATASETS, TRANSACTIONS, Dataset
+from daybook.datasets import CLICKSTREAM, DATASETS, INGEST_DATE, TRANSACTIONS, Dataset
 from daybook.frames import date_range, frame_of, side_by_side
 from daybook.operators.cleaning import read_values
 from daybook.plans.loads import MISSING_INPUT, VALIDATION, LoadResult, load, record, task_name
-from daybook.quality import validation
 from daybook.quality.validation import Rules
 from daybook.rates.book import RateBook
 from daybook.sinks.logs import FAIL, Alert
 from daybook.sinks.warehouse import Warehouse
-from daybook.sources.deliveries import Inbox
+from daybook.sources.deliveries import Inbox, is_overlong
 
 log = logging.getLogger(__name__)
 
@@ -129,13 +128,14 @@ def find_failures(
     """The alerts that `run_with_gate` raises on these inputs, found without loading anything."""
     fetched = set(rates.snapshot_dates())
     converted = rates.convert(read_values(inbox.delivered(TRANSACTIONS, run_dates), TRANSACTIONS))
-    verdicts = dict(validation.verdicts(converted, rules).collect())
+    is_faulty = rules.any_breach(converted) | is_overlong(converted)
+    faulty = dict(converted.groupBy(INGEST_DATE).agg(F.bool_or(is_faulty)).collect())
     alerts = []
     for day in sorted(run_dates):
         if day not in fetched:
             alerts.append(Alert(day, FETCH_TASK, NO_RATES))
-        elif verdicts.get(day) != validation.PASSED:
-            reason = VALIDATION if day in verdicts else MISSING_INPUT
+        elif faulty.get(day, True):
+            reason = VALIDATION if day in faulty else MISSING_INPUT
             alerts.append(Alert(day, task_name(TRANSACTIONS.name), reason))
     return alerts
 

@@ -25,7 +25,7 @@ from daybook.quality.validation import Rules
 from daybook.rates.book import RateBook
 from daybook.sinks.logs import FAIL, PASS, SUCCESS, Alert, LogEntry
 from daybook.sinks.warehouse import Warehouse
-from daybook.sources.deliveries import OVERLONG
+from daybook.sources.deliveries import OVERLONG, is_overlong
 
 log = logging.getLogger(__name__)
 
@@ -112,7 +112,7 @@ def load_good_rows(
     """Publish the rows that pass and quarantine the others with their reasons, refusing no day."""
     is_bad = F.isnotnull("reasons")
     with cached(validation.with_reasons(_clean(delivered, dataset, rates), rules)) as cleaned:
-        tallies = _tally(cleaned, n_bad=F.count_if(is_bad & ~_is_overlong(cleaned)))
+        tallies = _tally(cleaned, n_bad=F.count_if(is_bad & ~is_overlong(cleaned)))
         n_bad = {day: tally["n_bad"] for day, tally in tallies.items()}
         n_good = {day: tally["rows_out"] - tally["n_bad"] for day, tally in tallies.items()}
         _quarantine_overlong(warehouse, dataset, cleaned, tallies)
@@ -148,22 +148,17 @@ def _clean(delivered: DataFrame, dataset: Dataset, rates: RateBook | None) -> Da
     return rates.convert(cleaned, unlisted=_UNLISTED) if rates else cleaned
 
 
-def _is_overlong(cleaned: DataFrame) -> Column:
-    return F.isnotnull(OVERLONG) if OVERLONG in cleaned.columns else F.lit(False)
-
-
 def _records(cleaned: DataFrame) -> DataFrame:
     """The cleaned rows without overlong records and without working columns."""
-    return cleaned.where(~_is_overlong(cleaned)).drop(OVERLONG, COPIES, _UNLISTED)
+    return cleaned.where(~is_overlong(cleaned)).drop(OVERLONG, COPIES, _UNLISTED)
 
 
 def _tally(cleaned: DataFrame, rules: Rules | None = None, **more: Column) -> dict[date, Row]:
     """Each delivery's rows, breaches of `rules` and `more` counts. Warns of absent rates."""
-    is_overlong = _is_overlong(cleaned)
     counts = {
         "rows_in": F.sum(COPIES),
-        "rows_out": F.count_if(~is_overlong),
-        "n_overlong": F.count_if(is_overlong),
+        "rows_out": F.count_if(~is_overlong(cleaned)),
+        "n_overlong": F.count_if(is_overlong(cleaned)),
         **more,
     }
     values = {_UNLISTED: F.col(_UNLISTED)} if _UNLISTED in cleaned.columns else {}

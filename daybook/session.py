@@ -1,4 +1,4 @@
-"""The Spark session used by the command line."""
+"""The Spark session used by the command line. The library also works in any other."""
 
 from __future__ import annotations
 
@@ -10,6 +10,10 @@ _SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Every stream and cached table runs in a copy of the session. With these two settings the
+    # copies share their generated code instead of compiling it again.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python call site of every column expression slows down building plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
@@ -22,6 +26,18 @@ def build_session(
 ) -> SparkSession:
     """Start or join a session. Without `master`, the one given to spark-submit applies."""
     builder = SparkSession.builder.appName("daybook").config(map={**_SETTINGS, **(settings or {})})
-    if master:
-        builder = builder.master(master)
-    return builder.getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    if spark.sparkContext.master.startswith("local"):
+        _fit_to_one_machine(spark)
+    return spark
+
+
+def _fit_to_one_machine(spark: SparkSession) -> None:
+    """Unless told otherwise, shuffle to one partition per core and list files without a job."""
+    defaults = {
+        "spark.sql.shuffle.partitions": spark.sparkContext.defaultParallelism,
+        "spark.sql.sources.parallelPartitionDiscovery.threshold": 10_000,
+    }
+    for name, value in defaults.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)

@@ -17,14 +17,17 @@ from daybook.operators.joins import sieve
 ROWS_PER_FILE = 250_000
 
 
-def day_writer(rows: DataFrame, day_column: str, gather: bool = True) -> DataFrameWriter:
+def gathered(rows: DataFrame, day_column: str) -> DataFrame:
+    """The rows shuffled so that a small day lies in one task, and a large day in many."""
+    return rows.hint("rebalance", day_column)
+
+
+def day_writer(rows: DataFrame, day_column: str) -> DataFrameWriter:
     """A writer that replaces the folders of the days in `rows`, and no others.
 
-    Spark stages the files and swaps the folders only when all tasks have finished. To `gather` the
-    days costs a shuffle, which gives a small day one file and spreads a large day over many tasks.
+    Spark stages the files and swaps the folders only when all tasks have finished.
     """
-    placed = rows.hint("rebalance", day_column) if gather else rows
-    writer = placed.write.partitionBy(day_column)
+    writer = rows.write.partitionBy(day_column)
     return writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
 
 
@@ -51,23 +54,19 @@ class DayTable:
 
     def replace_days(self, rows: DataFrame) -> None:
         """Replace every day that occurs in `rows` as a whole."""
-        day_writer(rows, self.day_column).parquet(self.path)
+        day_writer(gathered(rows, self.day_column), self.day_column).parquet(self.path)
 
     def replace_counted_days(self, rows: DataFrame, counts: Mapping[date, int]) -> None:
         """Replace just the days of `counts`, which says how many of `rows` each has.
 
-        A stored day that now has no rows is emptied. Days that are large enough to give every task
-        a good file are written from where their rows lie.
+        A stored day that now has no rows is emptied.
         """
-        filled = [day for day, n_rows in counts.items() if n_rows]
-        for day in (counts.keys() - set(filled)) & set(self.days()):
+        filled = {day: n_rows for day, n_rows in counts.items() if n_rows}
+        for day in (counts.keys() - filled.keys()) & set(self.days()):
             folder = f"{self.path}/{self.day_column}={day}"
             self._no_rows().drop(self.day_column).write.parquet(folder, mode="overwrite")
         if filled:
-            n_tasks = int(self._spark.conf.get("spark.sql.shuffle.partitions"))
-            gather = sum(counts.values()) < ROWS_PER_FILE * n_tasks * len(filled)
-            own_rows = rows.where(on_dates(self.day_column, filled))
-            day_writer(own_rows, self.day_column, gather).parquet(self.path)
+            day_writer(self._placed(rows, filled), self.day_column).parquet(self.path)
 
     def insert_missing(self, rows: DataFrame, keys: Sequence[str]) -> dict[date | None, int]:
         """Append one row for each key that its day doesn't hold yet; count all `rows` by day.
@@ -95,9 +94,26 @@ class DayTable:
                 .where("NOT __stored")
                 .select(*rows.columns)
             )
-            day_writer(missing, self.day_column).parquet(self.path, mode="append")
+            placed = self._placed(missing, counts)
+            day_writer(placed, self.day_column).parquet(self.path, mode="append")
         return counts
 
+    def _placed(self, rows: DataFrame, counts: Mapping[date | None, int]) -> DataFrame:
+        """The rows of the counted days, in tasks that will write files of a good size.
+
+        A day that is large enough to give every task such a file stays where its rows lie.
+        """
+        n_tasks = int(self._spark.conf.get("spark.sql.shuffle.partitions"))
+        small = {day: n for day, n in counts.items() if n < ROWS_PER_FILE * n_tasks}
+        moved = rows.where(on_dates(self.day_column, small))
+        if max(small.values(), default=0) > ROWS_PER_FILE:
+            moved = gathered(moved, self.day_column)
+        else:
+            # Adaptive execution would leave all these little files to one task.
+            moved = moved.repartitionById(min(len(counts), n_tasks), F.unix_date(self.day_column))
+        large = counts.keys() - small.keys()
+        return moved.union(rows.where(on_dates(self.day_column, large))) if large else moved
+
     def _read(self, days: Collection[date | None] | None, all_columns: bool) -> DataFrame:
         folders = [path for day, path in self._folders().items() if days is None or day in days]
         if not folders:

@@ -12,7 +12,7 @@ from daybook.frames import frame_of, union_all
 from daybook.functions.csv_text import split_records
 from daybook.functions.times import format_utc
 from daybook.operators.joins import lookup
-from daybook.sinks.day_table import day_writer
+from daybook.sinks.day_table import day_writer, gathered
 from daybook.sinks.logs import AlertLog, RunLog
 from daybook.sources.deliveries import files_by_layout
 
@@ -36,7 +36,7 @@ def write_daily_csv(rows: DataFrame, path: str) -> None:
     Fields are quoted only where they must be, null is an empty field, and instants are UTC.
     """
     times = {name: format_utc(rows[name]) for name, kind in rows.dtypes if kind == "timestamp"}
-    writer = day_writer(rows.withColumns(times), INGEST_DATE)
+    writer = day_writer(gathered(rows.withColumns(times), INGEST_DATE), INGEST_DATE)
     writer.options(**_CSV_OPTIONS, maxRecordsPerFile=_RECORDS_PER_CSV_FILE).csv(path)
 
 

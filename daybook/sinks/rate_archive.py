@@ -8,17 +8,13 @@ from pyspark.sql import functions as F
 from daybook.filesystem import FileSystem, TemporaryFolder, literal_path
 from daybook.frames import frame_of
 from daybook.scratch import store
-from daybook.sources.responses import HTTP_OK, RESPONSES_SCHEMA, json_text, json_whole_number
+from daybook.sources.responses import HTTP_OK, json_text, json_whole_number
 
 _FILE_NAME = "rates.json"
 _DOCUMENT_SCHEMA = (
     "base_code variant, time_last_update_unix variant, time_next_update_unix variant,"
     " conversion_rates map<string, string>"
 )
-_SUMMARY_SCHEMA = (
-    "fetch_date date, base_code string, last_update timestamp, next_update timestamp,"
-    " n_codes bigint"
-)
 # The epoch seconds of the years 1 to 9999.
 _FIRST_SECOND, _LAST_SECOND = -62_135_596_800, 253_402_300_799
 
@@ -52,12 +48,10 @@ class RateArchive:
 
     def summary(self) -> DataFrame:
         """Per document: its date, base currency, update times and number of codes."""
-        if not self.has_documents():
-            return frame_of(self._spark, [], _SUMMARY_SCHEMA)
-        documents = self._spark.read.json(self._pattern, _DOCUMENT_SCHEMA, multiLine=True)
+        parsed = self._texts().withColumn("document", F.from_json("body", _DOCUMENT_SCHEMA))
         codes = F.array_distinct(F.map_keys("conversion_rates"))
-        return documents.select(
-            _folder_date().alias("fetch_date"),
+        return parsed.select("fetch_date", "document.*").select(
+            "fetch_date",
             json_text(F.col("base_code")).alias("base_code"),
             _instant(F.col("time_last_update_unix")).alias("last_update"),
             _instant(F.col("time_next_update_unix")).alias("next_update"),
@@ -69,30 +63,24 @@ class RateArchive:
 
         They are copied to one table, so the book opens no small files and outlasts a rewrite.
         """
-        if not self.has_documents():
-            return frame_of(self._spark, [], RESPONSES_SCHEMA)
         by_name = Window.partitionBy("fetch_date").orderBy("file_name")
-        return store(
-            self._spark.read.text(self._pattern, wholetext=True)
-            .select(_folder_date().alias("fetch_date"), "_metadata.file_name", "value")
-            .select(
-                F.row_number().over(by_name).cast("bigint").alias("response_id"),
-                "fetch_date",
-                F.lit(HTTP_OK).alias("http_status"),
-                F.col("value").alias("body"),
-            )
-        ).rows
-
-    @property
-    def _pattern(self) -> str:
-        return f"{literal_path(self.path)}/????-??-??/*.json"
-
-    def has_documents(self) -> bool:
-        return FileSystem(self._spark, self.path).has_match(self._pattern)
-
-
-def _folder_date() -> Column:
-    return F.split_part(F.col("_metadata.file_path"), F.lit("/"), F.lit(-2)).cast("date")
+        responses = self._texts().select(
+            F.row_number().over(by_name).cast("bigint").alias("response_id"),
+            "fetch_date",
+            F.lit(HTTP_OK).alias("http_status"),
+            "body",
+        )
+        return store(responses).rows
+
+    def _texts(self) -> DataFrame:
+        pattern = f"{literal_path(self.path)}/????-??-??/*.json"
+        if not FileSystem(self._spark, self.path).has_match(pattern):
+            return frame_of(self._spark, [], "fetch_date date, file_name string, body string")
+        folder = F.split_part(F.col("_metadata.file_path"), F.lit("/"), F.lit(-2))
+        texts = self._spark.read.text(pattern, wholetext=True)
+        return texts.select(folder.cast("date"), "_metadata.file_name", "value").toDF(
+            "fetch_date", "file_name", "body"
+        )
 
 
 def _instant(epoch_seconds: Column) -> Column:

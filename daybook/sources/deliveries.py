@@ -2,7 +2,8 @@
 
 Spark's CSV reader matches columns by position, and it can split a file only if no quoted field
 holds a line break. A quick pass over the lines therefore finds each file's header and whether it
-has such fields; files of one layout are then read together.
+has such fields; files of one layout are then read together. Large files with such fields are split
+by `multiline` instead.
 """
 
 from __future__ import annotations
@@ -20,8 +21,9 @@ from pyspark.sql import functions as F
 from daybook.datasets import INGEST_DATE, Dataset
 from daybook.filesystem import FileSystem, day_folders, literal_path
 from daybook.frames import frame_of, union_all
-from daybook.functions.csv_text import count_fields, split_fields
+from daybook.functions.csv_text import count_fields, ends_in_quotes, first_record, split_fields
 from daybook.functions.names import standardize_names
+from daybook.sources.multiline import data_records
 
 log = logging.getLogger(__name__)
 
@@ -31,6 +33,11 @@ OVERLONG = "__overlong"
 # Names that a delivered column can't have, so that it gets a suffix instead.
 RESERVED_NAMES = ("", INGEST_DATE, "amount_in_usd", "validation_status", "reasons", "other_fields")
 
+# No single task is given a larger file.
+UNSPLIT_BYTES = 256 * 2**20
+
+# A header that doesn't end within so many lines has a broken quote.
+_HEADER_LINES = 10_000
 _UNMATCHED = "__unmatched"
 _CSV_OPTIONS = {
     "header": True,
@@ -82,18 +89,22 @@ def read_delivery(spark: SparkSession, path: str, dataset: Dataset, run_date: da
     return _read_files(spark, paths, dataset).withColumn(INGEST_DATE, F.lit(run_date))
 
 
+def is_overlong(delivered: DataFrame) -> Column:
+    """Whether a record has more fields than its header; never, unless it came from a CSV file."""
+    return F.isnotnull(OVERLONG) if OVERLONG in delivered.columns else F.lit(False)
+
+
 def declared_fields(delivered: DataFrame, dataset: Dataset) -> DataFrame:
     """The dataset's own columns and `ingest_date`, of the records that fit their header."""
-    records = delivered.where(F.isnull(OVERLONG)) if OVERLONG in delivered.columns else delivered
-    return records.select(*dataset.columns, INGEST_DATE)
+    return delivered.where(~is_overlong(delivered)).select(*dataset.columns, INGEST_DATE)
 
 
-def overlong_record(is_overlong: Column, file: Column, record_no: Column, text: Column) -> Column:
+def overlong_record(too_long: Column, file: Column, record_no: Column, text: Column) -> Column:
     """The value of the `OVERLONG` column."""
     record = F.struct(
         file.alias("file"), record_no.cast("bigint").alias("record_no"), text.alias("text")
     )
-    return F.when(is_overlong, record).alias(OVERLONG)
+    return F.when(too_long, record).alias(OVERLONG)
 
 
 class Layout(NamedTuple):
@@ -102,6 +113,7 @@ class Layout(NamedTuple):
     names: tuple[str, ...]
     # The file's line end if its records can span lines, else None.
     multiline_end: str | None
+    is_large: bool
 
 
 def files_by_layout(spark: SparkSession, paths: Sequence[str]) -> dict[Layout, list[str]]:
@@ -112,34 +124,45 @@ def files_by_layout(spark: SparkSession, paths: Sequence[str]) -> dict[Layout, l
     if not paths:
         return {}
     line = F.col("value")
-    quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
-    spans_lines = (line.contains('"') & (quotes % 2 == 1)) | (
-        line.contains("\r") & F.rtrim(line, F.lit("\r")).contains("\r")
-    )
+    has_inner_return = line.contains("\r") & F.rtrim(line, F.lit("\r")).contains("\r")
+    spans_lines = (ends_in_quotes(line) | has_inner_return).alias("spans")
     place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id())
     files = (
         spark.read.text(list(paths), lineSep="\n", recursiveFileLookup=True)
-        .select("_metadata.file_path", line, place.alias("place"), spans_lines.alias("spans"))
+        .select("_metadata.*", line, place.alias("place"), spans_lines)
         .where(~line.isin("", "\r"))
-        .groupBy("file_path")
+        .groupBy("file_path", "file_size")
         # Unlike `bool_or`, a set lets Spark aggregate the header without sorting the lines.
         .agg(F.min_by(line, "place").alias("header"), F.collect_set("spans").alias("spans"))
         .select(
             "file_path",
-            split_fields(F.rtrim("header", F.lit("\r"))),
+            "file_size",
+            F.when(~ends_in_quotes(F.col("header")), split_fields(F.rtrim("header", F.lit("\r")))),
             F.array_contains("spans", True),
             F.col("header").endswith("\r"),
         )
     )
     grouped = defaultdict(list)
-    for path, header, is_multiline, is_crlf in sorted(files.collect()):
+    for uri, size, header, is_multiline, is_crlf in sorted(files.collect()):
+        path = literal_path(unquote(uri))
+        if header is None:
+            header, is_crlf = _multiline_header(spark, path)
         names = tuple(standardize_names(header, RESERVED_NAMES))
         line_end = "\r\n" if is_crlf else "\n"
-        layout = Layout(names, line_end if is_multiline else None)
-        grouped[layout].append(literal_path(unquote(path)))
+        layout = Layout(names, line_end if is_multiline else None, size > UNSPLIT_BYTES)
+        grouped[layout].append(path)
     return grouped
 
 
+def _multiline_header(spark: SparkSession, path: str) -> tuple[list[str], bool]:
+    """The fields of a header that itself spans lines, and whether CRLF ends it."""
+    lines = spark.read.text(path, lineSep="\n").take(_HEADER_LINES)
+    start = frame_of(spark, [("\n".join(line.value for line in lines) + "\n",)], "text string")
+    header = first_record(start.text)
+    is_crlf = start.text.contains(F.concat(header, F.lit("\r\n")))
+    return start.select(split_fields(header), is_crlf).first()
+
+
 def _read_files(
     spark: SparkSession, paths: Sequence[str], dataset: Dataset, base_path: str | None = None
 ) -> DataFrame:
@@ -148,7 +171,8 @@ def _read_files(
     for layout, files in files_by_layout(spark, paths).items():
         if absent := [name for name in dataset.columns if name not in layout.names]:
             log.warning("%d file(s), such as %s, lack the columns %s", len(files), files[0], absent)
-        parts.append(_read_layout(spark, layout, files, base_path))
+        read = _read_in_blocks if layout.multiline_end and layout.is_large else _read_layout
+        parts.append(read(spark, layout, files, base_path))
     return union_all(parts)
 
 
@@ -163,6 +187,22 @@ def _read_layout(
     if layout.multiline_end:
         reader = reader.options(multiLine=True, lineSep=layout.multiline_end)
     text = F.btrim(_UNMATCHED, F.lit("\r\n"))
-    is_overlong = count_fields(text) > len(layout.names)
-    overlong = overlong_record(is_overlong, F.col("_metadata.file_path"), F.lit(None), text)
+    too_long = count_fields(text) > len(layout.names)
+    overlong = overlong_record(too_long, F.col("_metadata.file_path"), F.lit(None), text)
     return reader.schema(", ".join(fields)).csv(files).select("*", overlong).drop(_UNMATCHED)
+
+
+def _read_in_blocks(
+    spark: SparkSession, layout: Layout, files: list[str], base_path: str | None
+) -> DataFrame:
+    reader = spark.read
+    if base_path:
+        reader = reader.option("basePath", base_path).schema(f"value string, {INGEST_DATE} date")
+    records = data_records(reader.text(files, lineSep="\n"))
+    record, fields = F.col("record"), F.col("fields")
+    too_long = F.size(fields) > len(layout.names)
+    return records.withColumn("fields", split_fields(record)).select(
+        *(F.get(fields, place).alias(name) for place, name in enumerate(layout.names)),
+        *records.drop("file_path", "record").columns,
+        overlong_record(too_long, F.col("file_path"), F.lit(None), record),
+    )

@@ -9,13 +9,12 @@ from pyspark.sql import functions as F
 
 from daybook.filesystem import literal_path
 from daybook.functions.times import parse_time
-from daybook.operators.ordered import as_of_join, number_rows
+from daybook.operators.ordered import join_lines, number_rows
 
 _OPENER = r"\A\d{4}-\d\d-\d\d \d\d:\d\d:\d\d \| "
 _TIME_LENGTH = len("YYYY-MM-DD HH:MM:SS")
 _OPENER_LENGTH = len("YYYY-MM-DD HH:MM:SS | ")
 _TASK_FAILURE = r"(?sU)\ADAG=([^\s,]++), Task=([^\s,]++) failed: (.*+)"
-_LINES_PER_SLICE = 100_000
 
 
 def read_run_log_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -52,25 +51,16 @@ def parse_alerts(lines: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     A line that starts with a time and a bar opens an alert, and all other lines continue it. Where
     the message reports a failed task, its parts fill `dag_id`, `task` and `error_text`.
     """
-    openers = lines.where(F.col("line_text").rlike(_OPENER)).select(
-        *keys, F.col("line_no").alias("first_line")
-    )
-    owned = as_of_join(
-        lines, openers, keys, "line_no", "first_line", lambda no: F.floor(no / _LINES_PER_SLICE)
-    )
-    in_order = F.sort_array(F.collect_list(F.struct("line_no", "line_text")))
-    text, message = F.col("text"), F.col("message")
+    text, message = F.col("line_text"), F.col("message")
 
     def part(group: int) -> Column:
         return F.when(message.rlike(_TASK_FAILURE), F.regexp_extract(message, _TASK_FAILURE, group))
 
     return (
-        owned.where(F.isnotnull("first_line"))
-        .groupBy(*keys, "first_line")
-        .agg(F.array_join(in_order["line_text"], "\n").alias("text"))
+        join_lines(lines, keys, text.rlike(_OPENER))
         .select(
             *keys,
-            F.col("first_line").alias("line_no"),
+            "line_no",
             parse_time(F.left(text, F.lit(_TIME_LENGTH))).alias("alert_time"),
             F.substr(text, F.lit(_OPENER_LENGTH + 1)).alias("message"),
         )

@@ -13,24 +13,37 @@ HTTP_OK = 200
 
 _NUMBER_TYPES = "BIGINT|DECIMAL|DOUBLE"
 
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_WRAPPED = "body struct<conversion_rates: string>, _corrupt_record string"
+# Variants keep JSON types apart: the text "1.5" is not a rate.
+_MEMBERS = "result variant, `error-type` variant, conversion_rates map<string, variant>"
+
 # Spark's parsers ignore what follows the first value. Whatever follows can't fit both inside an
-# array and inside an object, so the body is tried in both.
-_MEMBERS = """
-    CASE WHEN json_array_length('[' || body || ']') = 1 THEN try_variant_get(
-        try_parse_json('{"body":' || body || '}'), '$.body', 'map<string, variant>'
-    ) END
+# object and inside an array, so the body is tried in both.
+_IS_ONE_OBJECT = """
+    wrapped.body IS NOT NULL AND wrapped._corrupt_record IS NULL
+    AND json_array_length('[' || body || ']') <=> 1
+"""
+# Of a code that is given twice, the last counts.
+_LAST_QUOTES = """
+    CASE WHEN size(array_distinct(codes)) = size(codes) THEN conversion_rates
+         ELSE map_from_entries(filter(
+             map_entries(conversion_rates),
+             (quote, place) -> NOT array_contains(slice(codes, place + 2, size(codes)), quote.key)
+         ))
+    END
 """
-_RATE_TYPES = """
-    schema_of_variant(to_variant_object(map_values(
-        try_cast(members['conversion_rates'] AS map<string, variant>)
-    )))
+_ARE_RATES = f"""
+    startswith(wrapped.body.conversion_rates, '{{')
+    AND schema_of_variant(to_variant_object(map_values(quotes)))
+        RLIKE '^ARRAY<({_NUMBER_TYPES}|VOID)'
 """
 _REASON = f"""
     CASE WHEN http_status IS NULL OR body IS NULL THEN 'no_response'
-         WHEN members IS NULL THEN 'bad_json'
+         WHEN NOT ({_IS_ONE_OBJECT}) THEN 'bad_json'
          WHEN http_status != {HTTP_OK} THEN 'http_error'
-         WHEN try_cast(members['result'] AS string) IS DISTINCT FROM 'success' THEN 'not_success'
-         WHEN ({_RATE_TYPES} RLIKE '^ARRAY<({_NUMBER_TYPES}|VOID)') IS NOT TRUE THEN 'no_rates'
+         WHEN try_cast(result AS string) IS DISTINCT FROM 'success' THEN 'not_success'
+         WHEN ({_ARE_RATES}) IS NOT TRUE THEN 'no_rates'
     END
 """
 
@@ -41,17 +54,19 @@ def read_responses(spark: SparkSession, path: str) -> DataFrame:
 
 
 def parse_responses(responses: DataFrame) -> DataFrame:
-    """Add `reason`, null if the response is accepted, its `error_type` and its map of `rates`.
-
-    Bodies are parsed as variants, which keep JSON types apart: the text "1.5" is not a rate. JSON
-    allows a member to be given twice, so this switches on Spark's setting that takes the last one.
-    """
-    responses.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    return responses.withColumn("members", F.expr(_MEMBERS)).select(
-        *responses.columns,
-        F.expr(f"{_REASON} AS reason"),
-        json_text(F.expr("members['error-type']")).alias("error_type"),
-        F.expr("try_cast(members['conversion_rates'] AS map<string, double>) AS rates"),
+    """Add `reason`, null if the response is accepted, its `error_type` and its map of `rates`."""
+    wrapped = F.from_json(F.concat(F.lit('{"body":'), "body", F.lit("}")), _WRAPPED, _STRICT)
+    members = F.from_json("body", _MEMBERS, _STRICT)
+    return (
+        responses.withColumns({"wrapped": wrapped, "members": members})
+        .selectExpr("*", "members.*", "map_keys(members.conversion_rates) AS codes")
+        .withColumn("quotes", F.expr(_LAST_QUOTES))
+        .select(
+            *responses.columns,
+            F.expr(f"{_REASON} AS reason"),
+            json_text(F.col("error-type")).alias("error_type"),
+            F.expr("try_cast(quotes AS map<string, double>) AS rates"),
+        )
     )
 
 

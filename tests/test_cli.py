@@ -125,9 +125,12 @@ def test_profile(spark, tmp_path, capsys):
     assert "|session_id|3|2|1|1|" in capsys.readouterr().out.replace(" ", "")
 
 
-def test_a_query_is_saved_whole(spark, odd_tables, tmp_path):
-    assert main(["query", "rates_long", "--tables", odd_tables, "--to", f"{tmp_path}/out"]) == 0
-    expected = catalog.QUERIES["rates_long"](spark, odd_tables)
+def test_a_query_takes_parameters_and_is_saved_whole(spark, odd_tables, tmp_path):
+    command = ["query", "rate_point_lookup", "--tables", odd_tables, "--to", f"{tmp_path}/out"]
+    with pytest.raises(SystemExit):
+        main([*command, "--set", "currency=EUR"])
+    assert main([*command, "--set", "code=EUR"]) == 0
+    expected = catalog.QUERIES["rate_point_lookup"](spark, odd_tables, code="EUR")
     assert rows_of(spark.read.parquet(f"{tmp_path}/out")) == rows_of(expected)
 
 

@@ -2,12 +2,14 @@
 
 import csv
 import io
+import random
 
 import pytest
 
 from daybook.datasets import CLICKSTREAM, TRANSACTIONS
+from daybook.sources import deliveries
 from daybook.sources.deliveries import OVERLONG, CsvInbox, read_delivery
-from tests import odd_rows
+from tests import odd_rows, plain
 from tests.support import assert_same_rows, day, rows_of, write_text
 
 HEADER = "user_id,session_id,page_url,click_time"
@@ -57,14 +59,48 @@ def test_short_records_are_padded_and_long_ones_marked(read, url):
     ]
 
 
-def test_a_large_file_is_split_over_tasks(spark, read):
-    spark.conf.set("spark.sql.files.maxPartitionBytes", "16k")
-    try:
-        rows = read(HEADER + "".join(f'\n{n},"s,{n}",/x,t' for n in range(10_000)))
-        assert rows.rdd.getNumPartitions() > 8
-        assert sorted(int(user) for (user,) in rows_of(rows, "user_id")) == list(range(10_000))
-    finally:
-        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+@pytest.fixture
+def small_blocks(spark, monkeypatch):
+    """Makes a file of a few kilobytes count as large, and splits it into many blocks."""
+    monkeypatch.setattr(deliveries, "UNSPLIT_BYTES", 0)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1k")
+    yield
+    spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+def test_a_large_file_is_split_over_tasks(read, small_blocks):
+    rows = read(HEADER + "".join(f'\n{n},"s,{n}",/5" disk,t' for n in range(1000)))
+    assert rows.rdd.getNumPartitions() > 8
+    assert sorted(int(user) for (user,) in rows_of(rows, "user_id")) == list(range(1000))
+
+
+def test_records_that_span_lines_are_found_across_blocks(spark, tmp_path, small_blocks):
+    rng = random.Random(2)
+
+    def field():
+        text = "".join(rng.choices(["a", ",", '""', "\n", "\r\n"], k=rng.choice([1, 3, 9])))
+        return rng.choice(["plain", 'a 5" disk', f'"{text}"'])
+
+    longer_than_a_block = '"' + "x,y\n" * 1000 + '",z\n'
+    records = [f"{field()},{field()}" + rng.choice(["\n", "\r\n", "\n\n"]) for _ in range(800)]
+    records.insert(400, longer_than_a_block)
+    text = "\ufeff\npage_url,session_id\n" + "".join(records)
+    write_text(tmp_path / "clickstream" / f"ingest_date={day(1)}" / "large.csv", text)
+    rows = CsvInbox(spark, str(tmp_path)).delivered(CLICKSTREAM)
+    expected = [(*record, day(1), None) for record in plain.records(text)[1:]]
+    assert_same_rows(rows_of(rows, "page_url", "session_id", "ingest_date", OVERLONG), expected)
+
+
+def test_a_quote_that_never_closes_does_not_swallow_a_large_file(read, small_blocks):
+    rows = read("\n".join([HEADER, '0,"open', *(f"{n},s,/x,t" for n in range(1, 500)), "500,,,,"]))
+    assert sorted(int(user) for (user,) in rows_of(rows, "user_id")) == list(range(501))
+    assert rows_of(rows.dropna(subset=OVERLONG), "user_id") == [("500",)]
+
+
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_a_header_may_span_lines(read, line_end):
+    rows = read(f'"User\nID",page_url{line_end}1,/x{line_end}')
+    assert rows_of(rows, "user_id", "page_url") == [("1", "/x")]
 
 
 @pytest.mark.parametrize("texts", [(), ("",), ("\n\r\n", "\ufeff"), (HEADER, f"{HEADER}\r\n")])

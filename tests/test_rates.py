@@ -42,6 +42,7 @@ def test_reasons_for_rejecting_a_body(spark):
         with_rates('{"A": 1, "B": 1.5e-3, "C": 123456789012345678901234567890, "D": 0.1}'): None,
         with_rates(f'{{"A": 1{"0" * 37}, "B": 0.{"1" * 37}}}'): None,
         with_rates('{"A": "text", "A": 1}'): None,
+        with_rates('7, "note": {"a": 1, "a": 2}, "conversion_rates": {"A": 1}'): None,
         GOOD.replace("success", "succ\\u0065ss"): None,
         "null": "bad_json",
         '"text"': "bad_json",
@@ -54,7 +55,11 @@ def test_reasons_for_rejecting_a_body(spark):
         with_rates('{"A": 1,}'): "bad_json",
         GOOD.replace('"result"', '"Result"'): "not_success",
         GOOD.replace('"success"', '["success"]'): "not_success",
+        "{}": "not_success",
         with_rates("null"): "no_rates",
+        with_rates('""'): "no_rates",
+        with_rates('{"A": 1}, "conversion_rates": 7'): "no_rates",
+        with_rates('{"A": 1, "B": {"C": 1, "C": 2}}'): "no_rates",
         with_rates('"{}"'): "no_rates",
         with_rates('{"A": "1"}'): "no_rates",
         with_rates('{"A": 1, "B": {"C": 1}}'): "no_rates",

@@ -14,7 +14,7 @@ from daybook.datasets import CLICKSTREAM
 from daybook.frames import frame_of, side_by_side
 from daybook.operators.cleaning import read_values
 from daybook.scratch import scratch_folder, store
-from daybook.sinks import exports
+from daybook.sinks import day_table, exports
 from daybook.sinks.logs import Alert, LogEntry
 from daybook.sources.logs import parse_alerts
 from tests import odd_rows
@@ -52,6 +52,19 @@ def test_reading_some_days_touches_only_their_files(spark, warehouse):
     assert f"ingest_date={day(1)}" in file
 
 
+@pytest.mark.parametrize("n_late", [5, 50])
+def test_large_days_are_written_by_all_tasks_and_small_ones_by_one(
+    spark, warehouse, monkeypatch, n_late
+):
+    monkeypatch.setattr(day_table, "ROWS_PER_FILE", 10)
+    counts = {day(1): n_late, day(2): 400}
+    rows = [(number, date) for date, n_rows in counts.items() for number in range(n_rows)]
+    table = warehouse.table("t", SCHEMA)
+    table.replace_counted_days(frame_of(spark, [*rows, (0, day(3))], SCHEMA).repartition(8), counts)
+    assert_same_rows(rows_of(table.read()), rows)
+    assert [len(table.read([date]).inputFiles()) for date in counts] == [1, 8]
+
+
 def test_inserting_adds_files_only_to_days_that_gain_rows(spark, warehouse, either_join):
     table = warehouse.table("t", SCHEMA)
     first = [(1, day(1)), (None, day(1)), (1, day(2)), (1, None)]

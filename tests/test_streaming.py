@@ -64,7 +64,6 @@ def test_the_result_survives_any_order_and_a_replayed_batch(
     def new_job():
         return STREAMING_JOBS[name](warehouse, RawTables(spark, odd_tables).rates())
 
-    spark.conf.unset("spark.sql.variant.allowDuplicateKeys")
     doomed = new_job()
     for dataset in doomed.inputs:
         rows = odd_rows.TABLES[f"{dataset.name}_raw"]
