@@ -77,9 +77,9 @@ def _parser() -> ArgumentParser:
     option("--alerts", help="a text file of lines 'YYYY-MM-DD HH:MM:SS | message'")
     command(commands.export_logs, _warehouse, _target)
 
-    option = command(commands.query)
+    command(commands.keep_raw, _inbox, _tables, _days)
+    option = command(commands.query, _tables)
     option("name", choices=catalog.QUERIES, metavar="NAME", help="see the command 'list'")
-    option("--tables", required=True, help="the folder of raw tables")
     option("--set", action="append", default=[], metavar="KEY=VALUE", help="a query's parameter")
     option("--warehouse", help="keep the tables that the query writes under this root")
     option("--to", help="save the whole result to this new Parquet folder")
@@ -104,6 +104,10 @@ def _warehouse(parser: ArgumentParser) -> None:
     parser.add_argument("--warehouse", required=True, help="the root of all outputs and logs")
 
 
+def _tables(parser: ArgumentParser) -> None:
+    parser.add_argument("--tables", required=True, help="the folder of raw tables")
+
+
 def _target(parser: ArgumentParser) -> None:
     parser.add_argument("--to", required=True, help="the folder to write to")
 

@@ -22,6 +22,7 @@ from daybook.sinks.warehouse import Warehouse
 from daybook.sources import logs
 from daybook.sources.deliveries import OVERLONG, CsvInbox, read_delivery
 from daybook.sources.responses import read_responses
+from daybook.sources.tables import RawTables
 from daybook.streaming.arrivals import read_arrivals
 from daybook.streaming.browsing import ClicksBeforePayments, HourlyPageViews, Visits
 from daybook.streaming.loads import StreamingLoad, StreamingUpsert
@@ -143,6 +144,14 @@ def export_logs(spark: SparkSession, args: Namespace) -> bool:
     return True
 
 
+def keep_raw(spark: SparkSession, args: Namespace) -> bool:
+    """Copy deliveries, uncleaned, to the raw tables that the ready-made queries read."""
+    tables, inbox = RawTables(spark, args.tables), CsvInbox(spark, args.inbox)
+    for dataset in DATASETS.values():
+        tables.keep(dataset, inbox.delivered(dataset, _days(args)))
+    return True
+
+
 def query(spark: SparkSession, args: Namespace) -> bool:
     """Run a ready-made query on a folder of raw tables, and show or save its result."""
     output = {"output": args.warehouse} if catalog.writes_tables(args.name) else {}

@@ -105,3 +105,9 @@ class TemporaryFolder(FileSystem):
     def discard(self) -> None:
         self._hadoop.delete(self._made, True)
         self._hadoop.cancelDeleteOnExit(self._made)
+
+    def __enter__(self) -> TemporaryFolder:
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        self.discard()

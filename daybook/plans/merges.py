@@ -82,7 +82,8 @@ class ClickHistory:
     def merge(self, delivered: DataFrame, batch_id: int | None = None) -> dict[date | None, int]:
         """Add the clicks that are new, stamped with `batch_id`; count all delivered ones by day.
 
-        Only the folders of those days are read, and only those that gain clicks get new files.
+        Only the folders of those days are read, and only those that gain clicks get new files. A
+        stored click keeps its `first_ingest_date`, so deliveries should come oldest first.
         """
         clicks = read_values(declared_fields(delivered, CLICKSTREAM), CLICKSTREAM).select(
             *CLICKSTREAM.columns,

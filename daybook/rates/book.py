@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from daybook.datasets import INGEST_DATE
-from daybook.frames import frame_of, on_dates
+from daybook.frames import frame_of, on_dates, once
 from daybook.operators.joins import lookup
 from daybook.sources.responses import parse_responses
 
@@ -62,7 +62,8 @@ class RateBook:
 
     def rejected(self) -> DataFrame:
         """The responses that can't be used, with their `reason` and `error_type`."""
-        return self._parsed.drop("rates").where(F.isnotnull("reason"))
+        judged = self._parsed.drop("rates").withColumn("reason", once(F.col("reason")))
+        return judged.where(F.isnotnull("reason"))
 
     def listed_rates(self) -> DataFrame:
         """(snapshot_date, currency, rate, usable) for every code of every snapshot."""

@@ -9,12 +9,12 @@ from pyspark.sql.types import StructType
 from daybook.datasets import INGEST_DATE
 from daybook.filesystem import literal_path
 from daybook.frames import frame_of, union_all
-from daybook.functions.csv_text import split_records
 from daybook.functions.times import format_utc
 from daybook.operators.joins import lookup
 from daybook.sinks.day_table import day_writer, gathered
 from daybook.sinks.logs import AlertLog, RunLog
 from daybook.sources.deliveries import files_by_layout
+from daybook.sources.multiline import data_records
 
 CHUNK_ROWS = 50_000
 
@@ -51,13 +51,13 @@ def read_csv_records(spark: SparkSession, path: str) -> DataFrame:
     parts = [frame_of(spark, [], f"{INGEST_DATE} date, csv_record string")]
     for layout, files in files_by_layout(spark, [literal_path(path)]).items():
         reader = spark.read.schema(f"value string, {INGEST_DATE} date").option("basePath", path)
+        lines = reader.text(files, lineSep="\n")
         if layout.multiline_end:
-            texts = reader.text(files, wholetext=True)
-            records = texts.withColumn("value", F.explode(split_records(F.col("value"))))
+            records = data_records(lines)
         else:
-            records = reader.text(files, lineSep="\n")
-        data = records.where(F.col("value") != ",".join(layout.names))
-        parts.append(data.withColumnRenamed("value", "csv_record"))
+            data = lines.where(F.col("value") != ",".join(layout.names))
+            records = data.withColumnRenamed("value", "record")
+        parts.append(records.select(INGEST_DATE, F.col("record").alias("csv_record")))
     return union_all(parts)
 
 

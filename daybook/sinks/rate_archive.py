@@ -30,21 +30,19 @@ class RateArchive:
         Spark can't choose the names of its files, so it writes them to a staging folder of this
         call's own, from where they take their places.
         """
-        files = FileSystem(self._spark, self.path)
-        archived = set(files.names(self.path))
-        staging = TemporaryFolder(self._spark, self.path, "_staging")
-        documents = snapshots.select(F.col("snapshot_date").alias("day"), "body")
         n_tasks = self._spark.sparkContext.defaultParallelism
-        documents.repartition(n_tasks).write.mode("append").partitionBy("day").text(staging.path)
-        for name in files.names(staging.path):
-            day, staged = name.removeprefix("day="), f"{staging.path}/{name}"
-            (written,) = files.names(staged)
-            if day in archived:
-                files.copy(f"{staged}/{written}", f"{self.path}/{day}/{_FILE_NAME}")
-            else:
-                files.rename(f"{staged}/{written}", f"{staged}/{_FILE_NAME}")
-                files.rename(staged, f"{self.path}/{day}")
-        staging.discard()
+        documents = snapshots.selectExpr("snapshot_date AS day", "body").repartition(n_tasks)
+        with TemporaryFolder(self._spark, self.path, "_staging") as staging:
+            documents.write.mode("append").partitionBy("day").text(staging.path)
+            archived = set(staging.names(self.path))
+            for name in staging.names(staging.path):
+                day, staged = name.removeprefix("day="), f"{staging.path}/{name}"
+                (written,) = staging.names(staged)
+                if day in archived:
+                    staging.copy(f"{staged}/{written}", f"{self.path}/{day}/{_FILE_NAME}")
+                else:
+                    staging.rename(f"{staged}/{written}", f"{staged}/{_FILE_NAME}")
+                    staging.rename(staged, f"{self.path}/{day}")
 
     def summary(self) -> DataFrame:
         """Per document: its date, base currency, update times and number of codes."""

@@ -81,15 +81,16 @@ class VersionedTable:
         self._files.create_text(draft, json.dumps(folders))
         self._files.rename(draft, self._version_file(version))
 
-    def unused_folders(self) -> list[str]:
-        """The folders that the current version doesn't need, for a retention policy to expire."""
+    def unused_paths(self) -> list[str]:
+        """What the current version doesn't need, for a retention policy to expire."""
         in_use = set(self._folders(self.version()).values())
+        older = (f"versions/{name}" for name in self._files.names(f"{self.path}/versions")[:-1])
         written = (
             f"data/{attempt}/{name}"
             for attempt in self._files.names(f"{self.path}/data")
             for name in self._files.names(f"{self.path}/data/{attempt}")
         )
-        return [f"{self.path}/{folder}" for folder in written if folder not in in_use]
+        return [f"{self.path}/{name}" for name in (*older, *written) if name not in in_use]
 
     def _version_file(self, version: int) -> str:
         return f"{self.path}/versions/{version:012d}.json"

@@ -31,7 +31,15 @@ log = logging.getLogger(__name__)
 OVERLONG = "__overlong"
 
 # Names that a delivered column can't have, so that it gets a suffix instead.
-RESERVED_NAMES = ("", INGEST_DATE, "amount_in_usd", "validation_status", "reasons", "other_fields")
+RESERVED_NAMES = (
+    "",
+    "_metadata",
+    INGEST_DATE,
+    "amount_in_usd",
+    "validation_status",
+    "reasons",
+    "other_fields",
+)
 
 # No single task is given a larger file.
 UNSPLIT_BYTES = 256 * 2**20

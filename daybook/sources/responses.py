@@ -40,7 +40,7 @@ _ARE_RATES = f"""
 """
 _REASON = f"""
     CASE WHEN http_status IS NULL OR body IS NULL THEN 'no_response'
-         WHEN NOT ({_IS_ONE_OBJECT}) THEN 'bad_json'
+         WHEN NOT is_object THEN 'bad_json'
          WHEN http_status != {HTTP_OK} THEN 'http_error'
          WHEN try_cast(result AS string) IS DISTINCT FROM 'success' THEN 'not_success'
          WHEN ({_ARE_RATES}) IS NOT TRUE THEN 'no_rates'
@@ -60,11 +60,11 @@ def parse_responses(responses: DataFrame) -> DataFrame:
     return (
         responses.withColumns({"wrapped": wrapped, "members": members})
         .selectExpr("*", "members.*", "map_keys(members.conversion_rates) AS codes")
-        .withColumn("quotes", F.expr(_LAST_QUOTES))
+        .withColumns({"is_object": F.expr(_IS_ONE_OBJECT), "quotes": F.expr(_LAST_QUOTES)})
         .select(
             *responses.columns,
             F.expr(f"{_REASON} AS reason"),
-            json_text(F.col("error-type")).alias("error_type"),
+            F.when(F.col("is_object"), json_text(F.col("error-type"))).alias("error_type"),
             F.expr("try_cast(quotes AS map<string, double>) AS rates"),
         )
     )

@@ -11,8 +11,11 @@ from pyspark.sql import functions as F
 from daybook.datasets import CLICKSTREAM, DATASETS, INGEST_DATE, TRANSACTIONS, Dataset
 from daybook.filesystem import FileSystem, literal_path
 from daybook.frames import dates_in, on_dates, union_all
+from daybook.functions.values import parse_id
 from daybook.operators.cleaning import current_transactions, distinct_clicks, read_values
 from daybook.rates.book import RateBook
+from daybook.sinks.day_table import DayTable
+from daybook.sources.deliveries import declared_fields
 from daybook.sources.responses import RESPONSES_SCHEMA
 
 SCHEMAS = {
@@ -55,6 +58,12 @@ class RawTables:
     def raw(self, dataset: Dataset) -> DataFrame:
         return self.read(f"{dataset.name}_raw")
 
+    def keep(self, dataset: Dataset, delivered: DataFrame) -> None:
+        """Store the days of a CSV delivery in the dataset's raw table, with a folder for each."""
+        ids = {n: parse_id(F.col(n)) for n, kind in dataset.types.items() if kind == "bigint"}
+        table = DayTable(self._spark, self._path(f"{dataset.name}_raw"), dataset.raw_schema)
+        table.replace_days(declared_fields(delivered, dataset).withColumns(ids))
+
     def uploads(self) -> DataFrame:
         return self.read_for_parsing("csv_files")
 

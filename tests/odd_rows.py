@@ -55,6 +55,8 @@ _RESPONSES = [
     (2, 200, rate_document(USD=1, EUR=0.95, JPY=150.5, GBP=0, INR=None, CAD=-1.25)),
     (3, 429, '{"result": "error", "error-type": "quota-reached"}'),
     (3, 200, '{"result": "Success", "error-type": 7, "conversion_rates": {"USD": 1}}'),
+    (3, 429, '{"error-type": "cut off", "result": "err'),
+    (3, 429, '{"error-type": "followed"} by text'),
     (3, 200, '{"result": "success"}'),
     (3, 200, '{"result": "success", "conversion_rates": [1]}'),
     (3, 200, '{"result": "success", "conversion_rates": {"USD": 1, "EUR": "0.9"}}'),

@@ -134,6 +134,14 @@ def test_a_query_takes_parameters_and_is_saved_whole(spark, odd_tables, tmp_path
     assert rows_of(spark.read.parquet(f"{tmp_path}/out")) == rows_of(expected)
 
 
+def test_queries_read_what_keep_raw_stores(daybook, spark, tmp_path):
+    places = ["--inbox", f"{tmp_path}/in", "--tables", f"{tmp_path}/raw"]
+    for days in (["2024-03-01", "--until", "2024-03-02"], ["2024-03-02"]):
+        assert main(["keep-raw", *places, "--date", *days]) == 0
+    counts = catalog.QUERIES["row_count_reconciliation"](spark, f"{tmp_path}/raw")
+    assert rows_of(counts, "rows_in", "respelled_repeats") == [(1, 0), (2, 0), (3, 1), (3, 1)]
+
+
 def test_every_query_is_listed_and_documented(capsys):
     assert main(["list"]) == 0
     listed = capsys.readouterr().out

@@ -84,7 +84,8 @@ def test_a_commit_replaces_only_the_parts_it_names(spark, warehouse):
     table.commit(frame_of(spark, [(2,)], "id int"), replacing={0, 1})
     assert rows_of(table.read()) == [(-1,), (2,), (21,)]
     assert rows_of(table.read({2})) == [(21,)]
-    assert [Path(folder).name for folder in table.unused_folders()] == ["part=0", "part=1"]
+    unused = [Path(path).name for path in table.unused_paths()]
+    assert unused == ["000000000000.json", "part=0", "part=1"]
 
 
 def test_a_failed_or_stale_commit_leaves_the_version_before(spark, warehouse):
