@@ -4,15 +4,19 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from daybook.frames import frame_of
 from daybook.scratch import SLOT_BYTES, store
 
 BROADCAST_BYTES = 64 * 2**20
-SALTS = 1024
+# In a shuffled join, a key with more rows than this is spread over several tasks.
+ROWS_PER_SALT = 1_000_000
 
-_SALT = "__salt"
+_SAMPLED_PER_SALT = 100
+# Any further key holds less than a ten-thousandth of the rows, and is joined without a salt.
+_HOT_KEYS = 10_000
 
 
 def is_small(n_bytes: int) -> bool:
@@ -27,7 +31,7 @@ def lookup(
     how: str = "left",
     facts_bytes: int | None = None,
 ) -> DataFrame:
-    """Join `facts` to `rows`: by broadcast if they are small, else by a salted shuffle.
+    """Join `facts` to `rows`: by broadcast if they are small, else with the hot keys salted.
 
     `facts_bytes` is an upper bound on their size that the caller can vouch for. Unless it proves
     them small, they are stored and measured.
@@ -44,10 +48,22 @@ def join_sized(
     """Like `lookup`, for facts whose size is known closely enough not to measure it."""
     if is_small(facts_bytes):
         return rows.join(F.broadcast(facts), list(keys), how)
-    salted = _salted(rows)
-    # A fact is copied only to the salts in use, so rare keys aren't multiplied.
-    copies = salted.select(*keys, _SALT).distinct().join(facts.hint("merge"), list(keys))
-    return salted.join(copies.hint("merge"), [*keys, _SALT], how).drop(_SALT)
+    hot = [] if rows.isStreaming else _hot_keys(rows, keys)
+    if not hot:
+        return rows.join(facts.hint("merge"), list(keys), how)
+
+    listed = F.broadcast(frame_of(rows.sparkSession, hot, "__hash bigint, __salts bigint"))
+    key_hash = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
+    n_salts = F.coalesce("__salts", F.lit(1))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        marked = side.join(listed, key_hash == F.col("__hash"), "left")
+        return marked.select(*side.columns, salt.alias("__salt"))
+
+    # Salting by content gives a retried task the same salts.
+    spread = salted(rows, F.pmod(F.xxhash64(*rows.columns), n_salts))
+    copies = salted(facts, F.explode(F.sequence(F.lit(0), n_salts - 1)))
+    return spread.join(copies.hint("merge"), [*keys, "__salt"], how).drop("__salt")
 
 
 def with_daily_facts(rows: DataFrame, facts: DataFrame, *keys: str) -> DataFrame:
@@ -74,6 +90,14 @@ def with_group_total(rows: DataFrame, keys: Sequence[str], value: str, name: str
     return lookup(rows, totals, keys, "inner")
 
 
-def _salted(rows: DataFrame) -> DataFrame:
-    """Spread rows by their content, which gives a retried task the same salts."""
-    return rows.withColumn(_SALT, F.pmod(F.xxhash64(*rows.columns), F.lit(SALTS)))
+def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[Row]:
+    """The hashes of the commonest keys and the salts they need. A sample tells well enough."""
+    fraction = min(_SAMPLED_PER_SALT / ROWS_PER_SALT, 1.0)
+    return (
+        rows.sample(fraction, seed=1)
+        .groupBy(F.xxhash64(*keys))
+        .agg(F.ceil(F.count("*") / (fraction * ROWS_PER_SALT)).alias("n_salts"))
+        .where(F.col("n_salts") > 1)
+        .orderBy(F.desc("n_salts"))
+        .take(_HOT_KEYS)
+    )

@@ -133,11 +133,11 @@ def files_by_layout(spark: SparkSession, paths: Sequence[str]) -> dict[Layout, l
         return {}
     line = F.col("value")
     has_inner_return = line.contains("\r") & F.rtrim(line, F.lit("\r")).contains("\r")
-    spans_lines = (ends_in_quotes(line) | has_inner_return).alias("spans")
+    spans = (ends_in_quotes(line) | has_inner_return).alias("spans")
     place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id())
     files = (
         spark.read.text(list(paths), lineSep="\n", recursiveFileLookup=True)
-        .select("_metadata.*", line, place.alias("place"), spans_lines)
+        .select("_metadata.file_path", "_metadata.file_size", line, place.alias("place"), spans)
         .where(~line.isin("", "\r"))
         .groupBy("file_path", "file_size")
         # Unlike `bool_or`, a set lets Spark aggregate the header without sorting the lines.

@@ -54,3 +54,4 @@ def either_join(request, monkeypatch):
     """Runs a test twice: as it is, and as if nothing were small enough to broadcast."""
     if request.param == "salted":
         monkeypatch.setattr(joins, "BROADCAST_BYTES", -1)
+        monkeypatch.setattr(joins, "ROWS_PER_SALT", 20)

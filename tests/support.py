@@ -103,20 +103,23 @@ def sql_rows(folder, select):
     return in_order(_tuples(_run_sql(folder, crosscheck.over_readings(select))))
 
 
-def assert_same_rows(actual, expected):
+def assert_same_rows(actual, expected, label="the result"):
     """The same rows equally often, floats up to rounding."""
     actual, expected = Counter(map(tuple, actual)), Counter(map(tuple, expected))
     surplus = in_order((actual - expected).elements())
     lacking = in_order((expected - actual).elements())
     alike = surplus == [tuple(map(_roughly, row)) for row in lacking]
-    assert alike, f"{len(surplus)} rows like {surplus[:3]} for {len(lacking)} like {lacking[:3]}"
+    assert alike, (
+        f"{label} has {len(surplus)} rows too many, such as {surplus[:3]},"
+        f" and lacks {len(lacking)}, such as {lacking[:3]}"
+    )
 
 
 def assert_matches_statement(spark, query, folder):
     result = query(spark, folder)
     expected = _run_sql(folder, crosscheck.statement(query))
     assert sorted(result.columns) == sorted(expected.column_names)
-    assert_same_rows(rows_of(result), _tuples(expected.select(result.columns)))
+    assert_same_rows(rows_of(result), _tuples(expected.select(result.columns)), folder)
 
 
 def _roughly(value):

@@ -76,6 +76,7 @@ def test_clicks_are_matched_to_payments_by_one_sort_and_no_join(tables, plan_of)
 
 def test_one_key_is_spread_by_a_salted_lookup(one_key, monkeypatch):
     monkeypatch.setattr(joins, "BROADCAST_BYTES", -1)
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", 200)
     assert largest_share(joins.lookup(one_key, one_key.groupBy("key").count(), ["key"])) < 0.25
 
 

@@ -1,19 +1,25 @@
 """The ready-made queries against independent SQL, on ordinary, awkward and empty tables."""
 
+from functools import partial
+
 import pytest
 
 from daybook import crosscheck
 from daybook.catalog import QUERIES
+from daybook.frames import side_by_side
 from tests.support import assert_matches_statement
 
 WITH_SQL = [name for name, query in QUERIES.items() if crosscheck.statement(query)]
 WITHOUT_SQL = [name for name in QUERIES if name not in WITH_SQL]
 
 
-@pytest.mark.parametrize("tables", ["sample_tables", "odd_tables", "empty_tables"])
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_query_returns_what_its_statement_returns(spark, request, name, tables):
-    assert_matches_statement(spark, QUERIES[name], request.getfixturevalue(tables))
+def test_query_returns_what_its_statement_returns(
+    spark, sample_tables, odd_tables, empty_tables, name
+):
+    compare = partial(assert_matches_statement, spark, QUERIES[name])
+    folders = sample_tables, odd_tables, empty_tables
+    side_by_side(spark, *(partial(compare, folder) for folder in folders))
 
 
 @pytest.mark.parametrize("name", WITHOUT_SQL)

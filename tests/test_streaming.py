@@ -9,8 +9,18 @@ from daybook.commands import STREAMING_JOBS
 from daybook.sources.tables import RawTables
 from daybook.streaming.arrivals import read_arrivals
 from daybook.streaming.browsing import ClicksBeforePayments, Visits
+from daybook.streaming.monitor import ValidationMonitor
 from tests import odd_rows
-from tests.support import assert_same_rows, at, click, payment, rows_of, sql_rows, write_table
+from tests.support import (
+    assert_same_rows,
+    at,
+    click,
+    payment,
+    rate_book,
+    rows_of,
+    sql_rows,
+    write_table,
+)
 
 EXPECTED = {
     "load-clickstream": "SELECT * FROM daily_clicks",
@@ -88,6 +98,15 @@ def test_the_result_survives_any_order_and_a_replayed_batch(
         assert rows_of(warehouse.alert_log.read(), "run_date") == failed
 
 
+def test_the_monitor_alerts_when_a_delivery_turns_bad(spark, warehouse, tmp_path, either_join):
+    monitor = ValidationMonitor(warehouse, rate_book(spark, 1))
+    for currency, n_alerts in (("EUR", 0), ("JPY", 1)):
+        arrive(tmp_path, "transactions", [payment(currency=currency)])
+        work_off(monitor, tmp_path)
+        assert warehouse.alert_log.read().count() == n_alerts
+    assert rows_of(monitor.read(), "n_rows", "n_null_values", "verdict") == [(2, 1, "failed")]
+
+
 def test_a_late_click_joins_a_short_visit_to_one_that_lasts_days(warehouse, tmp_path):
     times = [f"2024-03-0{d} {h:02}:{m}0:00" for d in "2345" for h in range(24) for m in "03"]
     arrive(tmp_path, "clickstream", [click(time=time) for time in ["2024-03-01 23:00:00", *times]])
