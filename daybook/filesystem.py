@@ -43,9 +43,6 @@ class FileSystem:
     def exists(self, path: str) -> bool:
         return self._hadoop.exists(self._path(path))
 
-    def has_match(self, pattern: str) -> bool:
-        return bool(self._hadoop.globStatus(self._path(pattern)))
-
     def file_size(self, path: str) -> int | None:
         """The bytes of a file; None for a folder."""
         status = self._hadoop.getFileStatus(self._path(path))

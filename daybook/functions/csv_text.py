@@ -28,6 +28,11 @@ def first_record(text: Column) -> Column:
     return F.nullif(F.regexp_extract(text, rf"\A{_RECORD}", 1), F.lit(""))
 
 
+def without_return(line: Column) -> Column:
+    """A line that was cut at a line feed, without the carriage return that may have preceded it."""
+    return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+
+
 def ends_in_quotes(line: Column, starts_in_quotes: bool = False) -> Column:
     """Whether a quoted field is still open at the end of a line."""
     text = F.concat(F.lit('"'), line) if starts_in_quotes else line

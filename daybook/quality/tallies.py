@@ -10,21 +10,23 @@ from pyspark.sql import functions as F
 
 from daybook.datasets import INGEST_DATE
 
-# A warning names at most this many values. The reports list them all.
+# A warning names at most this many values, and shortens long ones. The reports list all in full.
 VALUES_PER_WARNING = 100
+_VALUE_LENGTH = 80
 
 
 def tally_deliveries(
     rows: DataFrame, counts: Mapping[str, Column], values: Mapping[str, Column]
 ) -> dict[date, Row]:
-    """By date: the aggregates `counts`, and for each of `values` its non-null values, ascending.
+    """By date: the aggregates `counts`, and each of `values` as an ascending list for a warning.
 
     The result has one short row per day. Grouping by the values first leaves the slow aggregate
     that lists them only a few rows to look at.
     """
 
     def listed(name: str) -> Column:
-        some = F.call_function("approx_top_k", F.col(name), F.lit(VALUES_PER_WARNING))
+        shown = F.left(name, F.lit(_VALUE_LENGTH))
+        some = F.call_function("approx_top_k", shown, F.lit(VALUES_PER_WARNING))
         return F.sort_array(F.array_compact(some["item"])).alias(name)
 
     tallies = (

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import itertools
+import math
 from collections.abc import Collection, Mapping, Sequence
 from datetime import date
 
@@ -15,6 +17,8 @@ from daybook.operators.joins import sieve
 
 # From this many rows on, a file isn't worth a shuffle to make it larger.
 ROWS_PER_FILE = 250_000
+# Up to this many rows, a day isn't worth a second task.
+UNSPLIT_ROWS = 50_000
 
 
 def gathered(rows: DataFrame, day_column: str) -> DataFrame:
@@ -101,18 +105,27 @@ class DayTable:
     def _placed(self, rows: DataFrame, counts: Mapping[date | None, int]) -> DataFrame:
         """The rows of the counted days, in tasks that will write files of a good size.
 
-        A day that is large enough to give every task such a file stays where its rows lie.
+        A day that is large enough to give every task such a file stays where its rows lie. The
+        others are shuffled, each to as many tasks as its share of the rows asks for.
         """
         n_tasks = int(self._spark.conf.get("spark.sql.shuffle.partitions"))
         small = {day: n for day, n in counts.items() if n < ROWS_PER_FILE * n_tasks}
-        moved = rows.where(on_dates(self.day_column, small))
-        if max(small.values(), default=0) > ROWS_PER_FILE:
-            moved = gathered(moved, self.day_column)
-        else:
-            # Adaptive execution would leave all these little files to one task.
-            moved = moved.repartitionById(min(len(counts), n_tasks), F.unix_date(self.day_column))
-        large = counts.keys() - small.keys()
-        return moved.union(rows.where(on_dates(self.day_column, large))) if large else moved
+        staying = rows.where(on_dates(self.day_column, counts.keys() - small.keys()))
+        if not small:
+            return staying
+        per_file = max(sum(small.values()) / n_tasks, UNSPLIT_ROWS)
+        n_files = [math.ceil(n_rows / per_file) for n_rows in small.values()]
+        firsts = itertools.accumulate(n_files, initial=0)
+        schema = "__day date, __first int, __files int"
+        plan = F.broadcast(frame_of(self._spark, zip(small, firsts, n_files), schema))
+        file_no = F.col("__first") + F.pmod(F.hash(*rows.columns), "__files")
+        return (
+            rows.where(on_dates(self.day_column, small))
+            .join(plan, F.col(self.day_column).eqNullSafe(F.col("__day")))
+            .repartitionById(min(sum(n_files), n_tasks), file_no)
+            .select(*rows.columns)
+            .union(staying)
+        )
 
     def _read(self, days: Collection[date | None] | None, all_columns: bool) -> DataFrame:
         folders = [path for day, path in self._folders().items() if days is None or day in days]

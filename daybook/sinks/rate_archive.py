@@ -71,14 +71,13 @@ class RateArchive:
         return store(responses).rows
 
     def _texts(self) -> DataFrame:
-        pattern = f"{literal_path(self.path)}/????-??-??/*.json"
-        if not FileSystem(self._spark, self.path).has_match(pattern):
+        if not FileSystem(self._spark, self.path).exists(self.path):
             return frame_of(self._spark, [], "fetch_date date, file_name string, body string")
-        folder = F.split_part(F.col("_metadata.file_path"), F.lit("/"), F.lit(-2))
-        texts = self._spark.read.text(pattern, wholetext=True)
-        return texts.select(folder.cast("date"), "_metadata.file_name", "value").toDF(
-            "fetch_date", "file_name", "body"
-        )
+        reader = self._spark.read.options(pathGlobFilter="*.json", recursiveFileLookup=True)
+        texts = reader.text(literal_path(self.path), wholetext=True)
+        folder = F.regexp_extract("_metadata.file_path", r"/(\d{4}-\d\d-\d\d)/[^/]*\z", 1)
+        day = folder.try_cast("date").alias("fetch_date")
+        return texts.select(day, "_metadata.file_name", F.col("value").alias("body")).dropna()
 
 
 def _instant(epoch_seconds: Column) -> Column:

@@ -21,7 +21,13 @@ from pyspark.sql import functions as F
 from daybook.datasets import INGEST_DATE, Dataset
 from daybook.filesystem import FileSystem, day_folders, literal_path
 from daybook.frames import frame_of, union_all
-from daybook.functions.csv_text import count_fields, ends_in_quotes, first_record, split_fields
+from daybook.functions.csv_text import (
+    count_fields,
+    ends_in_quotes,
+    first_record,
+    split_fields,
+    without_return,
+)
 from daybook.functions.names import standardize_names
 from daybook.sources.multiline import data_records
 
@@ -131,9 +137,8 @@ def files_by_layout(spark: SparkSession, paths: Sequence[str]) -> dict[Layout, l
     """
     if not paths:
         return {}
-    line = F.col("value")
-    has_inner_return = line.contains("\r") & F.rtrim(line, F.lit("\r")).contains("\r")
-    spans = (ends_in_quotes(line) | has_inner_return).alias("spans")
+    line, first_line = F.col("value"), F.col("first_line")
+    spans = (ends_in_quotes(line) | without_return(line).contains("\r")).alias("spans")
     place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id())
     files = (
         spark.read.text(list(paths), lineSep="\n", recursiveFileLookup=True)
@@ -141,13 +146,13 @@ def files_by_layout(spark: SparkSession, paths: Sequence[str]) -> dict[Layout, l
         .where(~line.isin("", "\r"))
         .groupBy("file_path", "file_size")
         # Unlike `bool_or`, a set lets Spark aggregate the header without sorting the lines.
-        .agg(F.min_by(line, "place").alias("header"), F.collect_set("spans").alias("spans"))
+        .agg(F.min_by(line, "place").alias("first_line"), F.collect_set("spans").alias("spans"))
         .select(
             "file_path",
             "file_size",
-            F.when(~ends_in_quotes(F.col("header")), split_fields(F.rtrim("header", F.lit("\r")))),
+            F.when(~ends_in_quotes(first_line), split_fields(without_return(first_line))),
             F.array_contains("spans", True),
-            F.col("header").endswith("\r"),
+            first_line.endswith("\r"),
         )
     )
     grouped = defaultdict(list)

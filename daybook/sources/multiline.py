@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from daybook.functions.csv_text import ends_in_quotes
+from daybook.functions.csv_text import ends_in_quotes, without_return
 from daybook.operators.joins import lookup
 from daybook.operators.ordered import join_lines
 from daybook.scratch import store
@@ -28,8 +28,9 @@ def data_records(lines: DataFrame) -> DataFrame:
     joined = join_lines(placed.where(is_piece), keys, ~F.col("continues"))
     return (
         joined.union(placed.where(~is_piece).select(*joined.columns))
-        .where((F.col("line_no") > 0) & ~F.col("line_text").isin("", "\r"))
-        .select(*keys, F.rtrim("line_text", F.lit("\r")).alias("record"))
+        .withColumn("record", without_return(F.col("line_text")))
+        .where((F.col("line_no") > 0) & (F.col("record") != ""))
+        .select(*keys, "record")
     )
 
 

@@ -52,17 +52,15 @@ def test_reading_some_days_touches_only_their_files(spark, warehouse):
     assert f"ingest_date={day(1)}" in file
 
 
-@pytest.mark.parametrize("n_late", [5, 50])
-def test_large_days_are_written_by_all_tasks_and_small_ones_by_one(
-    spark, warehouse, monkeypatch, n_late
-):
-    monkeypatch.setattr(day_table, "ROWS_PER_FILE", 10)
-    counts = {day(1): n_late, day(2): 400}
+def test_a_day_is_written_by_as_many_tasks_as_its_size_asks_for(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(day_table, "ROWS_PER_FILE", 20)
+    monkeypatch.setattr(day_table, "UNSPLIT_ROWS", 20)
+    counts = {day(1): 5, day(2): 50, day(3): 400}
     rows = [(number, date) for date, n_rows in counts.items() for number in range(n_rows)]
     table = warehouse.table("t", SCHEMA)
-    table.replace_counted_days(frame_of(spark, [*rows, (0, day(3))], SCHEMA).repartition(8), counts)
+    table.replace_counted_days(frame_of(spark, [*rows, (0, day(4))], SCHEMA).repartition(8), counts)
     assert_same_rows(rows_of(table.read()), rows)
-    assert [len(table.read([date]).inputFiles()) for date in counts] == [1, 8]
+    assert [len(table.read([date]).inputFiles()) for date in counts] == [1, 3, 8]
 
 
 def test_inserting_adds_files_only_to_days_that_gain_rows(spark, warehouse, either_join):
