@@ -1,4 +1,4 @@
-"""The ready-made queries by name. Each takes a session and a folder of raw tables."""
+"""The ready-made queries and the streaming jobs, by name."""
 
 from __future__ import annotations
 
@@ -10,11 +10,16 @@ from typing import Any
 from pyspark.sql import DataFrame
 
 from daybook.analytics import queries as analytics
+from daybook.datasets import CLICKSTREAM, TRANSACTIONS
 from daybook.models import queries as models
 from daybook.plans import queries as plans
 from daybook.quality import queries as quality
 from daybook.rates import queries as rates
+from daybook.streaming.browsing import ClicksBeforePayments, HourlyPageViews, Visits
+from daybook.streaming.loads import StreamingLoad, StreamingUpsert
+from daybook.streaming.monitor import ValidationMonitor
 
+# Each takes a session and a folder of raw tables.
 QUERIES: dict[str, Callable[..., DataFrame]] = {
     name: function
     for module in (plans, rates, quality, analytics, models)
@@ -22,6 +27,17 @@ QUERIES: dict[str, Callable[..., DataFrame]] = {
     if function.__module__ == module.__name__ and not name.startswith("_")
 }
 
+# Each makes its job from a warehouse and a rate book.
+STREAMING_JOBS = {
+    "load-clickstream": lambda warehouse, _: StreamingLoad(warehouse, CLICKSTREAM),
+    "load-transactions": lambda warehouse, rates: StreamingLoad(warehouse, TRANSACTIONS, rates),
+    "upsert-transactions": StreamingUpsert,
+    "monitor-transactions": ValidationMonitor,
+    "hourly-page-views": lambda warehouse, _: HourlyPageViews(warehouse),
+    "visits": lambda warehouse, _: Visits(warehouse),
+    "clicks-before-payments": lambda warehouse, _: ClicksBeforePayments(warehouse),
+}
+
 _PARSERS = {
     str: str,
     int: int,

@@ -63,7 +63,7 @@ def _parser() -> ArgumentParser:
     command(commands.merge, _dataset, _warehouse, _inbox, _days, _rates)
 
     option = command(commands.stream, _warehouse, _rates)
-    option("job", choices=commands.STREAMING_JOBS)
+    option("job", choices=catalog.STREAMING_JOBS)
     option("--landing", required=True, help="where Parquet files arrive, in a folder per dataset")
     option("--every", help="keep running, with a batch this often, such as '5 minutes'")
     option("--files-per-batch", type=int, help="take no more files than this in one batch")

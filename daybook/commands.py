@@ -24,20 +24,6 @@ from daybook.sources.deliveries import OVERLONG, CsvInbox, read_delivery
 from daybook.sources.responses import read_responses
 from daybook.sources.tables import RawTables
 from daybook.streaming.arrivals import read_arrivals
-from daybook.streaming.browsing import ClicksBeforePayments, HourlyPageViews, Visits
-from daybook.streaming.loads import StreamingLoad, StreamingUpsert
-from daybook.streaming.monitor import ValidationMonitor
-
-# Each makes its job from a warehouse and a rate book.
-STREAMING_JOBS = {
-    "load-clickstream": lambda warehouse, _: StreamingLoad(warehouse, CLICKSTREAM),
-    "load-transactions": lambda warehouse, rates: StreamingLoad(warehouse, TRANSACTIONS, rates),
-    "upsert-transactions": StreamingUpsert,
-    "monitor-transactions": ValidationMonitor,
-    "hourly-page-views": lambda warehouse, _: HourlyPageViews(warehouse),
-    "visits": lambda warehouse, _: Visits(warehouse),
-    "clicks-before-payments": lambda warehouse, _: ClicksBeforePayments(warehouse),
-}
 
 
 def run(spark: SparkSession, args: Namespace) -> bool:
@@ -92,7 +78,7 @@ def merge(spark: SparkSession, args: Namespace) -> bool:
 def stream(spark: SparkSession, args: Namespace) -> bool:
     """Keep a stored result up to date while files arrive, going on from the saved progress."""
     warehouse = Warehouse(spark, args.warehouse)
-    job = STREAMING_JOBS[args.job](warehouse, _rates(warehouse, args))
+    job = catalog.STREAMING_JOBS[args.job](warehouse, _rates(warehouse, args))
     streams = [
         read_arrivals(spark, f"{args.landing}/{dataset.name}", dataset, args.files_per_batch)
         for dataset in job.inputs

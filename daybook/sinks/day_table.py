@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import itertools
 import math
+import secrets
 from collections.abc import Collection, Mapping, Sequence
 from datetime import date
 
@@ -98,10 +99,15 @@ class DayTable:
                 .where("NOT __stored")
                 .select(*rows.columns)
             )
-            placed = self._placed(missing, counts)
-            day_writer(placed, self.day_column).parquet(self.path, mode="append")
+            self._append(self._placed(missing, counts))
         return counts
 
+    def _append(self, rows: DataFrame) -> None:
+        # Appends share a staging folder unless their attempt ids differ, and a commit would then
+        # publish what a killed append left there as well.
+        attempt = {"mapreduce.job.application.attempt.id": secrets.randbits(31)}
+        rows.write.options(**attempt).parquet(self.path, "append", self.day_column)
+
     def _placed(self, rows: DataFrame, counts: Mapping[date | None, int]) -> DataFrame:
         """The rows of the counted days, in tasks that will write files of a good size.
 

@@ -16,10 +16,11 @@ def read_arrivals(
     spark: SparkSession, folder: str, dataset: Dataset, files_per_batch: int | None = None
 ) -> DataFrame:
     """The Parquet files that appear anywhere under `folder`, with a raw table's columns."""
-    reader = spark.readStream.schema(dataset.raw_schema).option("recursiveFileLookup", True)
+    # By default, Spark skips files that were written a week before the newest one it has seen.
+    reader = spark.readStream.options(recursiveFileLookup=True, maxFileAge="36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(literal_path(folder))
+    return reader.schema(dataset.raw_schema).parquet(literal_path(folder))
 
 
 class StreamingJob(ABC):

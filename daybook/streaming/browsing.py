@@ -140,9 +140,9 @@ class ClicksBeforePayments(StreamingJob):
         days = _around(clicked.keys() - {None}, 0, 1) | paid.keys()
         if not days:
             return
-        n_rows = sum(clicked.values()) + sum(paid.values())
+        users, n_rows = batch.select("user_id").distinct(), sum([*clicked.values(), *paid.values()])
         payments, clicks = (
-            sieve(stored, batch, ["user_id"], n_rows)
+            sieve(stored, users, ["user_id"], n_rows)
             for stored in (self._payments.read(days), self._clicks.table.read(_around(days, -1, 0)))
         )
         matches = (

@@ -76,6 +76,14 @@ def test_inserting_adds_files_only_to_days_that_gain_rows(spark, warehouse, eith
     assert [path.parent.name for path in after.keys() - before] == [f"ingest_date={day(2)}"]
 
 
+def test_files_left_by_a_killed_insert_are_not_published_by_the_next(spark, warehouse):
+    table, rows = warehouse.table("t", SCHEMA), frame_of(spark, [(1, day(1))], SCHEMA)
+    # Where a finished task's files wait for the end of their job.
+    rows.write.partitionBy("ingest_date").parquet(f"{table.path}/_temporary/0/task_0_0001_m_000000")
+    table.insert_missing(rows, ["id"])
+    assert rows_of(table.read()) == [(1, day(1))]
+
+
 def test_a_commit_replaces_only_the_parts_it_names(spark, warehouse):
     table = warehouse.versioned_table("t", "id int", part=F.floor(F.col("id") / 10))
     table.commit(frame_of(spark, [(-1,), (1,), (11,), (21,)], "id int"))

@@ -1,14 +1,18 @@
 """Every streaming job gets awkward rows in random order, and is stopped at the worst moment."""
 
+import os
 import random
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from daybook.commands import STREAMING_JOBS
+from daybook.catalog import STREAMING_JOBS
+from daybook.datasets import CLICKSTREAM
+from daybook.sinks.versioned_table import VersionedTable
 from daybook.sources.tables import RawTables
 from daybook.streaming.arrivals import read_arrivals
-from daybook.streaming.browsing import ClicksBeforePayments, Visits
+from daybook.streaming.browsing import ClicksBeforePayments, HourlyPageViews, Visits
+from daybook.streaming.loads import StreamingLoad
 from daybook.streaming.monitor import ValidationMonitor
 from tests import odd_rows
 from tests.support import (
@@ -98,6 +102,28 @@ def test_the_result_survives_any_order_and_a_replayed_batch(
         assert rows_of(warehouse.alert_log.read(), "run_date") == failed
 
 
+def test_clicks_stored_just_before_a_stop_are_still_counted(warehouse, tmp_path, monkeypatch):
+    def stop(*args, **options):
+        raise RuntimeError("stopped for the test")
+
+    arrive(tmp_path, "clickstream", [click(1), click(2)])
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(VersionedTable, "commit", stop)
+        work_off(HourlyPageViews(warehouse), tmp_path)
+    work_off(HourlyPageViews(warehouse), tmp_path)
+    assert rows_of(HourlyPageViews(warehouse).read(), "n_clicks") == [(2,)]
+
+
+def test_a_file_counts_however_long_ago_it_was_written(warehouse, tmp_path):
+    job = StreamingLoad(warehouse, CLICKSTREAM)
+    arrive(tmp_path, "clickstream", [click(1)])
+    work_off(job, tmp_path)
+    arrive(tmp_path, "clickstream", [click(2)])
+    os.utime(tmp_path / "clickstream" / "1.parquet", (1e9, 1e9))
+    work_off(job, tmp_path)
+    assert rows_of(job.read(), "user_id") == [(1,), (2,)]
+
+
 def test_the_monitor_alerts_when_a_delivery_turns_bad(spark, warehouse, tmp_path, either_join):
     monitor = ValidationMonitor(warehouse, rate_book(spark, 1))
     for currency, n_alerts in (("EUR", 0), ("JPY", 1)):
