@@ -13,7 +13,7 @@ from daybook.functions.times import format_utc
 from daybook.operators.joins import lookup
 from daybook.sinks.day_table import day_writer, gathered
 from daybook.sinks.logs import AlertLog, RunLog
-from daybook.sources.deliveries import files_by_layout
+from daybook.sources.layouts import files_by_layout
 from daybook.sources.multiline import data_records
 
 CHUNK_ROWS = 50_000

@@ -1,19 +1,14 @@
 """CSV deliveries on a file system, read by the names in each file's own header.
 
-Spark's CSV reader matches columns by position, and it can split a file only if no quoted field
-holds a line break. A quick pass over the lines therefore finds each file's header and whether it
-has such fields; files of one layout are then read together. Large files with such fields are split
-by `multiline` instead.
+Files of one layout are read together, by Spark's CSV reader or, where that falls short, in blocks.
 """
 
 from __future__ import annotations
 
 import logging
-from collections import defaultdict
 from collections.abc import Collection, Sequence
 from datetime import date
-from typing import NamedTuple, Protocol
-from urllib.parse import unquote
+from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,14 +16,8 @@ from pyspark.sql import functions as F
 from daybook.datasets import INGEST_DATE, Dataset
 from daybook.filesystem import FileSystem, day_folders, literal_path
 from daybook.frames import frame_of, union_all
-from daybook.functions.csv_text import (
-    count_fields,
-    ends_in_quotes,
-    first_record,
-    split_fields,
-    without_return,
-)
-from daybook.functions.names import standardize_names
+from daybook.functions.csv_text import count_fields, split_fields
+from daybook.sources.layouts import Layout, files_by_layout
 from daybook.sources.multiline import data_records
 
 log = logging.getLogger(__name__)
@@ -47,11 +36,6 @@ RESERVED_NAMES = (
     "other_fields",
 )
 
-# No single task is given a larger file.
-UNSPLIT_BYTES = 256 * 2**20
-
-# A header that doesn't end within so many lines has a broken quote.
-_HEADER_LINES = 10_000
 _UNMATCHED = "__unmatched"
 _CSV_OPTIONS = {
     "header": True,
@@ -121,70 +105,15 @@ def overlong_record(too_long: Column, file: Column, record_no: Column, text: Col
     return F.when(too_long, record).alias(OVERLONG)
 
 
-class Layout(NamedTuple):
-    """What must be known about a CSV file before it is read."""
-
-    names: tuple[str, ...]
-    # The file's line end if its records can span lines, else None.
-    multiline_end: str | None
-    is_large: bool
-
-
-def files_by_layout(spark: SparkSession, paths: Sequence[str]) -> dict[Layout, list[str]]:
-    """The files under `paths` that have a header, ready to be passed to a reader.
-
-    Like Spark's own file index, the result takes one entry per file.
-    """
-    if not paths:
-        return {}
-    line, first_line = F.col("value"), F.col("first_line")
-    spans = (ends_in_quotes(line) | without_return(line).contains("\r")).alias("spans")
-    place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id())
-    files = (
-        spark.read.text(list(paths), lineSep="\n", recursiveFileLookup=True)
-        .select("_metadata.file_path", "_metadata.file_size", line, place.alias("place"), spans)
-        .where(~line.isin("", "\r"))
-        .groupBy("file_path", "file_size")
-        # Unlike `bool_or`, a set lets Spark aggregate the header without sorting the lines.
-        .agg(F.min_by(line, "place").alias("first_line"), F.collect_set("spans").alias("spans"))
-        .select(
-            "file_path",
-            "file_size",
-            F.when(~ends_in_quotes(first_line), split_fields(without_return(first_line))),
-            F.array_contains("spans", True),
-            first_line.endswith("\r"),
-        )
-    )
-    grouped = defaultdict(list)
-    for uri, size, header, is_multiline, is_crlf in sorted(files.collect()):
-        path = literal_path(unquote(uri))
-        if header is None:
-            header, is_crlf = _multiline_header(spark, path)
-        names = tuple(standardize_names(header, RESERVED_NAMES))
-        line_end = "\r\n" if is_crlf else "\n"
-        layout = Layout(names, line_end if is_multiline else None, size > UNSPLIT_BYTES)
-        grouped[layout].append(path)
-    return grouped
-
-
-def _multiline_header(spark: SparkSession, path: str) -> tuple[list[str], bool]:
-    """The fields of a header that itself spans lines, and whether CRLF ends it."""
-    lines = spark.read.text(path, lineSep="\n").take(_HEADER_LINES)
-    start = frame_of(spark, [("\n".join(line.value for line in lines) + "\n",)], "text string")
-    header = first_record(start.text)
-    is_crlf = start.text.contains(F.concat(header, F.lit("\r\n")))
-    return start.select(split_fields(header), is_crlf).first()
-
-
 def _read_files(
     spark: SparkSession, paths: Sequence[str], dataset: Dataset, base_path: str | None = None
 ) -> DataFrame:
     expected = ", ".join(f"{name} string" for name in dataset.columns)
     parts = [frame_of(spark, [], f"{expected}, {INGEST_DATE} date")]
-    for layout, files in files_by_layout(spark, paths).items():
+    for layout, files in files_by_layout(spark, paths, RESERVED_NAMES).items():
         if absent := [name for name in dataset.columns if name not in layout.names]:
             log.warning("%d file(s), such as %s, lack the columns %s", len(files), files[0], absent)
-        read = _read_in_blocks if layout.multiline_end and layout.is_large else _read_layout
+        read = _read_in_blocks if layout.in_blocks else _read_layout
         parts.append(read(spark, layout, files, base_path))
     return union_all(parts)
 

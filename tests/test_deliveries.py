@@ -7,7 +7,7 @@ import random
 import pytest
 
 from daybook.datasets import CLICKSTREAM, TRANSACTIONS
-from daybook.sources import deliveries
+from daybook.sources import layouts
 from daybook.sources.deliveries import OVERLONG, CsvInbox, read_delivery
 from tests import odd_rows, plain
 from tests.support import assert_same_rows, day, rows_of, write_text
@@ -48,6 +48,12 @@ def test_fields_come_back_exactly(read, line_end, with_breaks):
     assert_same_rows(rows_of(read(text.getvalue()), *records[0]), records[1:])
 
 
+@pytest.mark.parametrize("ends", [("\n", "\n"), ("\r\n", "\r\n"), ("\n", "\r\n"), ("\r\n", "\n")])
+def test_line_ends_may_differ_within_a_file_whose_records_span_lines(read, ends):
+    text = 'user_id,page_url{0}1,"/a{0}b"{1}2,/c{1}3,/d{0}'.format(*ends)
+    assert_same_rows(rows_of(read(text), "user_id", "page_url"), plain.records(text)[1:])
+
+
 @pytest.mark.parametrize("url", ["/x", '"/x\ny"'])
 def test_short_records_are_padded_and_long_ones_marked(read, url):
     rows = read(f'{HEADER}\n1,a,{url},t\n2,b\n3,c,/z,t,"more, still"\n4,d,/z,t,\n')
@@ -62,7 +68,7 @@ def test_short_records_are_padded_and_long_ones_marked(read, url):
 @pytest.fixture
 def small_blocks(spark, monkeypatch):
     """Makes a file of a few kilobytes count as large, and splits it into many blocks."""
-    monkeypatch.setattr(deliveries, "UNSPLIT_BYTES", 0)
+    monkeypatch.setattr(layouts, "UNSPLIT_BYTES", 0)
     spark.conf.set("spark.sql.files.maxPartitionBytes", "1k")
     yield
     spark.conf.unset("spark.sql.files.maxPartitionBytes")

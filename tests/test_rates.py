@@ -1,5 +1,7 @@
 """The rate book and its archive. The faulty responses are made up for the tests."""
 
+import itertools
+import json
 from pathlib import Path
 
 import pytest
@@ -70,6 +72,29 @@ def test_reasons_for_rejecting_a_body(spark):
     assert dict(rows_of(parsed, "body", "reason")) == reasons
 
 
+def plain_reading(body):
+    """The reason for rejecting a body or else its rates, by Python's own JSON parser."""
+    try:
+        document = json.loads(body)
+    except ValueError:
+        return "bad_json"
+    if document.get("result") != "success":
+        return "not_success"
+    rates = document.get("conversion_rates")
+    kinds = {type(rate) for rate in rates.values()} if isinstance(rates, dict) else {str}
+    return rates if kinds <= {int, float, type(None)} else "no_rates"
+
+
+def test_damaged_bodies_are_read_as_by_plain_python(spark):
+    whole = '{"result":"success","x":[1,"y"],"conversion_rates":{"A":10,"B":-0.5e1,"AB":null}}'
+    edits = itertools.product(range(len(whole) + 1), ["", *"{}[]\",:0.e+-\\/' \t\x00"], (0, 1))
+    bodies = {whole[:place] + char + whole[place + skip :] for place, char, skip in edits}
+    bodies |= {whole[:length] for length in range(len(whole))}
+    parsed = parse_responses(responses(spark, *((1, 200, body) for body in bodies)).repartition(4))
+    read = {row.body: row.reason or row.rates for row in parsed.collect()}
+    assert {body: read[body] for body in bodies if read[body] != plain_reading(body)} == {}
+
+
 def test_conversion_uses_the_one_snapshot_in_force(spark, either_join):
     book = RateBook(
         responses(
