@@ -19,8 +19,8 @@ from daybook.frames import frame_of
 from daybook.functions.csv_text import ends_in_quotes, first_record, split_fields, without_return
 from daybook.functions.names import standardize_names
 
-# No single task is given a larger file.
-UNSPLIT_BYTES = 256 * 2**20
+# Reading in blocks is several times the work, which pays for files larger than this.
+UNSPLIT_BYTES = 2**30
 
 # A header that doesn't end within so many lines has a broken quote.
 _HEADER_LINES = 10_000
@@ -44,7 +44,7 @@ def files_by_layout(
     grouped = defaultdict(list)
     for file in sorted(_describe(spark, paths).collect()) if paths else ():
         path = literal_path(unquote(file.file_path))
-        names = standardize_names(file.header or _multiline_header(spark, path), reserved_names)
+        names = standardize_names(file.header or _read_header(spark, path), reserved_names)
         line_end = max(file.line_ends) if file.spans_lines else None
         in_blocks = file.spans_lines and (file.file_size > UNSPLIT_BYTES or len(file.line_ends) > 1)
         grouped[Layout(tuple(names), line_end, in_blocks)].append(path)
@@ -52,34 +52,41 @@ def files_by_layout(
 
 
 def _describe(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """One row per file. Its `header` is null if that doesn't end with the first line."""
+    """One row per file, with its `header` unless that spans lines or holds a long number.
+
+    Data lines nearly always hold one, be it only a year. Leaving out their text reduces each block
+    to a few rows before anything is shuffled.
+    """
     line, first_line = F.col("value"), F.col("first_line")
-    place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id())
-    spans_lines = ends_in_quotes(line) | without_return(line).contains("\r")
     header = F.when(~ends_in_quotes(first_line), split_fields(without_return(first_line)))
     return (
         spark.read.text(list(paths), lineSep="\n", recursiveFileLookup=True)
         .select(
             "_metadata.file_path",
             "_metadata.file_size",
-            line,
-            F.when(~line.isin("", "\r"), place).alias("place"),
-            F.when(spans_lines, True).alias("spans"),
+            "_metadata.file_block_start",
+            F.when(~line.rlike(r"\d{4}"), line).alias("text"),
             F.when(line.endswith("\r"), "\r\n").otherwise("\n").alias("line_end"),
+            F.when(~line.isin("", "\r"), F.monotonically_increasing_id()).alias("place"),
+            (ends_in_quotes(line) | without_return(line).contains("\r")).alias("spans"),
         )
+        .groupBy("file_path", "file_size", "file_block_start", "text", "line_end", "spans")
+        .agg(F.min("place").alias("place"))
+        .withColumn("place", F.when(F.isnotnull("place"), F.struct("file_block_start", "place")))
         .groupBy("file_path", "file_size")
-        # Unlike `bool_or`, a set lets Spark aggregate the first line without sorting all lines.
         .agg(
-            F.min_by(line, "place").alias("first_line"),
-            (F.size(F.collect_set("spans")) > 0).alias("spans_lines"),
+            F.min_by("text", "place").alias("first_line"),
+            F.bool_or("spans").alias("spans_lines"),
             F.collect_set("line_end").alias("line_ends"),
+            F.count("place").alias("n_filled"),
         )
-        .where(first_line.isNotNull())
+        .where(F.col("n_filled") > 0)
         .select("file_path", "file_size", "spans_lines", "line_ends", header.alias("header"))
     )
 
 
-def _multiline_header(spark: SparkSession, path: str) -> list[str]:
+def _read_header(spark: SparkSession, path: str) -> list[str]:
+    """Any header, at the price of a job for the one file."""
     lines = spark.read.text(path, lineSep="\n").take(_HEADER_LINES)
     start = frame_of(spark, [("".join(f"{line.value}\n" for line in lines),)], "text string")
     return start.select(split_fields(first_record(start.text))).first()[0]

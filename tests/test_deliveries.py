@@ -114,6 +114,11 @@ def test_missing_and_empty_inputs_have_no_rows(read, texts):
     assert rows_of(read(*texts), *CLICKSTREAM.columns) == []
 
 
+def test_the_first_line_is_the_header_even_if_it_looks_like_data(read):
+    rows = read("2024,page_url\nuser_id,text\n")
+    assert rows_of(rows, "2024", "page_url") == [("user_id", "text")]
+
+
 def test_a_byte_order_mark_may_stand_on_a_line_of_its_own(read):
     assert rows_of(read(f"\ufeff\n{HEADER}\n1,a,/x,t\n"), "user_id") == [("1",)]
 
