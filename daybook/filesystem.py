@@ -63,11 +63,18 @@ class FileSystem:
         finally:
             stream.close()
 
+    def qualified(self, path: str) -> str:
+        """The path with its scheme and host, as it must be given to code outside Spark."""
+        return self._hadoop.makeQualified(self._path(path)).toUri().toASCIIString()
+
     def create_text(self, path: str, text: str) -> None:
+        self.create(path, text.encode())
+
+    def create(self, path: str, content: bytes) -> None:
         """Write a new file; fail if it exists."""
         stream = self._hadoop.create(self._path(path), False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 

@@ -40,7 +40,7 @@ class Stored:
         self.folder.discard()
 
 
-def store(rows: DataFrame, **metrics: Column) -> Stored:
+def store(rows: DataFrame, compression: str | None = None, **metrics: Column) -> Stored:
     """Write `rows` once, counting them, their uncompressed bytes and any further aggregates."""
     spark = rows.sparkSession
     folder = scratch_folder(spark)
@@ -52,7 +52,7 @@ def store(rows: DataFrame, **metrics: Column) -> Stored:
         F.expr("count(*) AS n_rows"),
         F.expr(f"sum({row_bytes}) AS n_bytes"),
         *(metric.alias(name) for name, metric in metrics.items()),
-    ).write.parquet(path)
+    ).write.parquet(path, compression=compression)
     measured = seen.get
     written = spark.read.schema(rows.schema).parquet(literal_path(path))
     return Stored(written, measured["n_rows"], measured["n_bytes"] or 0, measured, folder)
