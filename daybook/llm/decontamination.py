@@ -42,7 +42,8 @@ class Search:
     miss_rate: float = 1e-6
 
     def __post_init__(self) -> None:
-        if not (self.shingle_words > 0 and 0 < self.min_containment <= 1 and 0 < self.miss_rate < 1):
+        are_shares = 0 < self.min_containment <= 1 and 0 < self.miss_rate < 1
+        if self.shingle_words < 1 or not are_shares:
             raise ValueError(f"impossible parameters: {self}")
 
     def n_hashes(self, piece: int) -> int:
@@ -134,8 +135,8 @@ class _Index:
         pieces = items["piece"].to_numpy()
         shingles, signatures = (items[name].combine_chunks() for name in ("shingles", "signature"))
         partitions = [
-            _Partition.of(piece, np.flatnonzero(pieces == piece), signatures.filter(pieces == piece))
-            for piece in np.unique(pieces).tolist()
+            _Partition.of(size, np.flatnonzero(pieces == size), signatures.filter(pieces == size))
+            for size in np.unique(pieces).tolist()
         ]
         values = shingles.flatten().to_numpy().view(np.uint64)
         bounds = bounds_of(shingles.value_lengths().to_numpy())
@@ -209,7 +210,8 @@ def _match_documents(batch: pa.RecordBatch, index: Broadcast[_Index], search: Se
     shingles, bounds = _shingles(batch["text"], search.shingle_words)
     matches = [np.zeros((4, 0), np.int64)]
     for partition in index.value.partitions:
-        for doc, items in _collisions(shingles, bounds, partition, search.n_hashes(partition.piece)):
+        n_hashes = search.n_hashes(partition.piece)
+        for doc, items in _collisions(shingles, bounds, partition, n_hashes):
             shared, sizes = index.value.overlaps(items, shingles[bounds[doc] : bounds[doc + 1]])
             verified = shared / sizes >= search.min_containment
             matches.append(np.stack([np.full_like(items, doc), items, shared, sizes])[:, verified])

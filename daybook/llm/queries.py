@@ -5,11 +5,25 @@ The folder holds `<name>.parquet` for each of `SCHEMAS` that a query reads.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from daybook.filesystem import literal_path
-from daybook.llm import decontamination, mixing, simhash, training_order
+from daybook.llm import (
+    cross_entropy,
+    decontamination,
+    kneser_ney,
+    mixing,
+    simhash,
+    spot_signatures,
+    toxicity,
+    training_order,
+    url_filter,
+)
+from daybook.llm.documents import with_ids
 from daybook.llm.tokenizer import load_tokenizer
+from daybook.llm.url_filter import ALLOW, BLOCK, Rule
+from daybook.llm.window_classifier import WindowClassifier
 from daybook.scratch import scratch_folder
 
 SCHEMAS = {
@@ -21,12 +35,36 @@ SCHEMAS = {
 }
 # The weights of the sources in the order of their names, repeated as often as needed.
 SOURCE_WEIGHTS = (5, 2, 1)
+URL_RULES = (
+    Rule(ALLOW, "org", "/"),
+    Rule(BLOCK, "example.org", "/es/"),
+    Rule(BLOCK, "example.org", "/en/1"),
+    Rule(ALLOW, "com", "/fr/"),
+    Rule(BLOCK, "com", "/de/"),
+)
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(literal_path(f"{str(folder).rstrip('/')}/{name}.parquet"))
 
 
+def is_held_out() -> Column:
+    """True for the third of all ids whose toxicity labels are kept back for evaluation."""
+    return F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+
+
+def train_toxicity(docs: DataFrame, folder: str) -> WindowClassifier:
+    """The classifier for `docs`, from the labels that aren't held out."""
+    labels = read_table(docs.sparkSession, folder, "labels")
+    return toxicity.train(docs, labels.where(~is_held_out()))
+
+
+def trusted_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents that are labelled as good."""
+    good = read_table(spark, folder, "labels").where("quality = 1")
+    return with_ids(read_table(spark, folder, "documents").select("doc_id", "text"), good)
+
+
 def plan_source_mix(docs: DataFrame) -> mixing.MixPlan:
     """A mix to `SOURCE_WEIGHTS` of as many words as there are, no source over three times."""
     return mixing.plan_mix(docs, mixing.repeating_weights(docs, SOURCE_WEIGHTS))
@@ -44,6 +82,23 @@ def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
     return simhash.near_duplicate_groups(read_table(spark, folder, "documents"))
 
 
+def target_likeness(spark: SparkSession, folder: str) -> DataFrame:
+    """Score how much more each document is like the good ones than like the whole corpus."""
+    docs = read_table(spark, folder, "documents")
+    return cross_entropy.cross_entropy_difference(docs, trusted_documents(spark, folder))
+
+
+def spot_signature_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Group the documents whose spot signatures are at least four fifths alike."""
+    return spot_signatures.near_duplicate_groups(read_table(spark, folder, "documents"))
+
+
+def perplexity_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Mark, in each language, the documents that surprise a model of the good ones most."""
+    model = kneser_ney.train(trusted_documents(spark, folder))
+    return kneser_ney.classify(read_table(spark, folder, "documents"), model)
+
+
 def token_shards(
     spark: SparkSession, folder: str, output: str | None = None, vocabulary: str | None = None
 ) -> DataFrame:
@@ -56,6 +111,18 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     return plan_source_mix(read_table(spark, folder, "documents")).ledger()
 
 
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every document for toxicity, and mark those whose label the model hasn't seen."""
+    docs = read_table(spark, folder, "documents")
+    scored = toxicity.score(docs, train_toxicity(docs, folder))
+    return scored.select("doc_id", is_held_out().alias("held_out"), "score", "predicted")
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Allow or block every page by its URL: by a rule, or else by likeness to the ruled ones."""
+    return url_filter.judge(read_table(spark, folder, "pages"), URL_RULES)
+
+
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """List the documents that contain a benchmark item, with each such item."""
     docs, items = (read_table(spark, folder, name) for name in ("documents", "benchmark"))

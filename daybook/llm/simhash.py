@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from daybook.llm.documents import ids_and_texts, join_key, with_ids, without_ids, wrapped
+from daybook.llm.groups import with_groups
 from daybook.llm.hamming_trie import BITS, spanning_links
 from daybook.llm.workers import per_text
-from daybook.operators.graphs import connected_components
 from daybook.operators.joins import lookup
 from daybook.scratch import store
 
@@ -74,31 +74,11 @@ def drop_near_duplicates(
 
 
 def _grouped(docs: DataFrame, shingle_words: int, max_distance: int, pair_size: int) -> DataFrame:
-    """Each row's doc_id, fingerprint and component_id, and as `group` the least fingerprint."""
     fingerprint = _fingerprint(docs.sparkSession, F.col("text"), shingle_words)
     printed = store(ids_and_texts(docs).select("doc_id", fingerprint.alias("fingerprint"))).rows
     # Equal fingerprints enter the join once, however many documents have them.
-    distinct = store(
-        printed.groupBy("fingerprint").agg(
-            F.min("doc_id").alias("least_id"), F.count("*").alias("n_docs")
-        )
-    ).rows
-    components = connected_components(spanning_links(distinct, max_distance, pair_size))
-    members = lookup(distinct, components.toDF("fingerprint", "group"), ["fingerprint"])
-    members = members.withColumn("group", F.coalesce("group", "fingerprint"))
-    crowds = (
-        members.groupBy("group")
-        .agg(F.min("least_id").alias("component_id"), F.sum("n_docs").alias("n_docs"))
-        .where("n_docs > 1")
-        .drop("n_docs")
-    )
-    in_crowds = lookup(members.select("fingerprint", "group"), crowds, ["group"], "inner")
-    return lookup(printed, in_crowds, ["fingerprint"]).select(
-        "doc_id",
-        "fingerprint",
-        F.coalesce("component_id", "doc_id").alias("component_id"),
-        F.coalesce("group", "fingerprint").alias("group"),
-    )
+    distinct = printed.select("fingerprint").distinct()
+    return with_groups(printed, spanning_links(distinct, max_distance, pair_size))
 
 
 def _fingerprint(spark: SparkSession, text: Column, shingle_words: int) -> Column:

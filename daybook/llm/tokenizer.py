@@ -6,7 +6,7 @@ import base64
 import os
 from abc import ABC, abstractmethod
 from collections.abc import Iterable, Sequence
-from functools import cached_property, lru_cache
+from functools import cached_property, lru_cache, partial
 from pathlib import Path
 
 import numpy as np
@@ -110,8 +110,8 @@ class _JsonModel(Tokenizer):
         self.n_ids = max(size, self.end_id + 1)
 
     def encode(self, texts: pa.Array) -> pa.Array:
-        encode = self._model.encode
-        return self._packed(encode(text, add_special_tokens=False).ids for text in texts.to_pylist())
+        encode = partial(self._model.encode, add_special_tokens=False)
+        return self._packed(encode(text).ids for text in texts.to_pylist())
 
     def decode(self, ids: Sequence[int]) -> str:
         return self._model.decode(ids)
