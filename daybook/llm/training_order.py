@@ -18,19 +18,20 @@ import zlib
 from collections.abc import Iterable, Iterator
 from dataclasses import asdict, dataclass
 from functools import partial
-from itertools import groupby
+from itertools import groupby, pairwise
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.fs
+import zstandard
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from daybook.filesystem import FileSystem, literal_path
-from daybook.llm.arrays import bounds_of, cut_bytes, enumerate_runs, flat_bytes
+from daybook.llm.arrays import bounds_of, enumerate_runs, flat_bytes
 from daybook.llm.documents import ids_and_texts, with_total_before
 from daybook.llm.feistel import Permutation
 from daybook.llm.tokenizer import Tokenizer
@@ -39,7 +40,7 @@ from daybook.operators.joins import lookup
 from daybook.scratch import store
 
 _MANIFEST = "manifest.json"
-_FRAGMENTS = "slot long, sequence long, position long, doc_id long, tokens binary"
+_FRAGMENTS = "slot long, sequence long, position long, doc_id long, packed binary"
 _INDEX = (
     "slot long, shard long, byte_offset long, sequence long, n_tokens long, crc32 long,"
     " doc_ids array<long>, doc_starts array<long>"
@@ -127,12 +128,13 @@ def write_shards(
 
     placed = lookup(stored.rows.select("row", "doc_id", "tokens"), _starts(stored.rows), ["row"])
     slot_range = F.expr(f"int(slot DIV {sequences_per_shard})")
+    codec = _Codec.tuned_to(stored.rows, tokenizer)
     ordered = (
-        map_batches(placed, partial(_cut, layout=layout), _FRAGMENTS)
+        map_batches(placed, partial(_cut, layout=layout, codec=codec), _FRAGMENTS)
         .repartitionById(max(layout.n_shards, 1), slot_range)
         .sortWithinPartitions("slot", "position")
     )
-    write = partial(_write, uri=files.qualified(folder), layout=layout)
+    write = partial(_write, uri=files.qualified(folder), layout=layout, codec=codec)
     map_batches(ordered, write, _INDEX).write.parquet(f"{folder}/{layout.index}")
     stored.discard()
     draft = f"{folder}/.{layout.index}.json"
@@ -168,6 +170,34 @@ def iterate_sequences(uri: str, first_slot: int = 0) -> Iterator[np.ndarray]:
                 yield np.frombuffer(record, layout.dtype)
 
 
+@dataclass(frozen=True)
+class _Codec:
+    """Shrinks fragments for the shuffle: ids become ranks by frequency, which compress far better.
+
+    Any ranking is lossless, so a glance at a few documents is enough to find one.
+    """
+
+    by_rank: np.ndarray
+    ranks: np.ndarray
+
+    @staticmethod
+    def tuned_to(encoded: DataFrame, tokenizer: Tokenizer) -> _Codec:
+        glance = encoded.select(F.substring("tokens", 1, 2048)).take(1000)
+        ids = np.frombuffer(b"".join(tokens for (tokens,) in glance), tokenizer.dtype)
+        by_rank = np.argsort(-np.bincount(ids, minlength=tokenizer.n_ids), kind="stable")
+        return _Codec(by_rank.astype(ids.dtype), np.argsort(by_rank).astype(ids.dtype))
+
+    def pack(self, tokens: bytes, cuts: np.ndarray) -> pa.Array:
+        compress = zstandard.ZstdCompressor(level=1).compress
+        parts = (np.frombuffer(tokens[a:b], self.ranks.dtype) for a, b in pairwise(cuts.tolist()))
+        return pa.array([compress(self.ranks.take(ids)) for ids in parts], pa.binary())
+
+    def unpack(self, fragments: pa.Array) -> pa.Array:
+        decompress = zstandard.ZstdDecompressor().decompress
+        parts = (np.frombuffer(decompress(own), self.ranks.dtype) for own in fragments.to_pylist())
+        return pa.array([self.by_rank.take(ranks).tobytes() for ranks in parts], pa.binary())
+
+
 def _shard_path(folder: str, shard: int) -> str:
     return f"{folder}/shard-{shard:06d}.bin"
 
@@ -195,7 +225,7 @@ def _starts(encoded: DataFrame) -> DataFrame:
     return placed.select("row", "start")
 
 
-def _cut(batches: Batches, layout: Layout) -> Batches:
+def _cut(batches: Batches, layout: Layout, codec: _Codec) -> Batches:
     """Cut the documents where sequences end, and give each fragment the slot of its sequence."""
     length, permutation = layout.sequence_length, Permutation(layout.n_sequences, layout.key)
     for batch in batches:
@@ -212,7 +242,7 @@ def _cut(batches: Batches, layout: Layout) -> Batches:
                 "sequence": sequences,
                 "position": firsts % length,
                 "doc_id": batch["doc_id"].take(docs),
-                "tokens": cut_bytes(data, cuts).cast(pa.binary()),
+                "packed": codec.pack(data, cuts),
             }
         )
 
@@ -222,9 +252,13 @@ def _few_at_a_time(batches: Batches, layout: Layout) -> Batches:
     return (batch[n : n + step] for batch in batches for n in range(0, len(batch), step))
 
 
-def _write(batches: Batches, uri: str, layout: Layout) -> Batches:
+def _write(batches: Batches, uri: str, layout: Layout, codec: _Codec) -> Batches:
     files, folder = pyarrow.fs.FileSystem.from_uri(uri)
-    fragments = (row for batch in _few_at_a_time(batches, layout) for row in batch.to_pylist())
+    fragments = (
+        row
+        for batch in _few_at_a_time(batches, layout)
+        for row in batch.append_column("tokens", codec.unpack(batch["packed"])).to_pylist()
+    )
     for shard, own in groupby(fragments, lambda row: row["slot"] // layout.sequences_per_shard):
         files.create_dir(folder)
         draft, entries = f"{folder}/.draft-{uuid.uuid4().hex}", []
