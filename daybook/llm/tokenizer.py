@@ -76,16 +76,11 @@ class _ByteRanks(Tokenizer):
         self._encode_word = lru_cache(_CACHED_WORDS)(self._encode_word)
 
     def encode(self, texts: pa.Array) -> pa.Array:
-        """No token spans the start of white space after a word, so each word is encoded once."""
+        """The texts are cut where the split pattern would, and each word is encoded only once."""
         data, bounds = flat_bytes(texts)
-        values = np.frombuffer(data, np.uint8)
-        visible, space = (values > 0x20) & (values < 0x7F), values == ord(" ")
-        is_cut = np.zeros(len(values) + 1, bool)
-        is_cut[1:-1] = visible[:-1] & (space | (values == ord("\n")))[1:]
-        is_cut[:-2] |= space[:-1] & visible[1:]
+        is_cut = _certain_cuts(np.frombuffer(data, np.uint8))
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
-
         words = cut_bytes(data, cuts).dictionary_encode()
         encoded = list(map(self._encode_word, words.dictionary.to_numpy(zero_copy_only=False)))
         ids, word_bounds = flat_bytes(pa.array(encoded, pa.large_binary()).take(words.indices))
@@ -130,3 +125,14 @@ class _SentencePieces(Tokenizer):
 
     def decode(self, ids: Sequence[int]) -> str:
         return self._model.decode(ids)
+
+
+def _certain_cuts(data: np.ndarray) -> np.ndarray:
+    """The places before bytes at which the split pattern cuts, as far as ASCII alone tells."""
+    visible, space, newline = (data > 0x20) & (data < 0x7F), data == ord(" "), data == ord("\n")
+    letter = ((data | 0x20) >= ord("a")) & ((data | 0x20) <= ord("z"))
+    is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[1:-1] = visible[:-1] & (space | newline)[1:] | letter[:-1] & (visible & ~letter)[1:]
+    is_cut[:-2] |= space[:-1] & visible[1:]
+    is_cut[2:-1] |= visible[:-2] & newline[1:-1] & visible[2:]
+    return is_cut
