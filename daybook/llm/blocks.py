@@ -97,16 +97,13 @@ def from_rows(rows: DataFrame, n_shards: int) -> DataFrame:
 
 def sum_by_key(blocks: DataFrame) -> DataFrame:
     """One block per shard, with the entries of each key added up."""
+    return _per_shard(blocks, lambda shard, table: _batch([shard], [table]), SCHEMA)
 
-    def merge(batches: Batches) -> Batches:
-        for shard, rows in groupby(each_row(batches), itemgetter("shard")):
-            total = []
-            for table in gathered(unpack(row["block"]) for row in rows):
-                total = [summed(np.hstack([*total, table]))]
-            yield _batch([shard], total)
 
-    dealt = blocks.repartitionById(n_partitions(blocks.sparkSession), F.col("shard"))
-    return map_batches(dealt.sortWithinPartitions("shard"), merge, SCHEMA)
+def sums_as_rows(blocks: DataFrame, names: list[str]) -> DataFrame:
+    """The entries of each key added up, as one row of integers under `names`."""
+    schema = ", ".join(f"{name} long" for name in names)
+    return _per_shard(blocks, lambda _, table: pa.record_batch(list(table), names), schema)
 
 
 def transform(
@@ -120,6 +117,22 @@ def transform(
     return map_batches(blocks, apply, SCHEMA)
 
 
+def _per_shard(
+    blocks: DataFrame, finish: Callable[[int, np.ndarray], pa.RecordBatch], schema: str
+) -> DataFrame:
+    """Sum each shard and `finish` it in one step; a second would take a second Python process."""
+
+    def merge(batches: Batches) -> Batches:
+        for shard, rows in groupby(each_row(batches), itemgetter("shard")):
+            total = []
+            for table in gathered(unpack(row["block"]) for row in rows):
+                total = [summed(np.hstack([*total, table]))]
+            yield finish(shard, *total)
+
+    dealt = blocks.repartitionById(n_partitions(blocks.sparkSession), F.col("shard"))
+    return map_batches(dealt.sortWithinPartitions("shard"), merge, schema)
+
+
 def _run_starts(values: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.r_[len(values) > 0, values[1:] != values[:-1]])
 

@@ -132,10 +132,8 @@ def cross_entropies(docs: DataFrame, models: Models) -> DataFrame:
         .sortWithinPartitions("shard", "kind")
     )
     answer = partial(_answer, n_doc_shards=blocks.shards_for(texts.count()))
-    sums = blocks.sum_by_key(map_batches(together, answer, blocks.SCHEMA))
-
-    names = ["doc_id", "n_tokens", *models.names]
-    rows = map_batches(sums, partial(_as_rows, names=names), ",".join(f"{n} long" for n in names))
+    answers = map_batches(together, answer, blocks.SCHEMA)
+    rows = blocks.sums_as_rows(answers, ["doc_id", "n_tokens", *models.names])
     losses = {name: -F.col(name) / F.col("n_tokens") / UNITS_PER_BIT for name in models.names}
     return rows.withColumns({"doc_id": F.nullif("doc_id", F.lit(_NULL_ID)), **losses})
 
@@ -238,8 +236,3 @@ def _answer(batches: Batches, n_doc_shards: int) -> Batches:
                 yield table
 
     return (blocks.deal(blocks.summed(table), n_doc_shards) for table in blocks.gathered(sums()))
-
-
-def _as_rows(batches: Batches, names: list[str]) -> Batches:
-    for row in blocks.each_row(batches):
-        yield pa.record_batch(list(blocks.unpack(row["block"])), names)
