@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import json
 from datetime import date
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.feature import FeatureHasher
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daybook.functions.times import utc_date
@@ -17,8 +18,7 @@ from daybook.scratch import store
 # A user's own purchase rate outweighs the shop's once the user has this many sessions.
 _PRIOR_SESSIONS = 6.0
 _CATEGORIES = ["section", "campaign"]
-# This many of the commonest sections and campaigns get a weight; rarer ones share the intercept.
-_OWN_WEIGHTS = 100
+_SLOTS_PER_VALUE = 32
 
 
 def first_clicks(clicks: DataFrame) -> DataFrame:
@@ -57,32 +57,29 @@ def predict_purchases(clicks: DataFrame, cutoff: date) -> DataFrame:
     sessions = _with_habit(stored.rows, cutoff, base_rate)
     # Sessions with equal features are learned from as one weighted row.
     cells = sessions.where(is_past).groupBy(*_CATEGORIES, "habit", purchased).count()
-    probability = _fit(store(cells).rows).alias("probability")
-    return sessions.where(~is_past).select("session_id", purchased, probability)
+    hasher, probability = _fit(store(cells).rows)
+    scored = hasher.transform(sessions.where(~is_past))
+    return scored.select("session_id", purchased, probability.alias("probability"))
 
 
-def _fit(cells: DataFrame) -> Column:
-    """The fitted model as a plain expression, so that scoring is generated code like the rest."""
-    commonest = (
-        cells.unpivot("count", _CATEGORIES, "category", "value")
-        .groupBy("category", "value")
-        .agg(F.sum("count").alias("count"))
-        .orderBy(F.desc("count"), "category", "value")
-        .take(_OWN_WEIGHTS)
-    )
-    terms = [F.col("habit"), *((F.col(c.category) == c.value).cast("double") for c in commonest)]
-    examples = cells.select(
-        array_to_vector(F.array(*terms)).alias("features"),
-        F.col("purchased").cast("double").alias("label"),
-        "count",
+def _fit(cells: DataFrame) -> tuple[FeatureHasher, Column]:
+    """The maker of `features`, and the fitted model as a plain expression on them.
+
+    Every section and campaign is a sparse feature, hashed so widely that few share a weight.
+    """
+    n_values = sum(cells.agg(*map(F.approx_count_distinct, _CATEGORIES)).first())
+    hasher = FeatureHasher(
+        inputCols=["habit", *_CATEGORIES],
+        outputCol="features",
+        numFeatures=_SLOTS_PER_VALUE * (n_values + _SLOTS_PER_VALUE),
     )
+    examples = hasher.transform(cells).withColumn("label", F.col("purchased").cast("double"))
     model = LogisticRegression(weightCol="count", regParam=1e-3, maxIter=30, tol=1e-4).fit(examples)
-    habit_weight, *weights = model.coefficients.toArray().tolist()
-    log_odds = model.intercept + habit_weight * F.col("habit")
-    for category in _CATEGORIES:
-        own = [(c.value, w) for c, w in zip(commonest, weights) if c.category == category]
-        log_odds += F.coalesce(*(F.when(F.col(category) == v, w) for v, w in own), F.lit(0.0))
-    return 1 / (1 + F.exp(-log_odds))
+    weights = F.from_json(F.lit(json.dumps(model.coefficients.toArray().tolist())), "array<double>")
+    sparse = F.unwrap_udt("features")
+    terms = F.zip_with(sparse["indices"], sparse["values"], lambda n, value: weights[n] * value)
+    log_odds = F.aggregate(terms, F.lit(model.intercept), lambda total, term: total + term)
+    return hasher, 1 / (1 + F.exp(-log_odds))
 
 
 def _with_habit(sessions: DataFrame, cutoff: date, base_rate: float) -> DataFrame:

@@ -14,9 +14,7 @@ from daybook.functions.urls import page_of
 from daybook.scratch import store
 
 # A single start of k-means can end in a poor local optimum, so the best of several is kept.
-_SEEDS = (1, 2, 3)
-# Among fewer points, the sampling of k-means|| may find too few centres, on which Spark fails.
-_FEW_POINTS = 100
+_SEEDS = (1, 2, 3, 4)
 
 
 def usage_shares(clicks: DataFrame) -> DataFrame:
@@ -48,7 +46,7 @@ def segment_users(clicks: DataFrame, n_segments: int = 4) -> DataFrame:
         return users.withColumn("segment", F.lit(0))
     k_means = KMeans(
         k=min(n_segments, points.n_rows),
-        initMode="random" if points.n_rows < _FEW_POINTS else "k-means||",
+        initMode="random",
         weightCol="count",
         predictionCol="segment",
         tol=0.005,

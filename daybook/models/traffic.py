@@ -4,56 +4,53 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from daybook.frames import frame_of
 from daybook.functions.times import utc_date, utc_hour, utc_midnight
 
 _DAYS, _HOURS = 7, 24
 
 
-def forecast_week(clicks: DataFrame, first_day: date, history_weeks: int = 8) -> DataFrame:
+def forecast_week(clicks: DataFrame, first_day: date, half_life_weeks: float = 4.0) -> DataFrame:
     """The actual and forecast number of distinct clicks in each of the 168 hours from `first_day`.
 
-    Only clicks timed before that day are learned from. Levels and growth are medians, so that a day
-    whose delivery was lost doesn't bend them. Once the clicks are counted, all work is on a grid
-    with one row per hour of the history and of the week ahead.
+    All clicks timed before that day are learned from, and a day counts half as much for every
+    `half_life_weeks` of its age. Spark counts the clicks, and the model is fitted to the resulting
+    row per day. Levels and growth are medians, so that a lost delivery doesn't bend them.
     """
     offset = F.datediff(utc_date(F.col("click_time")), F.lit(first_day))
-    counts = (
-        clicks.where(offset.between(-_DAYS * history_weeks, _DAYS - 1))
-        .groupBy((offset * _HOURS + utc_hour(F.col("click_time"))).alias("id"))
-        .count()
-    )
-    hours = clicks.sparkSession.range(-_DAYS * _HOURS * history_weeks, _DAYS * _HOURS)
-    grid = hours.join(counts, "id", "left").select(
-        "id",
-        F.floor(F.col("id") / (_DAYS * _HOURS)).alias("week"),
-        F.pmod(F.floor(F.col("id") / _HOURS), F.lit(_DAYS)).alias("weekday"),
-        F.pmod("id", F.lit(_HOURS)).alias("hour"),
-        F.coalesce("count", F.lit(0)).alias("actual_clicks"),
-    )
-
-    whole_grid = Window.partitionBy()
-    past = F.when(F.col("week") < 0, F.col("actual_clicks"))
-    day_total = F.nullif(F.sum(past).over(Window.partitionBy("week", "weekday")), F.lit(0))
-    week_before = F.lag("day_total").over(Window.partitionBy("weekday", "hour").orderBy("week"))
-    growth = F.coalesce(F.median("ratio").over(whole_grid), F.lit(1.0))
-    level = F.coalesce(
-        F.median("projected").over(Window.partitionBy("weekday")),
-        F.median("projected").over(whole_grid),
-    )
-    share = F.try_divide(F.sum(past).over(Window.partitionBy("hour")), F.sum(past).over(whole_grid))
-    start = F.unix_seconds(utc_midnight(F.lit(first_day)))
-    return (
-        grid.withColumns({"share": share, "day_total": day_total})
-        .withColumn("ratio", F.col("day_total") / week_before)
-        .withColumn("projected", F.col("day_total") * F.pow(growth, -F.col("week")))
-        .withColumn("forecast_clicks", F.coalesce(level * F.col("share"), F.lit(0.0)))
-        .where(F.col("week") == 0)
-        .select(
-            F.timestamp_seconds(start + F.col("id") * 3600).alias("hour_start"),
-            "actual_clicks",
-            "forecast_clicks",
-        )
-    )
+    hourly = clicks.where(offset < _DAYS).groupBy(offset, utc_hour(F.col("click_time"))).count()
+    daily = hourly.toDF("day", "hour", "n").groupBy("day").pivot("hour", list(range(_HOURS)))
+    table = np.array(sorted(daily.sum("n").fillna(0).collect()), np.int64).reshape(-1, 1 + _HOURS)
+    days, counts, past = table[:, 0], table[:, 1:], table[:, 0] < 0
+
+    actual = np.zeros((_DAYS, _HOURS), np.int64)
+    actual[days[~past]] = counts[~past]
+    forecast = _forecast(days[past], counts[past], half_life_weeks) if past.any() else 0.0 * actual
+    hours = zip(range(actual.size), actual.ravel().tolist(), forecast.ravel().tolist())
+    schema = "id int, actual_clicks bigint, forecast_clicks double"
+    week = frame_of(clicks.sparkSession, hours, schema)
+    start = F.timestamp_seconds(F.unix_seconds(utc_midnight(F.lit(first_day))) + F.col("id") * 3600)
+    return week.select(start.alias("hour_start"), "actual_clicks", "forecast_clicks")
+
+
+def _forecast(days: np.ndarray, counts: np.ndarray, half_life_weeks: float) -> np.ndarray:
+    """Clicks by weekday and hour, from those of the ascending `days`. The week starts on day 0."""
+    weights = 0.5 ** ((days[-1] - days) / (_DAYS * half_life_weeks))
+    sizes = np.log(counts.sum(axis=1))
+    _, later, earlier = np.intersect1d(days, days + _DAYS, return_indices=True)
+    growth = _median(sizes[later] - sizes[earlier], weights[later], otherwise=0.0)
+    projected = sizes - growth * (days // _DAYS)
+    overall = _median(projected, weights, otherwise=0.0)
+    levels = [_median(projected, weights * (days % _DAYS == n), overall) for n in range(_DAYS)]
+    shares = weights @ counts
+    return np.outer(np.exp(levels), shares / shares.sum())
+
+
+def _median(values: np.ndarray, weights: np.ndarray, otherwise: float) -> float:
+    """The weighted median, in which `otherwise` counts as much as a very old day."""
+    values, weights = np.r_[values, otherwise], np.r_[weights, 1e-6]
+    return np.quantile(values, 0.5, weights=weights, method="inverted_cdf")
