@@ -55,7 +55,9 @@ def read_responses(spark: SparkSession, path: str) -> DataFrame:
 
 def parse_responses(responses: DataFrame) -> DataFrame:
     """Add `reason`, null if the response is accepted, its `error_type` and its map of `rates`."""
-    wrapped = F.from_json(F.concat(F.lit('{"body":'), "body", F.lit("}")), _WRAPPED, _STRICT)
+    # Read as text, an object starts with a brace. This makes sure that no JSON string does.
+    marked = F.regexp_replace("body", r'"(?=\{|\\u007[bB])', '" ')
+    wrapped = F.from_json(F.concat(F.lit('{"body":'), marked, F.lit("}")), _WRAPPED, _STRICT)
     members = F.from_json("body", _MEMBERS, _STRICT)
     return (
         responses.withColumns({"wrapped": wrapped, "members": members})

@@ -63,6 +63,8 @@ def test_reasons_for_rejecting_a_body(spark):
         with_rates('{"A": 1}, "conversion_rates": 7'): "no_rates",
         with_rates('{"A": 1, "B": {"C": 1, "C": 2}}'): "no_rates",
         with_rates('"{}"'): "no_rates",
+        with_rates('{"A": 1}, "conversion_rates": "{x"'): "no_rates",
+        with_rates(r'{"A": 1}, "conversion_rates": "\u007B}"'): "no_rates",
         with_rates('{"A": "1"}'): "no_rates",
         with_rates('{"A": 1, "B": {"C": 1}}'): "no_rates",
         with_rates('{"A": [1]}'): "no_rates",
