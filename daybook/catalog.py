@@ -10,7 +10,6 @@ from typing import Any
 from pyspark.sql import DataFrame
 
 from daybook.analytics import queries as analytics
-from daybook.datasets import CLICKSTREAM, TRANSACTIONS
 from daybook.models import queries as models
 from daybook.plans import queries as plans
 from daybook.quality import queries as quality
@@ -29,8 +28,8 @@ QUERIES: dict[str, Callable[..., DataFrame]] = {
 
 # Each makes its job from a warehouse and a rate book.
 STREAMING_JOBS = {
-    "load-clickstream": lambda warehouse, _: StreamingLoad(warehouse, CLICKSTREAM),
-    "load-transactions": lambda warehouse, rates: StreamingLoad(warehouse, TRANSACTIONS, rates),
+    "load-clickstream": lambda warehouse, _: StreamingLoad(warehouse, warehouse.clickstream),
+    "load-transactions": lambda house, rates: StreamingLoad(house, house.transactions, rates),
     "upsert-transactions": StreamingUpsert,
     "monitor-transactions": ValidationMonitor,
     "hourly-page-views": lambda warehouse, _: HourlyPageViews(warehouse),

@@ -10,6 +10,7 @@ from datetime import UTC, date, datetime
 from daybook import catalog, commands
 from daybook.datasets import ACCEPTED_CURRENCIES, DATASETS
 from daybook.session import build_session
+from daybook.sinks.warehouse import FILE_FORMATS, MixedConventions
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -28,7 +29,10 @@ def main(argv: Sequence[str] | None = None) -> int:
         return 0
     logging.basicConfig(format="%(asctime)s %(levelname)-7s %(message)s")
     logging.getLogger("daybook").setLevel(logging.INFO)
-    return 0 if args.work(build_session(args.master), args) else 1
+    try:
+        return 0 if args.work(build_session(args.master), args) else 1
+    except MixedConventions as error:
+        parser.error(str(error))
 
 
 def _parser() -> ArgumentParser:
@@ -45,30 +49,32 @@ def _parser() -> ArgumentParser:
             add_options(own)
         return own.add_argument
 
-    option = command(commands.run, _warehouse, _inbox, _days, _rates, _rules)
+    option = command(commands.run, _written, _inbox, _times, _days, _rates, _rules)
     option("--no-validation", action="store_true", help="load in sequence, and refuse nothing")
 
-    option = command(commands.load, _dataset, _input, _warehouse, _day, _rates, _rules)
+    option = command(commands.load, _dataset, _input, _times, _written, _day, _rates, _rules)
     option(
         "--invalid",
         choices=("refuse", "quarantine", "load"),
         default="refuse",
         help="if transactions break a rule: refuse the day, set those rows aside, or load all",
     )
-    option("--guess-times", action="store_true", help="also read times in other formats than ISO")
-    option("--text-ids", action="store_true", help="keep ids as text instead of whole numbers")
 
-    command(commands.resume, _warehouse, _inbox, _rates)
+    option = command(commands.resume, _written, _inbox, _times, _rates, _rules)
+    option("--no-validation", action="store_true", help="refuse nothing, not even refused days")
     command(commands.archive_rates, _warehouse, _rates)
-    command(commands.merge, _dataset, _warehouse, _inbox, _days, _rates)
+    command(commands.merge, _dataset, _written, _inbox, _times, _days, _rates)
+    option = command(commands.compact, _warehouse)
+    option("--file-mb", type=int, default=128, help="the size of file to aim at")
 
-    option = command(commands.stream, _warehouse, _rates)
+    option = command(commands.stream, _written, _rates)
     option("job", choices=catalog.STREAMING_JOBS)
     option("--landing", required=True, help="where Parquet files arrive, in a folder per dataset")
     option("--every", help="keep running, with a batch this often, such as '5 minutes'")
     option("--files-per-batch", type=int, help="take no more files than this in one batch")
 
     command(commands.profile, _dataset, _input)
+    command(commands.explore, _input)
     command(commands.status, _warehouse, _days)
     command(commands.export, _dataset, _warehouse, _days, _target)
 
@@ -104,6 +110,17 @@ def _warehouse(parser: ArgumentParser) -> None:
     parser.add_argument("--warehouse", required=True, help="the root of all outputs and logs")
 
 
+def _written(parser: ArgumentParser) -> None:
+    _warehouse(parser)
+    option = parser.add_argument_group("a new warehouse's conventions, which it keeps").add_argument
+    option("--text-ids", dest="id_type", action="store_const", const="string", help="ids are text")
+    option("--format", choices=FILE_FORMATS, help="that of the loaded days (default: parquet)")
+
+
+def _times(parser: ArgumentParser) -> None:
+    parser.add_argument("--guess-times", action="store_true", help="read more formats than ISO")
+
+
 def _tables(parser: ArgumentParser) -> None:
     parser.add_argument("--tables", required=True, help="the folder of raw tables")
 

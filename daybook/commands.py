@@ -4,23 +4,26 @@ from __future__ import annotations
 
 from argparse import Namespace
 from datetime import date
+from functools import partial
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybook import catalog
 from daybook.datasets import CLICKSTREAM, DATASETS, TRANSACTIONS
 from daybook.frames import date_range, on_dates
+from daybook.functions.names import is_working
 from daybook.plans import daily, loads, merges
 from daybook.quality import profiles, runs
+from daybook.quality.inferred import explore_files
 from daybook.quality.time_formats import with_guessed_times
 from daybook.quality.validation import LENIENT_RULES, Rules
 from daybook.rates.book import RateBook
-from daybook.sinks import exports
+from daybook.sinks import compaction, exports
 from daybook.sinks.rate_archive import RateArchive
 from daybook.sinks.warehouse import Warehouse
 from daybook.sources import logs
-from daybook.sources.deliveries import OVERLONG, CsvInbox, read_delivery
+from daybook.sources.deliveries import CsvInbox, read_any_csv, read_delivery
 from daybook.sources.responses import read_responses
 from daybook.sources.tables import RawTables
 from daybook.streaming.arrivals import read_arrivals
@@ -28,7 +31,7 @@ from daybook.streaming.arrivals import read_arrivals
 
 def run(spark: SparkSession, args: Namespace) -> bool:
     """Run whole days: archive the rates, load both datasets, and mark the days that succeed."""
-    warehouse, inbox = Warehouse(spark, args.warehouse), CsvInbox(spark, args.inbox)
+    warehouse, inbox = _warehouse(spark, args), CsvInbox(spark, args.inbox, args.guess_times)
     rates = _rates(warehouse, args)
     if args.no_validation:
         return not daily.run_in_sequence(warehouse, inbox, rates, _days(args)).dates_without_rates
@@ -38,24 +41,28 @@ def run(spark: SparkSession, args: Namespace) -> bool:
 
 def load(spark: SparkSession, args: Namespace) -> bool:
     """Load one CSV file, or a folder of them, as the delivery of one day."""
-    warehouse, dataset = Warehouse(spark, args.warehouse), DATASETS[args.dataset]
-    rates = _rates(warehouse, args) if dataset is TRANSACTIONS else None
-    rules = _rules(args) if dataset is TRANSACTIONS and args.invalid != "load" else None
-    if args.text_ids:
-        dataset = dataset.as_text("bigint")
-    delivered = read_delivery(spark, args.input, dataset, args.date)
-    if args.guess_times:
-        delivered = with_guessed_times(delivered, dataset)
+    warehouse, has_amounts = _warehouse(spark, args), args.dataset == TRANSACTIONS.name
+    dataset = warehouse.datasets[args.dataset]
+    rates = _rates(warehouse, args) if has_amounts else None
+    rules = _rules(args) if has_amounts and args.invalid != "load" else None
+
+    def read(on_trust: bool) -> DataFrame:
+        rows = read_delivery(spark, args.input, dataset, args.date, on_trust)
+        return with_guessed_times(rows, dataset, strict=True) if args.guess_times else rows
+
     job = loads.load_good_rows if rules and args.invalid == "quarantine" else loads.load
-    results = job(warehouse, dataset, delivered, rates, rules, [args.date])
-    return not any(result.failure for result in results)
+    job = partial(job, warehouse, dataset, rates=rates, rules=rules, expected=[args.date])
+    return not any(result.failure for result in loads.in_one_pass(job, read))
 
 
 def resume(spark: SparkSession, args: Namespace) -> bool:
-    """Load, without validation, every delivery that the run log doesn't show as loaded."""
-    warehouse = Warehouse(spark, args.warehouse)
-    daily.load_pending(warehouse, CsvInbox(spark, args.inbox), _rates(warehouse, args))
-    return True
+    """Load every delivery that the run log doesn't show as loaded, if it passes validation."""
+    warehouse, inbox = _warehouse(spark, args), CsvInbox(spark, args.inbox, args.guess_times)
+    rates = _rates(warehouse, args)
+    if args.no_validation:
+        return not any(r.failure for r in daily.load_pending(warehouse, inbox, rates, rules=None))
+    states = daily.resume_with_gate(warehouse, inbox, rates, _rules(args))
+    return all(state.state == daily.SUCCEEDED for state in states)
 
 
 def archive_rates(spark: SparkSession, args: Namespace) -> bool:
@@ -66,9 +73,9 @@ def archive_rates(spark: SparkSession, args: Namespace) -> bool:
 
 def merge(spark: SparkSession, args: Namespace) -> bool:
     """Merge deliveries into the table of all clicks, or into that of current transactions."""
-    warehouse, dataset = Warehouse(spark, args.warehouse), DATASETS[args.dataset]
-    delivered = CsvInbox(spark, args.inbox).delivered(dataset, _days(args))
-    if dataset is CLICKSTREAM:
+    warehouse, inbox = _warehouse(spark, args), CsvInbox(spark, args.inbox, args.guess_times)
+    delivered = inbox.delivered(warehouse.datasets[args.dataset], _days(args))
+    if args.dataset == CLICKSTREAM.name:
         merges.ClickHistory(warehouse).merge(delivered)
     else:
         merges.CurrentTransactions(warehouse, _rates(warehouse, args)).merge(delivered)
@@ -77,7 +84,7 @@ def merge(spark: SparkSession, args: Namespace) -> bool:
 
 def stream(spark: SparkSession, args: Namespace) -> bool:
     """Keep a stored result up to date while files arrive, going on from the saved progress."""
-    warehouse = Warehouse(spark, args.warehouse)
+    warehouse = _warehouse(spark, args)
     job = catalog.STREAMING_JOBS[args.job](warehouse, _rates(warehouse, args))
     streams = [
         read_arrivals(spark, f"{args.landing}/{dataset.name}", dataset, args.files_per_batch)
@@ -90,8 +97,25 @@ def stream(spark: SparkSession, args: Namespace) -> bool:
 def profile(spark: SparkSession, args: Namespace) -> bool:
     """Show the columns, nulls and duplicate rows of a CSV delivery before it is cleaned."""
     dataset = DATASETS[args.dataset].as_text("bigint")
-    delivered = read_delivery(spark, args.input, dataset, date.today()).drop(OVERLONG)
+    delivered = read_delivery(spark, args.input, dataset, date.today())
+    delivered = delivered.drop(*filter(is_working, delivered.columns))
     profiles.explore(delivered, dataset).show(len(delivered.columns), truncate=False)
+    return explore(spark, args)
+
+
+def explore(spark: SparkSession, args: Namespace) -> bool:
+    """Show the inferred types, nulls and duplicate rows of CSV files of any schema."""
+    explored = explore_files(read_any_csv(spark, args.input))
+    print(*explored.columns, sep="\t")
+    for row in explored.orderBy("file", "column_name").toLocalIterator():
+        print(*row, sep="\t")
+    return True
+
+
+def compact(spark: SparkSession, args: Namespace) -> bool:
+    """Merge the small files of the table of all clicks."""
+    history = merges.ClickHistory(Warehouse(spark, args.warehouse))
+    compaction.compact(history.table, args.file_mb * 2**20)
     return True
 
 
@@ -106,19 +130,20 @@ def status(spark: SparkSession, args: Namespace) -> bool:
 
 def export(spark: SparkSession, args: Namespace) -> bool:
     """Write loaded days as CSV files with a header, in a folder per day."""
-    table = Warehouse(spark, args.warehouse).loaded(DATASETS[args.dataset])
+    warehouse = Warehouse(spark, args.warehouse)
+    table = warehouse.loaded(warehouse.datasets[args.dataset])
     exports.write_daily_csv(table.read_all_columns(_days(args)), args.to)
     return True
 
 
 def import_logs(spark: SparkSession, args: Namespace) -> bool:
-    """Append a run log and an alert log that were kept as text files to the warehouse's."""
+    """Take over a run log and an alert log that were kept as text files, each file once."""
     warehouse = Warehouse(spark, args.warehouse)
     if args.run_log:
         entries = logs.read_run_log_csv(spark, args.run_log)
-        warehouse.run_log.append_rows(logs.typed_run_log(entries))
+        warehouse.run_log.import_once(logs.typed_run_log(entries), args.run_log)
     if args.alerts:
-        warehouse.alert_log.append_lines(logs.read_numbered_lines(spark, args.alerts))
+        warehouse.alert_log.import_once(logs.read_numbered_lines(spark, args.alerts), args.alerts)
     return True
 
 
@@ -149,6 +174,10 @@ def query(spark: SparkSession, args: Namespace) -> bool:
     return True
 
 
+def _warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
+    return Warehouse(spark, args.warehouse, args.id_type, args.format)
+
+
 def _days(args: Namespace) -> list[date]:
     return date_range(args.date, args.until or args.date)
 
@@ -160,6 +189,6 @@ def _rules(args: Namespace) -> Rules:
 def _rates(warehouse: Warehouse, args: Namespace) -> RateBook:
     spark = warehouse.spark
     if args.responses:
-        return RateBook(read_responses(spark, args.responses))
+        return RateBook.following(partial(read_responses, spark, args.responses))
     archive = RateArchive(spark, args.rate_archive) if args.rate_archive else warehouse.rate_archive
-    return RateBook(archive.responses())
+    return RateBook.following(archive.responses)

@@ -28,14 +28,14 @@ visit_clicks AS (
     )
 ),
 
-documents AS (
+rate_documents AS (
     SELECT *, CASE WHEN json_valid(body) AND regexp_matches(body, '^\s*\{') THEN body END AS document
     FROM rate_responses
 ),
 members AS (
     SELECT response_id, m.key AS name, arg_max(m.type, m.id) AS kind,
            arg_max_null(m.value, m.id) AS value
-    FROM documents, json_each(document) AS m
+    FROM rate_documents, json_each(document) AS m
     GROUP BY ALL
 ),
 quotes AS (
@@ -59,7 +59,7 @@ responses AS (
             SELECT response_id FROM quotes WHERE kind NOT IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'NULL')
         ) THEN 'no_rates'
     END AS reason
-    FROM documents
+    FROM rate_documents
 ),
 snapshots AS (
     SELECT fetch_date AS snapshot_date, max(response_id) AS response_id

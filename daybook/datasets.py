@@ -6,6 +6,10 @@ from collections.abc import Mapping
 from dataclasses import dataclass, replace
 
 INGEST_DATE = "ingest_date"
+# In tables with a fixed schema: the filled fields of a sender's extra columns, as JSON.
+OTHER_FIELDS = "other_fields"
+# Where deliveries differ in their columns: the names of those that a row's delivery had.
+COLUMNS_SENT = "__columns_sent"
 
 
 @dataclass(frozen=True)
@@ -33,6 +37,10 @@ class Dataset:
         ]
         return ", ".join([*fields, f"{INGEST_DATE} date"])
 
+    @property
+    def id_type(self) -> str:
+        return self.types["user_id"]
+
     def as_text(self, kind: str) -> Dataset:
         """The same dataset with the fields of one type left as text, such as `bigint` ids."""
         types = {name: "string" if own == kind else own for name, own in self.types.items()}

@@ -7,14 +7,21 @@ from __future__ import annotations
 
 import re
 import uuid
+from contextlib import closing
 from datetime import date
+from functools import cache, cached_property, partial
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 # What Spark calls the folder of rows whose partition column is null.
 _NO_DAY = "__HIVE_DEFAULT_PARTITION__"
 
 
+class UnreadableFile(OSError):
+    """An input file is there, but can't be read."""
+
+
 def literal_path(path: str) -> str:
     """Escape the characters that Spark's readers would take for a glob pattern."""
     return re.sub(r"([*?\[\]{}\\])", r"\\\1", path)
@@ -35,18 +42,18 @@ class FileSystem:
     """The Hadoop file system that holds `path`."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._jvm = spark._jvm
+        self._gateway = spark.sparkContext._gateway
+        self._jvm_class = cache(partial(getattr, spark._jvm))
         self._conf = spark._jsparkSession.sessionState().newHadoopConf()
-        self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
+        self._path = self._jvm_class("org.apache.hadoop.fs.Path")
         self._hadoop = self._path(path).getFileSystem(self._conf)
 
     def exists(self, path: str) -> bool:
         return self._hadoop.exists(self._path(path))
 
-    def file_size(self, path: str) -> int | None:
-        """The bytes of a file; None for a folder."""
-        status = self._hadoop.getFileStatus(self._path(path))
-        return status.getLen() if status.isFile() else None
+    def size(self, path: str) -> int:
+        """The bytes of a file, or of all files under a folder."""
+        return self._hadoop.getContentSummary(self._path(path)).getLength()
 
     def names(self, folder: str) -> list[str]:
         """The sorted names in a folder, without those Spark hides; none if it doesn't exist."""
@@ -63,6 +70,21 @@ class FileSystem:
         finally:
             stream.close()
 
+    def first_line(self, path: str) -> bytes:
+        """A text file's first line that isn't empty, without line end and byte-order mark."""
+        lines = self._jvm_class("org.apache.hadoop.mapred.LineRecordReader")
+        whole = self._jvm_class("org.apache.hadoop.mapred.FileSplit")
+        try:
+            reader = lines(self._conf, whole(self._path(path), 0, 2**62, self._no_hosts), b"\n")
+            with closing(reader):
+                place, text = reader.createKey(), reader.createValue()
+                while reader.next(place, text):
+                    if line := bytes(text.copyBytes()).removesuffix(b"\r"):
+                        return line
+        except Py4JJavaError as error:
+            raise UnreadableFile(f"{path}: {error.java_exception.getMessage()}") from error
+        return b""
+
     def qualified(self, path: str) -> str:
         """The path with its scheme and host, as it must be given to code outside Spark."""
         return self._hadoop.makeQualified(self._path(path)).toUri().toASCIIString()
@@ -86,29 +108,46 @@ class FileSystem:
         if not self._hadoop.rename(self._path(source), new_path):
             raise OSError(f"could not rename {source} to {target}")
 
-    def copy(self, source: str, target: str) -> None:
-        """Write the content of one file to another, which may exist already."""
-        getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").copy(
-            self._hadoop, self._path(source), self._hadoop, self._path(target), False, self._conf
-        )
+    def replace(self, source: str, target: str) -> None:
+        """Rename a file to a name that may be taken. Readers see the old content or the new."""
+        option = self._jvm_class("org.apache.hadoop.fs.Options$Rename")
+        options = self._gateway.new_array(option, 1)
+        options[0] = option.OVERWRITE
+        contexts = self._jvm_class("org.apache.hadoop.fs.FileContext")
+        context = contexts.getFileContext(self._hadoop.getUri(), self._conf)
+        context.rename(self._path(source), self._path(target), options)
+
+    @cached_property
+    def _no_hosts(self) -> object:
+        return self._gateway.new_array(self._jvm_class("java.lang.String"), 0)
 
 
-class TemporaryFolder(FileSystem):
-    """A new folder with a random name under `parent`, removed at the latest when Spark ends.
+class NewFolder(FileSystem):
+    """A new folder with a random name under `parent`.
 
-    It is the only kind of path that the library itself ever removes.
+    The library itself removes nothing but such a folder, or what it has written into it.
     """
 
     def __init__(self, spark: SparkSession, parent: str, prefix: str):
         super().__init__(spark, parent)
-        self.path = f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex}"
+        self.name = f"{prefix}-{uuid.uuid4().hex}"
+        self.path = f"{parent.rstrip('/')}/{self.name}"
         self._made = self._path(self.path)
         self._hadoop.mkdirs(self._made)
-        self._hadoop.deleteOnExit(self._made)
 
-    def discard(self) -> None:
-        self._hadoop.delete(self._made, True)
-        self._hadoop.cancelDeleteOnExit(self._made)
+    def discard(self, name: str | None = None) -> None:
+        """Remove the folder, or one entry of it."""
+        self._hadoop.delete(self._path(self._made, name) if name else self._made, True)
+        if not name:
+            self._hadoop.cancelDeleteOnExit(self._made)
+
+
+class TemporaryFolder(NewFolder):
+    """A new folder that is removed at the latest when Spark ends."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        super().__init__(spark, parent, prefix)
+        self._hadoop.deleteOnExit(self._made)
 
     def __enter__(self) -> TemporaryFolder:
         return self

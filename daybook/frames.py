@@ -31,6 +31,11 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
+def n_tasks(spark: SparkSession) -> int:
+    """The number of tasks that a shuffle leads to."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def date_range(first: date, last: date) -> list[date]:
     """Every date from `first` to `last`, both included."""
     return [first + timedelta(days=n) for n in range((last - first).days + 1)]

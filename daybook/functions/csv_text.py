@@ -39,10 +39,6 @@ def ends_in_quotes(line: Column, starts_in_quotes: bool = False) -> Column:
     return F.when(line.contains('"'), text.rlike(_LEFT_OPEN)).otherwise(starts_in_quotes)
 
 
-def count_fields(record: Column) -> Column:
-    return F.regexp_count(F.concat(record, F.lit(",")), F.lit(_FIELD_AND_COMMA))
-
-
 def split_fields(record: Column) -> Column:
     """The fields of one record, without their quoting."""
     quoted = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD_AND_COMMA), 1)

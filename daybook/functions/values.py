@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -32,3 +34,16 @@ def parse_amount(text: Column) -> Column:
 def parse_id(value: Column) -> Column:
     """A whole number, else null."""
     return value.try_cast("bigint")
+
+
+def filled_as_json(names: Column, texts: Column, but: Sequence[str] = ()) -> Column:
+    """The texts that aren't missing, by name, in an order that keeps equal rows equal; or null."""
+
+    def entry(name: Column, place: Column) -> Column:
+        return F.struct(name.alias("name"), null_if_missing(F.get(texts, place)).alias("value"))
+
+    def is_wanted(own: Column) -> Column:
+        return ~own["name"].isin(*but) & own["value"].isNotNull()
+
+    filled = F.sort_array(F.filter(F.transform(names, entry), is_wanted))
+    return F.nullif(F.to_json(F.map_from_entries(filled)), F.lit("{}"))

@@ -7,9 +7,9 @@ from functools import lru_cache
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from daybook.datasets import CLICKSTREAM, INGEST_DATE, TRANSACTIONS, Dataset
+from daybook.datasets import CLICKSTREAM, COLUMNS_SENT, INGEST_DATE, TRANSACTIONS, Dataset
 from daybook.frames import once
-from daybook.functions.names import standardize_names
+from daybook.functions.names import is_working, standardize_names
 from daybook.functions.times import parse_time
 from daybook.functions.values import null_if_missing, parse_amount, parse_id
 
@@ -39,7 +39,9 @@ def read_values(rows: DataFrame, dataset: Dataset) -> DataFrame:
     """
     return rows.select(
         *(
-            _reading(name, dataset.types.get(name, kind)) if kind == "string" else name
+            _reading(name, dataset.types.get(name, kind))
+            if kind == "string" and not is_working(name)
+            else name
             for name, kind in rows.dtypes
         )
     )
@@ -51,6 +53,15 @@ def _reading(name: str, kind: str) -> Column:
     return _READERS[kind](F.col(name)).alias(name)
 
 
+def was_sent(rows: DataFrame, name: str) -> Column:
+    """Whether a row's delivery had the column; for `amount_in_usd`, both that it comes from."""
+    if name not in rows.columns or COLUMNS_SENT not in rows.columns:
+        return F.lit(name in rows.columns)
+    if name == "amount_in_usd":
+        return was_sent(rows, "amount") & was_sent(rows, "currency")
+    return F.array_contains(COLUMNS_SENT, name)
+
+
 def count_copies(rows: DataFrame) -> DataFrame:
     """Each distinct row once, with the number of its copies.
 
@@ -64,17 +75,11 @@ def distinct_clicks(clicks: DataFrame) -> DataFrame:
     return clicks.select(*CLICKSTREAM.columns).distinct()
 
 
-def current_transactions(transactions: DataFrame, **aggregates: Column) -> DataFrame:
-    """The newest version of every transaction id, plus any `aggregates` over all its versions."""
-    newest = (
-        transactions.where(F.isnotnull("transaction_id"))
-        .groupBy("transaction_id")
-        .agg(
-            F.max(F.struct(*VERSION_ORDER)).alias("newest"),
-            *(aggregate.alias(name) for name, aggregate in aggregates.items()),
-        )
-    )
-    return newest.select("*", "newest.*").select(*TRANSACTIONS.columns, INGEST_DATE, *aggregates)
+def current_transactions(transactions: DataFrame) -> DataFrame:
+    """The newest version of every transaction id."""
+    by_id = transactions.where(F.isnotnull("transaction_id")).groupBy("transaction_id")
+    newest = by_id.agg(F.max(F.struct(*VERSION_ORDER)).alias("newest"))
+    return newest.select("*", "newest.*").select(*TRANSACTIONS.columns, INGEST_DATE)
 
 
 def transaction_versions(transactions: DataFrame) -> DataFrame:

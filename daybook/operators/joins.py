@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from daybook.frames import frame_of
-from daybook.scratch import SLOT_BYTES, store
+from daybook.scratch import store
 
 BROADCAST_BYTES = 64 * 2**20
 # In a shuffled join, a key with more rows than this is spread over several tasks.
@@ -17,6 +17,7 @@ ROWS_PER_SALT = 1_000_000
 _SAMPLED_PER_SALT = 100
 # Any further key holds less than a ten-thousandth of the rows, and is joined without a salt.
 _HOT_KEYS = 10_000
+_SIEVE_WORDS = 2**22
 
 
 def is_small(n_bytes: int) -> bool:
@@ -72,16 +73,32 @@ def with_daily_facts(rows: DataFrame, facts: DataFrame, *keys: str) -> DataFrame
     return rows.join(F.broadcast(facts), list(keys), "left").select(*rows.columns, *added)
 
 
-def sieve(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], n_wanted: int) -> DataFrame:
-    """Thin out `rows` before a shuffle, keeping at least those whose keys occur in `wanted`.
+class Sieve:
+    """A Bloom filter of the keys of at most `n_wanted` rows, which thins out a table where it lies.
 
-    Only the hashes of the `n_wanted` rows are broadcast. If even they are too many, all rows stay.
+    Each key sets three bits of one word, and the words are broadcast. Their number is bounded, so
+    beyond some 30 million keys more and more other rows pass, but a wanted one always does.
     """
-    if not is_small(n_wanted * 2 * SLOT_BYTES):
-        return rows
-    key_hash = F.xxhash64(*keys)
-    hashes = F.broadcast(wanted.select(key_hash.alias("__hash")))
-    return rows.join(hashes, key_hash == F.col("__hash"), "left_semi")
+
+    def __init__(self, wanted: DataFrame, keys: Sequence[str], n_wanted: int):
+        key_hash = f"xxhash64({', '.join(f'`{key}`' for key in keys)})"
+        self._word = F.expr(f"pmod({key_hash}, {min(n_wanted // 2 + 1, _SIEVE_WORDS)})")
+        places = (f"int(shiftright({key_hash}, {shift}) & 63)" for shift in (40, 46, 52))
+        self._bits = F.expr(" | ".join(f"shiftleft(1L, {place})" for place in places))
+        words = wanted.groupBy(self._word.alias("__word")).agg(F.bit_or(self._bits).alias("__bits"))
+        self._words = F.broadcast(words)
+
+    def passed(self, rows: DataFrame) -> DataFrame:
+        """All rows with a wanted key, null included, and a few others."""
+        return self._join(rows, "left_semi")
+
+    def held_back(self, rows: DataFrame) -> DataFrame:
+        """Exactly the rows that don't pass."""
+        return self._join(rows, "left_anti")
+
+    def _join(self, rows: DataFrame, how: str) -> DataFrame:
+        all_set = F.col("__bits").bitwiseAND(self._bits) == self._bits
+        return rows.join(self._words, (self._word == F.col("__word")) & all_set, how)
 
 
 def with_group_total(rows: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:

@@ -1,7 +1,8 @@
 """Order-dependent operators that never sort a whole group in one task.
 
 A group is cut into slices along its order, for example spans of time. Window functions work inside
-the slices, and what must cross their borders travels in a table with a row or two per slice.
+the slices, and what must cross their borders travels in a table with a row or two per slice. A
+slice that a sample shows to be large is cut further, at the sampled rows.
 """
 
 from __future__ import annotations
@@ -11,11 +12,14 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from daybook.frames import union_all
-from daybook.scratch import store
+from daybook.frames import n_tasks, union_all
+from daybook.operators.joins import join_sized
+from daybook.scratch import Stored, store
 
 _SLICE = "__slice"
 _LINES_PER_SLICE = 100_000
+# A slice is large if it has half of a task's share of the sample.
+_SAMPLED_PER_TASK = 32
 
 
 def with_previous(
@@ -31,7 +35,8 @@ def with_previous(
     `slice_of_row` must not fall along `order`, and `value` must not be null.
     """
     in_slice = Window.partitionBy(*keys, _SLICE).orderBy(*order)
-    inner = rows.withColumn(_SLICE, slice_of_row).withColumns(
+    sliced = store(rows.withColumn(_SLICE, slice_of_row))
+    inner = _with_large_slices_cut(sliced, keys, F.struct(*order)).withColumns(
         {name: F.lag(value).over(in_slice), "__next": F.lead(value).over(in_slice)}
     )
     opens_slice = F.isnull(name)
@@ -74,7 +79,9 @@ def as_of_join(
             "__is_probe": F.lit(True),
         }
     )
-    timeline = union_all([asks, marks])
+    # Probes at one position may be parted in any way, as long as they follow its event.
+    order = F.struct("__position", "__is_probe", F.xxhash64(*probes.columns))
+    timeline = _with_large_slices_cut(store(union_all([asks, marks])), keys, order)
 
     earlier_slices = (
         Window.partitionBy(*keys).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
@@ -143,3 +150,25 @@ def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name
     return placed.join(shifts, [*keys, _SLICE]).select(
         *rows.columns, (F.col("__place") + F.col("__shift")).alias(name)
     )
+
+
+def _with_large_slices_cut(sliced: Stored, keys: Sequence[str], order: Column) -> DataFrame:
+    """The rows with their slices refined along `order`, so that none is much of a task's work."""
+    n_sampled = _SAMPLED_PER_TASK * n_tasks(sliced.rows.sparkSession)
+    rows = sliced.rows.withColumn("__where", F.xxhash64(*keys, _SLICE))
+    large = store(
+        rows.sample(n_sampled / max(sliced.n_rows, n_sampled), seed=1)
+        .groupBy("__where")
+        .agg(F.sort_array(F.collect_list(order)).alias("__cuts"))
+        .where(F.size("__cuts") >= _SAMPLED_PER_TASK / 2)
+    )
+    if not large.n_rows:
+        return sliced.rows
+
+    def bisect(passed: Column, step: Column) -> Column:
+        return F.when(F.get("__cuts", passed + step - 1) <= order, passed + step).otherwise(passed)
+
+    steps = F.lit([2**n for n in range(n_sampled.bit_length(), -1, -1)])
+    finer = F.struct(_SLICE, F.when(F.isnotnull("__cuts"), F.aggregate(steps, F.lit(0), bisect)))
+    marked = join_sized(rows, large.rows, ["__where"], "left", large.n_bytes)
+    return marked.withColumn(_SLICE, finer).select(*sliced.rows.columns)

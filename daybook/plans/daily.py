@@ -2,32 +2,40 @@
 
 from __future__ import annotations
 
-import itertools
 import logging
-from collections.abc import Collection
+from collections import Counter
+from collections.abc import Collection, Iterator, Mapping
 from datetime import UTC, date, datetime
 from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import functions as F
 
-from daybook.datasets import CLICKSTREAM, DATASETS, INGEST_DATE, TRANSACTIONS, Dataset
-from daybook.frames import date_range, frame_of, side_by_side
+from daybook.datasets import DATASETS, INGEST_DATE, TRANSACTIONS, Dataset
+from daybook.filesystem import UnreadableFile
+from daybook.frames import date_range, dates_in, frame_of, side_by_side
 from daybook.operators.cleaning import read_values
-from daybook.plans.loads import MISSING_INPUT, VALIDATION, LoadResult, load, record, task_name
+from daybook.plans.loads import (
+    MISSING_INPUT,
+    VALIDATION,
+    LoadResult,
+    in_one_pass,
+    load,
+    record,
+    task_name,
+)
 from daybook.quality.validation import Rules
 from daybook.rates.book import RateBook
 from daybook.sinks.logs import FAIL, Alert
 from daybook.sinks.warehouse import Warehouse
-from daybook.sources.deliveries import Inbox, is_overlong
+from daybook.sources.deliveries import Inbox, is_unfit
 
 log = logging.getLogger(__name__)
 
 FETCH_TASK, FINAL_TASK = "fetch_currency_api", "finalize"
 NO_RATES = "no rates"
 SUCCEEDED, FAILED, UPSTREAM_FAILED = "success", "failed", "upstream_failed"
-
-_REJECTIONS_LOGGED = 1000
+BYTES_PER_STEP = 64 * 2**30
 
 
 class SequentialRun(NamedTuple):
@@ -54,12 +62,12 @@ def due_dates(inbox: Inbox) -> list[date]:
 
 
 def quarantine_responses(warehouse: Warehouse, rates: RateBook) -> None:
-    """Keep every rejected response with its body and its reason, and log the latest ones."""
+    """Keep every rejected response with its body and its reason, and log each."""
     rejected = rates.rejected().withColumn("fetch_month", F.trunc("fetch_date", "month"))
-    latest = rejected.orderBy(F.desc("response_id")).take(_REJECTIONS_LOGGED)
-    for row in reversed(latest):
+    n_rejected = 0
+    for n_rejected, row in enumerate(rejected.toLocalIterator(), 1):
         log.warning("rates of %s rejected (%s): %r", row.fetch_date, row.reason, row.body)
-    if latest:
+    if n_rejected:
         warehouse.rejected_responses.insert_missing(rejected, ["fetch_date", "response_id"])
 
 
@@ -84,7 +92,7 @@ def run_in_sequence(
     rates, ready, stopped = _take_rates(warehouse, rates, run_dates)
     results = [
         result
-        for dataset in DATASETS.values()
+        for dataset in warehouse.datasets.values()
         for result in _load_dates(warehouse, inbox, dataset, rates, ready)
     ]
     return SequentialRun(results, stopped)
@@ -96,22 +104,24 @@ def run_with_gate(
     rates: RateBook,
     run_dates: Collection[date],
     rules: Rules = Rules(),
+    done: Collection[LoadResult] = (),
 ) -> list[TaskState]:
     """Archive the rates, run both loads side by side, and mark the dates on which all went well.
 
     Transactions are published only if they pass `rules`. Every failed task raises one alert, and
-    withdraws the marker that an earlier run of its date may have left.
+    withdraws the marker that an earlier run of its date may have left. Loads in `done` are skipped.
     """
     rates, ready, stopped = _take_rates(warehouse, rates, run_dates)
     warehouse.alert_log.append([Alert(day, FETCH_TASK, NO_RATES) for day in stopped])
 
     def process(dataset: Dataset) -> dict[date, LoadResult]:
-        own_rules = rules if dataset is TRANSACTIONS else None
-        results = _load_apart(warehouse, inbox, dataset, rates, ready, own_rules)
-        return {result.run_date: result for result in results}
+        earlier = {result.run_date: result for result in done if result.dataset == dataset.name}
+        days = [day for day in ready if day not in earlier]
+        results = _load_apart(warehouse, inbox, dataset, rates, days, rules)
+        return earlier | {result.run_date: result for result in results}
 
     spark = warehouse.spark
-    results = side_by_side(spark, *(partial(process, dataset) for dataset in DATASETS.values()))
+    results = side_by_side(spark, *(partial(process, own) for own in warehouse.datasets.values()))
     loads = dict(zip(DATASETS, results, strict=True))
     states = [state for day in sorted(run_dates) for state in _states(day, day in ready, loads)]
     now = datetime.now(UTC)
@@ -122,13 +132,37 @@ def run_with_gate(
     return states
 
 
+def resume_with_gate(
+    warehouse: Warehouse,
+    inbox: Inbox,
+    rates: RateBook,
+    rules: Rules = Rules(),
+    bytes_per_step: int = BYTES_PER_STEP,
+) -> list[TaskState]:
+    """Run the gated day again for every delivered date that has no completion marker.
+
+    Loads that the run log shows as done aren't repeated. A refused delivery is validated again, and
+    so stays refused until it is repaired.
+    """
+    completed, sizes = dates_in(warehouse.completions.read(), "run_date"), Counter()
+    for dataset in warehouse.datasets.values():
+        sizes.update(inbox.sizes(dataset))
+    pending = {day: sizes[day] for day in sorted(sizes.keys() - completed)}
+    done = _finished_loads(warehouse)
+    return [
+        state
+        for days in _steps(pending, bytes_per_step)
+        for state in run_with_gate(warehouse, inbox, rates, days, rules, done)
+    ]
+
+
 def find_failures(
     inbox: Inbox, rates: RateBook, run_dates: Collection[date], rules: Rules = Rules()
 ) -> list[Alert]:
     """The alerts that `run_with_gate` raises on these inputs, found without loading anything."""
     fetched = set(rates.snapshot_dates())
     converted = rates.convert(read_values(inbox.delivered(TRANSACTIONS, run_dates), TRANSACTIONS))
-    is_faulty = rules.any_breach(converted) | is_overlong(converted)
+    is_faulty = rules.any_breach(converted) | is_unfit(converted)
     faulty = dict(converted.groupBy(INGEST_DATE).agg(F.bool_or(is_faulty)).collect())
     alerts = []
     for day in sorted(run_dates):
@@ -141,23 +175,48 @@ def find_failures(
 
 
 def load_pending(
-    warehouse: Warehouse, inbox: Inbox, rates: RateBook, dates_per_step: int = 92
+    warehouse: Warehouse,
+    inbox: Inbox,
+    rates: RateBook,
+    rules: Rules | None = Rules(),
+    bytes_per_step: int = BYTES_PER_STEP,
 ) -> list[LoadResult]:
     """Load every delivery that the run log doesn't show as loaded; call it again after a stop.
 
+    Transactions must pass `rules`, so a refused delivery stays refused until it is repaired. Whole
+    days are loaded in steps of up to `bytes_per_step`, which bounds what a stop can cost.
+
     The log row is written last and is the only record of progress. A delivery that was cut off
     before it is therefore loaded again, which replaces whatever it had left in its folder.
     """
-    finished = warehouse.run_log.read().where(F.col("validation_status") != FAIL)
-    done = set(map(tuple, finished.select("dataset", "run_date").distinct().collect()))
+    done = {(result.dataset, result.run_date) for result in _finished_loads(warehouse)}
     results = []
-    for dataset in DATASETS.values():
-        pending = [day for day in inbox.dates(dataset) if (dataset.name, day) not in done]
-        for days in itertools.batched(pending, dates_per_step):
-            results += _load_dates(warehouse, inbox, dataset, rates, days)
+    for dataset in warehouse.datasets.values():
+        sizes = {d: n for d, n in inbox.sizes(dataset).items() if (dataset.name, d) not in done}
+        for days in _steps(sizes, bytes_per_step):
+            results += _load_dates(warehouse, inbox, dataset, rates, days, rules)
     return results
 
 
+def _finished_loads(warehouse: Warehouse) -> list[LoadResult]:
+    """The deliveries whose last load, by the run log, published them."""
+    outcome = F.max_by(F.struct("rows_in", "rows_out", "validation_status"), "logged_at")
+    last = warehouse.run_log.read().groupBy("dataset", "run_date").agg(outcome).collect()
+    return [LoadResult(name, day, *own) for name, day, own in last if day and own[-1] != FAIL]
+
+
+def _steps(sizes: Mapping[date, int], bytes_per_step: int) -> Iterator[list[date]]:
+    days, n_bytes = [], 0
+    for day, size in sizes.items():
+        if days and n_bytes + size > bytes_per_step:
+            yield days
+            days, n_bytes = [], 0
+        days.append(day)
+        n_bytes += size
+    if days:
+        yield days
+
+
 def _take_rates(
     warehouse: Warehouse, rates: RateBook, run_dates: Collection[date]
 ) -> tuple[RateBook, list[date], list[date]]:
@@ -178,9 +237,10 @@ def _load_dates(
     days: Collection[date],
     rules: Rules | None = None,
 ) -> list[LoadResult]:
-    """Load a dataset's days. Unless it is validated, an absent delivery is just skipped."""
-    own_rates = None if dataset is CLICKSTREAM else rates
-    results = load(warehouse, dataset, inbox.delivered(dataset, days), own_rates, rules, days)
+    """Load a dataset's days. Rates and rules are for transactions, which must then be there."""
+    rates, rules = (rates, rules) if dataset.name == TRANSACTIONS.name else (None, None)
+    job = partial(load, warehouse, dataset, rates=rates, rules=rules, expected=days)
+    results = in_one_pass(job, partial(inbox.delivered, dataset, days))
     return [result for result in results if rules or result.failure != MISSING_INPUT]
 
 
@@ -192,7 +252,7 @@ def _load_apart(
     days: list[date],
     rules: Rules | None,
 ) -> list[LoadResult]:
-    """Load the days together. On an error, halve them until only the days at fault fail."""
+    """Load the days together. If a file is unreadable, halve them until only its day fails."""
     if not days:
         return []
     try:
@@ -200,10 +260,9 @@ def _load_apart(
     except Exception as error:
         log.exception("loading %s from %s to %s failed", dataset.name, days[0], days[-1])
         failure = f"{type(error).__name__}: {error}".splitlines()[0]
-    if len(days) == 1:
-        results = [LoadResult(dataset.name, days[0], 0, 0, FAIL, failure)]
-        record(warehouse, results)
-        return results
+        is_one_file = isinstance(error, UnreadableFile) or "[FAILED_READ_FILE" in str(error)
+    if len(days) == 1 or not is_one_file:
+        return record(warehouse, [LoadResult(dataset.name, d, 0, 0, FAIL, failure) for d in days])
     return [
         result
         for half in (days[: len(days) // 2], days[len(days) // 2 :])

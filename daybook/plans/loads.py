@@ -8,30 +8,43 @@ didn't finish.
 from __future__ import annotations
 
 import logging
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from datetime import UTC, date, datetime
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from daybook.datasets import INGEST_DATE, TRANSACTIONS, Dataset
+from daybook.datasets import Dataset
 from daybook.frames import cached, side_by_side
-from daybook.functions.csv_text import split_fields
+from daybook.functions.names import is_working
 from daybook.operators.cleaning import COPIES, count_copies, read_values
 from daybook.quality import validation
-from daybook.quality.tallies import tally_deliveries
+from daybook.quality.tallies import in_words, tally_deliveries
 from daybook.quality.validation import Rules
 from daybook.rates.book import RateBook
 from daybook.sinks.logs import FAIL, PASS, SUCCESS, Alert, LogEntry
 from daybook.sinks.warehouse import Warehouse
-from daybook.sources.deliveries import OVERLONG, is_overlong
+from daybook.sources.deliveries import (
+    BAD_ID,
+    OVERLONG,
+    UNFIT,
+    IrregularFiles,
+    confirmed,
+    is_unfit,
+    unfit_records,
+)
 
 log = logging.getLogger(__name__)
 
 MISSING_INPUT, VALIDATION = "missing input", "validation"
+WITHOUT_RATE = "currency_without_rate"
 
 _UNLISTED = "__unlisted"
+_UNFIT_REASONS = {
+    OVERLONG: "more fields than their header",
+    BAD_ID: "an id that isn't a whole number",
+}
 
 
 @dataclass(frozen=True)
@@ -74,10 +87,13 @@ def load(
     fails, or is `expected` and absent, whatever is stored for its day stays and an alert is raised.
     Without rules, an absent delivery shows only in a warning and in the results.
     """
-    with cached(_clean(delivered, dataset, rates)) as cleaned:
-        tallies = _tally(cleaned, rules)
+    with cached(_clean(delivered, dataset, rates)) as kept:
+        cleaned = confirmed(kept)
+        tallies = _tally(warehouse, dataset, cleaned, rules)
         results = [_judge(dataset, day, tally, rules) for day, tally in tallies.items()]
-        _quarantine_overlong(warehouse, dataset, cleaned, tallies)
+        if tallies:
+            warehouse.admit(dataset)
+        _quarantine_unfit(warehouse, dataset, cleaned, tallies)
         rows = _records(cleaned)
         if rules:
             rows = rows.withColumn("validation_status", F.lit(validation.PASSED))
@@ -95,7 +111,7 @@ def load_validated(
     expected: Collection[date] = (),
 ) -> list[LoadResult]:
     """Load the transactions that pass, then raise `DeliveriesRefused` if any delivery didn't."""
-    results = load(warehouse, TRANSACTIONS, delivered, rates, rules, expected)
+    results = load(warehouse, warehouse.transactions, delivered, rates, rules, expected)
     if any(result.failure for result in results):
         raise DeliveriesRefused(results)
     return results
@@ -111,11 +127,14 @@ def load_good_rows(
 ) -> list[LoadResult]:
     """Publish the rows that pass and quarantine the others with their reasons, refusing no day."""
     is_bad = F.isnotnull("reasons")
-    with cached(validation.with_reasons(_clean(delivered, dataset, rates), rules)) as cleaned:
-        tallies = _tally(cleaned, n_bad=F.count_if(is_bad & ~is_overlong(cleaned)))
+    with cached(validation.with_reasons(_clean(delivered, dataset, rates), rules)) as kept:
+        cleaned = confirmed(kept)
+        tallies = _tally(warehouse, dataset, cleaned, n_bad=F.count_if(is_bad & ~is_unfit(cleaned)))
         n_bad = {day: tally["n_bad"] for day, tally in tallies.items()}
         n_good = {day: tally["rows_out"] - tally["n_bad"] for day, tally in tallies.items()}
-        _quarantine_overlong(warehouse, dataset, cleaned, tallies)
+        if tallies:
+            warehouse.admit(dataset)
+        _quarantine_unfit(warehouse, dataset, cleaned, tallies)
         bad, good = _records(cleaned).where(is_bad), _records(cleaned).where(~is_bad)
         side_by_side(
             warehouse.spark,
@@ -129,6 +148,17 @@ def load_good_rows(
     return record(warehouse, results + _absent(dataset, set(expected) - tallies.keys()))
 
 
+def in_one_pass(
+    job: Callable[[DataFrame], list[LoadResult]], read: Callable[..., DataFrame]
+) -> list[LoadResult]:
+    """Run a load on files that are `read` on trust, and again on a careful read if need be."""
+    try:
+        return job(read(on_trust=True))
+    except IrregularFiles:
+        log.info("some records span lines or repeat a header; the files are read again")
+        return job(read(on_trust=False))
+
+
 def record(warehouse: Warehouse, results: Sequence[LoadResult]) -> list[LoadResult]:
     """Append a run-log row for every result and an alert for every failure, in order of date."""
     results = sorted(results, key=lambda result: result.run_date)
@@ -149,34 +179,40 @@ def _clean(delivered: DataFrame, dataset: Dataset, rates: RateBook | None) -> Da
 
 
 def _records(cleaned: DataFrame) -> DataFrame:
-    """The cleaned rows without overlong records and without working columns."""
-    return cleaned.where(~is_overlong(cleaned)).drop(OVERLONG, COPIES, _UNLISTED)
+    """The cleaned rows without unfit records and without working columns."""
+    return cleaned.where(~is_unfit(cleaned)).drop(*filter(is_working, cleaned.columns))
 
 
-def _tally(cleaned: DataFrame, rules: Rules | None = None, **more: Column) -> dict[date, Row]:
+def _tally(
+    warehouse: Warehouse,
+    dataset: Dataset,
+    cleaned: DataFrame,
+    rules: Rules | None = None,
+    **more: Column,
+) -> dict[date, Row]:
     """Each delivery's rows, breaches of `rules` and `more` counts. Warns of absent rates."""
     counts = {
         "rows_in": F.sum(COPIES),
-        "rows_out": F.count_if(~is_overlong(cleaned)),
-        "n_overlong": F.count_if(is_overlong(cleaned)),
+        "rows_out": F.count_if(~is_unfit(cleaned)),
+        **{reason: F.count_if(is_unfit(cleaned, reason)) for reason in _UNFIT_REASONS},
         **more,
     }
-    values = {_UNLISTED: F.col(_UNLISTED)} if _UNLISTED in cleaned.columns else {}
+    findings = {WITHOUT_RATE: F.col(_UNLISTED)} if _UNLISTED in cleaned.columns else {}
     if rules:
         counts |= rules.counts(cleaned)
-        values |= rules.offenders(cleaned)
-    tallies = tally_deliveries(cleaned, counts, values)
+        findings |= rules.offenders(cleaned)
+    table = warehouse.findings(dataset.name)
+    tallies = tally_deliveries(cleaned, counts, findings, table)
     for day, tally in tallies.items():
-        if _UNLISTED in values and tally[_UNLISTED]:
-            log.warning("no rates on %s for %s", day, tally[_UNLISTED])
+        for name in (name for name in findings if tally[name].n):
+            log.warning("%s on %s: %s, listed in %s", name, day, in_words(tally[name]), table.path)
     return tallies
 
 
 def _judge(dataset: Dataset, day: date, tally: Row, rules: Rules | None) -> LoadResult:
     rows_in, rows_out = tally["rows_in"], tally["rows_out"]
     issues = validation.issues(tally) if rules else []
-    if tally["n_overlong"]:
-        issues.append(f"{tally['n_overlong']} record(s) with more fields than their header")
+    issues += [f"{tally[n]} record(s) with {_UNFIT_REASONS[n]}" for n in _UNFIT_REASONS if tally[n]]
     if issues:
         log.warning("%s of %s: %s", dataset.name, day, "; ".join(issues))
     if rules and issues:
@@ -192,16 +228,9 @@ def _absent(dataset: Dataset, days: Collection[date]) -> list[LoadResult]:
     return [LoadResult(dataset.name, day, 0, 0, FAIL, MISSING_INPUT) for day in days]
 
 
-def _quarantine_overlong(
+def _quarantine_unfit(
     warehouse: Warehouse, dataset: Dataset, cleaned: DataFrame, tallies: dict[date, Row]
 ) -> None:
-    if OVERLONG in cleaned.columns:
-        records = cleaned.where(F.isnotnull(OVERLONG)).select(
-            f"{OVERLONG}.file",
-            f"{OVERLONG}.record_no",
-            split_fields(F.col(f"{OVERLONG}.text")).alias("fields"),
-            F.col(COPIES).alias("n_copies"),
-            INGEST_DATE,
-        )
-        counts = {day: tally["n_overlong"] for day, tally in tallies.items()}
-        warehouse.overlong_records(dataset.name).replace_counted_days(records, counts)
+    if UNFIT in cleaned.columns:
+        counts = {day: sum(tally[n] for n in _UNFIT_REASONS) for day, tally in tallies.items()}
+        warehouse.unfit_records(dataset.name).replace_counted_days(unfit_records(cleaned), counts)

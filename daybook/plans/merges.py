@@ -1,83 +1,78 @@
-"""Tables that deliveries are merged into. A merge can be repeated without changing anything."""
+"""Tables that deliveries are merged into. A merge can be repeated without changing anything.
+
+Every record is stored, collapses as a repeat or an older version, or goes to a quarantine. The
+filled fields of a sender's extra columns are kept as JSON in `other_fields`.
+"""
 
 from __future__ import annotations
 
 import itertools
+import logging
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daybook.datasets import CLICKSTREAM, INGEST_DATE, TRANSACTIONS, Dataset
+from daybook.datasets import INGEST_DATE, OTHER_FIELDS, Dataset
 from daybook.frames import side_by_side
 from daybook.functions.times import utc_date
-from daybook.functions.values import parse_id
-from daybook.operators.cleaning import VERSION_ORDER, current_transactions, read_values
+from daybook.operators.cleaning import VERSION_ORDER, read_values
 from daybook.rates.book import RateBook
+from daybook.sinks.versioned_table import KeyedTable
 from daybook.sinks.warehouse import Warehouse
-from daybook.sources.deliveries import Inbox, declared_fields
+from daybook.sources.deliveries import UNFIT, Inbox, declared_fields, unfit_records
 
-# Runs of neighbouring ids share a part, so that a day of rising ids rewrites few parts, while
-# scattered ids still fill no more than a fixed number of them.
-IDS_PER_RUN = 2**24
-PARTS = 1024
+log = logging.getLogger(__name__)
 
 
 class CurrentTransactions:
     """The newest version of every transaction; with `rates`, also its value in USD."""
 
     def __init__(self, warehouse: Warehouse, rates: RateBook | None = None):
-        self._rates = rates
-        run = F.call_function("div", F.col("transaction_id"), F.lit(IDS_PER_RUN))
-        self.table = warehouse.versioned_table(
-            "merged/transactions",
-            f"{TRANSACTIONS.schema}, amount_in_usd double, {INGEST_DATE} date,"
-            " first_ingest_date date",
-            part=F.pmod(run, F.lit(PARTS)),
+        self._warehouse, self._dataset, self._rates = warehouse, warehouse.transactions, rates
+        self.table = KeyedTable(
+            warehouse.spark,
+            warehouse.path("merged/transactions"),
+            f"{self._dataset.schema}, amount_in_usd double, {INGEST_DATE} date,"
+            f" first_ingest_date date, {OTHER_FIELDS} string",
+            key="transaction_id",
+            order=VERSION_ORDER,
+            least=["first_ingest_date"],
         )
         self.without_id = warehouse.table(
-            "quarantine/transactions_without_id", f"{TRANSACTIONS.schema}, {INGEST_DATE} date"
+            "quarantine/transactions_without_id",
+            f"{self._dataset.schema}, {OTHER_FIELDS} string, {INGEST_DATE} date",
         )
 
     def merge(self, delivered: DataFrame) -> None:
         """Insert new ids, update those with a newer row, and set rows without an id aside."""
-        rows = declared_fields(delivered, TRANSACTIONS)
-        rows = rows.withColumn("transaction_id", parse_id(F.col("transaction_id")))
-        has_id = F.isnotnull("transaction_id")
+        self._warehouse.admit(self._dataset)
+        rows = read_values(declared_fields(delivered, self._dataset), self._dataset)
+        has_id, columns = F.isnotnull("transaction_id"), [*self._dataset.columns, OTHER_FIELDS]
         side_by_side(
             delivered.sparkSession,
             lambda: self._upsert(rows.where(has_id)),
-            lambda: self._set_aside(rows.where(~has_id)),
+            lambda: self.without_id.insert_missing(rows.where(~has_id), columns),
+            lambda: _quarantine_unfit(self._warehouse, self._dataset, delivered),
         )
 
-    def _set_aside(self, delivered: DataFrame) -> None:
-        self.without_id.insert_missing(read_values(delivered, TRANSACTIONS), TRANSACTIONS.columns)
-
-    def _upsert(self, delivered: DataFrame) -> None:
-        parts = self.table.parts_of(delivered)
-        if not parts:
-            return
-        rows = read_values(delivered, TRANSACTIONS)
-        arrived = self._rates.convert(rows) if self._rates else rows
-        versions = self.table.read(parts).unionByName(
-            arrived.withColumn("first_ingest_date", F.col(INGEST_DATE)), allowMissingColumns=True
-        )
-        merged = current_transactions(
-            versions,
-            amount_in_usd=F.max_by("amount_in_usd", F.struct(*VERSION_ORDER)),
-            first_ingest_date=F.min("first_ingest_date"),
-        )
-        self.table.commit(merged, replacing=parts)
+    def _upsert(self, rows: DataFrame) -> None:
+        if self._rates:
+            rows = self._rates.latest().convert(rows)
+        else:
+            rows = rows.withColumn("amount_in_usd", F.lit(None).cast("double"))
+        self.table.upsert(rows.withColumn("first_ingest_date", F.col(INGEST_DATE)))
 
 
 class ClickHistory:
     """Every click once, in the folder of the day on which it happened."""
 
     def __init__(self, warehouse: Warehouse, name: str = "merged/clicks"):
-        schema = f"{CLICKSTREAM.schema}, first_ingest_date date, batch_id bigint, click_date date"
-        self.table = warehouse.table(name, schema, "click_date")
+        self._warehouse, self._dataset = warehouse, warehouse.clickstream
+        added = f"{OTHER_FIELDS} string, first_ingest_date date, batch_id bigint, click_date date"
+        self.table = warehouse.table(name, f"{self._dataset.schema}, {added}", "click_date")
 
     def merge(self, delivered: DataFrame, batch_id: int | None = None) -> dict[date | None, int]:
         """Add the clicks that are new, stamped with `batch_id`; count all delivered ones by day.
@@ -85,19 +80,33 @@ class ClickHistory:
         Only the folders of those days are read, and only those that gain clicks get new files. A
         stored click keeps its `first_ingest_date`, so deliveries should come oldest first.
         """
-        clicks = read_values(declared_fields(delivered, CLICKSTREAM), CLICKSTREAM).select(
-            *CLICKSTREAM.columns,
+        self._warehouse.admit(self._dataset)
+        _quarantine_unfit(self._warehouse, self._dataset, delivered)
+        columns = [*self._dataset.columns, OTHER_FIELDS]
+        clicks = read_values(declared_fields(delivered, self._dataset), self._dataset).select(
+            *columns,
             F.col(INGEST_DATE).alias("first_ingest_date"),
             F.lit(batch_id).cast("bigint").alias("batch_id"),
             utc_date(F.col("click_time")).alias("click_date"),
         )
-        return self.table.insert_missing(clicks, CLICKSTREAM.columns)
+        return self.table.insert_missing(clicks, columns)
 
 
 def merge_in_steps(
     merge: Callable[[DataFrame], object], inbox: Inbox, dataset: Dataset, n_steps: int
 ) -> None:
     """Merge all deliveries of an inbox, oldest first, in up to `n_steps` groups of whole dates."""
-    days = inbox.dates(dataset)
-    for group in itertools.batched(days, max(math.ceil(len(days) / n_steps), 1)):
-        merge(inbox.delivered(dataset, group))
+    for days in in_steps(inbox.dates(dataset), n_steps):
+        merge(inbox.delivered(dataset, days))
+
+
+def in_steps(days: Sequence[date], n_steps: int) -> Iterator[tuple[date, ...]]:
+    return itertools.batched(days, max(math.ceil(len(days) / n_steps), 1))
+
+
+def _quarantine_unfit(warehouse: Warehouse, dataset: Dataset, delivered: DataFrame) -> None:
+    if UNFIT in delivered.columns:
+        table = warehouse.unfit_records(f"merged_{dataset.name}")
+        counts = table.insert_missing(unfit_records(delivered), ["file", "record_no", "fields"])
+        for day, count in sorted(counts.items()):
+            log.warning("%s of %s: %d unfit record(s) in %s", dataset.name, day, count, table.path)

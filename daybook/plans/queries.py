@@ -12,13 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybook.analytics.revenue import spending_by_user
-from daybook.datasets import CLICKSTREAM, DATASETS, INGEST_DATE, TRANSACTIONS, Dataset
-from daybook.frames import date_range, frame_of, on_dates, side_by_side, union_all
+from daybook.datasets import CLICKSTREAM, DATASETS, INGEST_DATE, OTHER_FIELDS, TRANSACTIONS, Dataset
+from daybook.frames import date_range, dates_in, frame_of, on_dates, side_by_side, union_all
 from daybook.functions.times import utc_midnight
 from daybook.operators.cleaning import transaction_versions
 from daybook.plans import daily, uploads
 from daybook.plans.loads import load, load_good_rows
-from daybook.plans.merges import ClickHistory, CurrentTransactions, merge_in_steps
+from daybook.plans.merges import ClickHistory, CurrentTransactions, in_steps, merge_in_steps
+from daybook.plans.upload_merges import UploadedTransactions
 from daybook.quality.deliveries import load_counts
 from daybook.quality.time_formats import with_guessed_times
 from daybook.quality.validation import Rules
@@ -76,7 +77,7 @@ def transactions_rerun_replace(
     tables, warehouse = RawTables(spark, folder), Warehouse(spark, output)
     rates = tables.rates()
     for name in ("transactions_raw", "transactions_resent"):
-        load(warehouse, TRANSACTIONS, tables.read_for_parsing(name), rates)
+        load(warehouse, TRANSACTIONS, tables.read(name), rates)
     return warehouse.loaded(TRANSACTIONS).read()
 
 
@@ -86,7 +87,7 @@ def failed_days_backfill(spark: SparkSession, folder: str, output: str | None =
     rates = tables.rates()
     first, resent = (
         {r.run_date: r.status for r in load(warehouse, TRANSACTIONS, rows, rates, Rules())}
-        for rows in map(tables.read_for_parsing, ("transactions_raw", "transactions_resent"))
+        for rows in map(tables.read, ("transactions_raw", "transactions_resent"))
     )
     attempts = frame_of(
         spark,
@@ -147,6 +148,28 @@ def transactions_files_load(
     return warehouse.loaded(uploads.UPLOADED_TRANSACTIONS).read()
 
 
+def uploads_validation_gate(
+    spark: SparkSession, folder: str, output: str | None = None
+) -> DataFrame:
+    """Validate each uploaded transaction file by its own columns, and load those that pass."""
+    tables, warehouse = RawTables(spark, folder), Warehouse(spark, output)
+    verdicts = uploads.load_passing_files(warehouse, tables.uploads(), tables.rates())
+    stored = warehouse.loaded(uploads.CHECKED_TRANSACTIONS).read().groupBy("file_id").count()
+    counted = verdicts.drop(INGEST_DATE, "rows_out").join(stored, "file_id", "left")
+    return counted.withColumn("rows_stored", F.zeroifnull("count")).drop("count")
+
+
+def uploads_merge_ledger(
+    spark: SparkSession, folder: str, output: str | None = None, n_steps: int = 3
+) -> DataFrame:
+    """Merge the uploaded transactions by their text ids, and tell what became of every record."""
+    files = RawTables(spark, folder).uploads()
+    merged = UploadedTransactions(Warehouse(spark, output))
+    for days in in_steps(dates_in(files, INGEST_DATE), n_steps):
+        merged.merge(files.where(on_dates(INGEST_DATE, days)))
+    return merged.ledger()
+
+
 def csv_ragged_records(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """List the uploaded records with too many or too few fields, and quarantine the former."""
     files = RawTables(spark, folder).uploads()
@@ -162,10 +185,12 @@ def input_guards(spark: SparkSession, folder: str, output: str | None = None) ->
 
 
 def run_log_append(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Import the old run log in one dialect, then append a row per clickstream delivery."""
+    """Import the old run log in one dialect, then append a row per new clickstream delivery."""
     tables, run_log = RawTables(spark, folder), Warehouse(spark, output).run_log
-    run_log.append_rows(typed_run_log(tables.read("run_log")))
-    counts = load_counts(tables.delivered(CLICKSTREAM), CLICKSTREAM)
+    logged = run_log.read().where(F.col("dataset") == CLICKSTREAM.name).dropna(subset="run_date")
+    is_new = ~on_dates(INGEST_DATE, dates_in(logged, "run_date"))
+    run_log.import_once(typed_run_log(tables.read("run_log")), "run_log")
+    counts = load_counts(tables.delivered(CLICKSTREAM).where(is_new), CLICKSTREAM)
     run_log.append_rows(
         counts.withColumns(
             {
@@ -182,9 +207,10 @@ def run_log_append(spark: SparkSession, folder: str, output: str | None = None)
 def failure_alerts_append(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Import the old alert log, append an alert for every failed task, and return the new ones."""
     tables, alert_log = RawTables(spark, folder), Warehouse(spark, output).alert_log
-    alert_log.append_lines(tables.read("alert_log"))
-    alert_log.append(daily.find_failures(tables, tables.rates(), daily.delivery_dates(tables)))
-    new_lines = alert_log.read().where(F.isnotnull("run_date"))
+    alert_log.import_once(tables.read("alert_log"), "alert_log")
+    alerts = daily.find_failures(tables, tables.rates(), daily.delivery_dates(tables))
+    segment = alert_log.append(alerts)
+    new_lines = alert_log.read().where(F.col("segment") == segment)
     return parse_alerts(new_lines, ["segment", "run_date"]).select("run_date", "task", "message")
 
 
@@ -209,8 +235,7 @@ def chunked_export(
 def processed_csv_export(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Write the cleaned clickstream as CSV, and return the text of every written record."""
     path = Warehouse(spark, output).path(f"csv/{CLICKSTREAM.name}")
-    exports.write_daily_csv(RawTables(spark, folder).cleaned(CLICKSTREAM), path)
-    return exports.read_csv_records(spark, path)
+    return exports.write_daily_csv(RawTables(spark, folder).cleaned(CLICKSTREAM), path).records()
 
 
 def transactions_csv_export(
@@ -218,9 +243,7 @@ def transactions_csv_export(
 ) -> DataFrame:
     """Write the cleaned transactions with their USD amounts as CSV, and read them back."""
     path = Warehouse(spark, output).path(f"csv/{TRANSACTIONS.name}")
-    converted = RawTables(spark, folder).converted_transactions()
-    exports.write_daily_csv(converted, path)
-    return exports.read_daily_csv(spark, path, converted.schema)
+    return exports.write_daily_csv(RawTables(spark, folder).converted_transactions(), path).read()
 
 
 def transactions_upsert(
@@ -230,7 +253,7 @@ def transactions_upsert(
     tables = RawTables(spark, folder)
     current = CurrentTransactions(Warehouse(spark, output), tables.rates())
     merge_in_steps(current.merge, tables, TRANSACTIONS, n_steps)
-    return current.table.read()
+    return current.table.read().drop(OTHER_FIELDS)
 
 
 def clickstream_incremental_merge(

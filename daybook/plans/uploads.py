@@ -6,17 +6,23 @@ import logging
 from dataclasses import replace
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daybook.datasets import CLICKSTREAM, DATASETS, INGEST_DATE, TRANSACTIONS
-from daybook.plans.loads import LoadResult, load
-from daybook.quality.tallies import tally_deliveries
+from daybook.frames import cached, side_by_side
+from daybook.functions.names import is_working
+from daybook.operators.cleaning import COPIES, count_copies, read_values
+from daybook.operators.joins import join_sized
+from daybook.plans.loads import MISSING_INPUT, VALIDATION, LoadResult, load, task_name
+from daybook.quality.tallies import in_words, tally_deliveries
 from daybook.quality.uploads import input_states, ragged_records
+from daybook.quality.validation import COUNT_NAMES, Rules
 from daybook.rates.book import RateBook
 from daybook.scratch import store
-from daybook.sinks.logs import FAIL, LogEntry
+from daybook.sinks.logs import FAIL, PASS, LogEntry
 from daybook.sinks.warehouse import Warehouse
+from daybook.sources.deliveries import OVERLONG, is_unfit, unfit_records
 from daybook.sources.uploads import file_label, read_uploads, with_header
 
 log = logging.getLogger(__name__)
@@ -29,6 +35,12 @@ UPLOADED = {
 }
 UPLOADED_CLICKSTREAM = UPLOADED[CLICKSTREAM.name]
 UPLOADED_TRANSACTIONS = UPLOADED[TRANSACTIONS.name]
+# The rows of files that were validated one by one.
+CHECKED_TRANSACTIONS = replace(
+    UPLOADED_TRANSACTIONS,
+    name="checked_transactions",
+    types={"file_id": "bigint", **UPLOADED_TRANSACTIONS.types},
+)
 
 
 def load_uploaded_clicks(warehouse: Warehouse, files: DataFrame) -> list[LoadResult]:
@@ -40,18 +52,38 @@ def load_uploaded_transactions(
     warehouse: Warehouse, files: DataFrame, rates: RateBook
 ) -> list[LoadResult]:
     """Load each date's transaction files as one delivery, converting what can be converted."""
-    convertible = F.array_contains("names", "amount") & F.array_contains("names", "currency")
-    skipped = tally_deliveries(
-        with_header(files.where(F.col("dataset") == TRANSACTIONS.name)),
-        {"n_files": F.count_if(~convertible)},
-        {"labels": F.when(~convertible, file_label())},
-    )
-    for day, n_files, labels in skipped.values():
-        if n_files:
-            log.warning("%d file(s) of %s lack an amount or a currency: %s", n_files, day, labels)
+    _warn_of_unconverted(warehouse, files)
     return load(warehouse, UPLOADED_TRANSACTIONS, read_uploads(files, TRANSACTIONS), rates)
 
 
+def load_passing_files(
+    warehouse: Warehouse, files: DataFrame, rates: RateBook, rules: Rules = Rules()
+) -> DataFrame:
+    """Validate each transaction file by the columns that it has, and publish those that pass.
+
+    A file fails if it has no record, an overlong one or a broken rule. The files of a date replace
+    that date. The result has each file's counts and `status`; a skipped rule's count is null.
+    """
+    dataset = CHECKED_TRANSACTIONS
+    _warn_of_unconverted(warehouse, files)
+    records = read_values(read_uploads(files, TRANSACTIONS, per_file=True), dataset)
+    with cached(rates.convert(count_copies(records))) as cleaned:
+        verdicts = store(_judge_files(files, cleaned, rules))
+        days = verdicts.rows.groupBy(INGEST_DATE).sum("rows_out", "n_overlong").collect()
+        passing = verdicts.rows.where(F.col("status") == PASS).select("file_id")
+        rows = cleaned.drop(*filter(is_working, cleaned.columns))
+        rows = join_sized(rows, passing, ["file_id"], "left_semi", verdicts.n_bytes)
+        warehouse.admit(dataset)
+        loaded, unfit = warehouse.loaded(dataset), warehouse.unfit_records(dataset.name)
+        side_by_side(
+            warehouse.spark,
+            lambda: loaded.replace_counted_days(rows, {day: n for day, n, _ in days}),
+            lambda: unfit.replace_counted_days(unfit_records(cleaned), {d: n for d, _, n in days}),
+        )
+    _record_files(warehouse, verdicts.rows.withColumn("run_date", F.col(INGEST_DATE)))
+    return verdicts.rows
+
+
 def quarantine_ragged(warehouse: Warehouse, files: DataFrame) -> DataFrame:
     """Keep the overlong records with all their fields, and return all ragged records."""
     ragged = store(ragged_records(files)).rows
@@ -59,10 +91,11 @@ def quarantine_ragged(warehouse: Warehouse, files: DataFrame) -> DataFrame:
         file_label().alias("file"),
         "record_no",
         "fields",
+        F.lit(OVERLONG).alias("reason"),
         F.lit(1).cast("bigint").alias("n_copies"),
         INGEST_DATE,
     )
-    warehouse.overlong_records("uploads").replace_days(overlong)
+    warehouse.unfit_records("uploads").replace_days(overlong)
     return ragged
 
 
@@ -77,3 +110,52 @@ def guard_inputs(warehouse: Warehouse, files: DataFrame) -> DataFrame:
         [LogEntry(UPLOADED[row.dataset].name, 0, 0, FAIL, now, row[INGEST_DATE]) for row in lacking]
     )
     return states
+
+
+def _transaction_headers(files: DataFrame) -> DataFrame:
+    return with_header(files.where(F.col("dataset") == TRANSACTIONS.name))
+
+
+def _has(name: str) -> Column:
+    return F.array_contains("names", name).eqNullSafe(True)
+
+
+def _warn_of_unconverted(warehouse: Warehouse, files: DataFrame) -> None:
+    table, finding = warehouse.findings("uploaded_files"), "unconverted_file"
+    skipped = F.when(F.isnotnull("names") & ~(_has("amount") & _has("currency")), file_label())
+    tallies = tally_deliveries(_transaction_headers(files), {}, {finding: skipped}, table)
+    for day, tally in tallies.items():
+        if tally[finding].n:
+            names = f"{in_words(tally[finding])}, listed in {table.path}"
+            log.warning("files of %s lack an amount or a currency: %s", day, names)
+
+
+def _judge_files(files: DataFrame, cleaned: DataFrame, rules: Rules) -> DataFrame:
+    fits, breaches = ~is_unfit(cleaned), rules.breaches(cleaned)
+    counts = cleaned.groupBy("file_id").agg(
+        F.sum(COPIES).alias("rows_in"),
+        F.count("*").alias("rows_out"),
+        F.count_if(~fits).alias("n_overlong"),
+        *(F.count_if(fits & breaches[rule]).alias(name) for rule, name in COUNT_NAMES.items()),
+    )
+    headers = _transaction_headers(files).select("file_id", INGEST_DATE, "names")
+    passes = (F.col("rows_in") > 0) & (F.greatest("n_overlong", *COUNT_NAMES.values()) == 0)
+    outcome = {
+        "status": F.when(passes, PASS).otherwise(FAIL),
+        "rows_out": F.when(passes, F.col("rows_out")).otherwise(0),
+        "n_non_positive": F.when(_has("amount"), F.col("n_non_positive")),
+        "n_invalid_currency": F.when(_has("currency"), F.col("n_invalid_currency")),
+    }
+    return headers.join(counts, "file_id", "left").fillna(0).withColumns(outcome).drop("names")
+
+
+def _record_files(warehouse: Warehouse, verdicts: DataFrame) -> None:
+    """Append an alert for every failing file and a run-log row for every file."""
+    name = CHECKED_TRANSACTIONS.name
+    cause = F.when(F.col("rows_in") > 0, VALIDATION).otherwise(MISSING_INPUT)
+    reason = F.format_string("%s, file %d", cause, "file_id")
+    alert = {"line_no": F.col("file_id"), "reason": reason}
+    failures = verdicts.where(F.col("status") == FAIL).withColumns(alert)
+    warehouse.alert_log.append_failures(task_name(name), failures)
+    entries = verdicts.withColumns({"dataset": F.lit(name), "logged_at": F.current_timestamp()})
+    warehouse.run_log.append_rows(entries.withColumnRenamed("status", "validation_status"))

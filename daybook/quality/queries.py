@@ -10,21 +10,30 @@ from pyspark.sql import functions as F
 from daybook.datasets import ACCEPTED_CURRENCIES, CLICKSTREAM, INGEST_DATE, TRANSACTIONS, Dataset
 from daybook.quality import deliveries, payments, profiles, runs, time_formats, uploads, validation
 from daybook.quality.validation import Rules
+from daybook.sinks.warehouse import Warehouse
 from daybook.sources.logs import parse_alerts, typed_run_log
 from daybook.sources.tables import RawTables, per_dataset
 
 
 def validation_report(
-    spark: SparkSession, folder: str, accepted: Sequence[str] = ACCEPTED_CURRENCIES
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    accepted: Sequence[str] = ACCEPTED_CURRENCIES,
 ) -> DataFrame:
     """The rows that break each rule in every delivery of transactions, and its verdict."""
-    return validation.report(RawTables(spark, folder).converted_transactions(), Rules(accepted))
+    converted = RawTables(spark, folder).converted_transactions()
+    findings = Warehouse(spark, output).findings("validation")
+    return validation.report(converted, findings, Rules(accepted))
 
 
-def lenient_validation_report(spark: SparkSession, folder: str) -> DataFrame:
+def lenient_validation_report(
+    spark: SparkSession, folder: str, output: str | None = None
+) -> DataFrame:
     """The same report if only key fields are required and any three-letter currency will do."""
     cleaned = RawTables(spark, folder).cleaned(TRANSACTIONS)
-    return validation.report(cleaned, validation.LENIENT_RULES)
+    findings = Warehouse(spark, output).findings("lenient_validation")
+    return validation.report(cleaned, findings, validation.LENIENT_RULES)
 
 
 def validation_status_stamp(spark: SparkSession, folder: str) -> DataFrame:
@@ -151,6 +160,11 @@ def csv_schema_profile(spark: SparkSession, folder: str) -> DataFrame:
     return uploads.schema_profile(RawTables(spark, folder).uploads())
 
 
+def file_exploration_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Each uploaded file's columns with their inferred types and nulls, and its repeated rows."""
+    return uploads.explore_uploads(RawTables(spark, folder).uploads())
+
+
 def reuploaded_files(spark: SparkSession, folder: str) -> DataFrame:
     """The uploaded files that repeat an earlier one byte for byte."""
     return uploads.repeated_files(RawTables(spark, folder).read("csv_files"))

@@ -1,4 +1,4 @@
-"""Counts per delivery, for verdicts, run logs and warnings."""
+"""Counts per delivery for verdicts and run logs, and the values that warnings are about."""
 
 from __future__ import annotations
 
@@ -9,30 +9,50 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from daybook.datasets import INGEST_DATE
-
-# A warning names at most this many values, and shortens long ones. The reports list all in full.
-VALUES_PER_WARNING = 100
-_VALUE_LENGTH = 80
+from daybook.frames import cached
+from daybook.sinks.day_table import DayTable
 
 
 def tally_deliveries(
-    rows: DataFrame, counts: Mapping[str, Column], values: Mapping[str, Column]
+    rows: DataFrame, counts: Mapping[str, Column], findings: Mapping[str, Column], table: DayTable
 ) -> dict[date, Row]:
-    """By date: the aggregates `counts`, and each of `values` as an ascending list for a warning.
+    """By date: the aggregates `counts`, and of each finding its `n` values, `first` and `last`.
 
-    The result has one short row per day. Grouping by the values first leaves the slow aggregate
-    that lists them only a few rows to look at.
+    That is one short row per day. All values replace their days in `table`, in ascending order.
     """
-
-    def listed(name: str) -> Column:
-        shown = F.left(name, F.lit(_VALUE_LENGTH))
-        some = F.call_function("approx_top_k", shown, F.lit(VALUES_PER_WARNING))
-        return F.sort_array(F.array_compact(some["item"])).alias(name)
-
-    tallies = (
-        rows.groupBy(INGEST_DATE, *(value.alias(name) for name, value in values.items()))
-        .agg(*(count.alias(name) for name, count in counts.items()))
-        .groupBy(INGEST_DATE)
-        .agg(*(F.sum(name).alias(name) for name in counts), *map(listed, values))
+    found = (value.alias(name) for name, value in findings.items())
+    groups = rows.groupBy(INGEST_DATE, *found).agg(
+        F.count("*").alias("__rows"), *(count.alias(name) for name, count in counts.items())
     )
+    if not findings:
+        return _by_day(groups)
+
+    def summary(name: str) -> Column:
+        ends = F.min(name).alias("first"), F.max(name).alias("last")
+        return F.struct(F.count_distinct(name).alias("n"), *ends).alias(name)
+
+    with cached(groups):
+        totals = (F.sum(name).alias(name) for name in counts)
+        tallies = _by_day(groups.groupBy(INGEST_DATE).agg(*totals, *map(summary, findings)))
+        filled = {day for day, tally in tallies.items() if any(tally[name].n for name in findings)}
+        table.empty_days(tallies.keys() - filled)
+        if filled:
+            listed = (
+                groups.unpivot([INGEST_DATE, "__rows"], list(findings), "finding", "value")
+                .where("value IS NOT NULL")
+                .groupBy(INGEST_DATE, "finding", "value")
+                .agg(F.sum("__rows").alias("n_rows"))
+            )
+            table.replace_placed_days(listed.orderBy(INGEST_DATE, "finding", "value"))
+    return tallies
+
+
+def in_words(finding: Row) -> str:
+    """The exact number of a finding's values, and their range."""
+    if finding.n == 1:
+        return f"the value {finding.first!r}"
+    return f"{finding.n} values from {finding.first!r} to {finding.last!r}"
+
+
+def _by_day(tallies: DataFrame) -> dict[date, Row]:
     return {tally[INGEST_DATE]: tally for tally in sorted(tallies.collect())}

@@ -3,48 +3,22 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daybook.datasets import INGEST_DATE, Dataset
 from daybook.frames import once
-from daybook.functions.times import parse_time, shifted, utc_date
+from daybook.functions.times import parse_time, utc_date
 from daybook.functions.values import null_if_missing
-from daybook.operators.joins import with_daily_facts
-
-_MONTHS = "jan,feb,mar,apr,may,jun,jul,aug,sep,oct,nov,dec"
-
-# Rewrites that bring the spelling of months, numbers, clock times and zones to one form.
-_TIDYING = (
-    (r"(?i)\A(?:mon|tue|wed|thu|fri|sat|sun)[a-z]*,? ", ""),
-    (r"(?i)\A([a-z]{3})[a-z]*\.? (\d\d?),? ", "$2 $1 "),
-    (r"(?i)\A(\d\d?)[ -]([a-z]{3})[a-z]*[ -]", "$1 $2 "),
-    (r"(?<!\d)(\d)(?=[/.:-]\d| [A-Za-z]{3} )", "0$1"),
-    (r"\A(\d{4}[/.-]\d\d[/.-])(\d)(?!\d)", "$10$2"),
-    (r"([T ]\d\d:\d\d)(?![:\d])", "$1:00"),
-    (r"(:\d\d\.\d{6})\d+", "$1"),
-    (r"(?i) 12(:\d\d:\d\d) ?[ap]m\b", " 00$1"),
-    (r"(?i)( (?:0[1-9]|1[01]):\d\d:\d\d) ?[ap]m\b", "$1"),
-    (r" ?(?:UTC|GMT)\z", "Z"),
-    (r"(:\d\d(?:\.\d+)?) ?([+-]\d\d):?(\d\d)\z", "$1$2:$3"),
-)
-_AFTERNOON = r"(?i)\d ?pm\b"
-
-_DAY_FIRST = r"\A(\d\d)[/.-](\d\d)[/.-](\d{4})"
-_MONTH_NAME = r"\A(\d\d) ([A-Za-z]{3}) (\d{4})"
-
-# A format's name, the shape of its tidied texts, and the rewrite to the standard form.
-_WRITTEN_FORMATS = (
-    ("iso", r"\A(\d{4})-(\d\d)-(\d\d)", "$1-$2-$3"),
-    ("year_first", r"\A(\d{4})[/.](\d\d)[/.](\d\d)", "$1-$2-$3"),
-    ("day_first", _DAY_FIRST, "$3-$2-$1"),
-    ("month_name", _MONTH_NAME, "$3-<month>-$1"),
-    ("compact", r"\A(\d{4})(\d\d)(\d\d)\z", "$1-$2-$3"),
-    ("compact", r"\A(\d{4})(\d\d)(\d\d)T?(\d\d)(\d\d)(\d\d)(?!\d)", "$1-$2-$3 $4:$5:$6"),
+from daybook.functions.written_times import (
+    DAY_FIRST,
+    EPOCH_DIGITS,
+    epoch_time,
+    with_readings,
 )
-_EPOCH_DIGITS = {"epoch_seconds": 10, "epoch_millis": 13, "epoch_micros": 16}
+from daybook.operators.joins import with_daily_facts
+from daybook.scratch import store
 
 
 def recover_times(delivered: DataFrame, dataset: Dataset) -> DataFrame:
@@ -52,8 +26,8 @@ def recover_times(delivered: DataFrame, dataset: Dataset) -> DataFrame:
     text = F.col("time_text")
     day_first = r"\A(\d\d)/(\d\d)/(\d{4})( \d\d:\d\d:\d\d)\z"
     readings = {
-        "epoch_seconds": _epoch(text, _EPOCH_DIGITS["epoch_seconds"]),
-        "epoch_millis": _epoch(text, _EPOCH_DIGITS["epoch_millis"]),
+        "epoch_seconds": epoch_time(text, EPOCH_DIGITS["epoch_seconds"]),
+        "epoch_millis": epoch_time(text, EPOCH_DIGITS["epoch_millis"]),
         "day_first": parse_time(F.col("reordered")),
     }
     known_form = _first_of({name: reading.isNotNull() for name, reading in readings.items()})
@@ -74,104 +48,62 @@ def recover_times(delivered: DataFrame, dataset: Dataset) -> DataFrame:
 
 
 def guess_times(
-    delivered: DataFrame, column: str, delivery: Sequence[str] = (INGEST_DATE,)
+    delivered: DataFrame,
+    column: str,
+    delivery: Sequence[str] = (INGEST_DATE,),
+    strict: bool = False,
 ) -> DataFrame:
     """Add `parsed_time`, the `time_format` it was read in, and the delivery's commonest format.
 
     Most formats show in a value's shape. Whether `03/04/2024` starts with the day or the month is
-    decided per `delivery`: the order that reads more of its values wins, and on a tie the one that
-    puts them nearer to its `ingest_date`. So the result doesn't depend on the order of the rows,
-    and a delivery may mix formats.
+    decided per `delivery`: the order that reads more of its values wins. So the result doesn't
+    depend on the order of the rows, and a delivery may mix formats.
+
+    If `strict`, a text must have its format exactly, and a tie goes to the month. Otherwise sloppy
+    spellings are read too, and a tie goes to the order that lies nearer to the `ingest_date`.
     """
-    read = _with_readings(delivered, F.col(column))
-    swap = F.col("__month_first") & (F.col("__format") == "day_first")
-    parsed = F.when(swap, F.col("__swapped")).otherwise(F.col("__time"))
-    own_format = F.when(swap, "month_first").otherwise(F.col("__format"))
-    return with_daily_facts(read, _conventions(read, delivery), *delivery).select(
+    read = store(with_readings(delivered, column, strict)).rows
+    swap = F.isnotnull("__day_first") & (F.col("__prefers_day") | F.isnull("__time"))
+    own_format = F.when(swap, DAY_FIRST).when(F.isnotnull("__time"), F.col("__format"))
+    return with_daily_facts(read, _conventions(read, delivery, strict), *delivery).select(
         *delivered.columns,
-        parsed.alias("parsed_time"),
-        F.when(parsed.isNotNull(), own_format).alias("time_format"),
+        F.when(swap, F.col("__day_first")).otherwise(F.col("__time")).alias("parsed_time"),
+        own_format.alias("time_format"),
         "delivery_format",
     )
 
 
-def with_guessed_times(delivered: DataFrame, dataset: Dataset) -> DataFrame:
+def with_guessed_times(delivered: DataFrame, dataset: Dataset, strict: bool = False) -> DataFrame:
     """The delivered rows with their time column read by `guess_times`, ready to be loaded."""
-    guessed = guess_times(delivered, dataset.time_column)
-    return guessed.withColumn(dataset.time_column, F.col("parsed_time")).select(*delivered.columns)
-
-
-def _with_readings(rows: DataFrame, text: Column) -> DataFrame:
-    """Add a text's `__format` and `__time`, and `__swapped`, its time if the month comes first.
-
-    Texts in the standard form, usually nearly all, skip the tidying and all further patterns.
-    """
-    standard, tidied = F.col("__standard"), F.col("__tidied")
-    month = F.find_in_set(F.lower(F.regexp_extract(tidied, _MONTH_NAME, 2)), F.lit(_MONTHS))
-    epochs = {name: _epoch(tidied, digits) for name, digits in _EPOCH_DIGITS.items()}
-    names, rewrites = [F.when(standard.isNotNull(), "iso")], []
-    for name, shape, rewrite in _WRITTEN_FORMATS:
-        names.append(F.when(tidied.rlike(shape), name))
-        rewrites.append(F.when(tidied.rlike(shape), F.regexp_replace(tidied, shape, rewrite)))
-    names.append(_first_of({name: epoch.isNotNull() for name, epoch in epochs.items()}))
-    rewritten = F.replace(F.coalesce(*rewrites), F.lit("<month>"), F.lpad(month, 2, "0"))
-    swapped = F.when(tidied.rlike(_DAY_FIRST), F.regexp_replace(tidied, _DAY_FIRST, "$3-$1-$2"))
-
-    def instant(name: str) -> Column:
-        time = parse_time(F.col(name))
-        in_afternoon = tidied.isNotNull() & text.rlike(_AFTERNOON)
-        return once(F.when(in_afternoon, shifted(time, timedelta(hours=12))).otherwise(time))
-
-    return (
-        rows.withColumn("__standard", once(parse_time(text)))
-        .withColumn("__tidied", once(F.when(standard.isNull(), _tidy(text))))
-        .withColumns({"__time": rewritten, "__swapped": swapped})
-        .withColumn("__time", instant("__time"))
-        .withColumn("__swapped", instant("__swapped"))
-        .select(
-            *rows.columns,
-            F.coalesce(*names).alias("__format"),
-            F.coalesce(standard, "__time", *epochs.values()).alias("__time"),
-            "__swapped",
-        )
-    )
+    time = dataset.time_column
+    others = F.struct(*delivered.drop(time, INGEST_DATE).columns).alias("others")
+    guessed = guess_times(delivered.select(others, time, INGEST_DATE), time, strict=strict)
+    parsed = guessed.select("others.*", F.col("parsed_time").alias(time), INGEST_DATE)
+    return parsed.select(*delivered.columns)
 
 
-def _conventions(read: DataFrame, delivery: Sequence[str]) -> DataFrame:
-    """Per delivery, whether it writes the `__month_first`, and its `delivery_format`."""
+def _conventions(read: DataFrame, delivery: Sequence[str], strict: bool) -> DataFrame:
+    """Per delivery, whether it `__prefers_day` first, and its `delivery_format`."""
 
     def fit(time: str) -> Column:
-        distance = F.abs(F.datediff(INGEST_DATE, utc_date(F.col(time))))
+        distance = F.lit(0) if strict else F.abs(F.datediff(INGEST_DATE, utc_date(F.col(time))))
         return F.struct(F.count(time).alias("n_read"), (-F.sum(distance)).alias("nearness"))
 
-    month_first = F.col("swapped") > F.col("straight")
+    prefers_day = F.col("swapped") > F.col("straight")
     n_read = F.greatest("straight.n_read", "swapped.n_read")
-    name = F.when(month_first, "month_first").otherwise(F.col("__format"))
+    name = F.when(prefers_day, DAY_FIRST).otherwise(F.col("__format"))
     return (
         read.groupBy(*delivery, "__format")
-        .agg(fit("__time").alias("straight"), fit("__swapped").alias("swapped"))
+        .agg(fit("__time").alias("straight"), fit("__day_first").alias("swapped"))
         .where(n_read > 0)
         .groupBy(*delivery)
         .agg(
-            F.bool_or(month_first).alias("__month_first"),
+            F.bool_or(prefers_day).alias("__prefers_day"),
             F.min_by(name, F.struct(-n_read, name)).alias("delivery_format"),
         )
     )
 
 
-def _tidy(text: Column) -> Column:
-    text = F.trim(text)
-    for pattern, replacement in _TIDYING:
-        text = F.regexp_replace(text, pattern, replacement)
-    return text
-
-
-def _epoch(text: Column, digits: int) -> Column:
-    """Time since the epoch: in seconds if it has 10 digits, milliseconds 13, microseconds 16."""
-    number = F.when(text.rlike(rf"\A\d{{{digits}}}\z"), text.try_cast("bigint"))
-    return F.timestamp_micros(number * 10 ** (16 - digits))
-
-
 def _first_of(conditions: Mapping[str, Column]) -> Column:
     """The name of the first condition that holds."""
     return F.coalesce(*(F.when(condition, name) for name, condition in conditions.items()))

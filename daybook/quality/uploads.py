@@ -7,15 +7,13 @@ from pyspark.sql import functions as F
 
 from daybook.datasets import INGEST_DATE
 from daybook.functions.csv_text import split_records
-from daybook.functions.values import null_if_missing, parse_amount
+from daybook.functions.values import null_if_missing
 from daybook.operators.joins import lookup
 from daybook.quality.deliveries import expected_deliveries
+from daybook.quality.inferred import explore_files, type_name, type_width
 from daybook.scratch import store
 from daybook.sources.uploads import explode_records, with_header
 
-# From the narrowest to the widest: a column has the widest type of its values.
-_TYPES = ("empty", "integer", "number", "text")
-
 
 def header_fields(files: DataFrame) -> DataFrame:
     """Every header field of every file, as it was written and by its standard name."""
@@ -53,12 +51,6 @@ def schema_profile(files: DataFrame) -> DataFrame:
     """Per dataset, date and column: the files and records that have it, its fill and its type."""
     is_header = F.col("record_no") == 0
     value = F.col("value")
-    width = (
-        F.when(value.isNull(), 0)
-        .when(value.rlike(r"\A[+-]?[0-9]{1,18}\z"), 1)
-        .when(parse_amount(value).isNotNull(), 2)
-        .otherwise(3)
-    )
     return (
         explode_records(with_header(files).select("dataset", INGEST_DATE, "names", "file_text"))
         .where(F.size("fields") <= F.size("names"))
@@ -69,11 +61,19 @@ def schema_profile(files: DataFrame) -> DataFrame:
             F.count_if(is_header).alias("n_files"),
             F.count_if(~is_header).alias("n_rows"),
             F.count(value).alias("n_non_null"),
-            F.array(*map(F.lit, _TYPES))[F.max(width)].alias("inferred_type"),
+            type_name(F.max(type_width(value))).alias("inferred_type"),
         )
     )
 
 
+def explore_uploads(files: DataFrame) -> DataFrame:
+    """`explore_files` for uploads, each named by its `file_id`."""
+    records = explode_records(with_header(files).select("file_id", "names", "file_text"))
+    fields = F.when(F.col("record_no") > 0, F.col("fields")).alias("fields")
+    explored = explore_files(records.select(F.col("file_id").alias("file"), "names", fields))
+    return explored.withColumnRenamed("file", "file_id")
+
+
 def repeated_files(files: DataFrame) -> DataFrame:
     """The non-empty files whose text came before in their dataset, with the first file's id."""
     digested = store(

@@ -17,8 +17,10 @@ from pyspark.sql import functions as F
 from daybook.datasets import ACCEPTED_CURRENCIES, INGEST_DATE
 from daybook.frames import frame_of
 from daybook.functions.names import is_working
+from daybook.operators.cleaning import was_sent
 from daybook.operators.joins import with_daily_facts
-from daybook.quality.tallies import tally_deliveries
+from daybook.quality.tallies import in_words, tally_deliveries
+from daybook.sinks.day_table import DayTable
 
 log = logging.getLogger(__name__)
 
@@ -28,6 +30,12 @@ NULL_VALUES = "null_values"
 NON_POSITIVE_AMOUNT = "non_positive_amount"
 INVALID_CURRENCY = "invalid_currency"
 RULE_NAMES = (NULL_VALUES, NON_POSITIVE_AMOUNT, INVALID_CURRENCY)
+COUNT_NAMES = {
+    NULL_VALUES: "n_null_values",
+    NON_POSITIVE_AMOUNT: "n_non_positive",
+    INVALID_CURRENCY: "n_invalid_currency",
+}
+UNACCEPTED = "unaccepted_currency"
 
 PASSED, FAILED = "passed", "failed"
 
@@ -46,8 +54,9 @@ def is_currency_code(currency: Column) -> Column:
 class Rules:
     """No null in a `required` field, amounts above zero, and only `accepted` currencies.
 
-    With `accepted=None` any code of three letters will do. With `required=None` all fields are
-    required, a sender's extra ones and the converted amount too.
+    With `accepted=None` any code of three letters will do. With `required=None` all fields that a
+    delivery has are required, a sender's extra ones and the converted amount too. A field that is
+    required by name is so even if its column wasn't sent.
     """
 
     accepted: Sequence[str] | None = ACCEPTED_CURRENCIES
@@ -59,18 +68,22 @@ class Rules:
         return [name for name in self.required if name in rows.columns]
 
     def breaches(self, rows: DataFrame) -> dict[str, Column]:
-        """By rule, whether a row breaks it. Rules on columns that `rows` lacks are never broken."""
+        """By rule, whether a row breaks it. A rule on a column that wasn't sent is skipped."""
         never = F.lit(False)
-        has_null = reduce(operator.or_, map(F.isnull, self.required_in(rows)), never)
+        has_null = reduce(operator.or_, self._nulls(rows).values(), never)
         non_positive = F.coalesce(F.col("amount") <= 0, never)
         if self.accepted is None:
             valid = is_currency_code(F.col("currency"))
         else:
             valid = F.coalesce(F.upper("currency").isin(*map(str.upper, self.accepted)), never)
+
+        def if_sent(name: str, breach: Column) -> Column:
+            return was_sent(rows, name) & breach if name in rows.columns else never
+
         return {
             NULL_VALUES: has_null,
-            NON_POSITIVE_AMOUNT: non_positive if "amount" in rows.columns else never,
-            INVALID_CURRENCY: ~valid if "currency" in rows.columns else never,
+            NON_POSITIVE_AMOUNT: if_sent("amount", non_positive),
+            INVALID_CURRENCY: if_sent("currency", ~valid),
         }
 
     def any_breach(self, rows: DataFrame) -> Column:
@@ -78,13 +91,17 @@ class Rules:
 
     def counts(self, rows: DataFrame) -> dict[str, Column]:
         """The aggregates that `issues` needs in a delivery's tally."""
-        nulls = {f"{_NULLS_IN}{name}": F.isnull(name) for name in self.required_in(rows)}
+        nulls = {f"{_NULLS_IN}{name}": is_null for name, is_null in self._nulls(rows).items()}
         return {name: F.count_if(holds) for name, holds in (self.breaches(rows) | nulls).items()}
 
     def offenders(self, rows: DataFrame) -> dict[str, Column]:
         """The values that `issues` needs in a delivery's tally."""
         currency = F.col("currency") if "currency" in rows.columns else F.lit("")
-        return {"currencies": F.when(self.breaches(rows)[INVALID_CURRENCY], currency)}
+        return {UNACCEPTED: F.when(self.breaches(rows)[INVALID_CURRENCY], currency)}
+
+    def _nulls(self, rows: DataFrame) -> dict[str, Column]:
+        named = self.required is not None
+        return {n: F.isnull(n) & (was_sent(rows, n) | named) for n in self.required_in(rows)}
 
 
 # For senders whose optional fields may be empty and who trade in any currency.
@@ -95,10 +112,11 @@ def issues(tally: Row) -> list[str]:
     """What is wrong with a delivery, in words; nothing if it passes."""
     filled = [name for name, value in tally.asDict().items() if value]
     null_fields = [name.removeprefix(_NULLS_IN) for name in filled if name.startswith(_NULLS_IN)]
+    offenders = f" but {in_words(tally[UNACCEPTED])}" if tally[UNACCEPTED].n else ""
     texts = {
         NULL_VALUES: f"nulls in {', '.join(null_fields)}",
         NON_POSITIVE_AMOUNT: "a zero or negative amount",
-        INVALID_CURRENCY: f"no currency or one of {tally['currencies']}",
+        INVALID_CURRENCY: f"no accepted currency{offenders}",
     }
     return [f"{tally[rule]} row(s) with {text}" for rule, text in texts.items() if tally[rule]]
 
@@ -113,13 +131,18 @@ def verdicts(transactions: DataFrame, rules: Rules = Rules()) -> DataFrame:
     return transactions.groupBy(INGEST_DATE).agg(status.alias("validation_status"))
 
 
-def report(transactions: DataFrame, rules: Rules = Rules()) -> DataFrame:
-    """Per delivery and rule, the rows that break it and the verdict. Warns of each failure."""
+def report(transactions: DataFrame, findings: DayTable, rules: Rules = Rules()) -> DataFrame:
+    """Per delivery and rule, the rows that break it and the verdict.
+
+    It warns of each failure, and lists all offending currencies in `findings`.
+    """
     counts = {"n_checked": F.count("*"), **rules.counts(transactions)}
     lines = []
-    for day, tally in tally_deliveries(transactions, counts, rules.offenders(transactions)).items():
+    for day, tally in tally_deliveries(
+        transactions, counts, rules.offenders(transactions), findings
+    ).items():
         if found := issues(tally):
-            log.warning("transactions of %s fail: %s", day, "; ".join(found))
+            log.warning("transactions of %s fail: %s; see %s", day, "; ".join(found), findings.path)
         status = FAILED if found else PASSED
         lines += [(day, rule, tally[rule], tally["n_checked"], status) for rule in RULE_NAMES]
     return frame_of(transactions.sparkSession, lines, _REPORT_SCHEMA)

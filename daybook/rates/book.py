@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from datetime import date, timedelta
 from functools import cached_property
 from typing import NamedTuple
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from daybook.datasets import INGEST_DATE
 from daybook.frames import frame_of, on_dates, once
+from daybook.operators.cleaning import was_sent
 from daybook.operators.joins import lookup
 from daybook.sources.responses import parse_responses
 
@@ -41,9 +42,19 @@ class RateBook:
     latest snapshot on or before it. The responses must not change while the book is in use.
     """
 
-    def __init__(self, responses: DataFrame):
+    def __init__(self, responses: DataFrame, reread: Callable[[], DataFrame] | None = None):
         self._received = responses
         self._parsed = parse_responses(responses)
+        self._reread = reread
+
+    @staticmethod
+    def following(read: Callable[[], DataFrame]) -> RateBook:
+        """A book of the responses that `read` gives, whose `latest` calls it again."""
+        return RateBook(read(), read)
+
+    def latest(self) -> RateBook:
+        """The book as its source stands now, for a job that keeps running."""
+        return RateBook.following(self._reread) if self._reread else self
 
     def fetched_on(self, days: Collection[date]) -> RateBook:
         """The book of only these days' responses."""
@@ -144,7 +155,8 @@ class RateBook:
         in_usd = F.try_divide("amount", "__quote.rate").alias("amount_in_usd")
         columns.insert(transactions.columns.index(INGEST_DATE), in_usd)
         if unlisted:
-            columns.append(F.when(F.isnull("__quote"), F.upper("currency")).alias(unlisted))
+            lacking = F.isnull("__quote") & was_sent(transactions, "amount")
+            columns.append(F.when(lacking, F.upper("currency")).alias(unlisted))
         return quoted.select(*columns)
 
     def _join(

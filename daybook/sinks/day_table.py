@@ -13,34 +13,48 @@ from pyspark.sql import functions as F
 
 from daybook.datasets import INGEST_DATE
 from daybook.filesystem import day_folders
-from daybook.frames import cached, frame_of, on_dates, union_all
-from daybook.operators.joins import sieve
+from daybook.frames import cached, frame_of, n_tasks, on_dates, union_all
+from daybook.operators.joins import Sieve
 
 # From this many rows on, a file isn't worth a shuffle to make it larger.
 ROWS_PER_FILE = 250_000
 # Up to this many rows, a day isn't worth a second task.
 UNSPLIT_ROWS = 50_000
 
+_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
-def gathered(rows: DataFrame, day_column: str) -> DataFrame:
-    """The rows shuffled so that a small day lies in one task, and a large day in many."""
-    return rows.hint("rebalance", day_column)
 
+def day_writer(rows: DataFrame, day_column: str, mode: str = "overwrite") -> DataFrameWriter:
+    """A writer that adds to, or replaces, the folders of the days in `rows` and no others.
 
-def day_writer(rows: DataFrame, day_column: str) -> DataFrameWriter:
-    """A writer that replaces the folders of the days in `rows`, and no others.
-
-    Spark stages the files and swaps the folders only when all tasks have finished.
+    Spark stages the files and publishes them only when all tasks have finished.
     """
-    writer = rows.write.partitionBy(day_column)
-    return writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    # Appends share a staging folder unless their attempt ids differ, and a commit would then
+    # publish what a killed append left there as well.
+    attempt = {"mapreduce.job.application.attempt.id": secrets.randbits(31)}
+    writer = rows.write.partitionBy(day_column).mode(mode)
+    return writer.options(partitionOverwriteMode="dynamic", **attempt)
+
+
+def dealt(rows: DataFrame, day_column: str, n_files: Mapping[date | None, int]) -> DataFrame:
+    """The rows of the given days, shuffled so that each day gives at most its number of files."""
+    firsts = itertools.accumulate(n_files.values(), initial=0)
+    schema = "__day date, __first int, __files int"
+    plan = F.broadcast(frame_of(rows.sparkSession, zip(n_files, firsts, n_files.values()), schema))
+    file_no = F.col("__first") + F.pmod(F.hash(*rows.columns), "__files")
+    return (
+        rows.where(on_dates(day_column, n_files))
+        .join(plan, F.col(day_column).eqNullSafe(F.col("__day")))
+        .repartitionById(min(sum(n_files.values()), n_tasks(rows.sparkSession)), file_no)
+        .select(*rows.columns)
+    )
 
 
 class DayTable:
     """The table `<path>/<day_column>=YYYY-MM-DD/`. `schema` is DDL and includes the day column."""
 
     def __init__(self, spark: SparkSession, path: str, schema: str, day_column: str = INGEST_DATE):
-        self._spark = spark
+        self.spark = spark
         self.path = path
         self.schema = schema
         self.day_column = day_column
@@ -57,21 +71,38 @@ class DayTable:
         """Every stored column, the senders' extra ones too. This opens all files' footers."""
         return self._read(days, all_columns=True)
 
+    def files(self) -> DataFrame:
+        """The day and the `length` of every data file."""
+        if not (folders := list(self._folders().values())):
+            return frame_of(self.spark, [], f"{self.day_column} date, length bigint")
+        schema = f"{_FILE_SCHEMA}, {self.day_column} date"
+        listed = self.spark.read.load(folders, "binaryFile", schema, basePath=self.path)
+        return listed.select(self.day_column, "length")
+
     def replace_days(self, rows: DataFrame) -> None:
-        """Replace every day that occurs in `rows` as a whole."""
-        day_writer(gathered(rows, self.day_column), self.day_column).parquet(self.path)
+        """Replace every day that occurs in `rows`. A small day gets one file, a large day many."""
+        self.replace_placed_days(rows.hint("rebalance", self.day_column))
 
-    def replace_counted_days(self, rows: DataFrame, counts: Mapping[date, int]) -> None:
-        """Replace just the days of `counts`, which says how many of `rows` each has.
+    def replace_placed_days(self, rows: DataFrame) -> None:
+        """Like `replace_days`, for rows that lie in the tasks and order in which to write them."""
+        self._save(rows, "overwrite")
 
-        A stored day that now has no rows is emptied.
-        """
+    def replace_counted_days(self, rows: DataFrame, counts: Mapping[date, int]) -> None:
+        """Replace just the days of `counts`, which says how many of `rows` each has."""
         filled = {day: n_rows for day, n_rows in counts.items() if n_rows}
-        for day in (counts.keys() - filled.keys()) & set(self.days()):
-            folder = f"{self.path}/{self.day_column}={day}"
-            self._no_rows().drop(self.day_column).write.parquet(folder, mode="overwrite")
+        self.empty_days(counts.keys() - filled.keys())
         if filled:
-            day_writer(self._placed(rows, filled), self.day_column).parquet(self.path)
+            self.replace_placed_days(self._placed(rows, filled))
+
+    def empty_days(self, days: Collection[date]) -> None:
+        """Leave no rows in those of `days` that are stored."""
+        for day in set(days).intersection(self.days() if days else ()):
+            # Partitioned by another column, a write of no rows leaves no file of any format.
+            nothing = self._no_rows().write.partitionBy(self.day_column)
+            nothing.parquet(f"{self.path}/{self.day_column}={day}", mode="overwrite")
+
+    def append(self, rows: DataFrame) -> None:
+        self._save(rows, "append")
 
     def insert_missing(self, rows: DataFrame, keys: Sequence[str]) -> dict[date | None, int]:
         """Append one row for each key that its day doesn't hold yet; count all `rows` by day.
@@ -90,7 +121,8 @@ class DayTable:
             if known_days := counts.keys() & set(self.days()):
                 # A few late rows must not make it shuffle all the large days that they fall on.
                 late = rows.where(on_dates(self.day_column, known_days))
-                stored = sieve(self.read(known_days), late, keys, sum(map(counts.get, known_days)))
+                sieve = Sieve(late, keys, sum(map(counts.get, known_days)))
+                stored = sieve.passed(self.read(known_days))
                 both.append(stored.select(*keys, F.lit(True).alias("__stored")))
             missing = (
                 union_all(both)
@@ -99,51 +131,40 @@ class DayTable:
                 .where("NOT __stored")
                 .select(*rows.columns)
             )
-            self._append(self._placed(missing, counts))
+            self.append(self._placed(missing, counts))
         return counts
 
-    def _append(self, rows: DataFrame) -> None:
-        # Appends share a staging folder unless their attempt ids differ, and a commit would then
-        # publish what a killed append left there as well.
-        attempt = {"mapreduce.job.application.attempt.id": secrets.randbits(31)}
-        rows.write.options(**attempt).parquet(self.path, "append", self.day_column)
-
     def _placed(self, rows: DataFrame, counts: Mapping[date | None, int]) -> DataFrame:
         """The rows of the counted days, in tasks that will write files of a good size.
 
         A day that is large enough to give every task such a file stays where its rows lie. The
         others are shuffled, each to as many tasks as its share of the rows asks for.
         """
-        n_tasks = int(self._spark.conf.get("spark.sql.shuffle.partitions"))
-        small = {day: n for day, n in counts.items() if n < ROWS_PER_FILE * n_tasks}
+        tasks = n_tasks(self.spark)
+        small = {day: n for day, n in counts.items() if n < ROWS_PER_FILE * tasks}
         staying = rows.where(on_dates(self.day_column, counts.keys() - small.keys()))
         if not small:
             return staying
-        per_file = max(sum(small.values()) / n_tasks, UNSPLIT_ROWS)
-        n_files = [math.ceil(n_rows / per_file) for n_rows in small.values()]
-        firsts = itertools.accumulate(n_files, initial=0)
-        schema = "__day date, __first int, __files int"
-        plan = F.broadcast(frame_of(self._spark, zip(small, firsts, n_files), schema))
-        file_no = F.col("__first") + F.pmod(F.hash(*rows.columns), "__files")
-        return (
-            rows.where(on_dates(self.day_column, small))
-            .join(plan, F.col(self.day_column).eqNullSafe(F.col("__day")))
-            .repartitionById(min(sum(n_files), n_tasks), file_no)
-            .select(*rows.columns)
-            .union(staying)
-        )
+        per_file = max(sum(small.values()) / tasks, UNSPLIT_ROWS)
+        n_files = {day: math.ceil(n_rows / per_file) for day, n_rows in small.items()}
+        return dealt(rows, self.day_column, n_files).union(staying)
 
     def _read(self, days: Collection[date | None] | None, all_columns: bool) -> DataFrame:
         folders = [path for day, path in self._folders().items() if days is None or day in days]
-        if not folders:
-            return self._no_rows()
-        reader = self._spark.read.option("basePath", self.path)
-        if all_columns:
-            return reader.parquet(*folders, mergeSchema=True)
-        return reader.schema(self.schema).parquet(*folders)
+        return self._load(folders, all_columns) if folders else self._no_rows()
+
+    def _save(self, rows: DataFrame, mode: str) -> None:
+        day_writer(rows, self.day_column, mode).parquet(self.path)
+
+    def _load(self, folders: list[str], all_columns: bool) -> DataFrame:
+        reader = self.spark.read.option("basePath", self.path)
+        if not all_columns:
+            return reader.schema(self.schema).parquet(*folders)
+        day = F.col(self.day_column).cast("date")
+        return reader.parquet(*folders, mergeSchema=True).withColumn(self.day_column, day)
 
     def _folders(self) -> dict[date | None, str]:
-        return day_folders(self._spark, self.path, self.day_column)
+        return day_folders(self.spark, self.path, self.day_column)
 
     def _no_rows(self) -> DataFrame:
-        return frame_of(self._spark, [], self.schema)
+        return frame_of(self.spark, [], self.schema)

@@ -2,70 +2,33 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from daybook.datasets import INGEST_DATE
-from daybook.filesystem import literal_path
-from daybook.frames import frame_of, union_all
+from daybook.filesystem import FileSystem, literal_path
 from daybook.functions.times import format_utc
-from daybook.operators.joins import lookup
-from daybook.sinks.day_table import day_writer, gathered
+from daybook.operators.joins import join_sized
+from daybook.scratch import store
+from daybook.sinks.csv_table import CSV_OPTIONS, CsvDayTable
+from daybook.sinks.day_table import day_writer
 from daybook.sinks.logs import AlertLog, RunLog
-from daybook.sources.layouts import files_by_layout
-from daybook.sources.multiline import data_records
 
 CHUNK_ROWS = 50_000
 
-_CSV_OPTIONS = {
-    "header": True,
-    "encoding": "UTF-8",
-    "lineSep": "\n",
-    "escape": '"',
-    "emptyValue": "",
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-}
-_RECORDS_PER_CSV_FILE = 200_000
 
-
-def write_daily_csv(rows: DataFrame, path: str) -> None:
-    """Write CSV files with a header to a folder per `ingest_date`, replacing only those folders.
-
-    Fields are quoted only where they must be, null is an empty field, and instants are UTC.
-    """
-    times = {name: format_utc(rows[name]) for name, kind in rows.dtypes if kind == "timestamp"}
-    writer = day_writer(gathered(rows.withColumns(times), INGEST_DATE), INGEST_DATE)
-    writer.options(**_CSV_OPTIONS, maxRecordsPerFile=_RECORDS_PER_CSV_FILE).csv(path)
-
-
-def read_daily_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """The rows that `write_daily_csv` wrote. Its files are small enough to be read unsplit."""
-    reader = spark.read.options(**_CSV_OPTIONS, multiLine=True).schema(schema)
-    return reader.csv(literal_path(path))
-
-
-def read_csv_records(spark: SparkSession, path: str) -> DataFrame:
-    """(ingest_date, csv_record): the exact text of the records that `write_daily_csv` wrote."""
-    parts = [frame_of(spark, [], f"{INGEST_DATE} date, csv_record string")]
-    for layout, files in files_by_layout(spark, [literal_path(path)]).items():
-        reader = spark.read.schema(f"value string, {INGEST_DATE} date").option("basePath", path)
-        lines = reader.text(files, lineSep="\n")
-        if layout.multiline_end:
-            records = data_records(lines)
-        else:
-            data = lines.where(F.col("value") != ",".join(layout.names))
-            records = data.withColumnRenamed("value", "record")
-        parts.append(records.select(INGEST_DATE, F.col("record").alias("csv_record")))
-    return union_all(parts)
+def write_daily_csv(rows: DataFrame, path: str) -> CsvDayTable:
+    """Write CSV files to a folder per `ingest_date`, replacing only those folders."""
+    table = CsvDayTable(rows.sparkSession, path, rows.schema.toNullable().toDDL())
+    table.replace_days(rows)
+    return table
 
 
 def write_chunks(table: DataFrame, path: str, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
     """Copy a Parquet table to folders `chunk_no=1`, 2... of `chunk_rows` rows, and read it back.
 
     A row's number is its index in its file plus the rows of the files before. That needs no sort
-    and no shuffle, and a retried task finds the same numbers. `path` must not exist yet.
+    and no shuffle, and a retried task finds the same numbers. A rerun replaces the chunks, and
+    empties those that it has no rows for.
     """
     placed = table.select(
         "*",
@@ -74,10 +37,18 @@ def write_chunks(table: DataFrame, path: str, chunk_rows: int = CHUNK_ROWS) -> D
     )
     # This window has no partitions, but also just one row per file.
     rows_before = F.sum("count").over(Window.orderBy("__file")) - F.col("count")
-    offsets = placed.groupBy("__file").count().select("__file", rows_before.alias("__offset"))
+    counts = placed.groupBy("__file").count().withColumn("__offset", rows_before)
+    files = store(counts.withColumnRenamed("count", "__rows"), total=F.sum("__rows"))
     chunk_no = F.call_function("div", F.col("__offset") + F.col("__index"), F.lit(chunk_rows)) + 1
-    chunked = lookup(placed, offsets, ["__file"]).select(*table.columns, chunk_no.alias("chunk_no"))
-    chunked.write.partitionBy("chunk_no").parquet(path)
+    numbered = join_sized(placed, files.rows, ["__file"], "inner", files.n_bytes)
+    chunked = numbered.select(*table.columns, chunk_no.alias("chunk_no"))
+    day_writer(chunked, "chunk_no").parquet(path)
+
+    n_chunks = -(-(files.metrics["total"] or 0) // chunk_rows)
+    for name in FileSystem(table.sparkSession, path).names(path):
+        column, _, number = name.partition("=")
+        if column == "chunk_no" and int(number) > n_chunks:
+            chunked.limit(0).write.parquet(f"{path}/{name}", "overwrite", partitionBy="chunk_no")
     return table.sparkSession.read.schema(chunked.schema).parquet(literal_path(path))
 
 
@@ -85,7 +56,7 @@ def write_run_log_csv(run_log: RunLog, path: str) -> None:
     """Write the run log, oldest entry first, as CSV. `path` must not exist yet."""
     entries = run_log.read().orderBy("logged_at", "run_date", "dataset")
     stamped = entries.withColumn("timestamp", format_utc(F.col("logged_at")))
-    stamped.drop("logged_at", "run_date").write.options(**_CSV_OPTIONS).csv(path)
+    stamped.drop("logged_at", "run_date").write.options(**CSV_OPTIONS).csv(path)
 
 
 def write_alert_text(alert_log: AlertLog, path: str) -> None:

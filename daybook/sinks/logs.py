@@ -6,6 +6,7 @@ which the first to finish removes; with a folder each, loads can log at the same
 
 from __future__ import annotations
 
+import hashlib
 import logging
 import uuid
 from collections.abc import Sequence
@@ -65,6 +66,14 @@ class _AppendOnlyTable:
             f"{self.path}/{segment}"
         )
 
+    def import_once(self, rows: DataFrame, source: str) -> None:
+        """Add history as a segment that sorts first, unless that of `source` is there already."""
+        segment = f"0-{hashlib.sha256(source.encode()).hexdigest()[:32]}"
+        files, draft = FileSystem(self._spark, self.path), f"_{uuid.uuid4().hex}"
+        if not files.exists(f"{self.path}/{segment}"):
+            self._write(rows.withColumn("segment", F.lit(segment)), draft)
+            files.rename(f"{self.path}/{draft}", f"{self.path}/{segment}")
+
 
 class RunLog(_AppendOnlyTable):
     """One row per load. `run_date` is the day that was loaded, null in imported history."""
@@ -88,21 +97,26 @@ class AlertLog(_AppendOnlyTable):
 
     schema = "segment string, line_no bigint, line_text string, run_date date"
 
-    def append(self, alerts: Sequence[Alert]) -> None:
-        """Add each alert as `YYYY-MM-DD HH:MM:SS | message`, stamped in UTC."""
-        now = datetime.now(UTC)
+    def append(self, alerts: Sequence[Alert]) -> str | None:
+        """Add each alert as `YYYY-MM-DD HH:MM:SS | message` in UTC; return their segment."""
         lines = []
         for alert in alerts:
             log.error("alert for %s: %s", alert.run_date, alert.message)
-            for text in f"{now:%Y-%m-%d %H:%M:%S} | {alert.message}".split("\n"):
+            for text in _stamped(alert).split("\n"):
                 lines.append((None, len(lines) + 1, text, alert.run_date))
-        if lines:
-            self.append_lines(frame_of(self._spark, lines, self.schema).coalesce(1))
+        if not lines:
+            return None
+        return self._append_lines(frame_of(self._spark, lines, self.schema).coalesce(1))
+
+    def append_failures(self, task: str, failures: DataFrame) -> str:
+        """Add an alert for each row (line_no, run_date, reason), however many there are."""
+        text = F.concat(F.lit(_stamped(Alert(date.min, task, ""))), "reason")
+        return self._append_lines(failures.withColumn("line_text", text))
 
-    def append_lines(self, lines: DataFrame) -> None:
-        """Add lines (line_no, line_text) as they are."""
+    def _append_lines(self, lines: DataFrame) -> str:
         segment = _new_segment()
         self._write(lines.withColumn("segment", F.lit(segment)), segment)
+        return segment
 
 
 class TaskLog(_AppendOnlyTable):
@@ -115,6 +129,10 @@ class TaskLog(_AppendOnlyTable):
         self._write(rows.coalesce(1), _new_segment())
 
 
+def _stamped(alert: Alert) -> str:
+    return f"{datetime.now(UTC):%Y-%m-%d %H:%M:%S} | {alert.message}"
+
+
 def _new_segment() -> str:
     """A unique name that sorts by time."""
     return f"{datetime.now(UTC):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex}"

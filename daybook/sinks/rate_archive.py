@@ -39,7 +39,7 @@ class RateArchive:
                 day, staged = name.removeprefix("day="), f"{staging.path}/{name}"
                 (written,) = staging.names(staged)
                 if day in archived:
-                    staging.copy(f"{staged}/{written}", f"{self.path}/{day}/{_FILE_NAME}")
+                    staging.replace(f"{staged}/{written}", f"{self.path}/{day}/{_FILE_NAME}")
                 else:
                     staging.rename(f"{staged}/{written}", f"{staged}/{_FILE_NAME}")
                     staging.rename(staged, f"{self.path}/{day}")

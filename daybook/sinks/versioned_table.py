@@ -1,34 +1,38 @@
-"""A Parquet table whose parts can be rewritten from its own rows, all of them or none."""
+"""Parquet tables that can be rewritten from their own rows, all of a change or none of it."""
 
 from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Collection
+from collections import defaultdict
+from collections.abc import Collection, Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from daybook.filesystem import FileSystem, literal_path
-from daybook.frames import frame_of
+from daybook.filesystem import FileSystem, NewFolder, literal_path
+from daybook.frames import cached, frame_of, union_all
+from daybook.operators.joins import Sieve
 
 # Rows that fall into more parts than this are worth a shuffle that brings each part together.
 _FILES_PER_TASK = 4
 
+# By table, the folders that this application has written, with the names that are left in each.
+_written: dict[str, dict[NewFolder, set[str]]] = defaultdict(dict)
 
-class VersionedTable:
-    """Rows in numbered parts, and per version a small file that names each part's folder.
 
-    A commit writes the changed parts to new folders and then adds that file. Until then readers see
-    the version before, and so they do if the writer stops. There must be one writer at a time.
-    `part` gives a row's part as a whole number, out of a bounded set.
+class _Versions:
+    """Per version, a small file that lists the table's paths. There is one writer at a time.
+
+    A commit writes to a new folder and then adds that file. Until then readers see the version
+    before, and so they do if the writer stops. What neither of the last two versions lists is
+    removed if this application wrote it, and else left for `unused_paths`.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, part: Column | None = None):
+    def __init__(self, spark: SparkSession, path: str, schema: str):
         self._spark = spark
         self._files = FileSystem(spark, path)
-        self._part = F.lit(0) if part is None else part
         self.path = path
         self.schema = schema
 
@@ -37,53 +41,9 @@ class VersionedTable:
         names = self._files.names(f"{self.path}/versions")
         return max((int(name.removesuffix(".json")) for name in names), default=-1)
 
-    def parts_of(self, rows: DataFrame) -> set[int]:
-        """The parts that `rows` fall into."""
-        return {row[0] for row in rows.select(self._part).distinct().collect()}
-
-    def read(self, parts: Collection[int] | None = None) -> DataFrame:
-        """The current rows of all parts or of some."""
-        folders = [
-            literal_path(f"{self.path}/{folder}")
-            for part, folder in self._folders(self.version()).items()
-            if parts is None or part in parts
-        ]
-        if not folders:
-            return frame_of(self._spark, [], self.schema)
-        return self._spark.read.schema(self.schema).parquet(*folders, recursiveFileLookup=True)
-
-    def commit(
-        self, rows: DataFrame, replacing: Collection[int] | None = None, version: int | None = None
-    ) -> None:
-        """Put `rows` in the place of the parts they fall into and of those in `replacing`.
-
-        Without `replacing` they replace the whole table.
-        """
-        previous = self.version()
-        version = previous + 1 if version is None else version
-        if version <= previous:
-            raise ValueError(f"{self.path} is at version {previous}; can't commit {version}")
-        attempt = f"data/{version}-{uuid.uuid4().hex}"
-        columns = StructType.fromDDL(self.schema).names
-        parted = rows.select(*columns, self._part.alias("part"))
-        if len(replacing or ()) > _FILES_PER_TASK:
-            parted = parted.hint("rebalance", "part")
-        parted.write.partitionBy("part").parquet(f"{self.path}/{attempt}")
-
-        folders = {
-            part: folder
-            for part, folder in self._folders(previous).items()
-            if replacing is not None and part not in replacing
-        }
-        for name in self._files.names(f"{self.path}/{attempt}"):
-            folders[int(name.removeprefix("part="))] = f"{attempt}/{name}"
-        draft = f"{self.path}/versions/_{uuid.uuid4().hex}"
-        self._files.create_text(draft, json.dumps(folders))
-        self._files.rename(draft, self._version_file(version))
-
     def unused_paths(self) -> list[str]:
         """What the current version doesn't need, for a retention policy to expire."""
-        in_use = set(self._folders(self.version()).values())
+        in_use = set(self._listed())
         older = (f"versions/{name}" for name in self._files.names(f"{self.path}/versions")[:-1])
         written = (
             f"data/{attempt}/{name}"
@@ -92,11 +52,137 @@ class VersionedTable:
         )
         return [f"{self.path}/{name}" for name in (*older, *written) if name not in in_use]
 
+    def _listed(self) -> list[str]:
+        version = self.version()
+        return [] if version < 0 else json.loads(self._files.read_text(self._version_file(version)))
+
+    def _read(self, listed: Iterable[str]) -> DataFrame:
+        paths = [literal_path(f"{self.path}/{name}") for name in listed]
+        if not paths:
+            return frame_of(self._spark, [], self.schema)
+        return self._spark.read.schema(self.schema).parquet(*paths, recursiveFileLookup=True)
+
+    def _commit(self, writer: DataFrameWriter, kept: list[str], version: int | None = None) -> None:
+        previous, before = self.version(), self._listed()
+        version = previous + 1 if version is None else version
+        if version <= previous:
+            raise ValueError(f"{self.path} is at version {previous}; can't commit {version}")
+        folder = NewFolder(self._spark, f"{self.path}/data", str(version))
+        own = _written[self.path][folder] = set()
+        writer.mode("append").parquet(folder.path)
+        own.update(folder.names(folder.path))
+
+        listed = [*kept, *(f"data/{folder.name}/{name}" for name in sorted(own))]
+        draft = f"{self.path}/versions/_{uuid.uuid4().hex}"
+        self._files.create_text(draft, json.dumps(listed))
+        self._files.rename(draft, self._version_file(version))
+        self._expire(needed={*before, *listed})
+
+    def _expire(self, needed: set[str]) -> None:
+        for folder, names in list(_written[self.path].items()):
+            for name in [name for name in names if f"data/{folder.name}/{name}" not in needed]:
+                folder.discard(name)
+                names.remove(name)
+            if not names:
+                folder.discard()
+                del _written[self.path][folder]
+
     def _version_file(self, version: int) -> str:
         return f"{self.path}/versions/{version:012d}.json"
 
-    def _folders(self, version: int) -> dict[int, str]:
-        if version < 0:
-            return {}
-        listed = json.loads(self._files.read_text(self._version_file(version)))
-        return {int(part): folder for part, folder in listed.items()}
+
+class VersionedTable(_Versions):
+    """Rows in parts that are replaced whole. `part` gives a row's, out of a bounded set."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, part: Column | None = None):
+        super().__init__(spark, path, schema)
+        self._part = F.lit(0) if part is None else part
+
+    def read(self, parts: Collection[int] | None = None) -> DataFrame:
+        """The current rows of all parts or of some."""
+        return self._read(n for n in self._listed() if parts is None or _part_of(n) in parts)
+
+    def commit(
+        self,
+        rows: DataFrame,
+        replacing: Collection[int] | None = None,
+        version: int | None = None,
+        unchanged: DataFrame | None = None,
+    ) -> None:
+        """Put `rows` in the place of the parts in `replacing`, or else of the whole table.
+
+        `unchanged` are rows that were read from those parts, and are copied without a shuffle.
+        """
+        columns = [*StructType.fromDDL(self.schema).names, self._part.alias("part")]
+        parted = rows.select(*columns)
+        if len(replacing or ()) > _FILES_PER_TASK:
+            parted = parted.hint("rebalance", "part")
+        if unchanged is not None:
+            parted = parted.union(unchanged.select(*columns))
+        kept = [n for n in self._listed() if replacing is not None and _part_of(n) not in replacing]
+        self._commit(parted.write.partitionBy("part"), kept, version)
+
+
+class KeyedTable(_Versions):
+    """For each `key`, the greatest row by `order`, and the least value of each column in `least`.
+
+    Files hold ranges of keys. New keys go to new files, and only a file in which a row changes is
+    written again.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        key: str,
+        order: Sequence[str],
+        least: Sequence[str] = (),
+    ):
+        super().__init__(spark, path, schema)
+        self._key, self._order, self._least = key, order, least
+        self._columns = StructType.fromDDL(schema).names
+
+    def read(self) -> DataFrame:
+        return self._read(self._listed())
+
+    def upsert(self, rows: DataFrame) -> None:
+        """Merge rows whose keys aren't null. Their order doesn't matter, nor do repeats."""
+        listed = self._listed()
+        with cached(self._combined(rows)) as news:
+            n_news, low, high = news.agg(F.count("*"), F.min(self._key), F.max(self._key)).first()
+            if not n_news:
+                return
+            if not listed:
+                return self._commit(self._by_range(news).write, [])
+
+            file = F.substring_index("_metadata.file_path", "/", -3).alias("__file")
+            in_range = self._read(listed).where(F.col(self._key).between(low, high))
+            known = in_range.select(self._key, file, F.struct(*self._columns).alias("__old"))
+            known = Sieve(news, [self._key], n_news).passed(known)
+            changes = news.join(known, self._key, "left").where(self._is_change())
+            with cached(changes.drop("__old")) as changes:
+                stale = {name for (name,) in changes.select("__file").distinct().collect()}
+                if stale:
+                    both = union_all([changes.drop("__file"), self._read(stale - {None})])
+                    self._commit(self._by_range(both).write, [n for n in listed if n not in stale])
+
+    def _is_change(self) -> Column:
+        old = F.col("__old")
+        changed = F.struct(*self._order) > F.struct(*(old[n].alias(n) for n in self._order))
+        for name in self._least:
+            changed |= F.col(name) < old[name]
+        return old.isNull() | changed
+
+    def _by_range(self, rows: DataFrame) -> DataFrame:
+        return self._combined(rows.repartitionByRange(self._key))
+
+    def _combined(self, rows: DataFrame) -> DataFrame:
+        rest = [n for n in self._columns if n not in (self._key, *self._order, *self._least)]
+        newest = F.max(F.struct(*self._order, *rest)).alias("__newest")
+        combined = rows.groupBy(self._key).agg(newest, *(F.min(n).alias(n) for n in self._least))
+        return combined.select("*", "__newest.*").select(*self._columns)
+
+
+def _part_of(listed: str) -> int:
+    return int(listed.rpartition("=")[2])

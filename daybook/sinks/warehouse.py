@@ -2,23 +2,59 @@
 
 from __future__ import annotations
 
+import json
+import threading
+import uuid
+
 from pyspark.sql import Column, SparkSession
 
-from daybook.datasets import INGEST_DATE, Dataset
+from daybook.datasets import CLICKSTREAM, DATASETS, INGEST_DATE, TRANSACTIONS, Dataset
+from daybook.filesystem import FileSystem
 from daybook.scratch import scratch_folder
+from daybook.sinks.csv_table import CsvDayTable
 from daybook.sinks.day_table import DayTable
 from daybook.sinks.logs import AlertLog, RunLog, TaskLog
 from daybook.sinks.rate_archive import RateArchive
 from daybook.sinks.versioned_table import VersionedTable
+from daybook.sources.deliveries import UNFIT_SCHEMA
 from daybook.sources.responses import RESPONSES_SCHEMA
 
+FILE_FORMATS = {"parquet": DayTable, "csv": CsvDayTable}
+
+_CONVENTIONS = "metadata/conventions.json"
+_DEFAULTS = {"id_type": "bigint", "file_format": "parquet"}
+_recording = threading.Lock()
+
+
+class MixedConventions(ValueError):
+    """A warehouse would get two types of id or two file formats, and couldn't be read any more."""
+
 
 class Warehouse:
-    """The tables under `root`. Without a root they last only as long as the application."""
+    """The tables under `root`. Without a root they last only as long as the application.
+
+    `id_type` is `bigint` or `string`, and `file_format` that of the loaded days. The first write
+    records both, and from then on they apply without being named.
+    """
 
-    def __init__(self, spark: SparkSession, root: str | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str | None = None,
+        id_type: str | None = None,
+        file_format: str | None = None,
+    ):
         self.spark = spark
         self.root = str(root).rstrip("/") if root else scratch_folder(spark).path
+        self._files = FileSystem(spark, self.root)
+        chosen = {"id_type": id_type, "file_format": file_format}
+        usual = self._recorded() or _DEFAULTS
+        self._conventions = {name: chosen[name] or usual[name] for name in chosen}
+        self._is_recorded()
+        as_text = self._conventions["id_type"] == "string"
+        self.datasets = {n: d.as_text("bigint") if as_text else d for n, d in DATASETS.items()}
+        self.clickstream = self.datasets[CLICKSTREAM.name]
+        self.transactions = self.datasets[TRANSACTIONS.name]
         self.run_log = RunLog(spark, self.path("metadata/run_log"))
         self.alert_log = AlertLog(spark, self.path("metadata/alerts"))
         self.task_states = TaskLog(spark, self.path("metadata/task_states"))
@@ -32,6 +68,16 @@ class Warehouse:
             "fetch_month",
         )
 
+    def admit(self, dataset: Dataset) -> None:
+        """Call it before a dataset's rows are stored. It refuses ids of the wrong type."""
+        with _recording:
+            if dataset.name in DATASETS and dataset.id_type != self._conventions["id_type"]:
+                raise MixedConventions(f"{self.root} doesn't take ids of type {dataset.id_type}")
+            if not self._is_recorded():
+                draft = self.path(f"metadata/_{uuid.uuid4().hex}")
+                self._files.create_text(draft, json.dumps(self._conventions))
+                self._files.rename(draft, self.path(_CONVENTIONS))
+
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
@@ -44,20 +90,34 @@ class Warehouse:
     def loaded(self, dataset: Dataset, validated: bool = False) -> DayTable:
         """A dataset's cleaned rows; `validated` adds the stamp that validated loads leave."""
         stamp = ["validation_status string"] if validated else []
-        return self.table(f"processed/{dataset.name}", _loaded_schema(dataset, *stamp))
+        kind = FILE_FORMATS[self._conventions["file_format"]]
+        schema = _loaded_schema(dataset, *stamp)
+        return kind(self.spark, self.path(f"processed/{dataset.name}"), schema)
 
     def rejected_rows(self, dataset: Dataset) -> DayTable:
         """Cleaned rows that break a validation rule."""
         schema = _loaded_schema(dataset, "reasons string")
         return self.table(f"quarantine/{dataset.name}_rejected", schema)
 
-    def overlong_records(self, name: str) -> DayTable:
-        """CSV records with more fields than their header."""
-        schema = (
-            "file string, record_no bigint, fields array<string>, n_copies bigint,"
-            f" {INGEST_DATE} date"
-        )
-        return self.table(f"quarantine/{name}_overlong", schema)
+    def unfit_records(self, name: str) -> DayTable:
+        """CSV records with more fields than their header, or with an id of the wrong type."""
+        return self.table(f"quarantine/{name}_unfit", UNFIT_SCHEMA)
+
+    def findings(self, name: str) -> DayTable:
+        """All values that a job's warnings are about, such as currencies without a rate."""
+        schema = f"finding string, value string, n_rows bigint, {INGEST_DATE} date"
+        return self.table(f"metadata/findings/{name}", schema)
+
+    def _recorded(self) -> dict[str, str] | None:
+        path = self.path(_CONVENTIONS)
+        return json.loads(self._files.read_text(path)) if self._files.exists(path) else None
+
+    def _is_recorded(self) -> bool:
+        """Whether this object's conventions are recorded. It raises if other ones are."""
+        recorded = self._recorded()
+        if recorded not in (None, self._conventions):
+            raise MixedConventions(f"{self.root} has {recorded}, not {self._conventions}")
+        return recorded is not None
 
 
 def _loaded_schema(dataset: Dataset, *more: str) -> str:

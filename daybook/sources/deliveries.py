@@ -1,29 +1,36 @@
-"""CSV deliveries on a file system, read by the names in each file's own header.
-
-Files of one layout are read together, by Spark's CSV reader or, where that falls short, in blocks.
-"""
+"""CSV deliveries on a file system, read by the names in each file's own header."""
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Collection, Sequence
+import re
+from collections import defaultdict
+from collections.abc import Collection, Mapping, Sequence
 from datetime import date
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daybook.datasets import INGEST_DATE, Dataset
+from daybook.datasets import COLUMNS_SENT, INGEST_DATE, OTHER_FIELDS, Dataset
 from daybook.filesystem import FileSystem, day_folders, literal_path
-from daybook.frames import frame_of, union_all
-from daybook.functions.csv_text import count_fields, split_fields
-from daybook.sources.layouts import Layout, files_by_layout
-from daybook.sources.multiline import data_records
+from daybook.frames import frame_of, on_dates, union_all
+from daybook.functions.csv_text import split_fields
+from daybook.functions.names import is_working
+from daybook.functions.values import filled_as_json, null_if_missing, parse_id
+from daybook.operators.cleaning import COPIES
+from daybook.quality.time_formats import with_guessed_times
+from daybook.sources.layouts import DOUBT, OPEN_QUOTE, Layout, files_by_layout, read_records
 
 log = logging.getLogger(__name__)
 
-# Null on good records; on a record with more fields than its header, its file and its text.
-OVERLONG = "__overlong"
+# Null on good records. On one that can't become a row without loss: its file, text and reason.
+UNFIT = "__unfit"
+OVERLONG, BAD_ID = "overlong", "bad_id"
+UNFIT_SCHEMA = (
+    "file string, record_no bigint, fields array<string>, reason string, n_copies bigint,"
+    f" {INGEST_DATE} date"
+)
 
 # Names that a delivered column can't have, so that it gets a suffix instead.
 RESERVED_NAMES = (
@@ -33,18 +40,12 @@ RESERVED_NAMES = (
     "amount_in_usd",
     "validation_status",
     "reasons",
-    "other_fields",
+    OTHER_FIELDS,
 )
 
-_UNMATCHED = "__unmatched"
-_CSV_OPTIONS = {
-    "header": True,
-    "escape": '"',
-    "charToEscapeQuoteEscaping": '"',
-    "columnNameOfCorruptRecord": _UNMATCHED,
-    # With pruning, the parser doesn't notice that a record has too many fields.
-    "columnPruning": False,
-}
+
+class IrregularFiles(Exception):
+    """Files that were read on trust turned out not to have one record per line."""
 
 
 class Inbox(Protocol):
@@ -52,17 +53,23 @@ class Inbox(Protocol):
 
     def dates(self, dataset: Dataset) -> list[date]: ...
 
+    def sizes(self, dataset: Dataset) -> dict[date, int]: ...
+
     def delivered(
-        self, dataset: Dataset, run_dates: Collection[date] | None = None
+        self, dataset: Dataset, run_dates: Collection[date] | None = None, on_trust: bool = False
     ) -> DataFrame: ...
 
 
 class CsvInbox:
-    """Deliveries as CSV files in `<root>/<dataset>/ingest_date=YYYY-MM-DD/`."""
+    """Deliveries as CSV files in `<root>/<dataset>/ingest_date=YYYY-MM-DD/`.
+
+    With `guess_times`, each delivery may write its times in any of the known formats.
+    """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, guess_times: bool = False):
         self._spark = spark
         self._root = str(root).rstrip("/")
+        self._guess_times = guess_times
 
     def folder(self, dataset: Dataset) -> str:
         return f"{self._root}/{dataset.name}"
@@ -71,80 +78,152 @@ class CsvInbox:
         """The dates that have a folder."""
         return list(self._day_folders(dataset))
 
-    def delivered(self, dataset: Dataset, run_dates: Collection[date] | None = None) -> DataFrame:
-        """The records as text, with `ingest_date` and `OVERLONG`. Absent dates give no rows."""
+    def sizes(self, dataset: Dataset) -> dict[date, int]:
+        """The bytes of each date's files."""
+        files, prefix = FileSystem(self._spark, self._root), f"{self.folder(dataset)}/{INGEST_DATE}"
+        return {day: files.size(f"{prefix}={day}") for day in self.dates(dataset)}
+
+    def delivered(
+        self, dataset: Dataset, run_dates: Collection[date] | None = None, on_trust: bool = False
+    ) -> DataFrame:
+        """The records as text, with `ingest_date` and `UNFIT`. Absent dates give no rows.
+
+        `on_trust` saves a pass over the files, for a caller that goes through `confirmed`.
+        """
         folders = self._day_folders(dataset)
         paths = [path for day, path in folders.items() if run_dates is None or day in run_dates]
-        return _read_files(self._spark, paths, dataset, base_path=self.folder(dataset))
+        layouts = files_by_layout(self._spark, paths, RESERVED_NAMES, on_trust)
+        reader = self._spark.read.option("basePath", self.folder(dataset))
+        reader = reader.schema(f"value string, {INGEST_DATE} date")
+        records, sent = {}, defaultdict(set)
+        for layout, files in layouts.items():
+            records[layout] = read_records(reader, layout, files, on_trust)
+            for file in files:
+                day = re.findall(rf"/{INGEST_DATE}=([\d-]+)/", file)[-1]
+                sent[date.fromisoformat(day)].update(layout.names)
+        rows = _by_name(self._spark, dataset, records, sent)
+        return with_guessed_times(rows, dataset, strict=True) if self._guess_times else rows
 
     def _day_folders(self, dataset: Dataset) -> dict[date, str]:
         return day_folders(self._spark, self.folder(dataset), INGEST_DATE)
 
 
-def read_delivery(spark: SparkSession, path: str, dataset: Dataset, run_date: date) -> DataFrame:
+def read_delivery(
+    spark: SparkSession, path: str, dataset: Dataset, run_date: date, on_trust: bool = False
+) -> DataFrame:
     """One CSV file, or a folder of them, as the delivery of `run_date`; no rows if it is absent."""
-    paths = [literal_path(path)] if FileSystem(spark, path).exists(path) else []
-    return _read_files(spark, paths, dataset).withColumn(INGEST_DATE, F.lit(run_date))
-
-
-def is_overlong(delivered: DataFrame) -> Column:
-    """Whether a record has more fields than its header; never, unless it came from a CSV file."""
-    return F.isnotnull(OVERLONG) if OVERLONG in delivered.columns else F.lit(False)
+    day = F.lit(run_date).alias(INGEST_DATE)
+    records = {
+        layout: read_records(spark.read, layout, files, on_trust).select("*", day)
+        for layout, files in _layouts_under(spark, path, RESERVED_NAMES, on_trust).items()
+    }
+    names = {name for layout in records for name in layout.names}
+    return _by_name(spark, dataset, records, {run_date: names} if records else {})
+
+
+def read_any_csv(spark: SparkSession, path: str) -> DataFrame:
+    """(file, names, fields) for the records of CSV files, and for each header with null fields."""
+    schema = "file string, names array<string>, fields array<string>"
+    parts, headers = [], []
+    for layout, files in _layouts_under(spark, path).items():
+        names = list(layout.names)
+        listed = spark.read.format("binaryFile").load(files).select("_metadata.file_path")
+        headers.append(listed.toDF("file").withColumn("names", F.lit(names)))
+        columns = "file_path", F.lit(names), split_fields(F.col("record"))
+        records = read_records(spark.read, layout, files)
+        parts.append(records.select(*columns).toDF("file", "names", "fields"))
+    return union_all([frame_of(spark, [], schema), *headers, *parts])
+
+
+def confirmed(counted: DataFrame) -> DataFrame:
+    """The records among distinct rows that may have been read on trust, if that was justified."""
+    if DOUBT not in counted.columns:
+        return counted
+    doubt = F.col(DOUBT)
+    if counted.where((doubt == OPEN_QUOTE) | doubt.isNotNull() & (F.col(COPIES) > 1)).count():
+        raise IrregularFiles
+    return counted.where(doubt.isNull()).drop(DOUBT)
+
+
+def is_unfit(delivered: DataFrame, reason: str | None = None) -> Column:
+    """Whether a record must be set aside, for any reason or for one; never, unless it was CSV."""
+    if UNFIT not in delivered.columns:
+        return F.lit(False)
+    return F.col(UNFIT)["reason"].eqNullSafe(reason) if reason else F.isnotnull(UNFIT)
+
+
+def unfit_record(reason: Column, file: Column, record_no: Column, text: Column) -> Column:
+    """The value of the `UNFIT` column."""
+    place = file.alias("file"), record_no.cast("bigint").alias("record_no")
+    record = F.struct(*place, text.alias("text"), reason.alias("reason"))
+    return F.when(reason.isNotNull(), record).alias(UNFIT)
+
+
+def unfit_records(rows: DataFrame) -> DataFrame:
+    """The rows of a quarantine: each unfit record with all its fields and its number of copies."""
+    copies = F.col(COPIES) if COPIES in rows.columns else F.lit(1)
+    return (
+        rows.where(is_unfit(rows))
+        .groupBy(UNFIT, INGEST_DATE)
+        .agg(F.sum(copies).alias("n_copies"))
+        .select(f"{UNFIT}.*", "n_copies", INGEST_DATE)
+        .withColumn("text", split_fields(F.col("text")))
+        .withColumnRenamed("text", "fields")
+    )
 
 
 def declared_fields(delivered: DataFrame, dataset: Dataset) -> DataFrame:
-    """The dataset's own columns and `ingest_date`, of the records that fit their header."""
-    return delivered.where(~is_overlong(delivered)).select(*dataset.columns, INGEST_DATE)
+    """The records that fit, in the dataset's own columns, and any others in `other_fields`."""
+    declared = [*dataset.columns, INGEST_DATE]
+    extras = [name for name in delivered.columns if name not in declared and not is_working(name)]
+    texts = F.array(*(F.col(name).cast("string") for name in extras))
+    others = filled_as_json(F.lit(extras), texts) if extras else F.lit(None).cast("string")
+    return delivered.where(~is_unfit(delivered)).select(*declared, others.alias(OTHER_FIELDS))
 
 
-def overlong_record(too_long: Column, file: Column, record_no: Column, text: Column) -> Column:
-    """The value of the `OVERLONG` column."""
-    record = F.struct(
-        file.alias("file"), record_no.cast("bigint").alias("record_no"), text.alias("text")
-    )
-    return F.when(too_long, record).alias(OVERLONG)
+def _layouts_under(
+    spark: SparkSession, path: str, reserved_names: Sequence[str] = (), on_trust: bool = False
+) -> dict[Layout, list[str]]:
+    paths = [literal_path(path)] if FileSystem(spark, path).exists(path) else []
+    return files_by_layout(spark, paths, reserved_names, on_trust)
 
 
-def _read_files(
-    spark: SparkSession, paths: Sequence[str], dataset: Dataset, base_path: str | None = None
+def _by_name(
+    spark: SparkSession,
+    dataset: Dataset,
+    records: Mapping[Layout, DataFrame],
+    sent: Mapping[date, set[str]],
 ) -> DataFrame:
+    """The records of all layouts in one frame. `sent` has the columns of each date's files."""
     expected = ", ".join(f"{name} string" for name in dataset.columns)
-    parts = [frame_of(spark, [], f"{expected}, {INGEST_DATE} date")]
-    for layout, files in files_by_layout(spark, paths, RESERVED_NAMES).items():
-        if absent := [name for name in dataset.columns if name not in layout.names]:
-            log.warning("%d file(s), such as %s, lack the columns %s", len(files), files[0], absent)
-        read = _read_in_blocks if layout.in_blocks else _read_layout
-        parts.append(read(spark, layout, files, base_path))
-    return union_all(parts)
+    declared = frame_of(spark, [], f"{expected}, {INGEST_DATE} date")
+    rows = union_all([declared, *(_as_columns(records[own], own, dataset) for own in records)])
+
+    days_by_names = defaultdict(list)
+    for day, names in sorted(sent.items()):
+        days_by_names[frozenset(names)].append(day)
+        if absent := [name for name in dataset.columns if name not in names]:
+            log.warning("%s of %s: steps on the absent %s are skipped", dataset.name, day, absent)
+    if days_by_names.keys() <= {frozenset(dataset.columns).union(*days_by_names)}:
+        return rows
+    cases = (
+        F.when(on_dates(INGEST_DATE, days), F.lit(sorted(names)))
+        for names, days in days_by_names.items()
+    )
+    return rows.withColumn(COLUMNS_SENT, F.coalesce(*cases))
 
 
-def _read_layout(
-    spark: SparkSession, layout: Layout, files: list[str], base_path: str | None
-) -> DataFrame:
-    reader = spark.read.options(**_CSV_OPTIONS)
-    fields = [f"`{name}` string" for name in (*layout.names, _UNMATCHED)]
-    if base_path:
-        reader = reader.option("basePath", base_path)
-        fields.append(f"{INGEST_DATE} date")
-    if layout.multiline_end:
-        reader = reader.options(multiLine=True, lineSep=layout.multiline_end)
-    text = F.btrim(_UNMATCHED, F.lit("\r\n"))
-    too_long = count_fields(text) > len(layout.names)
-    overlong = overlong_record(too_long, F.col("_metadata.file_path"), F.lit(None), text)
-    return reader.schema(", ".join(fields)).csv(files).select("*", overlong).drop(_UNMATCHED)
-
-
-def _read_in_blocks(
-    spark: SparkSession, layout: Layout, files: list[str], base_path: str | None
-) -> DataFrame:
-    reader = spark.read
-    if base_path:
-        reader = reader.option("basePath", base_path).schema(f"value string, {INGEST_DATE} date")
-    records = data_records(reader.text(files, lineSep="\n"))
+def _as_columns(records: DataFrame, layout: Layout, dataset: Dataset) -> DataFrame:
     record, fields = F.col("record"), F.col("fields")
-    too_long = F.size(fields) > len(layout.names)
-    return records.withColumn("fields", split_fields(record)).select(
-        *(F.get(fields, place).alias(name) for place, name in enumerate(layout.names)),
+    values = {name: F.get(fields, place) for place, name in enumerate(layout.names)}
+    reason = F.when(F.size(fields) > len(values), OVERLONG)
+    for name, text in values.items():
+        if dataset.types.get(name) == "bigint":
+            is_lost = null_if_missing(text).isNotNull() & parse_id(text).isNull()
+            reason = reason.when(is_lost, BAD_ID)
+    split = records.withColumn("fields", split_fields(record)).withColumn("reason", reason)
+    return split.select(
+        *(value.alias(name) for name, value in values.items()),
         *records.drop("file_path", "record").columns,
-        overlong_record(too_long, F.col("file_path"), F.lit(None), record),
+        unfit_record(F.col("reason"), F.col("file_path"), F.lit(None), record),
     )

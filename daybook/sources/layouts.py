@@ -1,92 +1,120 @@
-"""What must be known about CSV files before they are read.
+"""The records of CSV files, by one rule at every size.
 
-Spark's CSV reader matches columns by position. If a quoted field holds a line break, it can neither
-split the file nor take two kinds of line end. A quick pass over the lines finds all this out.
+A record is a line, unless a quoted field is open at its end and closes on a later one. Files in
+which no line ends in quotes are read line by line. The others take the longer way of `multiline`,
+which finds the same records wherever both apply.
 """
 
 from __future__ import annotations
 
+import csv
 from collections import defaultdict
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from typing import NamedTuple
-from urllib.parse import unquote
+from urllib.parse import unquote, urlsplit
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
-from daybook.filesystem import literal_path
-from daybook.frames import frame_of
-from daybook.functions.csv_text import ends_in_quotes, first_record, split_fields, without_return
+from daybook.filesystem import FileSystem, literal_path
+from daybook.functions.csv_text import ends_in_quotes, split_fields, without_return
 from daybook.functions.names import standardize_names
+from daybook.sources.multiline import numbered_records
 
-# Reading in blocks is several times the work, which pays for files larger than this.
-UNSPLIT_BYTES = 2**30
+# Where files are read on trust: null on a record, the file on a line that equals its header, and
+# `OPEN_QUOTE` on a line that ends in quotes.
+DOUBT, OPEN_QUOTE = "__doubt", ""
 
-# A header that doesn't end within so many lines has a broken quote.
-_HEADER_LINES = 10_000
+_FILES_AT_ONCE = 32
 
 
 class Layout(NamedTuple):
     names: tuple[str, ...]
-    # The file's line end if its records can span lines, else None.
-    multiline_end: str | None
-    # Whether such a file is beyond Spark's CSV reader.
-    in_blocks: bool
+    # The header's line if every other line is one record, else None.
+    header: bytes | None
 
 
 def files_by_layout(
-    spark: SparkSession, paths: Sequence[str], reserved_names: Sequence[str] = ()
+    spark: SparkSession,
+    paths: Sequence[str],
+    reserved_names: Sequence[str] = (),
+    on_trust: bool = False,
 ) -> dict[Layout, list[str]]:
-    """The files under `paths` that have a header, ready to be passed to a reader.
+    """The files under `paths` that have a header, ready to be passed to `read_records`.
 
-    Like Spark's own file index, the result takes one entry per file.
+    Like Spark's own file index, the result takes one entry per file, and the number of jobs doesn't
+    depend on theirs. With `on_trust`, nothing but the first line of each file is looked at.
     """
+    if not paths:
+        return {}
+    lines = spark.read.text(list(paths), lineSep="\n", recursiveFileLookup=True)
+    files = {_location(uri): unquote(uri) for uri in sorted(lines.inputFiles())}
+    with ThreadPoolExecutor(_FILES_AT_ONCE) as pool:
+        first_lines = pool.map(FileSystem(spark, paths[0]).first_line, files.values())
+    headers = {file: line for file, line in zip(files, first_lines) if line}
+
+    fields = {file: _fields_of(line) for file, line in headers.items()}
+    irregular = {file for file in headers if fields[file] is None}
+    if irregular:
+        fields |= _long_headers(spark, [literal_path(files[file]) for file in irregular])
+    if headers and not on_trust:
+        irregular |= _irregular_files(lines, set(headers.values()))
+
     grouped = defaultdict(list)
-    for file in sorted(_describe(spark, paths).collect()) if paths else ():
-        path = literal_path(unquote(file.file_path))
-        names = standardize_names(file.header or _read_header(spark, path), reserved_names)
-        line_end = max(file.line_ends) if file.spans_lines else None
-        in_blocks = file.spans_lines and (file.file_size > UNSPLIT_BYTES or len(file.line_ends) > 1)
-        grouped[Layout(tuple(names), line_end, in_blocks)].append(path)
+    for file, line in headers.items():
+        names = tuple(standardize_names(fields[file], reserved_names))
+        layout = Layout(names, None if file in irregular else line)
+        grouped[layout].append(literal_path(files[file]))
     return grouped
 
 
-def _describe(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """One row per file, with its `header` unless that spans lines or holds a long number.
+def read_records(
+    reader: DataFrameReader, layout: Layout, files: list[str], on_trust: bool = False
+) -> DataFrame:
+    """Any partition columns, and the `file_path` and text of each `record` after the header.
 
-    Data lines nearly always hold one, be it only a year. Leaving out their text reduces each block
-    to a few rows before anything is shuffled.
+    With `on_trust`, the headers stay, and `DOUBT` tells whether the files were as regular as hoped.
     """
-    line, first_line = F.col("value"), F.col("first_line")
-    header = F.when(~ends_in_quotes(first_line), split_fields(without_return(first_line)))
-    return (
-        spark.read.text(list(paths), lineSep="\n", recursiveFileLookup=True)
-        .select(
-            "_metadata.file_path",
-            "_metadata.file_size",
-            "_metadata.file_block_start",
-            F.when(~line.rlike(r"\d{4}"), line).alias("text"),
-            F.when(line.endswith("\r"), "\r\n").otherwise("\n").alias("line_end"),
-            F.when(~line.isin("", "\r"), F.monotonically_increasing_id()).alias("place"),
-            (ends_in_quotes(line) | without_return(line).contains("\r")).alias("spans"),
-        )
-        .groupBy("file_path", "file_size", "file_block_start", "text", "line_end", "spans")
-        .agg(F.min("place").alias("place"))
-        .withColumn("place", F.when(F.isnotnull("place"), F.struct("file_block_start", "place")))
-        .groupBy("file_path", "file_size")
-        .agg(
-            F.min_by("text", "place").alias("first_line"),
-            F.bool_or("spans").alias("spans_lines"),
-            F.collect_set("line_end").alias("line_ends"),
-            F.count("place").alias("n_filled"),
-        )
-        .where(F.col("n_filled") > 0)
-        .select("file_path", "file_size", "spans_lines", "line_ends", header.alias("header"))
-    )
-
-
-def _read_header(spark: SparkSession, path: str) -> list[str]:
-    """Any header, at the price of a job for the one file."""
-    lines = spark.read.text(path, lineSep="\n").take(_HEADER_LINES)
-    start = frame_of(spark, [("".join(f"{line.value}\n" for line in lines),)], "text string")
-    return start.select(split_fields(first_record(start.text))).first()[0]
+    lines = reader.text(files, lineSep="\n")
+    if layout.header is None:
+        return numbered_records(lines).where("line_no > 0").drop("line_no")
+    filled = lines.where(~F.col("value").isin("", "\r"))
+    record, file = F.col("record"), F.col("file_path")
+    text = without_return(F.col("value")).alias("record")
+    records = filled.select("*", "_metadata.file_path", text).drop("value")
+    is_header = record == _text(layout.header)
+    if not on_trust:
+        return records.where(~is_header)
+    doubt = F.when(is_header, file).when(ends_in_quotes(record), OPEN_QUOTE)
+    return records.withColumn(DOUBT, doubt)
+
+
+def _location(uri: str) -> str:
+    return unquote(urlsplit(uri).path)
+
+
+def _text(line: bytes) -> Column:
+    return F.lit(line).cast("string")
+
+
+def _fields_of(header: bytes) -> list[str] | None:
+    """None unless the line is a whole, well-formed record."""
+    try:
+        return next(csv.reader([header.decode(errors="replace")], strict=True))
+    except csv.Error:
+        return None
+
+
+def _long_headers(spark: SparkSession, files: list[str]) -> dict[str, list[str]]:
+    headers = numbered_records(spark.read.text(files, lineSep="\n")).where("line_no = 0")
+    found = headers.select("file_path", split_fields(F.col("record"))).collect()
+    return {_location(uri): fields for uri, fields in found}
+
+
+def _irregular_files(lines: DataFrame, headers: set[bytes]) -> set[str]:
+    """The files with a line that ends in quotes, or with a record that looks like a header."""
+    line = F.col("value")
+    is_header = without_return(line).isin(*map(_text, headers))
+    counts = lines.where(is_header | ends_in_quotes(line)).groupBy("_metadata.file_path").count()
+    return {_location(uri) for uri, _ in counts.where("count > 1").collect()}

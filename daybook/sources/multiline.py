@@ -1,4 +1,4 @@
-"""The records of large CSV files whose quoted fields hold line breaks, found in parallel.
+"""The records of CSV files whose quoted fields hold line breaks, found in parallel.
 
 Spark gives such a file to one task, because a line alone doesn't show whether it starts inside
 quotes. Here every block of a file is followed under both assumptions. A table with one row per
@@ -16,8 +16,8 @@ from daybook.operators.ordered import join_lines
 from daybook.scratch import store
 
 
-def data_records(lines: DataFrame) -> DataFrame:
-    """The `file_path` and `record` of all records but the headers, and any partition columns.
+def numbered_records(lines: DataFrame) -> DataFrame:
+    """Any partition columns, and the `file_path`, `record` and `line_no`, 0 for a header.
 
     `lines` is a text scan that splits at line feeds only. After a quote that is never closed, each
     line counts as a record, so that one stray character doesn't swallow the rest of a file.
@@ -29,8 +29,8 @@ def data_records(lines: DataFrame) -> DataFrame:
     return (
         joined.union(placed.where(~is_piece).select(*joined.columns))
         .withColumn("record", without_return(F.col("line_text")))
-        .where((F.col("line_no") > 0) & (F.col("record") != ""))
-        .select(*keys, "record")
+        .where(F.col("record") != "")
+        .select(*keys, "record", "line_no")
     )
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Collection
 from datetime import date
 
@@ -9,15 +10,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybook.datasets import CLICKSTREAM, DATASETS, INGEST_DATE, TRANSACTIONS, Dataset
-from daybook.filesystem import FileSystem, literal_path
+from daybook.filesystem import literal_path
 from daybook.frames import dates_in, on_dates, union_all
+from daybook.functions.names import is_working
 from daybook.functions.values import parse_id
 from daybook.operators.cleaning import current_transactions, distinct_clicks, read_values
 from daybook.rates.book import RateBook
 from daybook.sinks.day_table import DayTable
-from daybook.sources.deliveries import declared_fields
+from daybook.sources.deliveries import UNFIT_SCHEMA, is_unfit, unfit_records
 from daybook.sources.responses import RESPONSES_SCHEMA
 
+log = logging.getLogger(__name__)
+
 SCHEMAS = {
     "clickstream_raw": CLICKSTREAM.raw_schema,
     "transactions_raw": TRANSACTIONS.raw_schema,
@@ -31,10 +35,11 @@ SCHEMAS = {
         " logged_at string"
     ),
     "alert_log": "line_no bigint, line_text string",
+    "partner_clicks": f"record_id bigint, {CLICKSTREAM.as_text('bigint').raw_schema}",
+    "partner_transactions": f"record_id bigint, {TRANSACTIONS.as_text('bigint').raw_schema}",
 }
 
-# Spark gives a file up to this size to one or two tasks, however many cores there are.
-_SMALL_FILE_BYTES = 12 * 2**20
+_BYTES_PER_RECORD = 80
 
 
 class RawTables:
@@ -47,33 +52,45 @@ class RawTables:
     def read(self, name: str) -> DataFrame:
         return self._spark.read.schema(SCHEMAS[name]).parquet(literal_path(self._path(name)))
 
-    def read_for_parsing(self, name: str) -> DataFrame:
-        """Like `read`, but a table that is one small file is dealt out to all cores."""
-        rows, path = self.read(name), self._path(name)
-        size = FileSystem(self._spark, path).file_size(path)
-        if size is None or size > _SMALL_FILE_BYTES:
-            return rows
-        return rows.repartition(self._spark.sparkContext.defaultParallelism, "_metadata.row_index")
-
     def raw(self, dataset: Dataset) -> DataFrame:
         return self.read(f"{dataset.name}_raw")
 
     def keep(self, dataset: Dataset, delivered: DataFrame) -> None:
-        """Store the days of a CSV delivery in the dataset's raw table, with a folder for each."""
+        """Store the days of a CSV delivery in the dataset's raw table, extra columns included.
+
+        Records that don't fit that table are kept with all their fields in `unfit`.
+        """
         ids = {n: parse_id(F.col(n)) for n, kind in dataset.types.items() if kind == "bigint"}
         table = DayTable(self._spark, self._path(f"{dataset.name}_raw"), dataset.raw_schema)
-        table.replace_days(declared_fields(delivered, dataset).withColumns(ids))
+        fits = ~is_unfit(delivered)
+        rows = delivered.where(fits).drop(*filter(is_working, delivered.columns)).withColumns(ids)
+        counts = delivered.groupBy(INGEST_DATE).agg(F.count_if(fits), F.count_if(~fits)).collect()
+        table.replace_counted_days(rows, {day: n_rows for day, n_rows, _ in counts})
+        unfit, n_unfit = self.unfit(dataset), {day: n_rows for day, _, n_rows in counts}
+        unfit.replace_counted_days(unfit_records(delivered), n_unfit)
+        if total := sum(n_unfit.values()):
+            log.warning("%s: %d unfit record(s) are kept in %s", dataset.name, total, unfit.path)
+
+    def unfit(self, dataset: Dataset) -> DayTable:
+        return DayTable(self._spark, self._path(f"{dataset.name}_unfit"), UNFIT_SCHEMA)
 
     def uploads(self) -> DataFrame:
-        return self.read_for_parsing("csv_files")
+        return self.read("csv_files")
 
     def dates(self, dataset: Dataset) -> list[date]:
         """The dates with a delivery."""
         return dates_in(self.raw(dataset), INGEST_DATE)
 
-    def delivered(self, dataset: Dataset, run_dates: Collection[date] | None = None) -> DataFrame:
-        """The rows as they were delivered, of all dates or of some."""
-        rows = self.read_for_parsing(f"{dataset.name}_raw")
+    def sizes(self, dataset: Dataset) -> dict[date, int]:
+        """Roughly the bytes of each date's delivery as CSV."""
+        counts = self.raw(dataset).groupBy(INGEST_DATE).count().collect()
+        return {day: _BYTES_PER_RECORD * n_rows for day, n_rows in sorted(counts)}
+
+    def delivered(
+        self, dataset: Dataset, run_dates: Collection[date] | None = None, on_trust: bool = False
+    ) -> DataFrame:
+        """The rows as they were delivered, of all dates or of some. A table needs no trust."""
+        rows = self.read(f"{dataset.name}_raw")
         return rows if run_dates is None else rows.where(on_dates(INGEST_DATE, run_dates))
 
     def values(self, dataset: Dataset, *columns: str) -> DataFrame:

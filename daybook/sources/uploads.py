@@ -9,14 +9,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from daybook.datasets import INGEST_DATE, Dataset
+from daybook.datasets import COLUMNS_SENT, INGEST_DATE, Dataset
 from daybook.functions.csv_text import first_record, split_fields, split_records
 from daybook.functions.names import standard_names
-from daybook.functions.values import null_if_missing
-from daybook.sources.deliveries import RESERVED_NAMES, overlong_record
-
-# Extra columns beyond this many are kept together, as JSON in `other_fields`.
-MAX_EXTRA_COLUMNS = 100
+from daybook.sources.deliveries import OVERLONG, RESERVED_NAMES, unfit_record
 
 
 def file_label() -> Column:
@@ -43,44 +39,25 @@ def explode_records(files: DataFrame) -> DataFrame:
     )
 
 
-def read_uploads(files: DataFrame, dataset: Dataset) -> DataFrame:
-    """The records of a dataset's files as text columns, in the form of a CSV delivery."""
-    own = with_header(files.where(F.col("dataset") == dataset.name), RESERVED_NAMES)
-    extras = _extra_columns(own, dataset)
-    columns = [*dataset.columns, *sorted(extras[:MAX_EXTRA_COLUMNS])]
+def read_uploads(files: DataFrame, dataset: Dataset, per_file: bool = False) -> DataFrame:
+    """The records of a dataset's files as text columns, in the form of a CSV delivery.
+
+    Every name in any header becomes a column. With `per_file`, each file is a delivery of its own:
+    its rows tell their `file_id` and the columns that it has.
+    """
+    reserved = (*RESERVED_NAMES, "file_id") if per_file else RESERVED_NAMES
+    own = with_header(files.where(F.col("dataset") == dataset.name), reserved)
+    used = own.select(F.explode_outer("names")).dropna().distinct().collect()
+    columns = [*dataset.columns, *sorted({name for (name,) in used}.difference(dataset.columns))]
+
     names, fields = F.col("names"), F.col("fields")
-    places = F.array(*(F.array_position(names, name).cast("int") - 1 for name in columns))
-    values = [
-        F.get(fields, F.col("places")[index]).alias(name) for index, name in enumerate(columns)
-    ]
-    if len(extras) > MAX_EXTRA_COLUMNS:
-        values.append(_other_fields(names, fields, columns).alias("other_fields"))
-    is_overlong = F.size(fields) > F.size(names)
-    overlong = overlong_record(is_overlong, file_label(), F.col("record_no"), F.col("record"))
+    places = F.transform(F.lit(columns), lambda name: F.array_position(names, name).cast("int") - 1)
+    values = [F.expr(f"get(fields, places[{n}])").alias(name) for n, name in enumerate(columns)]
+    origin = ["file_id", names.alias(COLUMNS_SENT)] if per_file else []
+    reason = F.when(F.size(fields) > F.size(names), OVERLONG)
+    unfit = unfit_record(reason, file_label(), F.col("record_no"), F.col("record"))
     return (
         explode_records(own.withColumn("places", places))
         .where(F.col("record_no") > 0)
-        .select(*values, INGEST_DATE, overlong)
-    )
-
-
-def _extra_columns(files: DataFrame, dataset: Dataset) -> list[str]:
-    """The most used names outside the dataset, and one more if not all can become columns."""
-    uses = (
-        files.select(F.explode_outer("names").alias("name"))
-        .where(~F.col("name").isin(dataset.columns))
-        .groupBy("name")
-        .count()
-    )
-    return [row.name for row in uses.orderBy(F.desc("count"), "name").take(MAX_EXTRA_COLUMNS + 1)]
-
-
-def _other_fields(names: Column, fields: Column, columns: list[str]) -> Column:
-    """The filled fields outside `columns` as JSON, sorted so that equal rows stay equal."""
-    entries = F.zip_with(
-        names,
-        fields,
-        lambda name, field: F.struct(name.alias("name"), null_if_missing(field).alias("value")),
+        .select(*values, INGEST_DATE, *origin, unfit)
     )
-    others = F.filter(entries, lambda e: ~e["name"].isin(columns) & e["value"].isNotNull())
-    return F.when(F.size(others) > 0, F.to_json(F.map_from_entries(F.sort_array(others))))

@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 
 from daybook.analytics.pages import hourly_views
 from daybook.analytics.sessions import PAYMENT_KEY, clicks_before
-from daybook.datasets import CLICKSTREAM, INGEST_DATE, TRANSACTIONS
+from daybook.datasets import CLICKSTREAM, INGEST_DATE
 from daybook.frames import side_by_side, union_all
 from daybook.functions.times import micros, micros_between, time_slice, utc_date
 from daybook.operators.cleaning import read_values
-from daybook.operators.joins import sieve
+from daybook.operators.joins import Sieve
 from daybook.operators.visits import LONGEST_PAUSE, click_spans, join_spans, with_visit_no
 from daybook.plans.merges import ClickHistory
 from daybook.sinks.warehouse import Warehouse
@@ -28,22 +28,27 @@ _EPOCH = date(1970, 1, 1)
 class _ClickSummary(StreamingJob):
     """A table to which every distinct click is added once, by the batch that first brings it.
 
-    The table's version is the last batch counted in it, so a replay counts nothing twice.
+    The table's version is the last batch counted in it, so a replay counts nothing twice. Only the
+    stored rows that share their `keys` with the batch are shuffled.
     """
 
+    keys: list[str]
+
     def __init__(self, warehouse: Warehouse, name: str, schema: str, part: Column):
-        super().__init__(warehouse, name, CLICKSTREAM)
+        super().__init__(warehouse, name, warehouse.clickstream)
         self._clicks = ClickHistory(warehouse, f"{self.folder}/clicks")
         self._table = warehouse.versioned_table(f"{self.folder}/result", schema, part)
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         if self._table.version() >= batch_id:
             return
-        if days := self._clicks.merge(batch, batch_id).keys() - {None}:
-            new_clicks = self._clicks.table.read(days).where(F.col("batch_id") == batch_id)
+        counts = self._clicks.merge(batch, batch_id)
+        if days := counts.keys() - {None}:
+            news = self._summary(self._clicks.table.read(days).where(F.col("batch_id") == batch_id))
             parts = self._parts_changed_on(days)
-            summary = self._add(self._table.read(parts), new_clicks)
-            self._table.commit(summary, replacing=parts, version=batch_id)
+            stored, sieve = self._table.read(parts), Sieve(news, self.keys, sum(counts.values()))
+            changed = self._combined(union_all([sieve.passed(stored), news]))
+            self._table.commit(changed, parts, batch_id, unchanged=sieve.held_back(stored))
 
     def read(self) -> DataFrame:
         return self._table.read()
@@ -53,13 +58,19 @@ class _ClickSummary(StreamingJob):
         """The parts of the table that clicks of these days can change."""
 
     @abstractmethod
-    def _add(self, stored: DataFrame, new_clicks: DataFrame) -> DataFrame:
-        """The rows of those parts with the new clicks counted in."""
+    def _summary(self, clicks: DataFrame) -> DataFrame:
+        """Some clicks in the form of the table's rows."""
+
+    @abstractmethod
+    def _combined(self, rows: DataFrame) -> DataFrame:
+        """Stored rows and new ones, with those that belong together made one."""
 
 
 class HourlyPageViews(_ClickSummary):
     """Distinct clicks per hour and page, stored by day."""
 
+    keys = ["hour_start", "page"]
+
     def __init__(self, warehouse: Warehouse):
         schema = "hour_start timestamp, page string, n_clicks bigint"
         super().__init__(warehouse, "hourly_page_views", schema, _part_of("hour_start"))
@@ -67,9 +78,11 @@ class HourlyPageViews(_ClickSummary):
     def _parts_changed_on(self, days: set[date]) -> set[int]:
         return _parts(days)
 
-    def _add(self, stored: DataFrame, new_clicks: DataFrame) -> DataFrame:
-        both = stored.unionByName(hourly_views(new_clicks))
-        return both.groupBy("hour_start", "page").agg(F.sum("n_clicks").alias("n_clicks"))
+    def _summary(self, clicks: DataFrame) -> DataFrame:
+        return hourly_views(clicks)
+
+    def _combined(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*self.keys).agg(F.sum("n_clicks").alias("n_clicks"))
 
 
 class Visits(_ClickSummary):
@@ -79,6 +92,7 @@ class Visits(_ClickSummary):
     and of the two next to it. The few that last about a day or more have a part of their own.
     """
 
+    keys = ["user_id"]
     _LONG_VISITS = 10**7
 
     def __init__(self, warehouse: Warehouse, pause: timedelta = LONGEST_PAUSE):
@@ -88,7 +102,8 @@ class Visits(_ClickSummary):
         super().__init__(
             warehouse,
             "visits",
-            "user_id bigint, started timestamp, ended timestamp, n_clicks bigint",
+            f"user_id {warehouse.clickstream.id_type}, started timestamp, ended timestamp,"
+            " n_clicks bigint",
             F.when(is_long, self._LONG_VISITS).otherwise(_part_of("ended")),
         )
         self._pause = pause
@@ -96,10 +111,11 @@ class Visits(_ClickSummary):
     def _parts_changed_on(self, days: set[date]) -> set[int]:
         return {self._LONG_VISITS, *_parts(_around(days, -1, 0, 1))}
 
-    def _add(self, stored: DataFrame, new_clicks: DataFrame) -> DataFrame:
-        new_spans = click_spans(new_clicks.where(F.isnotnull("user_id")), self._pause)
-        spans = with_visit_no(union_all([stored, new_spans]), self._pause)
-        return join_spans(spans, "user_id", "visit_no")
+    def _summary(self, clicks: DataFrame) -> DataFrame:
+        return click_spans(clicks.where(F.isnotnull("user_id")), self._pause)
+
+    def _combined(self, rows: DataFrame) -> DataFrame:
+        return join_spans(with_visit_no(rows, self._pause), "user_id", "visit_no")
 
 
 class ClicksBeforePayments(StreamingJob):
@@ -112,10 +128,10 @@ class ClicksBeforePayments(StreamingJob):
     def __init__(self, warehouse: Warehouse, lookback: timedelta = timedelta(minutes=30)):
         if not timedelta(0) < lookback <= _DAY:
             raise ValueError("the lookback must be positive and at most a day")
-        super().__init__(warehouse, "clicks_before_payments", CLICKSTREAM, TRANSACTIONS)
+        super().__init__(warehouse, "clicks_before_payments", *warehouse.datasets.values())
         self._lookback = lookback
         self._clicks = ClickHistory(warehouse, f"{self.folder}/clicks")
-        key = "transaction_id bigint, user_id bigint, txn_time timestamp"
+        key = ", ".join(f"{name} {warehouse.transactions.types[name]}" for name in PAYMENT_KEY)
         self._payments = warehouse.table(
             f"{self.folder}/payments", f"{key}, txn_date date", "txn_date"
         )
@@ -127,7 +143,7 @@ class ClicksBeforePayments(StreamingJob):
 
     def prepare(self, *streams: DataFrame) -> DataFrame:
         clicks, transactions = streams
-        payments = read_values(transactions.select(*PAYMENT_KEY), TRANSACTIONS).dropna()
+        payments = read_values(transactions.select(*PAYMENT_KEY), self.inputs[1]).dropna()
         return union_all([clicks.withColumn("is_click", F.lit(True)), payments])
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
@@ -140,13 +156,12 @@ class ClicksBeforePayments(StreamingJob):
         days = _around(clicked.keys() - {None}, 0, 1) | paid.keys()
         if not days:
             return
-        users, n_rows = batch.select("user_id").distinct(), sum([*clicked.values(), *paid.values()])
-        payments, clicks = (
-            sieve(stored, users, ["user_id"], n_rows)
-            for stored in (self._payments.read(days), self._clicks.table.read(_around(days, -1, 0)))
-        )
+        users = Sieve(batch, ["user_id"], sum([*clicked.values(), *paid.values()]))
+        payments = users.passed(self._payments.read(days))
+        clicks = users.passed(self._clicks.table.read(_around(days, -1, 0)))
+        stored = self._matches.read(_parts(days))
         matches = (
-            self._matches.read(_parts(days))
+            users.passed(stored)
             .unionByName(clicks_before(payments, clicks, self._lookback))
             .groupBy(*PAYMENT_KEY)
             .agg(
@@ -154,7 +169,7 @@ class ClicksBeforePayments(StreamingJob):
                 F.min("first_click_time").alias("first_click_time"),
             )
         )
-        self._matches.commit(matches, replacing=_parts(days))
+        self._matches.commit(matches, _parts(days), unchanged=users.held_back(stored))
 
     def read(self) -> DataFrame:
         return self._matches.read()

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from daybook.datasets import TRANSACTIONS, Dataset
+from daybook.datasets import OTHER_FIELDS, Dataset
 from daybook.operators.cleaning import read_values
 from daybook.plans.merges import CurrentTransactions
 from daybook.rates.book import RateBook
@@ -22,8 +22,9 @@ class StreamingLoad(StreamingJob):
         self._table = warehouse.loaded(dataset)
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
+        self.warehouse.admit(self._dataset)
         rows = read_values(batch, self._dataset)
-        converted = self._rates.convert(rows) if self._rates else rows
+        converted = self._rates.latest().convert(rows) if self._rates else rows
         self._table.insert_missing(converted, self._dataset.columns)
 
     def read(self) -> DataFrame:
@@ -34,11 +35,11 @@ class StreamingUpsert(StreamingJob):
     """Keeps the newest version of every transaction."""
 
     def __init__(self, warehouse: Warehouse, rates: RateBook | None = None):
-        super().__init__(warehouse, "upsert_transactions", TRANSACTIONS)
+        super().__init__(warehouse, "upsert_transactions", warehouse.transactions)
         self._current = CurrentTransactions(warehouse, rates)
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         self._current.merge(batch)
 
     def read(self) -> DataFrame:
-        return self._current.table.read()
+        return self._current.table.read().drop(OTHER_FIELDS)

@@ -4,14 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
-from daybook.datasets import INGEST_DATE, TRANSACTIONS
-from daybook.frames import dates_in
+from daybook.datasets import INGEST_DATE
+from daybook.frames import dates_in, union_all
 from daybook.operators.cleaning import read_values
 from daybook.plans.loads import VALIDATION
 from daybook.quality import validation
-from daybook.quality.validation import Rules
+from daybook.quality.validation import COUNT_NAMES, Rules
 from daybook.rates.book import RateBook
 from daybook.sinks.logs import Alert
 from daybook.sinks.warehouse import Warehouse
@@ -19,56 +18,28 @@ from daybook.streaming.arrivals import StreamingJob
 
 TASK = "monitor_transactions"
 
-_COUNTS = {
-    validation.NULL_VALUES: "n_null_values",
-    validation.NON_POSITIVE_AMOUNT: "n_non_positive",
-    validation.INVALID_CURRENCY: "n_invalid_currency",
-}
-_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
-# The state is one row per date, whatever the volume, and each partition costs files per batch.
-_STATE_PARTITIONS = 4
+_COUNTS = ("n_rows", *COUNT_NAMES.values())
 
 
 class ValidationMonitor(StreamingJob):
-    """Counts every delivered row, repeats included, in Spark's own state store."""
+    """Counts every delivered row, repeats included, at the rates known when it arrives.
 
-    output_mode = "complete"
+    The table's version is the last batch counted in it, so a replay counts nothing twice.
+    """
 
     def __init__(self, warehouse: Warehouse, rates: RateBook, rules: Rules = Rules()):
-        super().__init__(warehouse, TASK, TRANSACTIONS)
+        super().__init__(warehouse, TASK, warehouse.transactions)
         self._rates = rates
         self._rules = rules
-        counts = ", ".join(f"{name} bigint" for name in ("n_rows", *_COUNTS.values()))
+        counts = ", ".join(f"{name} bigint" for name in _COUNTS)
         self._table = warehouse.versioned_table(
             f"{self.folder}/counts", f"{INGEST_DATE} date, {counts}, verdict string"
         )
 
-    def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
-        # A query copies the session's settings when it starts.
-        settings = self.warehouse.spark.conf
-        usual = settings.get(_PARTITIONS_SETTING)
-        settings.set(_PARTITIONS_SETTING, _STATE_PARTITIONS)
-        try:
-            return super().start(*streams, every=every)
-        finally:
-            settings.set(_PARTITIONS_SETTING, usual)
-
-    def prepare(self, *streams: DataFrame) -> DataFrame:
-        (transactions,) = streams
-        converted = self._rates.convert(read_values(transactions, TRANSACTIONS))
-        breaches = self._rules.breaches(converted)
-        return (
-            converted.groupBy(INGEST_DATE)
-            .agg(
-                F.count("*").alias("n_rows"),
-                *(F.count_if(breaches[rule]).alias(name) for rule, name in _COUNTS.items()),
-            )
-            .withColumn("verdict", validation.verdict(F.greatest(*_COUNTS.values()) > 0))
-        )
-
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         """Store the counts. The alert log itself tells which dates were reported before."""
-        self._table.commit(batch)
+        if self._table.version() < batch_id:
+            self._table.commit(self._with_batch(batch), version=batch_id)
         alert_log = self.warehouse.alert_log
         reported = alert_log.read().where(F.col("line_text").contains(f"Task={TASK} "))
         failing = self.read().where(F.col("verdict") == validation.FAILED)
@@ -77,3 +48,14 @@ class ValidationMonitor(StreamingJob):
 
     def read(self) -> DataFrame:
         return self._table.read()
+
+    def _with_batch(self, batch: DataFrame) -> DataFrame:
+        converted = self._rates.latest().convert(read_values(batch, *self.inputs))
+        breaches = self._rules.breaches(converted)
+        ones = (breaches[rule].cast("bigint").alias(name) for rule, name in COUNT_NAMES.items())
+        return (
+            union_all([converted.select(INGEST_DATE, F.lit(1).alias("n_rows"), *ones), self.read()])
+            .groupBy(INGEST_DATE)
+            .agg(*(F.sum(name).alias(name) for name in _COUNTS))
+            .withColumn("verdict", validation.verdict(F.greatest(*COUNT_NAMES.values()) > 0))
+        )

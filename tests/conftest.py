@@ -10,6 +10,12 @@ from tests import odd_rows
 from tests.support import write_tables
 
 
+def _sample_folder(name):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds the sample tables {name}", False)
+    return str(Path(os.environ["TEST_DATA_DIR"], name))
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
@@ -24,13 +30,13 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def sample_tables():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return _sample_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def larger_tables():
     """Enough rows for estimates and models to show how good they are."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return _sample_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")

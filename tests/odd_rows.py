@@ -6,6 +6,7 @@ Values come from short lists, so that ties, repeats and exact borders occur ofte
 import csv
 import io
 import random
+import re
 from datetime import datetime, time, timedelta
 
 from tests.support import day, rate_document
@@ -177,6 +178,19 @@ def _files(rng):
     return [(n, dataset, day(on), "shop.csv", text) for n, (dataset, on, text) in enumerate(texts)]
 
 
+def _from_partner(rng, rows):
+    """The rows twice, with ids as text in several spellings and some times with the day first."""
+
+    def respelled(value):
+        if isinstance(value, int):
+            return rng.choice(["{}", "00{}", "{}.0", "u{}", "U{}"]).format(value)
+        if isinstance(value, str):
+            return re.sub(r"\A(\d{4})-(\d\d)-(\d\d) ", r"\3.\2.\1 ", value)
+        return value
+
+    return [(number, *map(respelled, row)) for number, row in enumerate(rows * 2)]
+
+
 def _tables():
     rng = random.Random(7)
     clicks = [_click(rng, on) for on in CLICK_DAYS for _ in range(130)]
@@ -191,6 +205,8 @@ def _tables():
         "rate_responses": [(n, day(on), *answer) for n, (on, *answer) in enumerate(_RESPONSES)],
         "run_log": _RUN_LOG,
         "alert_log": [(n * 70_000 - 5, line) for n, line in enumerate(_ALERT_LINES)][::-1],
+        "partner_clicks": _from_partner(rng, clicks),
+        "partner_transactions": _from_partner(rng, payments),
     }
 
 

@@ -1,5 +1,7 @@
 """The readings of delivered text in plain Python, to check the Spark expressions against."""
 
+import calendar
+import contextlib
 import csv
 import io
 import math
@@ -9,6 +11,22 @@ from datetime import datetime, timedelta
 from daybook.functions.values import MISSING_TOKENS
 
 _TIME = r"\d{4}-\d\d-\d\d([T ]\d\d:\d\d:\d\d(\.\d{1,6})?(Z|[+-]\d\d:[0-5]\d)?)?"
+_CLOCK = (
+    r"(\d\d?:\d\d(?::[0-5]\d(?:\.\d+)?)?)( AM| PM)?"
+    r"(?: ?(?:Z|UTC|GMT|([+-])(\d\d)(?::?([0-5]\d))?))?"
+)
+_WEEKDAY = f"(?:(?:{'|'.join(calendar.day_abbr)}), )?"
+_DATES = [
+    ("iso", r"(\d{4})-(\d\d)-(\d\d)", "ymd"),
+    ("year_first", r"(\d{4})/(\d\d?)/(\d\d?)", "ymd"),
+    ("month_name", _WEEKDAY + r"(\d\d?) ([A-Za-z]+) (\d{4})", "dmy"),
+    ("month_name", _WEEKDAY + r"([A-Za-z]+) (\d\d?), (\d{4})", "mdy"),
+    *(
+        (name, rf"(\d\d?)[{mark}](\d\d?)[{mark}](\d\d\d\d|\d\d)", order)
+        for name, order in (("month_first", "mdy"), ("day_first", "dmy"))
+        for mark in "/.-"
+    ),
+]
 
 
 def text(value):
@@ -38,6 +56,49 @@ def instant(value):
     return written.replace(tzinfo=None) - offset
 
 
+def fitting_formats(value):
+    """The instant of a text under each of the guessed formats that it fits."""
+    if value is None or not value.isascii():
+        return {}
+    if value.isdigit() and len(value) in (10, 13):
+        return {"epoch": datetime(1970, 1, 1) + timedelta(milliseconds=int(value.ljust(13, "0")))}
+    value = re.sub(r"\A(\d{4})(\d\d)(\d\d)\Z", r"\1-\2-\3", value)
+    value = re.sub(r"\A(\d{4})(\d\d)(\d\d)T(\d\d)(\d\d)(\d\d)Z?\Z", r"\1-\2-\3 \4:\5:\6", value)
+    found = {}
+    for name, shape, order in _DATES:
+        if match := re.fullmatch(rf"{shape}(?:[ {'T' * (name == 'iso')}](.+))?", value):
+            with contextlib.suppress(ValueError):
+                found[name] = _midnight(**dict(zip(order, match.groups()))) + _clock(match[4])
+    return found
+
+
+def guessed_instants(values):
+    """The instants of the time texts of one delivery."""
+    fits = [fitting_formats(value) for value in values]
+    votes = {name: sum(name in own for own in fits) for name in ("month_first", "day_first")}
+    return [own.get(max(votes, key=votes.get), min(own.values(), default=None)) for own in fits]
+
+
+def _midnight(y, m, d):
+    year = datetime.strptime(y, "%y").year if len(y) == 2 else int(y)
+    names = [name.lower() for name in (*calendar.month_name, *calendar.month_abbr)]
+    if not 1678 <= year <= 2261:
+        raise ValueError(year)
+    return datetime(year, int(m) if m.isdigit() else names.index(m.lower()) % 13, int(d))
+
+
+def _clock(text):
+    if not (match := re.fullmatch(_CLOCK, text or "0:00")):
+        raise ValueError(text)
+    time, half, sign, hours, minutes = match.groups("")
+    layout = ":".join(["%I" if half else "%H", "%M", "%S"][: time.count(":") + 1])
+    read = datetime.strptime(time + half, layout + ".%f" * ("." in time) + " %p" * bool(half))
+    offset = timedelta(hours=int(hours or 0), minutes=int(minutes or 0))
+    if offset > timedelta(hours=18):
+        raise ValueError(offset)
+    return read - datetime(1900, 1, 1) + (offset if sign == "-" else -offset)
+
+
 def records(file_text):
     """All records of a CSV text, the header first."""
     lines = io.StringIO((file_text or "").removeprefix("\ufeff"), newline="")

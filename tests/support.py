@@ -1,9 +1,12 @@
 """Building small inputs and comparing results."""
 
 import json
-from collections import Counter
+import uuid
+from collections import Counter, defaultdict
+from contextlib import contextmanager
 from datetime import UTC, date, datetime, timedelta
 from pathlib import Path
+from types import SimpleNamespace
 
 import duckdb
 import pyarrow as pa
@@ -84,6 +87,23 @@ def files_under(folder):
     return {path: path.stat().st_mtime_ns for path in found if path.name[0] not in "._"}
 
 
+@contextmanager
+def measured(spark):
+    """The `jobs` that this thread starts meanwhile, their `bytes_read` and `rows_shuffled`."""
+    work, context, group = SimpleNamespace(), spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    yield work
+    context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, status = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = tracker.getJobIdsForGroup(group)
+    stages = {number for job in jobs for number in tracker.getJobInfo(job).stageIds}
+    attempts = [status.lastStageAttempt(number) for number in stages]
+    work.jobs = len(jobs)
+    work.bytes_read = sum(attempt.inputBytes() for attempt in attempts)
+    work.rows_shuffled = sum(attempt.shuffleWriteRecords() for attempt in attempts)
+
+
 def rows_of(frame, *columns):
     """The rows as tuples, in the order of `in_order`."""
     return in_order(_tuples((frame.select(*columns) if columns else frame).toArrow()))
@@ -103,6 +123,20 @@ def sql_rows(folder, select):
     return in_order(_tuples(_run_sql(folder, crosscheck.over_readings(select))))
 
 
+def usd_converter(folder):
+    """A function from an amount, its currency and a date to USD, at the rates of the raw tables."""
+    periods = defaultdict(list)
+    listed = "SELECT currency, snapshot_date, last_date, rate FROM rate_periods WHERE rate <> 0"
+    for code, *period in sql_rows(folder, listed):
+        periods[code].append(period)
+
+    def in_usd(amount, currency, on):
+        rates = [r for first, last, r in periods[(currency or "").upper()] if first <= on <= last]
+        return amount / rates[0] if rates and amount is not None else None
+
+    return in_usd
+
+
 def assert_same_rows(actual, expected, label="the result"):
     """The same rows equally often, floats up to rounding."""
     actual, expected = Counter(map(tuple, actual)), Counter(map(tuple, expected))

@@ -8,6 +8,7 @@ from daybook import catalog
 from daybook.cli import main
 from daybook.datasets import CLICKSTREAM, TRANSACTIONS
 from daybook.plans.merges import ClickHistory, CurrentTransactions
+from daybook.sinks.warehouse import Warehouse
 from daybook.streaming.browsing import HourlyPageViews
 from tests.support import (
     at,
@@ -47,6 +48,7 @@ def test_a_day_from_delivery_to_export(daybook, tmp_path):
     inputs = "--inbox {tmp}/in --rate-archive {tmp}/rates"
     assert daybook(f"run {inputs} --date 2024-03-01") == 0
     assert daybook(f"run {inputs} --date 2024-03-02") == 1
+    assert daybook(f"resume {inputs}") == 1
     assert daybook("status --date 2024-03-01") == 0
     assert daybook("status --date 2024-03-01 --until 2024-03-02") == 1
     assert daybook("export transactions --date 2024-03-01 --until 2024-03-02 --to {tmp}/out") == 0
@@ -92,9 +94,26 @@ def test_a_file_with_text_ids_and_foreign_times(daybook, warehouse, tmp_path):
     assert rows_of(stored, "user_id", "click_time") == [("U007", at("2024-02-25 21:30"))]
 
 
+def test_text_ids_and_foreign_times_pass_through_every_command(daybook, warehouse, tmp_path):
+    payments = PAYMENTS.replace("1,1,5,eur,2024-03-01T10:00:00+01:00", "T1,007,5,eur,3/1/24 9:00")
+    write_text(tmp_path / f"in/transactions/ingest_date={day(1)}/t.csv", payments)
+    inputs = "--inbox {tmp}/in --rate-archive {tmp}/rates --date 2024-03-01 --guess-times"
+    assert daybook(f"run {inputs} --text-ids --format csv") == 0
+    assert daybook(f"merge transactions {inputs}") == 0
+    assert daybook("export transactions --date 2024-03-01 --to {tmp}/out") == 0
+    record = "T1,007,5.0,eur,2024-03-01 09:00:00+00:00,10.0,passed\n"
+    assert text_under(tmp_path / "out") == text_under(warehouse.path("processed/transactions"))
+    assert text_under(tmp_path / "out").endswith(record)
+    merged = CurrentTransactions(Warehouse(warehouse.spark, warehouse.root)).table.read()
+    assert rows_of(merged, "transaction_id", "user_id") == [("T1", "007")]
+    with pytest.raises(SystemExit):
+        daybook(f"run {inputs} --format parquet")
+
+
 def test_merges(daybook, warehouse):
     inputs = "--inbox {tmp}/in --rate-archive {tmp}/rates --date 2024-03-01 --until 2024-03-02"
     assert daybook(f"merge transactions {inputs}") == daybook(f"merge clickstream {inputs}") == 0
+    assert daybook("compact") == 0
     current = CurrentTransactions(warehouse).table.read()
     assert rows_of(current, "transaction_id", "amount_in_usd") == [(1, 10), (2, -5)]
     assert ClickHistory(warehouse).table.read().count() == 2
@@ -122,7 +141,9 @@ def test_text_logs_go_in_and_out(daybook, tmp_path):
 
 def test_profile(spark, tmp_path, capsys):
     assert main(["profile", "clickstream", "--input", write_text(tmp_path / "c.csv", CLICKS)]) == 0
-    assert "|session_id|3|2|1|1|" in capsys.readouterr().out.replace(" ", "")
+    shown = capsys.readouterr().out.replace(" ", "")
+    assert "|session_id|3|2|1|1|" in shown
+    assert "c.csv\tuser_id\tinteger\t3\t0\t1\n" in shown
 
 
 def test_a_query_takes_parameters_and_is_saved_whole(spark, odd_tables, tmp_path):

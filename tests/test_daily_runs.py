@@ -3,12 +3,15 @@ import itertools
 import pytest
 
 from daybook.datasets import CLICKSTREAM, TRANSACTIONS
+from daybook.frames import frame_of
 from daybook.plans import daily
 from daybook.quality.runs import audit_loads, completed_days
+from daybook.rates.book import RateBook
 from daybook.sinks.logs import RunLog
 from daybook.sinks.warehouse import Warehouse
 from daybook.sources.deliveries import CsvInbox
 from daybook.sources.logs import parse_alerts
+from daybook.sources.responses import RESPONSES_SCHEMA
 from tests.support import day, files_under, rate_book, rows_of, write_text
 
 DAYS = [day(number) for number in range(1, 6)]
@@ -102,12 +105,45 @@ def test_a_restart_ends_like_an_undisturbed_run(spark, warehouse, inbox, rates,
     stopping = Warehouse(spark, warehouse.root)
     stopping.run_log = StoppingLog(spark, warehouse.run_log.path)
     with pytest.raises(KeyboardInterrupt):
-        daily.load_pending(stopping, inbox, rates, dates_per_step=2)
+        daily.load_pending(stopping, inbox, rates, None, bytes_per_step=150)
     assert audit_loads(warehouse).where("log_rows = 0").count() == 2
     first_day = f"{warehouse.loaded(CLICKSTREAM).path}/ingest_date={day(1)}"
     finished = files_under(first_day)
 
-    assert len(daily.load_pending(warehouse, inbox, rates)) == 8 - 2 * finished_steps
+    assert len(daily.load_pending(warehouse, inbox, rates, None)) == 8 - 2 * finished_steps
     assert rows_of(audit_loads(warehouse), "rows_out", "rows_stored", "log_rows") == [(1, 1, 1)] * 8
     assert files_under(first_day) == finished
-    assert daily.load_pending(warehouse, inbox, rates) == []
+    assert daily.load_pending(warehouse, inbox, rates, None) == []
+
+
+def test_a_refused_day_stays_refused_until_it_is_repaired(warehouse, inbox, rates, tmp_path):
+    daily.run_with_gate(warehouse, inbox, rates, [day(1), day(2)])
+    clicks = files_under(warehouse.loaded(CLICKSTREAM).path)
+    states = daily.resume_with_gate(warehouse, inbox, rates)
+    assert [state.run_date for state in states if state.state == FAILED] == DAYS[1:4]
+    assert warehouse.loaded(TRANSACTIONS).days() == warehouse.completions.days() == [day(1), day(5)]
+    results = daily.load_pending(warehouse, inbox, rates)
+    assert [result.run_date for result in results if result.failure] == [day(2)]
+
+    deliver_payments(tmp_path, 2, 5)
+    assert by_day(daily.resume_with_gate(warehouse, inbox, rates))[0] == [OK] * 4
+    assert day(2) in warehouse.completions.days()
+    assert clicks.items() <= files_under(warehouse.loaded(CLICKSTREAM).path).items()
+
+
+def test_an_outage_costs_one_attempt_per_dataset(warehouse, inbox, rates, monkeypatch):
+    attempts = []
+
+    def unavailable(*args, **options):
+        attempts.append(args)
+        raise ConnectionError("made up for the test")
+
+    monkeypatch.setattr(daily, "load", unavailable)
+    states = daily.run_with_gate(warehouse, inbox, rates, [day(1), day(2), day(4), day(5)])
+    assert (len(attempts), by_day(states)) == (2, [[OK, FAILED, FAILED, SKIPPED]] * 4)
+
+
+def test_every_rejected_response_is_logged(spark, warehouse, caplog):
+    responses = [(n, day(1), 500, "{}") for n in range(1200)]
+    daily.quarantine_responses(warehouse, RateBook(frame_of(spark, responses, RESPONSES_SCHEMA)))
+    assert caplog.text.count("rejected (http_error)") == 1200

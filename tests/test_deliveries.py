@@ -1,14 +1,14 @@
 """Reading CSV deliveries from a file system. The damaged files are made up for the tests."""
 
 import csv
+import gzip
 import io
 import random
 
 import pytest
 
 from daybook.datasets import CLICKSTREAM, TRANSACTIONS
-from daybook.sources import layouts
-from daybook.sources.deliveries import OVERLONG, CsvInbox, read_delivery
+from daybook.sources.deliveries import UNFIT, CsvInbox, read_delivery
 from tests import odd_rows, plain
 from tests.support import assert_same_rows, day, rows_of, write_text
 
@@ -57,7 +57,7 @@ def test_line_ends_may_differ_within_a_file_whose_records_span_lines(read, ends)
 @pytest.mark.parametrize("url", ["/x", '"/x\ny"'])
 def test_short_records_are_padded_and_long_ones_marked(read, url):
     rows = read(f'{HEADER}\n1,a,{url},t\n2,b\n3,c,/z,t,"more, still"\n4,d,/z,t,\n')
-    assert rows_of(rows, "user_id", "click_time", f"{OVERLONG}.text") == [
+    assert rows_of(rows, "user_id", "click_time", f"{UNFIT}.text") == [
         ("1", "t", None),
         ("2", None, None),
         ("3", "t", '3,c,/z,t,"more, still"'),
@@ -66,9 +66,8 @@ def test_short_records_are_padded_and_long_ones_marked(read, url):
 
 
 @pytest.fixture
-def small_blocks(spark, monkeypatch):
-    """Makes a file of a few kilobytes count as large, and splits it into many blocks."""
-    monkeypatch.setattr(layouts, "UNSPLIT_BYTES", 0)
+def small_blocks(spark):
+    """Splits a file of a few kilobytes into many blocks."""
     spark.conf.set("spark.sql.files.maxPartitionBytes", "1k")
     yield
     spark.conf.unset("spark.sql.files.maxPartitionBytes")
@@ -94,13 +93,16 @@ def test_records_that_span_lines_are_found_across_blocks(spark, tmp_path, small_
     write_text(tmp_path / "clickstream" / f"ingest_date={day(1)}" / "large.csv", text)
     rows = CsvInbox(spark, str(tmp_path)).delivered(CLICKSTREAM)
     expected = [(*record, day(1), None) for record in plain.records(text)[1:]]
-    assert_same_rows(rows_of(rows, "page_url", "session_id", "ingest_date", OVERLONG), expected)
+    assert_same_rows(rows_of(rows, "page_url", "session_id", "ingest_date", UNFIT), expected)
 
 
-def test_a_quote_that_never_closes_does_not_swallow_a_large_file(read, small_blocks):
+@pytest.mark.parametrize("is_split", [False, True])
+def test_a_quote_that_never_closes_swallows_no_file_of_any_size(read, request, is_split):
+    if is_split:
+        request.getfixturevalue("small_blocks")
     rows = read("\n".join([HEADER, '0,"open', *(f"{n},s,/x,t" for n in range(1, 500)), "500,,,,"]))
     assert sorted(int(user) for (user,) in rows_of(rows, "user_id")) == list(range(501))
-    assert rows_of(rows.dropna(subset=OVERLONG), "user_id") == [("500",)]
+    assert rows_of(rows.dropna(subset=UNFIT), "user_id") == [("500",)]
 
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
@@ -119,6 +121,20 @@ def test_the_first_line_is_the_header_even_if_it_looks_like_data(read):
     assert rows_of(rows, "2024", "page_url") == [("user_id", "text")]
 
 
+def test_a_record_that_equals_the_header_is_a_record(read):
+    assert rows_of(read("user_id\n1\nuser_id\n"), "user_id") == [("1",), ("user_id",)]
+
+
+def test_a_header_is_found_however_late_it_comes(read):
+    rows = read("\n" * 12_000 + 'user_id,"page' + "\n" * 12_000 + 'url"\n1,/x\n')
+    assert rows_of(rows, "user_id", "page_url") == [("1", "/x")]
+
+
+def test_compressed_files_are_read(spark, tmp_path):
+    (tmp_path / "c.csv.gz").write_bytes(gzip.compress(b"User ID\n1\n"))
+    assert rows_of(read_delivery(spark, str(tmp_path), CLICKSTREAM, day(1)), "user_id") == [("1",)]
+
+
 def test_a_byte_order_mark_may_stand_on_a_line_of_its_own(read):
     assert rows_of(read(f"\ufeff\n{HEADER}\n1,a,/x,t\n"), "user_id") == [("1",)]
 

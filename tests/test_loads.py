@@ -1,14 +1,19 @@
+from functools import partial
+
 import pytest
 from pyspark.sql import functions as F
 
 from daybook.datasets import CLICKSTREAM, TRANSACTIONS
-from daybook.plans.loads import DeliveriesRefused, load, load_good_rows, load_validated
+from daybook.plans.loads import DeliveriesRefused, in_one_pass, load, load_good_rows, load_validated
 from daybook.quality.validation import LENIENT_RULES, Rules
-from daybook.sources.deliveries import read_delivery
+from daybook.sinks.warehouse import MixedConventions, Warehouse
+from daybook.sources.deliveries import CsvInbox, read_delivery
+from tests import odd_rows
 from tests.support import (
     click,
     day,
     files_under,
+    measured,
     payment,
     rate_book,
     raw_clicks,
@@ -67,7 +72,9 @@ def test_a_missing_input_is_reported_and_writes_nothing(spark, warehouse, caplog
 def test_currencies_without_a_rate_are_named_in_order(spark, warehouse, rates, caplog):
     codes = ["zar", "eur", None, "AED", " USD"]
     load(warehouse, TRANSACTIONS, raw_payments(spark, *(payment(currency=c) for c in codes)), rates)
-    assert "no rates on 2024-03-01 for [' USD', 'AED', 'ZAR']" in caplog.text
+    findings = warehouse.findings("transactions")
+    assert f"2024-03-01: 3 values from ' USD' to 'ZAR', listed in {findings.path}" in caplog.text
+    assert [row.value for row in findings.read().collect()] == [" USD", "AED", "ZAR"]
     stored = dict(rows_of(warehouse.loaded(TRANSACTIONS).read(), "currency", "amount_in_usd"))
     assert stored == dict.fromkeys(codes) | {"eur": 20.0}
 
@@ -108,7 +115,7 @@ def test_only_passing_days_are_published_and_the_caller_is_told(spark, warehouse
             Rules(),
             [
                 "2 row(s) with nulls in user_id, amount_in_usd, note",
-                "1 row(s) with no currency or one of ['cad']",
+                "1 row(s) with no accepted currency but the value 'cad'",
             ],
         ),
         (Rules(["USD", "cad"], ["user_id"]), ["1 row(s) with nulls in user_id"]),
@@ -128,7 +135,7 @@ def test_an_overlong_record_fails_a_validated_delivery(spark, warehouse, rates,
     delivered = read_delivery(spark, write_text(tmp_path / "t.csv", text), TRANSACTIONS, day(1))
     (result,) = load(warehouse, TRANSACTIONS, delivered, rates, LENIENT_RULES)
     assert result.failure == "validation"
-    kept = warehouse.overlong_records("transactions").read()
+    kept = warehouse.unfit_records("transactions").read()
     assert rows_of(kept, "fields") == [(["2", "12", "50", "EUR"],)]
 
 
@@ -143,3 +150,78 @@ def test_a_rerun_replaces_the_day_in_the_table_and_in_the_quarantine(spark, ware
     assert split(payment(1), payment(2, amount="-1")) == ([(1,)], [(2, "non_positive_amount")])
     assert split(payment(2)) == ([(2,)], [])
     assert split(payment(3, currency=None)) == ([], [(3, "null_values,invalid_currency")])
+
+
+def test_every_unknown_code_is_recorded_whole_until_its_day_is_repaired(
+    spark, warehouse, rates, caplog
+):
+    codes = [f"{'X' * 100}{n:05}" for n in range(12_289)]
+    load(warehouse, TRANSACTIONS, raw_payments(spark, *(payment(currency=c) for c in codes)), rates)
+    assert "12289 values" in caplog.text
+    assert rows_of(warehouse.findings("transactions").read(), "value") == list(zip(codes))
+    load(warehouse, TRANSACTIONS, raw_payments(spark, payment()), rates)
+    assert warehouse.findings("transactions").read().isEmpty()
+
+
+def test_rules_apply_to_the_columns_that_each_delivery_has(spark, warehouse, rates, tmp_path):
+    texts = ["amount\n5\n", "amount,currency,note\n5,USD,x\n", "amount,currency\n5,\n", "amount\n0"]
+    for number, text in enumerate(texts):
+        write_text(tmp_path / "transactions" / f"ingest_date={day(number)}" / "t.csv", text)
+    delivered = CsvInbox(spark, str(tmp_path)).delivered(TRANSACTIONS)
+    results = load(warehouse, TRANSACTIONS, delivered, rates, Rules())
+    assert [result.status for result in results] == ["PASS", "PASS", "FAIL", "FAIL"]
+    assert rows_of(warehouse.loaded(TRANSACTIONS).read(), "amount_in_usd") == [(None,), (5,)]
+
+
+def test_ids_that_are_not_whole_numbers_are_quarantined_and_counted(spark, warehouse, tmp_path):
+    path = write_text(tmp_path / "c.csv", "user_id,page_url\nu1,/\nu2,/\n7.0,/\n7,/\nNA,/\n")
+    (result,) = load(warehouse, CLICKSTREAM, read_delivery(spark, path, CLICKSTREAM, day(1)))
+    assert (result.rows_in, result.rows_out) == (5, 2)
+    assert result.issues == ("3 record(s) with an id that isn't a whole number",)
+    kept = rows_of(warehouse.unfit_records("clickstream").read(), "fields", "reason")
+    assert kept == [([user, "/"], "bad_id") for user in ("7.0", "u1", "u2")]
+
+
+def test_a_warehouse_takes_one_type_of_id_and_one_format(spark, warehouse):
+    load(warehouse, CLICKSTREAM, raw_clicks(spark, click()))
+    before, as_text = files_under(warehouse.root), raw_clicks(spark, click(on=2))
+    with pytest.raises(MixedConventions):
+        load(warehouse, CLICKSTREAM.as_text("bigint"), as_text.withColumn("user_id", F.lit("u")))
+    for other in ({"id_type": "string"}, {"file_format": "csv"}):
+        with pytest.raises(MixedConventions):
+            Warehouse(spark, warehouse.root, **other)
+    assert files_under(warehouse.root) == before
+
+
+def test_a_csv_warehouse_gives_back_what_a_parquet_one_does(spark, warehouse, tmp_path):
+    times = ["1678-01-01T00:00:00.000001+18:00", "2261-12-31 23:59:59-18:00"]
+    clicks = [click(-1, url, url, time) for url in odd_rows.ODD_URLS for time in times]
+    in_csv = Warehouse(spark, str(tmp_path / "csv"), file_format="csv")
+    for own in (warehouse, in_csv):
+        load(own, CLICKSTREAM, raw_clicks(spark, *clicks, click(None, None, None, None, on=2)))
+    table = Warehouse(spark, in_csv.root).loaded(CLICKSTREAM)
+    assert {path.suffix for path in files_under(table.path)} == {".csv"}
+    assert rows_of(table.read()) == rows_of(warehouse.loaded(CLICKSTREAM).read())
+
+
+def load_files(warehouse, folder):
+    read = partial(read_delivery, warehouse.spark, str(folder), CLICKSTREAM, day(1))
+    return in_one_pass(partial(load, warehouse, CLICKSTREAM), read)[0]
+
+
+def test_ordinary_files_are_read_once_in_jobs_that_do_not_grow(spark, warehouse, tmp_path):
+    text, work = "user_id,promo_2024\n" + f'1,"{"x" * 200}"\n' * 2000, {}
+    for n_files in (3, 40):
+        for number in range(n_files):
+            write_text(tmp_path / str(n_files) / f"{number}.csv", text)
+        with measured(spark) as work[n_files]:
+            assert load_files(warehouse, tmp_path / str(n_files)).rows_in == 2000 * n_files
+    assert work[40].jobs == work[3].jobs
+    assert 1 <= work[40].bytes_read / (40 * len(text)) < 1.1
+
+
+@pytest.mark.parametrize("record, n_rows", [('"open', 4), ('"a\nb"', 4), ("page_url", 4), ("", 3)])
+def test_files_that_betray_the_trust_are_read_again(warehouse, tmp_path, record, n_rows):
+    write_text(tmp_path / "in" / "c.csv", f"page_url\n{record}\n/1\n/2\n/3\n")
+    result = load_files(warehouse, tmp_path / "in")
+    assert (result.rows_in, result.rows_out) == (n_rows, n_rows)

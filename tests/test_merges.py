@@ -1,14 +1,20 @@
 from daybook.datasets import CLICKSTREAM, TRANSACTIONS
-from daybook.plans.merges import IDS_PER_RUN, ClickHistory, CurrentTransactions
+from daybook.operators import joins
+from daybook.plans.merges import ClickHistory, CurrentTransactions
+from daybook.sources.deliveries import read_delivery
 from daybook.sources.tables import RawTables
 from tests.support import (
     assert_same_rows,
+    click,
     day,
     files_under,
+    measured,
     payment,
+    raw_clicks,
     raw_payments,
     rows_of,
     sql_rows,
+    write_text,
 )
 
 
@@ -21,17 +27,68 @@ def test_upserts_may_come_in_any_order_and_twice(spark, warehouse, odd_tables):
     first_dates = "SELECT transaction_id, min(ingest_date) FROM transactions_raw GROUP BY 1"
     newest = f"SELECT * FROM newest JOIN ({first_dates}) USING (transaction_id)"
     without_id = "SELECT * FROM daily_transactions WHERE transaction_id IS NULL"
-    assert_same_rows(rows_of(current.table.read()), sql_rows(odd_tables, newest))
-    assert_same_rows(rows_of(current.without_id.read()), sql_rows(odd_tables, without_id))
+    stored, aside = (t.read().drop("other_fields") for t in (current.table, current.without_id))
+    assert_same_rows(rows_of(stored), sql_rows(odd_tables, newest))
+    assert_same_rows(rows_of(aside), sql_rows(odd_tables, without_id))
 
 
-def test_an_upsert_rewrites_only_the_parts_that_hold_its_ids(spark, warehouse):
+def test_an_upsert_rewrites_only_files_in_which_a_row_changes(spark, warehouse):
     current = CurrentTransactions(warehouse)
-    current.merge(raw_payments(spark, payment(1), payment(IDS_PER_RUN)))
-    untouched = current.table.read({0}).inputFiles()
-    current.merge(raw_payments(spark, payment(IDS_PER_RUN, amount=None, on=2)))
-    assert current.table.read({0}).inputFiles() == untouched
-    assert rows_of(current.table.read(), "amount", "ingest_date") == [(None, day(2)), (10, day(1))]
+
+    def files_after(*payments):
+        current.merge(raw_payments(spark, *payments))
+        return set(current.table.read().inputFiles())
+
+    first = files_after(payment(1), payment(9))
+    second = files_after(payment(5), payment(6), payment(9))
+    assert first < second == files_after(payment(5), payment(1))
+    assert files_after(payment(5, amount=None, on=2)) & second == first
+    expected = [(1, 10), (5, None), (6, 10), (9, 10)]
+    assert rows_of(current.table.read(), "transaction_id", "amount") == expected
+
+
+def test_superseded_files_of_this_run_expire(spark, warehouse):
+    current = CurrentTransactions(warehouse)
+    for number in range(1, 5):
+        before = current.table.read()
+        current.merge(raw_payments(spark, payment(on=number)))
+    assert len(files_under(f"{current.table.path}/data")) == 2
+    assert rows_of(before, "ingest_date", "first_ingest_date") == [(day(3), day(1))]
+
+
+def test_a_merge_stores_or_quarantines_every_record(spark, warehouse, tmp_path, caplog):
+    path = write_text(tmp_path / "t.csv", "transaction_id,user_id,Note\n1,1,a\n2,1,b,c\nx,x,d\n")
+    for merged, dataset in ((CurrentTransactions, TRANSACTIONS), (ClickHistory, CLICKSTREAM)):
+        for _ in range(2):
+            merged(warehouse).merge(read_delivery(spark, path, dataset, day(1)))
+        ((others,),) = rows_of(merged(warehouse).table.read(), "other_fields")
+        assert '"note":"a"' in others
+        unfit = warehouse.unfit_records(f"merged_{dataset.name}").read()
+        expected = [(["2", "1", "b", "c"], "overlong"), (["x", "x", "d"], "bad_id")]
+        assert rows_of(unfit, "fields", "reason") == expected
+    assert "2 unfit record(s)" in caplog.text
+
+
+def test_raw_tables_keep_every_record_and_column(spark, tmp_path):
+    path = write_text(tmp_path / "c.csv", "user_id,Note\n1,NA\n2,b,c\nx,d\nx,d\n")
+    tables = RawTables(spark, str(tmp_path / "raw"))
+    tables.keep(CLICKSTREAM, read_delivery(spark, path, CLICKSTREAM, day(1)))
+    kept = spark.read.parquet(f"{tmp_path}/raw/clickstream_raw.parquet")
+    assert rows_of(kept, "user_id", "note") == [(1, "NA")]
+    unfit = rows_of(tables.unfit(CLICKSTREAM).read(), "fields", "n_copies")
+    assert unfit == [(["2", "b", "c"], 1), (["x", "d"], 2)]
+
+
+def test_what_a_merge_shuffles_does_not_grow_with_the_history(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", -1)
+    work = {}
+    for n_stored in (3000, 30_000):
+        history = ClickHistory(warehouse, f"clicks_{n_stored}")
+        history.merge(raw_clicks(spark, *map(click, range(n_stored))))
+        with measured(spark) as work[n_stored]:
+            history.merge(raw_clicks(spark, *map(click, range(-400, 100))))
+        assert history.table.read().count() == n_stored + 400
+    assert 0 < work[30_000].rows_shuffled < 1.1 * work[3000].rows_shuffled
 
 
 def test_merging_a_delivery_of_clicks_again_writes_no_file(spark, warehouse, odd_tables):

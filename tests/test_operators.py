@@ -40,9 +40,11 @@ def test_lookup_is_a_join(spark, rows, either_join, how):
 def test_sieve_keeps_every_wanted_row_even_with_a_null_key(spark, rows, either_join):
     rows = rows.withColumn("key", F.nullif("key", F.lit(9)))
     wanted = frame_of(spark, [(1,), (1,), (None,)], "key int")
-    kept = [number for (number,) in rows_of(joins.sieve(rows, wanted, ["key"], 3), "id")]
+    sieve = joins.Sieve(wanted, ["key"], 3)
+    kept = [number for (number,) in rows_of(sieve.passed(rows), "id")]
     assert {number for number, key, _ in ROWS if key in (1, 9)} <= set(kept)
-    assert len(kept) == len(set(kept))
+    assert len(kept) == len(set(kept)) < len(ROWS) / 2
+    assert rows_of(sieve.passed(rows).union(sieve.held_back(rows))) == rows_of(rows)
 
 
 def test_group_totals(rows, either_join):

@@ -80,12 +80,14 @@ def test_one_key_is_spread_by_a_salted_lookup(one_key, monkeypatch):
     assert largest_share(joins.lookup(one_key, one_key.groupBy("key").count(), ["key"])) < 0.25
 
 
-def test_one_key_is_spread_when_rows_meet_their_predecessors(one_key):
-    paired = with_previous(one_key, ["key"], ["id"], F.floor(one_key.id / 50), "id", "previous")
+@pytest.mark.parametrize("width", [50, 10**9])
+def test_one_key_is_spread_when_rows_meet_their_predecessors(one_key, width):
+    paired = with_previous(one_key, ["key"], ["id"], F.floor(one_key.id / width), "id", "previous")
     assert largest_share(paired) < 0.25
 
 
-def test_one_key_is_spread_by_an_as_of_join(one_key):
+@pytest.mark.parametrize("width", [50, 10**9])
+def test_one_key_is_spread_by_an_as_of_join(one_key, width):
     events = one_key.withColumnRenamed("id", "at")
-    joined = as_of_join(one_key, events, ["key"], "id", "at", lambda place: F.floor(place / 50))
+    joined = as_of_join(one_key, events, ["key"], "id", "at", lambda place: F.floor(place / width))
     assert largest_share(joined.where("at = id")) < 0.25

@@ -160,3 +160,11 @@ def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_writing_fewer_chunks_leaves_no_row_of_the_earlier_ones(spark, tmp_path):
+    write_table(tmp_path / "table.parquet", "clickstream_raw", [click(n) for n in range(10)])
+    table = spark.read.parquet(str(tmp_path / "table.parquet"))
+    exports.write_chunks(table, str(tmp_path / "out"), 2)
+    chunks = exports.write_chunks(table, str(tmp_path / "out"), 6)
+    assert rows_of(chunks.groupBy("chunk_no").count()) == [(1, 6), (2, 4)]

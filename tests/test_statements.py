@@ -5,9 +5,9 @@ from functools import partial
 import pytest
 
 from daybook import crosscheck
-from daybook.catalog import QUERIES
+from daybook.catalog import QUERIES, writes_tables
 from daybook.frames import side_by_side
-from tests.support import assert_matches_statement
+from tests.support import assert_matches_statement, assert_same_rows, rows_of
 
 WITH_SQL = [name for name, query in QUERIES.items() if crosscheck.statement(query)]
 WITHOUT_SQL = [name for name in QUERIES if name not in WITH_SQL]
@@ -26,3 +26,9 @@ def test_query_returns_what_its_statement_returns(
 def test_query_without_a_statement_copes_with_empty_tables(spark, empty_tables, name):
     n_rows = 7 * 24 if name == "hourly_traffic_forecast" else 0
     assert len(QUERIES[name](spark, empty_tables).collect()) == n_rows
+
+
+@pytest.mark.parametrize("name", list(filter(writes_tables, QUERIES)))
+def test_a_second_run_on_the_same_warehouse_returns_the_same(spark, odd_tables, warehouse, name):
+    first, second = (rows_of(QUERIES[name](spark, odd_tables, warehouse.root)) for _ in range(2))
+    assert_same_rows(second, first)

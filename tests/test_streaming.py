@@ -2,12 +2,14 @@
 
 import os
 import random
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from daybook.catalog import STREAMING_JOBS
-from daybook.datasets import CLICKSTREAM
+from daybook.datasets import CLICKSTREAM, TRANSACTIONS
+from daybook.rates.book import RateBook
 from daybook.sinks.versioned_table import VersionedTable
 from daybook.sources.tables import RawTables
 from daybook.streaming.arrivals import read_arrivals
@@ -19,11 +21,14 @@ from tests.support import (
     assert_same_rows,
     at,
     click,
+    day,
     payment,
     rate_book,
+    rate_document,
     rows_of,
     sql_rows,
     write_table,
+    write_text,
 )
 
 EXPECTED = {
@@ -157,3 +162,24 @@ def test_a_late_click_reaches_a_payment_after_midnight(warehouse, tmp_path):
     work_off(ClicksBeforePayments(warehouse), tmp_path)
     match = (1, 1, at("2024-03-02 00:10"), 1, at("2024-03-01 23:40"))
     assert rows_of(ClicksBeforePayments(warehouse).read()) == [match]
+
+
+def test_a_running_stream_uses_rates_that_were_archived_after_its_start(spark, warehouse, tmp_path):
+    archive = warehouse.rate_archive
+
+    def deliver(number, rate):
+        write_text(Path(archive.path, str(day(number)), "rates.json"), rate_document(EUR=rate))
+        row = payment(number, currency="EUR", on=number)
+        write_table(tmp_path / "next.parquet", "transactions_raw", [row])
+        os.renames(tmp_path / "next.parquet", tmp_path / "in" / f"{number}.parquet")
+
+    deliver(1, 0.5)
+    job = StreamingLoad(warehouse, TRANSACTIONS, RateBook.following(archive.responses))
+    query = job.start(read_arrivals(spark, f"{tmp_path}/in", TRANSACTIONS), every="1 second")
+    try:
+        query.processAllAvailable()
+        deliver(2, 0.25)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert rows_of(job.read(), "transaction_id", "amount_in_usd") == [(1, 20), (2, 40)]

@@ -7,7 +7,7 @@ from daybook.plans.queries import clickstream_guessed_times_load
 from daybook.quality.queries import time_format_guessing
 from daybook.quality.time_formats import guess_times
 from tests import plain
-from tests.support import at, click, day, rows_of, sql_rows, write_tables
+from tests.support import assert_same_rows, at, click, day, rows_of, sql_rows, write_tables
 
 
 def guess(spark, *deliveries):
@@ -81,3 +81,38 @@ def test_a_load_with_guessing_collapses_spellings_of_one_instant(spark, tmp_path
     folder = write_tables(tmp_path, clickstream_raw=[click(time=time) for time in times])
     loaded = rows_of(clickstream_guessed_times_load(spark, folder), "click_time")
     assert loaded == [(None,), (at("2024-03-01 10:00:00"),), (at("2024-03-01 10:00:01"),)]
+
+
+@pytest.mark.parametrize(
+    ("text", "expected"),
+    [
+        ("5 Marzipan 2024", None),
+        ("2024-03-05T10:00:00+02", at("2024-03-05 08:00")),
+        ("03/05/24 10:00", at("2024-03-05 10:00")),
+        ("2024-03-05 1:02:03.5 PM", at("2024-03-05 13:02:03.5")),
+    ],
+)
+def test_rare_spellings(spark, text, expected):
+    assert guess(spark, (5, [text]))[5, text][0] == expected
+
+
+def test_strict_guessing_agrees_with_a_plain_reading(spark):
+    dates = (
+        "2024-03-05|2024-02-30|2024-3-5|1677-12-31|2261-12-31|2024/3/5|2024/13/1|3/4/2024|13/4/24"
+        "|4.13.69|04-03-68|3/4-2024|0/1/2024|3/4/202|29/2/2023|5 MAR 2024|31 june 2024|5 Sept 2024"
+        "|Tue, 05 May 2024|tue, 5 May 2024|Sun, December 9, 2262|Mar 5, 2024|Mar 5 2024|20240305"
+        "|20241305|20240305T235959Z|20240305T240000|1709647620|9999999999999|17096476200|２０２４"
+    ).split("|")
+    clocks = (
+        "|T9:05| 09:05:07| 24:00| 23:60| 1:02:60| 1:2| 1:02.5| 12:00:01.25 AM| 12:30 PM| 0:30 AM"
+        "| 13:00 PM| 1:00 pm| 1:00PM| 1:02:03.1234567| 10:00Z| 10:00 UTC| 1:00 PM GMT| 10:00  Z"
+        "| 10:00+02| 10:00 -0530| 10:00+18:00| 10:00+18:01| 10:00-00:30| 10:00+2|Z| |\n"
+    ).split("|")
+    texts = [date + clock for date in dates for clock in clocks]
+    deliveries = [texts, [*texts, "13/4/24"], ["3/4/2024"], ["4/3/2024"]]
+    rows = [(day(n), text) for n, own in enumerate(deliveries) for text in own]
+    delivered = frame_of(spark, rows, "ingest_date date, text string")
+    guessed = guess_times(delivered, "text", strict=True)
+    instants = [instant for own in deliveries for instant in plain.guessed_instants(own)]
+    expected = [(*row, instant) for row, instant in zip(rows, instants)]
+    assert_same_rows(rows_of(guessed, "ingest_date", "text", "parsed_time"), expected)

@@ -1,21 +1,20 @@
 """The jobs on uploaded files against Python's own CSV reader."""
 
-import json
 import re
 from collections import defaultdict, namedtuple
 
 import pytest
 
-from daybook.datasets import CLICKSTREAM, DATASETS, TRANSACTIONS
+from daybook.datasets import ACCEPTED_CURRENCIES, CLICKSTREAM, DATASETS, TRANSACTIONS
 from daybook.frames import date_range, frame_of
 from daybook.functions.names import standardize_names
 from daybook.plans import queries as jobs
 from daybook.plans import uploads
+from daybook.plans.upload_merges import UploadedTransactions
 from daybook.quality import queries as quality
-from daybook.sources import uploads as reader
 from daybook.sources.tables import SCHEMAS
 from tests import plain
-from tests.support import assert_same_rows, day, rate_book, rows_of, sql_rows
+from tests.support import assert_same_rows, day, rate_book, rows_of, sql_rows, usd_converter
 
 File = namedtuple("File", "id dataset date header names records rows")
 
@@ -75,7 +74,7 @@ def test_ragged_records_are_listed_and_the_long_ones_kept(spark, folder, files,
         [(file.id, number, len(fields), len(file.header)) for file, number, fields in ragged],
     )
     assert all(outcome == ("padded", "quarantined")[n > of] for *_, n, of, outcome in listed)
-    kept = warehouse.overlong_records("uploads").read()
+    kept = warehouse.unfit_records("uploads").read()
     assert rows_of(kept, "record_no", "fields") == sorted(overlong)
 
 
@@ -118,36 +117,29 @@ def test_clickstream_files_load(spark, folder, files):
 
 
 def test_transactions_files_load(spark, folder, files):
-    periods = defaultdict(list)
-    listed = "SELECT currency, snapshot_date, last_date, rate FROM rate_periods WHERE rate <> 0"
-    for code, *period in sql_rows(folder, listed):
-        periods[code].append(period)
-    expected = []
+    expected, in_usd = [], usd_converter(folder)
     for *ids, amount, currency, time, date in cleaned(files, TRANSACTIONS):
-        rates = [r for first, last, r in periods[(currency or "").upper()] if first <= date <= last]
-        in_usd = amount / rates[0] if rates and amount is not None else None
-        expected.append((*ids, amount, currency, time, in_usd, date))
+        expected.append((*ids, amount, currency, time, in_usd(amount, currency, date), date))
     assert_same_rows(rows_of(jobs.transactions_files_load(spark, folder)), expected)
 
 
-def test_extra_columns_are_stored_and_overlong_records_quarantined(spark, warehouse):
+def test_extra_columns_are_stored_and_unfit_records_quarantined(spark, warehouse):
     texts = "user_id,Note\nu1,a\nu1,b\nu1,a,lost?", "note,user_id\na,u1"
     (result,) = uploads.load_uploaded_clicks(warehouse, uploaded(spark, CLICKSTREAM, *texts))
     stored = warehouse.loaded(uploads.UPLOADED_CLICKSTREAM).read_all_columns()
     assert rows_of(stored, "user_id", "note") == [("u1", "a"), ("u1", "b")]
-    overlong = warehouse.overlong_records(result.dataset).read()
-    assert rows_of(overlong) == [("0:shop.csv", 3, ["u1", "a", "lost?"], 1, day(1))]
+    overlong = warehouse.unfit_records(result.dataset).read()
+    assert rows_of(overlong) == [("0:shop.csv", 3, ["u1", "a", "lost?"], "overlong", 1, day(1))]
     assert rows_of(warehouse.run_log.read(), "rows_in", "rows_out") == [(4, 2)]
     assert warehouse.loaded(CLICKSTREAM).days() == []
 
 
-def test_extra_columns_beyond_the_limit_are_kept_and_compared(spark, warehouse, monkeypatch):
-    monkeypatch.setattr(reader, "MAX_EXTRA_COLUMNS", 1)
-    files = uploaded(spark, CLICKSTREAM, "a,b,c\n1,2,3\n1,2,NA", "c,a,b\n3,1,2", "a\n1")
-    uploads.load_uploaded_clicks(warehouse, files)
+def test_any_number_of_extra_columns_is_stored_alike(spark, warehouse):
+    names = [f"extra_{n}" for n in range(103)]
+    texts = (f"{','.join(own)}\n{','.join(own)}" for own in (names, names[::-1]))
+    uploads.load_uploaded_clicks(warehouse, uploaded(spark, CLICKSTREAM, *texts))
     stored = warehouse.loaded(uploads.UPLOADED_CLICKSTREAM).read_all_columns()
-    others = [json.loads(text or "{}") for _, text in rows_of(stored, "a", "other_fields")]
-    assert others == [{}, {"b": "2", "c": "3"}, {"b": "2"}]
+    assert rows_of(stored, *names) == [tuple(names)]
 
 
 def test_files_that_cannot_be_converted_are_named(spark, warehouse, caplog):
@@ -155,4 +147,86 @@ def test_files_that_cannot_be_converted_are_named(spark, warehouse, caplog):
     uploads.load_uploaded_transactions(warehouse, files, rate_book(spark, 1))
     stored = warehouse.loaded(uploads.UPLOADED_TRANSACTIONS).read()
     assert rows_of(stored, "amount_in_usd") == [(None,), (2.0,)]
-    assert "lack an amount or a currency: ['1:shop.csv']" in caplog.text
+    assert "lack an amount or a currency: the value '1:shop.csv'" in caplog.text
+
+
+def typed(names, fields):
+    readings = {"amount": plain.amount, "txn_time": plain.instant}
+    padded = dict.fromkeys(names) | dict(zip(names, fields))
+    return {name: readings.get(name, plain.text)(text) for name, text in padded.items()}
+
+
+def test_each_file_is_validated_by_its_own_columns(spark, folder, files, warehouse):
+    expected, in_usd = [], usd_converter(folder)
+    for file in (file for file in files if file.dataset == TRANSACTIONS.name):
+        distinct = {tuple(typed(file.names, row.values()).items()) for row in file.rows}
+        rows = list(map(dict, distinct))
+        for row in rows if {"amount", "currency"} <= set(file.names) else []:
+            row["in usd"] = in_usd(row["amount"], row["currency"], file.date)
+        n_non_positive = sum(row.get("amount") is not None and row["amount"] <= 0 for row in rows)
+        n_invalid = sum((r.get("currency") or "").upper() not in ACCEPTED_CURRENCIES for r in rows)
+        faults = (
+            len(file.records) - len(file.rows),
+            sum(None in row.values() for row in rows),
+            n_non_positive if "amount" in file.names else None,
+            n_invalid if "currency" in file.names else None,
+        )
+        outcome = ("PASS", len(rows)) if rows and not any(faults) else ("FAIL", 0)
+        expected.append((file.id, len(file.records), *faults, *outcome))
+    assert_same_rows(rows_of(jobs.uploads_validation_gate(spark, folder, warehouse.root)), expected)
+    logged = rows_of(warehouse.run_log.read(), "rows_in", "validation_status", "rows_out")
+    assert_same_rows(logged, [(row[1], *row[-2:]) for row in expected])
+    assert warehouse.alert_log.read().count() == sum("FAIL" in row for row in expected)
+    unfit = warehouse.unfit_records(uploads.CHECKED_TRANSACTIONS.name).read()
+    assert unfit.count() == sum(row[2] for row in expected)
+
+
+def test_every_uploaded_record_has_one_fate_in_any_order(spark, folder, files, warehouse):
+    expected, by_id = [], defaultdict(list)
+    for file in (file for file in files if file.dataset == TRANSACTIONS.name):
+        for number, fields in enumerate(file.records, 1):
+            fits = len(fields) <= len(file.names)
+            row = {n: v for n, v in typed(file.names, fields).items() if fits and v is not None}
+            line = (file.id, number, *map(row.get, TRANSACTIONS.columns))
+            rank = [(n in row, row.get(n)) for n in ("txn_time", "amount", "currency", "user_id")]
+            if "transaction_id" in row:
+                by_id[row["transaction_id"]].append((file.date, rank, line, row))
+            else:
+                expected.append((*line, "no_id" if fits else "overlong"))
+    n_aside = len(expected)
+    for *older, (_, _, newest, current) in map(sorted, by_id.values()):
+        expected.append((*newest, "current"))
+        for _, _, line, row in older:
+            expected.append((*line, "repeat" if row == current else "superseded"))
+    assert_same_rows(rows_of(jobs.uploads_merge_ledger(spark, folder)), expected)
+
+    merged = UploadedTransactions(warehouse)
+    sent = spark.read.parquet(f"{folder}/csv_files.parquet")
+    for some in ("file_id % 2 = 1", "true"):
+        merged.merge(sent.where(some))
+    assert_same_rows(rows_of(merged.ledger()), expected)
+    assert (merged.current.read().count(), merged.set_aside.read().count()) == (len(by_id), n_aside)
+
+
+def test_files_are_explored_by_their_inferred_types(spark, folder, files):
+    readers = {
+        "empty": lambda text: None,
+        "integer": lambda text: int(text) if re.fullmatch(r"[+-]?[0-9]{1,18}", text) else None,
+        "number": plain.amount,
+        "text": str,
+    }
+    expected = []
+    for file in files:
+        kinds, columns = [], []
+        for name in file.names:
+            texts = [plain.text(row.get(name)) for row in file.rows]
+            for kind, read in readers.items():
+                values = [text and read(text) for text in texts]
+                if values.count(None) == texts.count(None):
+                    break
+            kinds.append(kind)
+            columns.append(values)
+        n_repeats = len(file.rows) - len(set(zip(*columns)))
+        for name, kind, values in zip(file.names, kinds, columns):
+            expected.append((file.id, name, kind, len(values), values.count(None), n_repeats))
+    assert_same_rows(rows_of(quality.file_exploration_report(spark, folder)), expected)
