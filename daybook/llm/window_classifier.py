@@ -40,7 +40,11 @@ class Settings:
     steps: int = 200
     texts_per_step: int = 32
     learning_rate: float = 0.02
-    embedding_rate: float = 0.2
+    embedding_rate: float = 0.1
+    # Training allows a label 1 this chance without any cause in its text, and then ignores it.
+    label_noise: float = 0.2
+    # Leaving a text out shifts the counts by its label. Noise keeps the network from reading that.
+    evidence_noise: float = 0.2
     seed: int = 0
 
     def __post_init__(self) -> None:
@@ -169,7 +173,9 @@ class WindowClassifier:
             tagged = 2 * words.codes[ranges(starts, stops)] + labels[texts].repeat(stops - starts)
             distinct, codes = np.unique(tagged, return_inverse=True)
             own = features.of(distinct // 2)
-            vectors = _vectors(self._embed(own), evidence[distinct % 2, distinct // 2])
+            counted = evidence[distinct % 2, distinct // 2]
+            counted += settings.evidence_noise * random.standard_normal(counted.shape, np.float32)
+            vectors = _vectors(self._embed(own), counted)
 
             owners, windows = self._windows(codes, bounds_of(stops - starts))
             ascending = np.lexsort((self._logits(vectors, windows), owners))
@@ -177,7 +183,9 @@ class WindowClassifier:
             logits, backward = recurrent.logits_and_backward(
                 self.weights, vectors[highest], highest >= 0
             )
-            errors = (recurrent.sigmoid(logits) - labels[texts]) / len(texts)
+            chances = recurrent.sigmoid(logits)
+            explained = chances / (chances + settings.label_noise * (1 - chances) + 1e-12)
+            errors = (chances - labels[texts] * explained) / len(texts)
             gradients, d_inputs = backward(errors.astype(np.float32))
             pace = 1 - step / settings.steps
             optimizer.step(gradients, pace * settings.learning_rate)
