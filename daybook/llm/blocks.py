@@ -14,9 +14,10 @@ from operator import itemgetter
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from daybook.frames import n_tasks
 from daybook.llm.arrays import scramble
 from daybook.llm.workers import Batches, map_batches
 
@@ -32,10 +33,6 @@ def shards_for(n_keys: int) -> int:
     return max(_MIN_SHARDS, n_keys // _KEYS_PER_SHARD)
 
 
-def n_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
 def shard_of(hashes: np.ndarray, n_shards: int) -> np.ndarray:
     """A number below `n_shards` from the upper half of each hash."""
     return (hashes >> 32) * n_shards >> 32
@@ -129,7 +126,7 @@ def _per_shard(
                 total = [summed(np.hstack([*total, table]))]
             yield finish(shard, *total)
 
-    dealt = blocks.repartitionById(n_partitions(blocks.sparkSession), F.col("shard"))
+    dealt = blocks.repartitionById(n_tasks(blocks.sparkSession), F.col("shard"))
     return map_batches(dealt.sortWithinPartitions("shard"), merge, schema)
 
 

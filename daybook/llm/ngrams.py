@@ -22,6 +22,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from daybook.frames import n_tasks
 from daybook.llm import blocks
 from daybook.llm.arrays import bounds_of, enumerate_runs, scramble
 from daybook.llm.documents import ids_and_texts
@@ -122,13 +123,12 @@ def cross_entropies(docs: DataFrame, models: Models) -> DataFrame:
     asked = map_texts(texts, ask, f"{blocks.SCHEMA}, kind int")
 
     # With fewer shards than tasks, several tasks get a copy of a shard and share its questions.
-    n_tasks = blocks.n_partitions(spark)
-    n_copies = max(n_tasks // models.n_shards, 1)
+    n_copies = max(n_tasks(spark) // models.n_shards, 1)
     copies = F.explode(F.sequence(F.lit(0), F.lit(n_copies - 1)))
     together = (
         asked.withColumn("copy", F.spark_partition_id() % n_copies)
         .unionByName(models.shards.withColumns({"kind": F.lit(_MODEL), "copy": copies}))
-        .repartitionById(n_tasks, F.col("shard") * n_copies + F.col("copy"))
+        .repartitionById(n_tasks(spark), F.col("shard") * n_copies + F.col("copy"))
         .sortWithinPartitions("shard", "kind")
     )
     answer = partial(_answer, n_doc_shards=blocks.shards_for(texts.count()))
