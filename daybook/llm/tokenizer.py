@@ -6,11 +6,12 @@ import base64
 import os
 from abc import ABC, abstractmethod
 from collections.abc import Iterable, Sequence
-from functools import cached_property, lru_cache, partial
+from functools import cached_property, partial
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 import tiktoken
 import tokenizers
@@ -21,7 +22,8 @@ DEFAULT_VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 # How GPT-2 cuts a text before it merges bytes, and the name of its closing token.
 _SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _END_OF_TEXT = "<|endoftext|>"
-_CACHED_WORDS = 2**18
+# No word holds this, because texts are cut between a letter and a mark.
+_BETWEEN_WORDS = "z!"
 
 
 def load_tokenizer(path: str | None = None) -> Tokenizer:
@@ -71,9 +73,11 @@ class _ByteRanks(Tokenizer):
         self.end_id = max(ranks.values()) + 1
         self.n_ids = self.end_id + 1
         self._model = tiktoken.Encoding(
-            "ranks", pat_str=_SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+            "ranks",
+            pat_str=_SPLIT_PATTERN,
+            mergeable_ranks=ranks,
+            special_tokens={_BETWEEN_WORDS: self.end_id},
         )
-        self._encode_word = lru_cache(_CACHED_WORDS)(self._encode_word)
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The texts are cut where the split pattern would, and each word is encoded only once."""
@@ -82,15 +86,19 @@ class _ByteRanks(Tokenizer):
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
         words = cut_bytes(data, cuts).dictionary_encode()
-        encoded = list(map(self._encode_word, words.dictionary.to_numpy(zero_copy_only=False)))
-        ids, word_bounds = flat_bytes(pa.array(encoded, pa.large_binary()).take(words.indices))
+        ids, word_bounds = flat_bytes(self._encode_words(words.dictionary).take(words.indices))
         return cut_bytes(ids, word_bounds[cuts.searchsorted(bounds)]).cast(pa.binary())
 
     def decode(self, ids: Sequence[int]) -> str:
         return self._model.decode(ids)
 
-    def _encode_word(self, word: bytes) -> bytes:
-        return np.array(self._model.encode_ordinary(word.decode()), self.dtype).tobytes()
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """All words go to the model in one call, each followed by a special token."""
+        closed = pc.binary_join_element_wise(words.cast("string"), _BETWEEN_WORDS, "")
+        ids = self._model.encode_to_numpy(flat_bytes(closed)[0].decode(), allowed_special="all")
+        ends = np.flatnonzero(ids == self.end_id)
+        bounds = np.r_[0, ends - np.arange(len(ends))] * self.dtype.itemsize
+        return cut_bytes(np.delete(ids, ends).astype(self.dtype).tobytes(), bounds)
 
 
 class _JsonModel(Tokenizer):
