@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from daybook.filesystem import FileSystem, literal_path
-from daybook.llm.arrays import bounds_of, enumerate_runs, flat_bytes
+from daybook.llm.arrays import enumerate_runs, flat_bytes
 from daybook.llm.documents import ids_and_texts, with_total_before
 from daybook.llm.feistel import Permutation
 from daybook.llm.tokenizer import Tokenizer
@@ -144,17 +144,17 @@ def write_shards(
 
 
 def read_sequences(spark: SparkSession, folder: str) -> DataFrame:
-    """A row per slot: the index, and the `token_ids` from the shards, checked and without padding.
+    """A row per slot: the index, and the bytes of its `token_ids` from the shards, checked.
 
-    `sequence` is the place in the unshuffled stream. `doc_ids` are the documents that the tokens
-    come from, and `doc_starts` their first positions in this sequence.
+    `sequence` is the place in the unshuffled stream, and `n_tokens` leaves out any padding.
+    `doc_ids` are the documents that the tokens come from, and `doc_starts` their first positions.
     """
     files = FileSystem(spark, folder)
     layout = Layout(**json.loads(files.read_text(f"{folder}/{_MANIFEST}")))
     index = spark.read.schema(_INDEX).parquet(literal_path(f"{folder}/{layout.index}"))
     by_shard = index.repartitionById(max(layout.n_shards, 1), F.col("shard").cast("int"))
     read = partial(_read, uri=files.qualified(folder), layout=layout)
-    return map_batches(by_shard, read, f"{_INDEX}, token_ids array<int>")
+    return map_batches(by_shard, read, f"{_INDEX}, token_ids binary")
 
 
 def iterate_sequences(uri: str, first_slot: int = 0) -> Iterator[np.ndarray]:
@@ -291,14 +291,11 @@ def _records(fragments: Iterable[dict], layout: Layout) -> Iterator[tuple[bytes,
 def _read(batches: Batches, uri: str, layout: Layout) -> Batches:
     files, folder = pyarrow.fs.FileSystem.from_uri(uri)
     for batch in _few_at_a_time(batches, layout):
-        entries, ids = batch.drop_columns(["doc_ids", "doc_starts"]).to_pylist(), []
+        entries, records = batch.drop_columns(["doc_ids", "doc_starts"]).to_pylist(), []
         for shard, own in groupby(entries, itemgetter("shard")):
             with files.open_input_file(_shard_path(folder, shard)) as file:
                 for entry in own:
-                    record = file.read_at(layout.stride, entry["byte_offset"])
-                    if zlib.crc32(record) != entry["crc32"]:
+                    records.append(file.read_at(layout.stride, entry["byte_offset"]))
+                    if zlib.crc32(records[-1]) != entry["crc32"]:
                         raise OSError(f"slot {entry['slot']} in {uri} is damaged")
-                    ids.append(np.frombuffer(record, layout.dtype, entry["n_tokens"]))
-        bounds = bounds_of(batch["n_tokens"].to_numpy()).astype(np.int32)
-        lists = pa.ListArray.from_arrays(bounds, np.concatenate(ids).astype(np.int32))
-        yield batch.append_column("token_ids", lists)
+        yield batch.append_column("token_ids", pa.array(records, pa.binary()))

@@ -47,7 +47,7 @@ def test_permutation_scatters_neighbours_and_follows_its_key():
 
 
 @settings(deadline=None, database=None)
-@given(texts=st.lists(st.text("ast'9 \n\t\r.é日😀\u00a0\u2003\x1c", max_size=20), min_size=1))
+@given(texts=st.lists(st.text("zst!'9 \n\t\r.é日😀\u00a0\u2003\x1c", max_size=20), min_size=1))
 def test_encoding_word_by_word_equals_encoding_whole_texts(tokenizer, texts):
     encoded = tokenizer.encode(pa.array(texts)).to_pylist()
     ids = [np.frombuffer(own, tokenizer.dtype).tolist() for own in encoded]
@@ -84,7 +84,7 @@ def test_reading_resumes_at_any_slot_and_agrees_with_the_index(spark, written):
     assert {n for row in rows for n in row.doc_ids} == {row[0] for row in ROWS}
     for first in (199, 200, 317, layout.n_sequences):
         resumed = zip(iterate_sequences(folder.as_uri(), first), rows[first:], strict=True)
-        assert all(ids[: row.n_tokens].tolist() == row.token_ids for ids, row in resumed)
+        assert all(ids.tobytes() == row.token_ids for ids, row in resumed)
 
 
 def test_a_stopped_run_is_repeated_to_the_same_bytes(spark, written, tokenizer, tmp_path):
