@@ -1,3 +1,5 @@
+from itertools import islice
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -25,8 +27,9 @@ def plain_signatures(text, spots=Spots()):
     words, common, found = bare_words(text), {*spots.anchors, *spots.fillers}, set()
     for place, word in enumerate(words):
         if word in spots.anchors:
-            content = [other for other in words[place : place + 99] if other not in common]
-            if chain := content[spots.distance - 1 :: spots.distance][: spots.chain_length]:
+            later = (words[n] for n in range(place, len(words)) if words[n] not in common)
+            content = list(islice(later, spots.distance * spots.chain_length))
+            if chain := content[spots.distance - 1 :: spots.distance]:
                 found.add((word, *chain))
     if len(found) < spots.min_signatures:
         found |= {tuple(words[n : n + spots.chain_length + 1]) for n in range(len(words))}
