@@ -12,9 +12,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from daybook.frames import union_all
 from daybook.llm.chat_template import Template
 from daybook.llm.documents import join_key
-from daybook.operators.joins import join_sized
+from daybook.operators.joins import join_sized, lookup
 from daybook.scratch import Stored, store
 
 _BRANCH = ["key", "branch", "leaf_id", "score"]
@@ -63,23 +64,25 @@ def format_best_branches(
         .select("key", "node", "version.*")
     ).rows
     jumps = _climb(nodes)
-    path = _unfold(_best_leaves(nodes, jumps[-1].rows, n_branches), jumps[:-1])
-    turns = path.join(nodes.select("key", "node", "role", "text"), ["key", "node"])
+    path = _unfold(_best_leaves(nodes, _finished(jumps), n_branches), jumps[:-1])
+    turns = lookup(nodes.select("key", "node", "role", "text"), path, ["key", "node"], "inner")
     return _format(turns, template, loss_roles, loss_on_turn_end)
 
 
 def _climb(nodes: DataFrame) -> list[Stored]:
     """Table j has each node's `ancestor` 2^j above, and the `length` and `total` of the way there.
 
-    The ancestor is null once the way includes the root.
+    The ancestor is null once the way includes the root, and the node is then in no later table.
     """
     first = nodes.selectExpr("key", "node", "parent AS ancestor", "1L AS length", "score AS total")
     jumps, n_open = [store(first, n_open=F.count("ancestor"))], None
     # A step in which no way reaches its root leaves only cycles.
     while jumps[-1].metrics["n_open"] not in (0, n_open):
         last, n_open = jumps[-1], jumps[-1].metrics["n_open"]
-        above = last.rows.toDF("key", "ancestor", "further", "more_length", "more_total")
-        joined = join_sized(last.rows, above, ["key", "ancestor"], "left", last.n_bytes)
+        climbing = last.rows.where("ancestor IS NOT NULL")
+        above = climbing.union(_finished(jumps))
+        above = above.toDF("key", "ancestor", "further", "more_length", "more_total")
+        joined = join_sized(climbing, above, ["key", "ancestor"], "left", jumps[0].n_bytes)
         doubled = joined.selectExpr(
             "key",
             "node",
@@ -91,13 +94,16 @@ def _climb(nodes: DataFrame) -> list[Stored]:
     return jumps
 
 
+def _finished(jumps: Sequence[Stored]) -> DataFrame:
+    return union_all(jump.rows.where("ancestor IS NULL") for jump in jumps)
+
+
 def _best_leaves(nodes: DataFrame, ways: DataFrame, n_branches: int) -> DataFrame:
     """Spark applies the limit on the rank before it shuffles, so a wide tree is no hot key."""
     parents = nodes.select("key", F.col("parent").alias("node")).distinct()
     ranking = Window.partitionBy("key").orderBy(F.desc("score"), F.desc("length"), "node")
     return (
-        ways.where("ancestor IS NULL")
-        .join(parents, ["key", "node"], "left_anti")
+        ways.join(parents, ["key", "node"], "left_anti")
         .withColumns({"score": F.col("total") / F.col("length"), "leaf_id": F.col("node")})
         .withColumn("branch", F.row_number().over(ranking))
         .where(F.col("branch") <= n_branches)
@@ -105,14 +111,15 @@ def _best_leaves(nodes: DataFrame, ways: DataFrame, n_branches: int) -> DataFram
     )
 
 
-def _unfold(path: DataFrame, jumps: Sequence[Stored]) -> DataFrame:
-    """All nodes above some leaves. Each is reached once, by the binary digits of its distance."""
+def _unfold(leaves: DataFrame, jumps: Sequence[Stored]) -> DataFrame:
+    """The leaves and all nodes above, each reached once by the binary digits of its distance."""
+    path = store(leaves).rows
     for power, jump in reversed(list(enumerate(jumps))):
-        here = F.struct("node", "depth")
-        above = F.expr(f"struct(ancestor AS node, depth - {2**power} AS depth)")
-        ancestors = jump.rows.select("key", "node", "ancestor")
-        joined = join_sized(path, ancestors, ["key", "node"], "inner", jump.n_bytes)
-        path = joined.select(*_BRANCH, F.inline(F.array(here, above))).where("depth > 0")
+        ancestors = jump.rows.select("key", "node", "ancestor").dropna()
+        deep = path.where(F.col("depth") > 2**power)
+        joined = join_sized(deep, ancestors, ["key", "node"], "inner", jump.n_bytes)
+        above = joined.selectExpr(*_BRANCH, "ancestor AS node", f"depth - {2**power} AS depth")
+        path = path.union(store(above).rows)
     return path
 
 
