@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 _QUOTED = r'"(?:[^"]++|"")*+"'
 _PLAIN = r"(?:[^,\r\n]++|\r(?!\n))*+"
-_FIELD = rf"(?:{_QUOTED})?+{_PLAIN}"
+# Quotes may enclose line breaks only if the field ends where they close.
+_FIELD = rf'(?:{_QUOTED}(?=,|\r?\n|\r?\z)|"(?:[^"\n]++|"")*+")?+{_PLAIN}'
 _SKIPPED = r"(?:\A\uFEFF)?+(?:\r?\n)*+"
 _RECORD = rf"\G{_SKIPPED}(?!\z)({_FIELD}(?:,{_FIELD})*+)"
 _FIELD_AND_COMMA = rf"\G((?:{_QUOTED})?+[^,]*+),"
@@ -39,6 +40,12 @@ def ends_in_quotes(line: Column, starts_in_quotes: bool = False) -> Column:
     return F.when(line.contains('"'), text.rlike(_LEFT_OPEN)).otherwise(starts_in_quotes)
 
 
+def closes_cleanly(line: Column) -> Column:
+    """For a line that starts in quotes: whether the field ends where they close, if they do."""
+    closing = r'\A(?:[^"]++|"")*+"'
+    return F.when(line.contains('"') & line.rlike(closing), line.rlike(rf"{closing}(?:,|\r?\z)"))
+
+
 def split_fields(record: Column) -> Column:
     """The fields of one record, without their quoting."""
     quoted = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD_AND_COMMA), 1)

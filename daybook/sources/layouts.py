@@ -1,6 +1,6 @@
 """The records of CSV files, by one rule at every size.
 
-A record is a line, unless a quoted field is open at its end and closes on a later one. Files in
+A record is a line, unless a quoted field is open at its end and ends on a later one. Files in
 which no line ends in quotes are read line by line. The others take the longer way of `multiline`,
 which finds the same records wherever both apply.
 """

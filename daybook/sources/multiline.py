@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from daybook.functions.csv_text import ends_in_quotes, without_return
+from daybook.functions.csv_text import closes_cleanly, ends_in_quotes, without_return
 from daybook.operators.joins import lookup
 from daybook.operators.ordered import join_lines
 from daybook.scratch import store
@@ -19,8 +19,8 @@ from daybook.scratch import store
 def numbered_records(lines: DataFrame) -> DataFrame:
     """Any partition columns, and the `file_path`, `record` and `line_no`, 0 for a header.
 
-    `lines` is a text scan that splits at line feeds only. After a quote that is never closed, each
-    line counts as a record, so that one stray character doesn't swallow the rest of a file.
+    `lines` is a text scan that splits at line feeds only. A quote joins lines only if it is closed
+    at the end of a field. Any other is a stray character, and swallows no later record.
     """
     keys = [*lines.drop("value").columns, "file_path"]
     placed = _placed_lines(lines).select(*keys, "line_no", "line_text", "continues", "is_continued")
@@ -45,8 +45,15 @@ def _placed_lines(lines: DataFrame) -> DataFrame:
         F.monotonically_increasing_id().alias("place"),
         ends_in_quotes(text).alias("from_outside"),
         ends_in_quotes(text, starts_in_quotes=True).alias("from_inside"),
+        closes_cleanly(text).alias("clean"),
     )
-    steps = steps.withColumns({"no": F.row_number().over(in_block), "closes": ~steps.from_inside})
+    backwards = Window.partitionBy("file_path", "block").orderBy(F.desc("place"))
+    steps = steps.withColumns(
+        {
+            "from_inside": F.expr("if(NOT clean, from_outside, from_inside)"),
+            "next_clean": F.last("clean", ignorenulls=True).over(backwards),
+        }
+    ).withColumn("no", F.row_number().over(in_block))
     followed = store(_accumulated(steps, in_block)).rows
 
     in_file = Window.partitionBy("file_path")
@@ -55,8 +62,9 @@ def _placed_lines(lines: DataFrame) -> DataFrame:
         *(F.max_by(name, "no").alias(name) for name in ("from_outside", "from_inside")),
         F.max("no").alias("n_lines"),
         F.min(F.when(~text.isin("", "\r"), F.col("no"))).alias("first_filled"),
-        F.max(F.when(F.col("closes"), F.col("no"))).alias("last_closing"),
+        F.min_by("next_clean", "no").alias("first_clean"),
     )
+    later_blocks = in_file.orderBy(F.desc("block")).rowsBetween(Window.unboundedPreceding, -1)
     offset = F.col("offset")
     blocks = (
         _accumulated(summaries, along_file)
@@ -67,15 +75,14 @@ def _placed_lines(lines: DataFrame) -> DataFrame:
             offset,
             F.col("before_from_outside").alias("starts_inside"),
             F.min(offset + F.col("first_filled")).over(in_file).alias("header_no"),
-            F.max(offset + F.col("last_closing")).over(in_file).alias("last_closing"),
+            F.last("first_clean", ignorenulls=True).over(later_blocks).alias("later_clean"),
         )
-        .fillna({"last_closing": 0})
     )
     return lookup(followed, blocks, ["file_path", "block"]).selectExpr(
         "*",
         "offset + no - header_no AS line_no",
-        "if(starts_inside, before_from_inside, before_from_outside) AND offset + no <= last_closing"
-        " AS continues",
+        "if(starts_inside, before_from_inside, before_from_outside)"
+        " AND coalesce(next_clean, later_clean, false) AS continues",
         "if(starts_inside, from_inside, from_outside) AS is_continued",
     )
 

@@ -6,8 +6,10 @@ import io
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from daybook.datasets import CLICKSTREAM, TRANSACTIONS
+from daybook.functions.csv_text import split_records
 from daybook.sources.deliveries import UNFIT, CsvInbox, read_delivery
 from tests import odd_rows, plain
 from tests.support import assert_same_rows, day, rows_of, write_text
@@ -105,6 +107,17 @@ def test_a_quote_that_never_closes_swallows_no_file_of_any_size(read, request, i
     assert rows_of(rows.dropna(subset=UNFIT), "user_id") == [("500",)]
 
 
+@pytest.mark.parametrize("is_split", [False, True])
+def test_a_stray_quote_is_not_closed_by_a_later_field(spark, read, request, is_split):
+    if is_split:
+        request.getfixturevalue("small_blocks")
+    quoted = {0: '"stray', 300: '"stray too', 600: '"a,b"', 601: '"x', 900: '"two\nlines"'}
+    text = "\n".join([HEADER, *(f"{n},s,{quoted.get(n, '/x')},t" for n in range(1000))])
+    rows = {int(user): url for user, url in rows_of(read(text), "user_id", "page_url")}
+    assert (sorted(rows), rows[600], rows[900]) == (list(range(1000)), "a,b", "two\nlines")
+    assert len(spark.range(1).select(split_records(F.lit(text))).first()[0]) == 1001
+
+
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
 def test_a_header_may_span_lines(read, line_end):
     rows = read(f'"User\nID",page_url{line_end}1,/x{line_end}')
