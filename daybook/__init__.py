@@ -1,3 +1,3 @@
 """Daily loads of clickstream and payment deliveries on Spark: clean, convert, validate, publish."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
