@@ -87,6 +87,7 @@ def load(
     fails, or is `expected` and absent, whatever is stored for its day stays and an alert is raised.
     Without rules, an absent delivery shows only in a warning and in the results.
     """
+    warehouse.check(dataset)
     with cached(_clean(delivered, dataset, rates)) as kept:
         cleaned = confirmed(kept)
         tallies = _tally(warehouse, dataset, cleaned, rules)
@@ -126,6 +127,7 @@ def load_good_rows(
     expected: Collection[date] = (),
 ) -> list[LoadResult]:
     """Publish the rows that pass and quarantine the others with their reasons, refusing no day."""
+    warehouse.check(dataset)
     is_bad = F.isnotnull("reasons")
     with cached(validation.with_reasons(_clean(delivered, dataset, rates), rules)) as kept:
         cleaned = confirmed(kept)

@@ -68,11 +68,15 @@ class Warehouse:
             "fetch_month",
         )
 
+    def check(self, dataset: Dataset) -> None:
+        """Refuse a dataset whose ids have the wrong type."""
+        if dataset.name in DATASETS and dataset.id_type != self._conventions["id_type"]:
+            raise MixedConventions(f"{self.root} doesn't take ids of type {dataset.id_type}")
+
     def admit(self, dataset: Dataset) -> None:
-        """Call it before a dataset's rows are stored. It refuses ids of the wrong type."""
+        """`check` a dataset whose rows are about to be stored, and record the conventions."""
+        self.check(dataset)
         with _recording:
-            if dataset.name in DATASETS and dataset.id_type != self._conventions["id_type"]:
-                raise MixedConventions(f"{self.root} doesn't take ids of type {dataset.id_type}")
             if not self._is_recorded():
                 draft = self.path(f"metadata/_{uuid.uuid4().hex}")
                 self._files.create_text(draft, json.dumps(self._conventions))
