@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daybook.llm import blocks, ngrams
-from daybook.llm.documents import ids_and_texts
+from daybook.llm.documents import readable
 from daybook.llm.ngrams import BEGIN, END, WORD_BITS, Models, Vocabulary
 from daybook.llm.workers import Batches, map_texts
 from daybook.scratch import store
@@ -49,8 +49,8 @@ def _matched_models(
     if not 0 < discount <= 1:
         raise ValueError("the discount must be above 0 and at most 1")
     share = docs.sparkSession.sparkContext.broadcast
-    target = target.select(F.col("text").cast("string"), F.lit(0).alias("model"))
-    texts = target.union(ids_and_texts(docs).select("text", F.lit(1)))
+    target = target.select(readable().alias("text"), F.lit(0).alias("model"))
+    texts = target.union(docs.select(readable(), F.lit(1)))
     vocabulary = share(Vocabulary.of(target, min_count, max_words))
 
     n_bytes = texts.agg(F.zeroifnull(F.sum(F.octet_length("text")))).first()[0]

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from daybook.frames import frame_of, union_all
 from daybook.llm.arrays import bounds_of, enumerate_runs, ranges, scramble
-from daybook.llm.documents import ids_and_texts, with_total_before, without_ids
+from daybook.llm.documents import ids_and_texts, readable, with_total_before, without_ids
 from daybook.llm.words import bare_words
 from daybook.llm.workers import Batches, map_texts
 from daybook.scratch import store
@@ -70,7 +70,7 @@ def find_leaks(
     evidence of a leak. Repeated items count once, repeated documents each time. Ids may be null.
     """
     spark = docs.sparkSession
-    distinct = items.select(F.col("item_id").cast("long"), F.col("text").cast("string")).distinct()
+    distinct = items.select(F.col("item_id").cast("long"), readable().alias("text")).distinct()
     signed = store(map_texts(distinct, partial(_sign_items, search=search), _ITEMS))
     blocks = [signed.rows] if signed.n_rows else []
     if signed.n_bytes > index_bytes:

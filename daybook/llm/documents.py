@@ -11,10 +11,14 @@ from daybook.operators.joins import lookup
 from daybook.scratch import store
 
 
+def readable(name: str = "text") -> Column:
+    """A column as valid UTF-8: null is empty, and broken bytes become replacement characters."""
+    return F.make_valid_utf8(F.coalesce(F.col(name).cast("string"), F.lit("")))
+
+
 def ids_and_texts(docs: DataFrame) -> DataFrame:
-    """Only `doc_id` and `text`, in the types that the operators work with. Null text is empty."""
-    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), text.alias("text"))
+    """Only `doc_id` and the `readable` text, in the types that the operators work with."""
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), readable().alias("text"))
 
 
 def join_key(value: Column | str) -> Column:

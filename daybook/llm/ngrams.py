@@ -28,6 +28,7 @@ from daybook.llm.arrays import bounds_of, enumerate_runs, scramble
 from daybook.llm.documents import ids_and_texts
 from daybook.llm.words import words_and_marks
 from daybook.llm.workers import Batches, map_batches, map_texts
+from daybook.scratch import store
 
 # An n-gram is one number: the ids of its words side by side, the last word lowest. No id is 0.
 WORD_BITS = 21
@@ -53,17 +54,25 @@ class Vocabulary:
 
     @staticmethod
     def of(texts: DataFrame, min_count: int, max_words: int) -> Vocabulary:
+        """The words with `min_count` occurrences; with more, if they'd be over `max_words`."""
         if not 0 <= max_words <= MAX_WORDS:
             raise ValueError(f"a vocabulary has at most {MAX_WORDS} words")
-        commonest = (
+        counts = store(
             map_texts(texts.select("text"), _count_words, "word long, count long")
             .groupBy("word")
             .agg(F.sum("count").alias("count"))
             .where(F.col("count") >= min_count)
-            .orderBy(F.desc("count"), "word")
-            .limit(max_words)
         )
-        return Vocabulary(pd.Index(commonest.toArrow()["word"].to_numpy()))
+        # A text of n words has fewer than sqrt(2n) different counts.
+        surplus, spectrum = counts.n_rows - max_words, counts.rows.groupBy("count").count()
+        for count, n_words in sorted(spectrum.collect()) if surplus > 0 else ():
+            min_count, surplus = count + 1, surplus - n_words
+            if surplus <= 0:
+                break
+        words = counts.rows.where(F.col("count") >= min_count).toArrow()
+        counts.discard()
+        ranked = words.sort_by([("count", "descending"), ("word", "ascending")])
+        return Vocabulary(pd.Index(ranked["word"].to_numpy()))
 
     @property
     def n_ids(self) -> int:

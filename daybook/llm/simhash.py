@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from daybook.llm.documents import ids_and_texts, join_key, with_ids, without_ids, wrapped
+from daybook.llm.documents import ids_and_texts, join_key, readable, with_ids, without_ids, wrapped
 from daybook.llm.groups import with_groups
 from daybook.llm.hamming_trie import BITS, spanning_links
 from daybook.llm.workers import per_text
@@ -64,7 +64,7 @@ def drop_near_duplicates(
     leaders = grouped.where(leads).groupBy("group", join_key("doc_id"))
     leaders = leaders.agg(F.min("fingerprint").alias("fingerprint")).drop("group")
     rivals = wrapped(with_ids(docs, affected.rows.where("leads")), F.col("doc_id").cast("long"))
-    fingerprint = _fingerprint(docs.sparkSession, F.col("row.text").cast("string"), shingle_words)
+    fingerprint = _fingerprint(docs.sparkSession, readable("row.text"), shingle_words)
     chosen = (
         lookup(rivals.withColumn("fingerprint", fingerprint), leaders, leaders.columns, "left_semi")
         .groupBy(*leaders.columns)
@@ -88,7 +88,7 @@ def _fingerprint(spark: SparkSession, text: Column, shingle_words: int) -> Colum
 
 
 def _simhashes(texts: pa.Array, shingle_words: int) -> np.ndarray:
-    encoded = texts.cast(pa.binary()).fill_null(b"").to_pylist()
+    encoded = texts.cast(pa.binary()).to_pylist()
     bits = [_majority_bits(text.lower().split(), shingle_words) for text in encoded]
     return np.packbits(np.concatenate(bits)).view(np.int64)
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from daybook.frames import union_all
-from daybook.llm.documents import ids_and_texts
+from daybook.llm.documents import ids_and_texts, readable
 from daybook.llm.window_classifier import Settings, WindowClassifier
 from daybook.llm.workers import per_text
 from daybook.operators.joins import lookup
@@ -59,17 +59,13 @@ def score(docs: DataFrame, model: WindowClassifier, threshold: float = THRESHOLD
 
     The score runs from 0 to 1 and is 0 for a null or blank text. `predicted` is 1 from `threshold`.
     """
-    scored = docs.select("doc_id", _scorer(docs.sparkSession, model)(_text()).alias("score"))
+    scored = docs.select("doc_id", _scorer(docs.sparkSession, model)(readable()).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
 def drop_toxic(docs: DataFrame, model: WindowClassifier, threshold: float = THRESHOLD) -> DataFrame:
     """The rows that `score` below `threshold`, with all their columns."""
-    return docs.where(_scorer(docs.sparkSession, model)(_text()) < threshold)
-
-
-def _text() -> Column:
-    return F.col("text").cast("string")
+    return docs.where(_scorer(docs.sparkSession, model)(readable()) < threshold)
 
 
 def _scorer(spark: SparkSession, model: WindowClassifier) -> Callable[[Column], Column]:

@@ -17,6 +17,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from daybook.llm.documents import readable
 from daybook.llm.markov import MAX_CONTEXT, MarkovModel, count_grams
 from daybook.llm.recurrent import sigmoid
 from daybook.llm.workers import Batches, map_texts, per_text
@@ -54,9 +55,9 @@ class UrlModel:
     slope: float = 0.0
     intercept: float = -np.inf
 
-    def log_ratio(self, spark: SparkSession, url: Column) -> Column:
-        """Per character, how much likelier the URL is as a rejected one; 0 for null or empty."""
-        return per_text(spark, partial(_log_ratios, models=self.models), "double")(_spelling(url))
+    def log_ratio(self, spark: SparkSession) -> Column:
+        """Per character, how much likelier `url` is as a rejected one; 0 for null or empty."""
+        return per_text(spark, partial(_log_ratios, models=self.models), "double")(_spelling())
 
     def block_probability(self, log_ratio: Column) -> Column:
         return (1 + F.tanh((self.slope * log_ratio + self.intercept) / 2)) / 2
@@ -75,8 +76,8 @@ def train(
         raise ValueError(f"max_context must be from 0 to {MAX_CONTEXT}")
     spark = examples.sparkSession
     labelled = examples.select("url", F.col("rejected").cast("boolean")).dropna(subset="rejected")
-    held_out = F.pmod(F.xxhash64(_spelling(F.col("url"))), _HELD_OUT_ONE_IN) == 0
-    texts = labelled.where(~held_out).select(_spelling(F.col("url")).alias("text"), "rejected")
+    held_out = F.pmod(F.xxhash64(_spelling()), _HELD_OUT_ONE_IN) == 0
+    texts = labelled.where(~held_out).select(_spelling().alias("text"), "rejected")
     count = partial(_count, max_context=max_context)
     counts = store(
         map_texts(texts, count, "rejected boolean, gram long, count long")
@@ -97,7 +98,7 @@ def train(
     if not all(totals):
         return model
     # Ratios lie within a few hundred of zero, so rounding them bounds the histogram.
-    ratio = F.round(model.log_ratio(spark, F.col("url")), 3).alias("ratio")
+    ratio = F.round(model.log_ratio(spark), 3).alias("ratio")
     scored = labelled.where(held_out).select(ratio, "rejected")
     histogram = scored.groupBy("ratio", "rejected").count().collect()
     return UrlModel(model.models, *_calibrated(np.array(sorted(histogram), float).reshape(-1, 3)))
@@ -110,7 +111,7 @@ def apply_rules(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     to `?` or `#`. Both are empty for a null URL or one without `://`. Of the rules that fit, the
     longest wins, and of equally long ones a block.
     """
-    host, path = (F.regexp_extract(_url(), _HOST_AND_PATH, group) for group in (1, 2))
+    host, path = (F.regexp_extract(readable("url"), _HOST_AND_PATH, group) for group in (1, 2))
     parts = pages.select("page_id", "url", _lower(host).alias("host"), path.alias("path"))
 
     def if_it_fits(rule: Rule) -> Column:
@@ -137,23 +138,19 @@ def judge(
     probability = model.block_probability(F.col("log_ratio"))
     guess = F.when(probability > threshold, BLOCK).otherwise(ALLOW)
     return (
-        ruled.withColumn("log_ratio", model.log_ratio(pages.sparkSession, F.col("url")))
+        ruled.withColumn("log_ratio", model.log_ratio(pages.sparkSession))
         .withColumns({"verdict": F.coalesce("verdict", guess), "block_probability": probability})
         .drop("url")
     )
 
 
-def _url() -> Column:
-    return F.coalesce(F.col("url").cast("string"), F.lit(""))
-
-
 def _lower(text: Column) -> Column:
     return F.translate(text, _UPPER_CASE, _UPPER_CASE.lower())
 
 
-def _spelling(url: Column) -> Column:
+def _spelling() -> Column:
     """What the models read: the URL in lower case and without its scheme."""
-    return F.regexp_replace(_lower(F.coalesce(url, F.lit(""))), "^[a-z][a-z0-9+.-]*://", "")
+    return F.regexp_replace(_lower(readable("url")), "^[a-z][a-z0-9+.-]*://", "")
 
 
 def _count(batch: pa.RecordBatch, max_context: int) -> Batches:

@@ -5,6 +5,7 @@ from collections import Counter
 import duckdb
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from daybook import crosscheck
@@ -67,7 +68,9 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, larger_tables, leaks
 
 @pytest.mark.parametrize("rows", [ODD_DOCUMENTS, []], ids=["odd", "empty"])
 def test_the_pipeline_copes_with_odd_and_empty_tables(spark, tmp_path, rows):
-    documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    # One text gets a byte that UTF-8 doesn't have, made up for the test.
+    broken = F.expr("if(doc_id = 1003, text || string(X'FF'), text)")
+    documents(spark, rows).withColumn("text", broken).write.parquet(f"{tmp_path}/documents.parquet")
     given = {"labels": [(None, None, None)], "benchmark": [(None, None), (1, prose("twice"))]}
     for name, own in given.items():
         table = frame_of(spark, own if rows else [], queries.SCHEMAS[name])
