@@ -16,10 +16,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 import daybook
+from daybook.llm.arrays import bounds_of
 from daybook.scratch import scratch_folder
 
 # The working arrays for a text take about twenty times its size. A longer text goes whole.
-SLICE_BYTES = 4 * 2**20
+SLICE_BYTES = 2 * 2**20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 Batches = Iterable[pa.RecordBatch]
 
@@ -29,7 +31,7 @@ _supplying = threading.Lock()
 
 def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """`mapInArrow` for a function that uses this library."""
-    supply_library(rows.sparkSession)
+    _prepare(rows.sparkSession)
     return rows.mapInArrow(function, schema)
 
 
@@ -50,7 +52,7 @@ def per_text(
     spark: SparkSession, function: Callable[[pa.Array], np.ndarray], kind: str
 ) -> Callable[[Column | str], Column]:
     """A column function of SQL type `kind`, from one that gives a value for each of some texts."""
-    supply_library(spark)
+    _prepare(spark)
 
     def apply(texts: pa.Array) -> pa.Array:
         return pa.array(np.concatenate([function(texts[a:b]) for a, b in _slices(texts)]))
@@ -58,7 +60,14 @@ def per_text(
     return F.arrow_udf(apply, kind)
 
 
-def supply_library(spark: SparkSession) -> None:
+def _prepare(spark: SparkSession) -> None:
+    """Unless the session says otherwise, send a slice at a time: a batch is held several times."""
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, SLICE_BYTES)
+    _supply_library(spark)
+
+
+def _supply_library(spark: SparkSession) -> None:
     """Make this library importable on all executors, present and future, once per application."""
     root = Path(daybook.__file__).parent
     application = spark.sparkContext.applicationId
@@ -78,6 +87,6 @@ def supply_library(spark: SparkSession) -> None:
 
 
 def _slices(texts: pa.Array) -> Iterator[tuple[int, int]]:
-    ends = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(), dtype=np.int64)
-    cuts = np.flatnonzero(np.diff(ends // SLICE_BYTES, prepend=-1))
+    starts = bounds_of(pc.binary_length(texts).fill_null(0).to_numpy())[:-1]
+    cuts = np.flatnonzero(np.diff(starts // SLICE_BYTES, prepend=-1))
     return pairwise([*cuts.tolist(), len(texts)])
