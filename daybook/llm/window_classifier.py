@@ -10,6 +10,7 @@ A text scores as its highest window. Labels are per text, so training too follow
 from __future__ import annotations
 
 import string
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -23,7 +24,7 @@ from daybook.llm.words import Words, spaced_words
 
 _GRAM_BYTES = (3, 4, 5)
 _BUCKET_BITS = 22
-_WINDOWS_AT_ONCE = 384
+_WORDS_AT_ONCE, _WINDOWS_AT_ONCE = 8192, 384
 _EVIDENCE_INPUTS = 2
 # Counts are drawn towards the overall share of positives as if by so many texts.
 _PRIOR_TEXTS = 2.0
@@ -60,6 +61,17 @@ class _Features:
     grams: np.ndarray
     bounds: np.ndarray
 
+    @staticmethod
+    def in_parts(spellings: pa.Array) -> Iterator[_Features]:
+        """The buckets of a few words at a time, which bounds the working arrays."""
+        for first in range(0, max(len(spellings), 1), _WORDS_AT_ONCE):
+            yield _Features.hashed(spellings[first : first + _WORDS_AT_ONCE])
+
+    @staticmethod
+    def joined(parts: list[_Features]) -> _Features:
+        words, grams, counts = zip(*((own.words, own.grams, np.diff(own.bounds)) for own in parts))
+        return _Features(np.hstack(words), np.hstack(grams), bounds_of(np.hstack(counts)))
+
     @staticmethod
     def hashed(spellings: pa.Array) -> _Features:
         bare = pc.ascii_trim(spellings.cast(pa.string()), string.punctuation)
@@ -71,7 +83,7 @@ class _Features:
         widths = np.minimum.outer(_GRAM_BYTES, bounds[owners + 1] - starts)
         grams = scramble(ahead & ((1 << 8 * widths) - 1))
         words = np.add.reduceat(scramble(grams[-1]), bounds_of(counts)[:-1])
-        words, grams = (own.view(np.int64) & (2**_BUCKET_BITS - 1) for own in (words, grams))
+        words, grams = (own.astype(np.int32) & (2**_BUCKET_BITS - 1) for own in (words, grams))
         return _Features(words, grams, bounds_of(counts))
 
     def renumbered(self, numbers: np.ndarray) -> _Features:
@@ -97,11 +109,12 @@ class WindowClassifier:
     def fit(texts: pa.Array, labels: np.ndarray, settings: Settings) -> WindowClassifier:
         """Train on texts with labels 0 and 1, both classes weighing the same."""
         words = spaced_words(texts)
-        buckets = _Features.hashed(words.spellings)
-        seen = np.zeros(2**_BUCKET_BITS, bool)
-        seen[buckets.words] = seen[buckets.grams] = True
+        parts, seen = list(_Features.in_parts(words.spellings)), np.zeros(2**_BUCKET_BITS, bool)
+        for buckets in parts:
+            seen[buckets.words] = seen[buckets.grams] = True
         rows = np.cumsum(seen, dtype=np.int32) * seen
-        features = buckets.renumbered(rows)
+        parts = [buckets.renumbered(rows) for buckets in parts]
+        features = _Features.joined(parts)
         counts = np.zeros((2, seen.sum() + 1), np.float32)
         for label, (start, stop) in zip(labels, pairwise(words.bounds)):
             own = features.of(np.unique(words.codes[start:stop]))
@@ -117,15 +130,17 @@ class WindowClassifier:
             recurrent.initial_weights(n_inputs, settings.hidden_size, random),
         )
         # A training text sees the counts without itself, as every other text later will.
-        left_out = [_word_evidence(features, _evidence(counts, label)) for label in (0, 1)]
+        tables = (_evidence(counts, left_out=label) for label in (0, 1))
+        left_out = [np.vstack([_word_evidence(own, table) for own in parts]) for table in tables]
         model._train(words, labels, features, np.stack(left_out), random)
         return model
 
     def scores(self, texts: pa.Array) -> np.ndarray:
         """The chance of label 1 for each text; 0 for one without words."""
         words = spaced_words(texts)
-        features = _Features.hashed(words.spellings).renumbered(self.rows)
-        vectors = _vectors(self._embed(features), _word_evidence(features, self.evidence))
+        parts = (own.renumbered(self.rows) for own in _Features.in_parts(words.spellings))
+        inputs = ((self._embed(own), _word_evidence(own, self.evidence)) for own in parts)
+        vectors = _vectors(*map(np.vstack, zip(*inputs)))
         owners, windows = self._windows(words.codes, words.bounds)
         highest = np.full(len(texts), -np.inf)
         np.maximum.at(highest, owners, self._logits(vectors, windows))
