@@ -4,7 +4,7 @@ Pairs of trie nodes are walked down together. A pair adds up the bits in which i
 differ, and is pruned as soon as they exceed the error budget.
 
 The budget is released in steps. Cut the bits into d + 1 blocks: if two fingerprints differ in at
-most d bits, then going round from some block, their first j blocks hold fewer than j differences
+most d bits, then, in a circle from some block, their first j blocks hold fewer than j differences
 for every j (the cycle lemma). So there is one trie for each starting block, and it allows no error
 in its first block, one up to the end of its second, and so on. No link is lost, and few pairs
 survive the top levels, where every prefix occurs.
