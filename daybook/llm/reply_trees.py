@@ -100,10 +100,12 @@ def _finished(jumps: Sequence[Stored]) -> DataFrame:
 
 def _best_leaves(nodes: DataFrame, ways: DataFrame, n_branches: int) -> DataFrame:
     """Spark applies the limit on the rank before it shuffles, so a wide tree is no hot key."""
-    parents = nodes.select("key", F.col("parent").alias("node")).distinct()
+    # An anti join would be repeated for every table of the union `ways`.
+    parents = nodes.selectExpr("key", "parent AS node", "true AS answered").distinct()
     ranking = Window.partitionBy("key").orderBy(F.desc("score"), F.desc("length"), "node")
     return (
-        ways.join(parents, ["key", "node"], "left_anti")
+        ways.join(parents, ["key", "node"], "left")
+        .where("answered IS NULL")
         .withColumns({"score": F.col("total") / F.col("length"), "leaf_id": F.col("node")})
         .withColumn("branch", F.row_number().over(ranking))
         .where(F.col("branch") <= n_branches)
