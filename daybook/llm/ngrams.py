@@ -41,7 +41,7 @@ UNITS_PER_BIT = 2**16
 COMMON_GRAMS = 2**21
 
 _MIN_COMMON_COUNT = 3
-_FILTER_BITS_PER_GRAM, _MAX_FILTER_BITS = 32, 2**28
+_FILTER_BITS_PER_GRAM, _MAX_FILTER_BITS = 16, 2**28
 _NULL_ID = np.iinfo(np.int64).min
 _MODEL, _QUESTIONS, _SUMS = range(3)
 
