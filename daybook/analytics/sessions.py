@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from daybook.frames import union_all
 from daybook.functions.times import micros, shifted, time_slice, utc_date
 from daybook.functions.urls import page_of
+from daybook.operators.ordered import PART, Carried, in_parts
 from daybook.operators.visits import LONGEST_PAUSE, click_spans, join_spans, with_visit_no
 from daybook.scratch import store
 
@@ -66,7 +67,7 @@ def funnel(clicks: DataFrame) -> DataFrame:
 
     The stages count only in that order. For each slice of a session, a window finds the stage that
     the session must have reached before in order to reach each stage within the slice. These small
-    summaries are then folded in time order. `clicks` may hold repeats.
+    summaries are then folded in time order. A burst is cut into parts. `clicks` may hold repeats.
     """
     page, stage, needs = page_of(F.col("page_url")), F.col("stage"), F.col("needs")
     stages = range(1, len(_FUNNEL) + 1)
@@ -84,20 +85,21 @@ def funnel(clicks: DataFrame) -> DataFrame:
             F.when(stage.isNotNull(), F.col("click_time")).alias("time"),
         )
         .distinct()
-        .withColumn("needs", stage - 1)
     )
-    up_to_now = Window.partitionBy("session_id", "slice").orderBy("time")
+    keys, order = ["session_id", "slice"], ["time", "stage"]
+    steps = in_parts(steps, keys, order).withColumn("needs", stage - 1)
+    up_to_now = Window.partitionBy(*keys, PART).orderBy(*order)
     for number in stages[1:]:
         through_previous = F.min(F.when(stage == number - 1, needs)).over(up_to_now)
         steps = steps.withColumn("needs", F.least(needs, F.when(stage == number, through_previous)))
-    slices = steps.groupBy("session_id", "slice").agg(
+    slices = steps.groupBy(*keys, PART).agg(
         F.array(*(F.min(F.when(stage == number, needs)) for number in stages)).alias("needs")
     )
 
     def advance(reached: Column, summary: Column) -> Column:
         return F.greatest(reached, *(F.when(summary["needs"][n - 1] <= reached, n) for n in stages))
 
-    in_order = F.sort_array(F.collect_list(F.struct("slice", "needs")))
+    in_order = F.sort_array(F.collect_list(F.struct("slice", PART, "needs")))
     sessions = slices.groupBy("session_id").agg(
         utc_date(F.timestamp_micros(F.min("slice") * micros(SESSION_SLICE))).alias("start_date"),
         F.aggregate(in_order, F.lit(0), advance).alias("reached"),
@@ -115,8 +117,8 @@ def clicks_before(
 
     Payments (transaction_id, user_id, txn_time) and clicks must be distinct; payments without such
     a click get no row. Time is cut into slices as long as the lookback, so that a payment's period
-    is the start of its own slice plus the end of the one before. Running counts give both parts,
-    and no click is ever paired with a payment.
+    is the start of its own slice plus the end of the one before. Running counts give both, and no
+    click is ever paired with a payment. A burst is cut into parts, whose totals are carried along.
     """
     lower, upper = -1, 1
     paid = F.col("txn_time")
@@ -133,17 +135,30 @@ def clicks_before(
         ]
     ).withColumn("slice", time_slice(F.col("time"), lookback))
 
-    in_order = Window.partitionBy("user_id", "slice").orderBy("time", "side")
+    keys, order, clicked = ["user_id", "slice"], ["time", "side"], F.col("click_time")
+    one_per_click = clicked.isNotNull().cast("long")
+    parted = in_parts(
+        timeline,
+        keys,
+        order,
+        n_earlier=Carried(F.sum, one_per_click),
+        n_later=Carried(F.sum, one_per_click, later=True),
+        first_earlier=Carried(F.min, clicked),
+        first_later=Carried(F.min, clicked, later=True),
+    )
+    in_order = Window.partitionBy(*keys, PART).orderBy(*order)
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    n_before, n_all = (F.count("click_time").over(frame) for frame in (so_far, whole))
-    first_before = F.min("click_time").over(so_far)
-    first_after = F.expr("lead(click_time) IGNORE NULLS").over(in_order)
+    n_so_far, n_all = (F.count(clicked).over(frame) for frame in (so_far, whole))
+    n_before = n_so_far + F.zeroifnull("n_earlier")
+    n_after = n_all - n_so_far + F.zeroifnull("n_later")
+    first_before = F.least(F.min(clicked).over(so_far), "first_earlier")
+    first_after = F.least(F.expr("lead(click_time) IGNORE NULLS").over(in_order), "first_later")
     is_upper = F.col("side") == upper
     return (
-        timeline.withColumns(
+        parted.withColumns(
             {
-                "n_clicks": F.when(is_upper, n_before).otherwise(n_all - n_before),
+                "n_clicks": F.when(is_upper, n_before).otherwise(n_after),
                 "first": F.when(is_upper, first_before).otherwise(first_after),
             }
         )

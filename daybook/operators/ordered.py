@@ -7,14 +7,17 @@ slice that a sample shows to be large is cut further, at the sampled rows.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from daybook.frames import n_tasks, union_all
-from daybook.operators.joins import join_sized
-from daybook.scratch import Stored, store
+from daybook.operators.joins import join_sized, lookup
+from daybook.scratch import store
+
+PART = "__part"
 
 _SLICE = "__slice"
 _LINES_PER_SLICE = 100_000
@@ -22,6 +25,46 @@ _LINES_PER_SLICE = 100_000
 _SAMPLED_PER_TASK = 32
 
 
+class Carried(NamedTuple):
+    """The sum, least or greatest `value` in a group's earlier parts, or else its `later` ones."""
+
+    combine: Callable[[Column | str], Column]
+    value: Column
+    later: bool = False
+
+
+def in_parts(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], **carried: Carried
+) -> DataFrame:
+    """Store the rows and add `PART`, so that no window over `keys` and it is much of a task's work.
+
+    A group that a sample shows to be large is cut at the sampled rows, and its parts are numbered
+    along `order`; tied rows may be parted in any way. In other groups `PART` is null. Each of
+    `carried` becomes a column too, which is null where there are no such parts.
+    """
+    stored = store(rows)
+    n_sampled = _SAMPLED_PER_TASK * n_tasks(rows.sparkSession)
+    # A row's index in its stored file breaks ties in the same way for a retried task.
+    place = F.struct(*order, "_metadata.row_index")
+    placed = stored.rows.select("*", F.struct(*keys).alias("__group"), place.alias("__place"))
+    large = store(
+        placed.sample(n_sampled / max(stored.n_rows, n_sampled), seed=1)
+        .groupBy("__group")
+        .agg(F.sort_array(F.collect_list("__place")).alias("__cuts"))
+        .where(F.size("__cuts") >= _SAMPLED_PER_TASK / 2)
+    )
+    if not large.n_rows:
+        nulls = {name: F.when(F.lit(False), how.value) for name, how in carried.items()}
+        return stored.rows.withColumns({PART: F.lit(None).cast("int"), **nulls})
+
+    part = F.when(F.isnotnull("__cuts"), _n_cuts_passed(F.col("__place"), n_sampled))
+    marked = join_sized(placed, large.rows, ["__group"], "left", large.n_bytes)
+    parted = marked.select(*rows.columns, "__group", part.alias(PART))
+    if carried:
+        parted = lookup(parted, _over_other_parts(parted, carried), ["__group", PART])
+    return parted.select(*rows.columns, PART, *carried)
+
+
 def with_previous(
     rows: DataFrame,
     keys: Sequence[str],
@@ -34,13 +77,12 @@ def with_previous(
 
     `slice_of_row` must not fall along `order`, and `value` must not be null.
     """
-    in_slice = Window.partitionBy(*keys, _SLICE).orderBy(*order)
-    sliced = store(rows.withColumn(_SLICE, slice_of_row))
-    inner = _with_large_slices_cut(sliced, keys, F.struct(*order)).withColumns(
+    in_slice = Window.partitionBy(*keys, _SLICE, PART).orderBy(*order)
+    inner = in_parts(rows.withColumn(_SLICE, slice_of_row), [*keys, _SLICE], order).withColumns(
         {name: F.lag(value).over(in_slice), "__next": F.lead(value).over(in_slice)}
     )
     opens_slice = F.isnull(name)
-    along_borders = Window.partitionBy(*keys).orderBy(_SLICE, ~opens_slice)
+    along_borders = Window.partitionBy(*keys).orderBy(_SLICE, PART, ~opens_slice)
     openers = (
         inner.where(opens_slice | F.isnull("__next"))
         .withColumn("__before", F.lag(value).over(along_borders))
@@ -79,25 +121,23 @@ def as_of_join(
             "__is_probe": F.lit(True),
         }
     )
-    # Probes at one position may be parted in any way, as long as they follow its event.
-    order = F.struct("__position", "__is_probe", F.xxhash64(*probes.columns))
-    timeline = _with_large_slices_cut(store(union_all([asks, marks])), keys, order)
+    timeline = in_parts(union_all([asks, marks]), [*keys, _SLICE], ["__position", "__is_probe"])
 
     earlier_slices = (
-        Window.partitionBy(*keys).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
+        Window.partitionBy(*keys).orderBy(_SLICE, PART).rowsBetween(Window.unboundedPreceding, -1)
     )
     carried_in = (
         timeline.where(F.isnotnull("__position"))
-        .groupBy(*keys, _SLICE)
+        .groupBy(*keys, _SLICE, PART)
         .agg(F.max("__event").alias("__last"), F.max("__is_probe").alias("__probed"))
         .withColumn("__event", F.max("__last").over(earlier_slices))
         .where(F.col("__probed") & F.isnotnull("__event"))
-        .select(*keys, _SLICE, "__event")
+        .select(*keys, _SLICE, PART, "__event")
     )
 
     # Nulls sort first: the event carried in opens its slice, and events precede probes on a tie.
     so_far = (
-        Window.partitionBy(*keys, _SLICE)
+        Window.partitionBy(*keys, _SLICE, PART)
         .orderBy("__position", "__is_probe")
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
@@ -152,23 +192,22 @@ def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name
     )
 
 
-def _with_large_slices_cut(sliced: Stored, keys: Sequence[str], order: Column) -> DataFrame:
-    """The rows with their slices refined along `order`, so that none is much of a task's work."""
-    n_sampled = _SAMPLED_PER_TASK * n_tasks(sliced.rows.sparkSession)
-    rows = sliced.rows.withColumn("__where", F.xxhash64(*keys, _SLICE))
-    large = store(
-        rows.sample(n_sampled / max(sliced.n_rows, n_sampled), seed=1)
-        .groupBy("__where")
-        .agg(F.sort_array(F.collect_list(order)).alias("__cuts"))
-        .where(F.size("__cuts") >= _SAMPLED_PER_TASK / 2)
-    )
-    if not large.n_rows:
-        return sliced.rows
+def _n_cuts_passed(place: Column, most: int) -> Column:
+    """How many of the at most `most` sorted `__cuts` lie at or before `place`, by bisection."""
 
     def bisect(passed: Column, step: Column) -> Column:
-        return F.when(F.get("__cuts", passed + step - 1) <= order, passed + step).otherwise(passed)
+        return F.when(F.get("__cuts", passed + step - 1) <= place, passed + step).otherwise(passed)
+
+    return F.aggregate(F.lit([2**n for n in range(most.bit_length(), -1, -1)]), F.lit(0), bisect)
+
 
-    steps = F.lit([2**n for n in range(n_sampled.bit_length(), -1, -1)])
-    finer = F.struct(_SLICE, F.when(F.isnotnull("__cuts"), F.aggregate(steps, F.lit(0), bisect)))
-    marked = join_sized(rows, large.rows, ["__where"], "left", large.n_bytes)
-    return marked.withColumn(_SLICE, finer).select(*sliced.rows.columns)
+def _over_other_parts(parted: DataFrame, carried: Mapping[str, Carried]) -> DataFrame:
+    """The carried aggregates for each part of the groups that were cut."""
+    along = Window.partitionBy("__group")
+    windows = {
+        later: along.orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+        for later, order in ((False, F.asc(PART)), (True, F.desc(PART)))
+    }
+    own = (how.combine(how.value).alias(name) for name, how in carried.items())
+    others = {name: how.combine(name).over(windows[how.later]) for name, how in carried.items()}
+    return parted.where(F.isnotnull(PART)).groupBy("__group", PART).agg(*own).withColumns(others)

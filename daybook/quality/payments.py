@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from daybook.functions.times import micros, micros_between, shifted, time_slice
 from daybook.functions.urls import is_order
 from daybook.operators.joins import lookup
-from daybook.operators.ordered import as_of_join
+from daybook.operators.ordered import PART, Carried, as_of_join, in_parts
 from daybook.operators.quantiles import exact_quantiles
 from daybook.scratch import store
 
@@ -22,28 +22,27 @@ def double_charges(transactions: DataFrame, gap: timedelta = timedelta(seconds=6
     """Transactions that follow one of the same user, amount and currency within `gap`.
 
     The window covers a slice of time, not a user's whole history. Rows at the end of a slice are
-    also shown to the next one, where they only serve as predecessors.
+    also shown to the next one, where they only serve as predecessors. A burst is cut into parts.
     """
     width = max(gap, timedelta(seconds=1)) * _GAPS_PER_SLICE
     time = F.col("txn_time")
     own_slice, last_slice = time_slice(time, width), time_slice(shifted(time, gap), width)
-    in_order = Window.partitionBy("user_id", "amount", "currency", "slice").orderBy(
-        time, "transaction_id"
-    )
-    return (
+    keys, order = ["user_id", "amount", "currency", "slice"], ["txn_time", "transaction_id"]
+    sliced = (
         transactions.dropna(subset=["user_id", "amount", "currency", "txn_time"])
         .withColumn("currency", F.upper("currency"))
         .withColumn("slice", F.explode(F.sequence(own_slice, last_slice)))
-        .withColumns(
-            {
-                "previous_id": F.lag("transaction_id").over(in_order),
-                "gap": micros_between(F.lag(time).over(in_order), time),
-            }
-        )
+        .select(*keys, *order)
+    )
+    charge, in_order = F.struct(*order), Window.partitionBy(*keys, PART).orderBy(*order)
+    return (
+        in_parts(sliced, keys, order, carried_in=Carried(F.max, charge))
+        .withColumn("previous", F.coalesce(F.lag(charge).over(in_order), "carried_in"))
+        .withColumn("gap", micros_between(F.col("previous.txn_time"), time))
         .where((F.col("slice") == own_slice) & (F.col("gap") <= micros(gap)))
         .select(
             "transaction_id",
-            "previous_id",
+            F.col("previous.transaction_id").alias("previous_id"),
             "user_id",
             "amount",
             "currency",

@@ -89,7 +89,10 @@ def files_under(folder):
 
 @contextmanager
 def measured(spark):
-    """The `jobs` that this thread starts meanwhile, their `bytes_read` and `rows_shuffled`."""
+    """The `jobs` that this thread starts meanwhile, their `bytes_read` and `rows_shuffled`.
+
+    `most_rows_fetched` is the largest number of shuffled rows that one task got.
+    """
     work, context, group = SimpleNamespace(), spark.sparkContext, uuid.uuid4().hex
     context.setLocalProperty("spark.jobGroup.id", group)
     yield work
@@ -102,6 +105,12 @@ def measured(spark):
     work.jobs = len(jobs)
     work.bytes_read = sum(attempt.inputBytes() for attempt in attempts)
     work.rows_shuffled = sum(attempt.shuffleWriteRecords() for attempt in attempts)
+    greatest = context._gateway.new_array(context._jvm.double, 1)
+    greatest[0] = 1.0
+    fetching = (attempt for attempt in attempts if attempt.shuffleReadRecords())
+    tasks = (status.taskSummary(own.stageId(), own.attemptId(), greatest) for own in fetching)
+    fetched = (task.get().shuffleReadMetrics().readRecords().head() for task in tasks)
+    work.most_rows_fetched = max(fetched, default=0)
 
 
 def rows_of(frame, *columns):
