@@ -192,6 +192,25 @@ def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name
     )
 
 
+def with_total_before(
+    rows: DataFrame, order: Sequence[Column | str], value: Column, name: str
+) -> DataFrame:
+    """Add the sum of `value` over all earlier rows in `order`, which must have no ties.
+
+    Every range of rows is summed by its own task. Only one total per range is brought together.
+    """
+    ranged = store(rows.repartitionByRange(*order).withColumn(_SLICE, F.spark_partition_id())).rows
+    earlier = Window.rowsBetween(Window.unboundedPreceding, -1)
+    starts = (
+        ranged.groupBy(_SLICE)
+        .agg(F.sum(value).alias("__total"))
+        .select(_SLICE, F.sum("__total").over(earlier.orderBy(_SLICE)).alias("__start"))
+    )
+    within = F.sum(value).over(earlier.partitionBy(_SLICE).orderBy(*order))
+    before = F.zeroifnull("__start") + F.zeroifnull(within)
+    return ranged.join(F.broadcast(starts), _SLICE).select(*rows.columns, before.alias(name))
+
+
 def _n_cuts_passed(place: Column, most: int) -> Column:
     """How many of the at most `most` sorted `__cuts` lie at or before `place`, by bisection."""
 

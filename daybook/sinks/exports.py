@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daybook.filesystem import FileSystem, literal_path
 from daybook.functions.times import format_utc
 from daybook.operators.joins import join_sized
+from daybook.operators.ordered import with_total_before
 from daybook.scratch import store
 from daybook.sinks.csv_table import CSV_OPTIONS, CsvDayTable
 from daybook.sinks.day_table import day_writer
@@ -35,9 +36,8 @@ def write_chunks(table: DataFrame, path: str, chunk_rows: int = CHUNK_ROWS) -> D
         F.col("_metadata.file_path").alias("__file"),
         F.col("_metadata.row_index").alias("__index"),
     )
-    # This window has no partitions, but also just one row per file.
-    rows_before = F.sum("count").over(Window.orderBy("__file")) - F.col("count")
-    counts = placed.groupBy("__file").count().withColumn("__offset", rows_before)
+    sizes = placed.groupBy("__file").count()
+    counts = with_total_before(sizes, ["__file"], F.col("count"), "__offset")
     files = store(counts.withColumnRenamed("count", "__rows"), total=F.sum("__rows"))
     chunk_no = F.call_function("div", F.col("__offset") + F.col("__index"), F.lit(chunk_rows)) + 1
     numbered = join_sized(placed, files.rows, ["__file"], "inner", files.n_bytes)
