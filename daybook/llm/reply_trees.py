@@ -2,7 +2,8 @@
 
 Every message learns the length and score of its path to the root by self-joins that double their
 reach, so a depth of n takes about log2(n) of them. They carry no texts and no lists of messages.
-Only the branches that rank best are then unfolded, by the same jumps, and given their texts.
+Only the branches that rank best are then unfolded, by the same jumps. The texts are shuffled once,
+straight to the task that formats their conversation.
 """
 
 from __future__ import annotations
@@ -14,22 +15,16 @@ from pyspark.sql import functions as F
 
 from daybook.frames import union_all
 from daybook.llm.chat_template import Template
-from daybook.llm.documents import join_key
-from daybook.operators.joins import join_sized, lookup
+from daybook.llm.documents import join_key, readable
+from daybook.operators.joins import join_sized
 from daybook.scratch import Stored, store
 
-_BRANCH = ["key", "branch", "leaf_id", "score"]
-
+# The messages of a larger tree are thinned out to the chosen ones before they meet in one task.
+LARGE_TREE = 10_000
 
-def thread_turns(turns: DataFrame) -> DataFrame:
-    """A log (conv_id, turn, role, text) as messages that each reply to the one before.
-
-    Every row is a message, a repeated one too. Null turns come last, and ties go by role and text.
-    """
-    order = (F.col(name).asc_nulls_last() for name in ("turn", "role", "text"))
-    number = F.row_number().over(Window.partitionBy("conv_id").orderBy(*order))
-    numbered = turns.select("conv_id", "role", "text", number.alias("message_id"))
-    return numbered.selectExpr("*", "nullif(message_id - 1, 0) AS parent_id", "0 AS score")
+_BRANCH = ["key", "branch", "leaf_id", "score"]
+_NODE = ["key", "node"]
+_LAST_TURN = 2**63 - 1
 
 
 def format_best_branches(
@@ -53,22 +48,52 @@ def format_best_branches(
     version = F.struct(
         F.zeroifnull(F.nanvl(F.col("score").cast("double"), F.lit(None))).alias("score"),
         F.col("parent_id").cast(messages.schema["message_id"].dataType).alias("parent"),
-        F.col("role").cast("string").alias("role"),
-        F.col("text").cast("string").alias("text"),
+        readable("role").alias("role"),
+        readable("text").alias("text"),
+    )
+    versions = messages.where("message_id IS NOT NULL").select(
+        join_key("conv_id"), F.col("message_id").alias("node"), version.alias("version")
+    )
+    link = F.max(F.struct("version.score", "version.parent")).alias("link")
+    grouped = versions.groupBy(*_NODE).agg(link, F.count("*").alias("n_versions"))
+    nodes = store(grouped.select(*_NODE, "link.*", "n_versions")).rows
+    path = _best_paths(nodes, n_branches)
+    best_first = Window.partitionBy(*_NODE).orderBy(F.desc("version"))
+    turns = (
+        _with_places(_large_trees_thinned(versions, nodes, path), path)
+        .withColumn("rank", F.row_number().over(best_first))
+        .where("rank = 1")
+        .select(*_NODE, "places", "version.role", "version.text")
     )
-    nodes = store(
-        messages.where("message_id IS NOT NULL")
-        .select(join_key("conv_id"), F.col("message_id").alias("node"), version.alias("version"))
-        .groupBy("key", "node")
-        .agg(F.max("version").alias("version"))
-        .select("key", "node", "version.*")
-    ).rows
-    jumps = _climb(nodes)
-    path = _unfold(_best_leaves(nodes, _finished(jumps), n_branches), jumps[:-1])
-    turns = lookup(nodes.select("key", "node", "role", "text"), path, ["key", "node"], "inner")
     return _format(turns, template, loss_roles, loss_on_turn_end)
 
 
+def format_logs(
+    turns: DataFrame,
+    template: Template = Template(),
+    loss_roles: Sequence[str] = ("assistant",),
+    loss_on_turn_end: bool = False,
+) -> DataFrame:
+    """`format_best_branches` for a log (conv_id, turn, role, text): a tree with a single branch.
+
+    Each turn number replies to the one before, and null counts as the greatest possible. Every row
+    is formatted, a repeated one too. Rows with one number go by role, then text; null is empty.
+    """
+    node = F.coalesce(F.col("turn").cast("long"), F.lit(_LAST_TURN)).alias("node")
+    content = (readable(name).alias(name) for name in ("role", "text"))
+    said = turns.select(join_key("conv_id"), node, *content)
+    parent = F.lag("node").over(Window.partitionBy("key").orderBy("node")).alias("parent")
+    links = said.select(*_NODE, parent, F.lit(0.0).alias("score"))
+    path = _best_paths(store(links.where("parent IS DISTINCT FROM node")).rows, n_branches=1)
+    return _format(_with_places(said, path), template, loss_roles, loss_on_turn_end)
+
+
+def _best_paths(nodes: DataFrame, n_branches: int) -> DataFrame:
+    """A row for each node of each chosen branch, with its `depth` from 1 at the root."""
+    jumps = _climb(nodes)
+    return _unfold(_best_leaves(nodes, _finished(jumps), n_branches), jumps[:-1])
+
+
 def _climb(nodes: DataFrame) -> list[Stored]:
     """Table j has each node's `ancestor` 2^j above, and the `length` and `total` of the way there.
 
@@ -125,23 +150,53 @@ def _unfold(leaves: DataFrame, jumps: Sequence[Stored]) -> DataFrame:
     return path
 
 
+def _large_trees_thinned(versions: DataFrame, nodes: DataFrame, path: DataFrame) -> DataFrame:
+    """All versions of the messages in small trees, and only those on `path` of the others."""
+    sizes = nodes.groupBy("key").agg(F.sum("n_versions").alias("size"))
+    large = store(sizes.where(F.col("size") > LARGE_TREE).select("key"))
+    if not large.n_rows:
+        return versions
+    in_small, in_large = (
+        join_sized(versions, large.rows, ["key"], how, large.n_bytes) for how in ("anti", "semi")
+    )
+    counting = in_large.groupBy(*_NODE).agg(F.max("version").alias("version"))
+    return in_small.unionByName(counting.join(path, _NODE, "semi"))
+
+
+def _with_places(rows: DataFrame, path: DataFrame) -> DataFrame:
+    """The rows, partitioned by conversation, with the `places` of their node in chosen branches.
+
+    A join by node would need a shuffle of its own. This window shares that of the formatting.
+    """
+    place = F.struct(*path.drop(*_NODE).columns).alias("place")
+    return (
+        union_all([rows, path.select(*_NODE, place)])
+        .repartition("key")
+        .withColumn("places", F.collect_list("place").over(Window.partitionBy(*_NODE)))
+        .where("place IS NULL")
+    )
+
+
 def _format(
     turns: DataFrame, template: Template, loss_roles: Sequence[str], loss_on_turn_end: bool
 ) -> DataFrame:
-    pieces = turns.select(
-        *_BRANCH,
-        "depth",
+    tie = F.row_number().over(Window.partitionBy(*_NODE).orderBy("role", "text"))
+    pieces = turns.withColumn("tie", tie).select(
+        "key",
+        F.inline("places"),
         F.col("role").isin(*loss_roles).alias("learned"),
         template.heading(F.col("role")).alias("heading"),
         F.concat(template.escape(F.col("text")), F.lit(template.turn_end)).alias("body"),
+        "tie",
     )
-    in_order = Window.partitionBy("key", "branch").orderBy("depth")
-    end = F.sum(F.length("heading") + F.length("body")).over(in_order)
+    in_order = Window.partitionBy("key", "branch").orderBy("depth", "tie")
+    end = F.col("end")
     length = F.length("body") - (0 if loss_on_turn_end else len(template.turn_end))
     span = F.struct((end - F.length("body")).alias("start"), length.cast("long").alias("length"))
-    written = F.struct("depth", F.concat("heading", "body").alias("turn"))
+    written = F.struct(end, F.concat("heading", "body").alias("turn"))
     return (
-        pieces.withColumn("span", F.when(F.col("learned"), span))
+        pieces.withColumn("end", F.sum(F.length("heading") + F.length("body")).over(in_order))
+        .withColumn("span", F.when(F.col("learned"), span))
         .groupBy(*_BRANCH)
         .agg(
             F.count("*").alias("n_turns"),

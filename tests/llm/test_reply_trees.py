@@ -7,9 +7,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from daybook.frames import frame_of
+from daybook.llm import reply_trees
 from daybook.llm.chat_template import Template
 from daybook.llm.queries import SCHEMAS
-from daybook.llm.reply_trees import format_best_branches, thread_turns
+from daybook.llm.reply_trees import format_best_branches, format_logs
 from tests.llm.support import with_clashes
 from tests.support import in_order, rows_of
 
@@ -22,7 +23,8 @@ def texts_of(chats):
     return rows_of(chats.select("conv_id", "branch", turns))
 
 
-def test_chosen_branches_are_the_best_of_all_paths(spark, either_join):
+def test_chosen_branches_are_the_best_of_all_paths(spark, either_join, monkeypatch):
+    monkeypatch.setattr(reply_trees, "LARGE_TREE", 50)
     pick, messages, expected = random.Random(1), [], []
     for tree, (size, reach) in enumerate([(1, 1), (37, 1), (60, 3), (90, 90), (8, 2)]):
         parents = [None, *(pick.randrange(max(n - reach, 0), n) for n in range(1, size))]
@@ -37,7 +39,9 @@ def test_chosen_branches_are_the_best_of_all_paths(spark, either_join):
     assert texts_of(format_best_branches(frame_of(spark, messages, SCHEMA), 2)) == expected
 
 
-def test_broken_trees_have_defined_paths(spark):
+@pytest.mark.parametrize("large_tree", [0, reply_trees.LARGE_TREE])
+def test_broken_trees_have_defined_paths(spark, monkeypatch, large_tree):
+    monkeypatch.setattr(reply_trees, "LARGE_TREE", large_tree)
     messages = [
         (None, 1, 99, "user", "orphan", None),
         (None, 2, 1, "assistant", "worse twin", 1.0),
@@ -60,7 +64,7 @@ def test_any_text_is_read_back_and_only_answers_are_learned(spark):
     logs = [[(text, text), ("assistant", text), ("assistant", "ok")] for text in texts]
     rows = [(n, turn, *said) for n, log in enumerate(logs) for turn, said in enumerate(log)]
     turns = with_clashes(frame_of(spark, rows[::-1], SCHEMAS["conversations"]))
-    chats = format_best_branches(thread_turns(turns))
+    chats = format_logs(turns)
     learned = TEMPLATE.masked_text(chats.formatted, chats.loss_spans)
     read = chats.select("conv_id", "formatted", TEMPLATE.parse(chats.formatted), learned)
     assert "Python" not in read._jdf.queryExecution().executedPlan().toString()
@@ -72,13 +76,16 @@ def test_any_text_is_read_back_and_only_answers_are_learned(spark):
 def test_every_logged_row_is_a_turn(spark):
     rows = [(1, None, "user", "d"), (1, 0, "user", "b"), (1, 0, "user", "a"), (1, 7, None, None)]
     turns = frame_of(spark, [*rows, rows[1], (2, 3, "assistant", "x")], SCHEMAS["conversations"])
-    chats = format_best_branches(thread_turns(turns), loss_on_turn_end=True)
+    chats = format_logs(turns, loss_on_turn_end=True)
     assert texts_of(chats) == in_order([(1, 1, ["a", "b", "b", "", "d"]), (2, 1, ["x"])])
     assert chats.where("conv_id = 2").first().loss_spans == [(25, len("x</s>"))]
+    plan = chats.select("*")._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1
 
 
 def test_no_messages_give_no_conversations(spark):
     assert format_best_branches(frame_of(spark, [], SCHEMA)).count() == 0
+    assert format_logs(frame_of(spark, [], SCHEMAS["conversations"])).count() == 0
 
 
 def test_marks_that_a_text_could_complete_are_refused():
