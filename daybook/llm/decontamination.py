@@ -23,9 +23,10 @@ from pyspark.sql import functions as F
 
 from daybook.frames import frame_of, union_all
 from daybook.llm.arrays import bounds_of, enumerate_runs, ranges, scramble
-from daybook.llm.documents import ids_and_texts, readable, with_total_before, without_ids
+from daybook.llm.documents import ids_and_texts, readable, without_ids
 from daybook.llm.words import bare_words
 from daybook.llm.workers import Batches, map_texts
+from daybook.operators.ordered import with_total_before
 from daybook.scratch import store
 
 _ITEMS = "item_id long, piece int, shingles array<long>, signature array<long>"

@@ -15,8 +15,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from daybook.frames import one_row_each, union_all
-from daybook.llm.documents import join_key, with_total_before, wrapped
+from daybook.llm.documents import join_key, wrapped
 from daybook.operators.joins import join_sized, lookup
+from daybook.operators.ordered import with_total_before
 from daybook.scratch import Stored, store
 
 _HASH_BITS = 60
