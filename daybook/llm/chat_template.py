@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import codecs
 import re
 from dataclasses import dataclass
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_CODE_POINT_BYTES = 4
+
 
 @dataclass(frozen=True)
 class Template:
@@ -58,6 +61,19 @@ class Template:
         return F.transform(F.filter(pieces, lambda piece: piece != ""), read)
 
     def masked_text(self, formatted: Column, spans: Column) -> Column:
-        """The unescaped text of all spans (start, length), end to end."""
-        parts = F.transform(spans, lambda span: formatted.substr(span["start"] + 1, span["length"]))
-        return self.unescape(F.array_join(parts, ""))
+        """The unescaped text of all spans (start, length), end to end.
+
+        They are cut from a copy in UTF-32. In UTF-8, each would be sought from the very start, and
+        the work would grow with the square of a conversation's length.
+        """
+
+        def cut(encoded: Column, span: Column) -> Column:
+            start, length = (span[name] * _CODE_POINT_BYTES for name in ("start", "length"))
+            # The decoder drops a leading byte order mark, which must not be the text's own.
+            marked = F.concat(F.lit(codecs.BOM_UTF32_BE), encoded.substr(start + 1, length))
+            return F.decode(marked, "UTF-32")
+
+        def cut_all(encoded: Column) -> Column:
+            return F.array_join(F.transform(spans, lambda span: cut(encoded, span)), "")
+
+        return self.unescape(F.transform(F.array(F.encode(formatted, "UTF-32")), cut_all)[0])

@@ -59,7 +59,7 @@ def test_broken_trees_have_defined_paths(spark, monkeypatch, large_tree):
 
 
 def test_any_text_is_read_back_and_only_answers_are_learned(spark):
-    pieces = [*TEMPLATE.controls, "\\", "<", "/s>", "<\\/s>", "\n", "😀", "$1", ""]
+    pieces = [*TEMPLATE.controls, "\\", "<", "/s>", "<\\/s>", "\n", "😀", "\ufeff", "$1", ""]
     texts = [*map("".join, itertools.product(pieces, repeat=2)), "long </s> " * 50_000]
     logs = [[(text, text), ("assistant", text), ("assistant", "ok")] for text in texts]
     rows = [(n, turn, *said) for n, log in enumerate(logs) for turn, said in enumerate(log)]
@@ -83,6 +83,15 @@ def test_every_logged_row_is_a_turn(spark):
     assert plan.count("Exchange") == 1
 
 
+def test_the_mask_of_a_very_long_conversation_is_read_back(spark):
+    n_turns, turn = 200_000, "é question 😀 answer "
+    starts = F.sequence(F.lit(11), F.lit(n_turns * len(turn)), F.lit(len(turn)))
+    spans = F.transform(starts, lambda at: F.struct(at.alias("start"), F.lit(8).alias("length")))
+    chat = frame_of(spark, [(turn * n_turns,)], "formatted string")
+    [masked] = chat.select(TEMPLATE.masked_text(chat.formatted, spans)).first()
+    assert masked.split("😀 answer") == [""] * (n_turns + 1)
+
+
 def test_no_messages_give_no_conversations(spark):
     assert format_best_branches(frame_of(spark, [], SCHEMA)).count() == 0
     assert format_logs(frame_of(spark, [], SCHEMAS["conversations"])).count() == 0
