@@ -49,6 +49,15 @@ class MarkovModel:
         totals = np.r_[counts, followed[root], 0] + followers
         return MarkovModel(max_context, index, np.r_[predicted, 0, 0], totals - followed, totals)
 
+    def part(self, grams: np.ndarray, further: pa.Table) -> MarkovModel:
+        """Its entries for `grams` alone, and `further` ones (gram, count, escape, total)."""
+        rows = self.grams.get_indexer(grams)
+        rows = rows[rows >= 0]
+        index = pd.Index(np.r_[further["gram"].to_numpy(), self.grams.to_numpy()[rows]])
+        own = {"count": self.counts, "escape": self.escapes, "total": self.totals}
+        arrays = (np.r_[further[name].to_numpy(), own[name][rows], own[name][-2:]] for name in own)
+        return MarkovModel(self.max_context, index, *arrays)
+
     def mean_log_likelihoods(self, strings: pa.Array) -> np.ndarray:
         """The natural log-likelihood of each string per byte, its end counting as one."""
         values, places, bounds = _framed(strings)

@@ -7,7 +7,7 @@ log-likelihoods per character is turned into a probability on held-out examples
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
@@ -17,10 +17,12 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from daybook.frames import n_tasks, union_all
 from daybook.llm.documents import readable
 from daybook.llm.markov import MAX_CONTEXT, MarkovModel, count_grams
 from daybook.llm.recurrent import sigmoid
 from daybook.llm.workers import Batches, map_texts, per_text
+from daybook.operators.joins import lookup
 from daybook.scratch import store
 
 ALLOW, BLOCK = "allow", "block"
@@ -28,6 +30,8 @@ ALLOW, BLOCK = "allow", "block"
 _HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
 _UPPER_CASE = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 _HELD_OUT_ONE_IN = 5
+# A task holds the grams of so many bytes of URLs, and their entries in both models.
+_CHUNK_BYTES = 2**19
 
 
 @dataclass(frozen=True)
@@ -49,15 +53,25 @@ class Rule:
 
 @dataclass(frozen=True)
 class UrlModel:
-    """The models of accepted and rejected URLs, and the line from their ratio to log-odds."""
+    """The models of accepted and rejected URLs, and the line from their ratio to log-odds.
+
+    Every task has `models`. The entries that don't fit there, if any, are in the table `rare`
+    (rejected, gram, count, escape, total).
+    """
 
     models: Broadcast[tuple[MarkovModel, MarkovModel]]
     slope: float = 0.0
     intercept: float = -np.inf
+    rare: DataFrame | None = None
 
-    def log_ratio(self, spark: SparkSession) -> Column:
-        """Per character, how much likelier `url` is as a rejected one; 0 for null or empty."""
-        return per_text(spark, partial(_log_ratios, models=self.models), "double")(_spelling())
+    def with_log_ratio(self, rows: DataFrame) -> DataFrame:
+        """Add how much likelier `url` is as a rejected one, per character; 0 for null or empty."""
+        if self.rare is None:
+            ratio = per_text(rows.sparkSession, partial(_shared_ratios, self.models), "double")
+            return rows.withColumn("log_ratio", ratio(_spelling()))
+        spelled = rows.withColumn("spelling", _spelling())
+        ratios = _joined_ratios(spelled.select("spelling"), self.models, self.rare)
+        return lookup(spelled, ratios, ["spelling"]).select(*rows.columns, "log_ratio")
 
     def block_probability(self, log_ratio: Column) -> Column:
         return (1 + F.tanh((self.slope * log_ratio + self.intercept) / 2)) / 2
@@ -68,9 +82,10 @@ def train(
 ) -> UrlModel:
     """Fit and calibrate the models on all `examples` (url, rejected); null labels are left out.
 
-    Contexts have up to `max_context` bytes. A model keeps the grams that occur `min_count` times
-    and make up at least one in `max_grams` of its grams, which bounds its size. A fifth of the
-    URLs, by their hash, is held out for the calibration. Without both kinds, nothing is blocked.
+    Contexts have up to `max_context` bytes. A model keeps all grams that occur `min_count` times.
+    Up to `max_grams` of its commonest are broadcast and the others are joined, which changes no
+    result. A fifth of the URLs, by their hash, is held out for the calibration. Without both kinds,
+    nothing is blocked.
     """
     if not 0 <= max_context <= MAX_CONTEXT:
         raise ValueError(f"max_context must be from 0 to {MAX_CONTEXT}")
@@ -83,25 +98,21 @@ def train(
         map_texts(texts, count, "rejected boolean, gram long, count long")
         .groupBy("rejected", "gram")
         .agg(F.sum("count").alias("count")),
-        accepted=F.expr("sum(if(rejected, 0, count))"),
-        rejected=F.expr("sum(if(rejected, count, 0))"),
+        n_rejected=F.count_if("rejected"),
     )
-    totals = [counts.metrics[name] or 0 for name in ("accepted", "rejected")]
-
-    def model_of(rejected: bool) -> MarkovModel:
-        frequent = F.col("count") >= max(min_count, totals[rejected] / max_grams)
-        kept = counts.rows.where((F.col("rejected") == rejected) & frequent).toArrow()
-        return MarkovModel.of(kept["gram"].to_numpy(), kept["count"].to_numpy(), max_context)
-
-    model = UrlModel(spark.sparkContext.broadcast((model_of(False), model_of(True))))
+    kept = counts.rows.where(F.col("count") >= min_count)
+    common, rare = zip(*(_split(kept, label, max_context, max_grams) for label in (False, True)))
     counts.discard()
-    if not all(totals):
+    rare = [table for table in rare if table is not None]
+    model = UrlModel(spark.sparkContext.broadcast(common), rare=union_all(rare) if rare else None)
+    if not 0 < counts.metrics["n_rejected"] < counts.n_rows:
         return model
     # Ratios lie within a few hundred of zero, so rounding them bounds the histogram.
-    ratio = F.round(model.log_ratio(spark), 3).alias("ratio")
-    scored = labelled.where(held_out).select(ratio, "rejected")
+    ratio = F.round("log_ratio", 3).alias("ratio")
+    scored = model.with_log_ratio(labelled.where(held_out)).select(ratio, "rejected")
     histogram = scored.groupBy("ratio", "rejected").count().collect()
-    return UrlModel(model.models, *_calibrated(np.array(sorted(histogram), float).reshape(-1, 3)))
+    slope, intercept = _calibrated(np.array(sorted(histogram), float).reshape(-1, 3))
+    return replace(model, slope=slope, intercept=intercept)
 
 
 def apply_rules(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
@@ -138,7 +149,7 @@ def judge(
     probability = model.block_probability(F.col("log_ratio"))
     guess = F.when(probability > threshold, BLOCK).otherwise(ALLOW)
     return (
-        ruled.withColumn("log_ratio", model.log_ratio(pages.sparkSession))
+        model.with_log_ratio(ruled)
         .withColumns({"verdict": F.coalesce("verdict", guess), "block_probability": probability})
         .drop("url")
     )
@@ -161,8 +172,79 @@ def _count(batch: pa.RecordBatch, max_context: int) -> Batches:
         yield pa.record_batch({"rejected": labels, "gram": grams, "count": counts})
 
 
-def _log_ratios(urls: pa.Array, models: Broadcast[tuple[MarkovModel, MarkovModel]]) -> np.ndarray:
-    accepted, rejected = (model.mean_log_likelihoods(urls) for model in models.value)
+def _split(
+    counts: DataFrame, rejected: bool, max_context: int, max_grams: int
+) -> tuple[MarkovModel, DataFrame | None]:
+    """One kind's model as up to `max_grams` of its commonest entries, and a table of any others."""
+    counts = counts.where(F.col("rejected") == rejected)
+
+    def model_of(rows: DataFrame) -> MarkovModel:
+        table = rows.toArrow()
+        return MarkovModel.of(table["gram"].to_numpy(), table["count"].to_numpy(), max_context)
+
+    # Among n occurrences there are fewer than sqrt(2n) different counts.
+    room = max_grams
+    for count, n_grams in sorted(counts.groupBy("count").count().collect(), reverse=True):
+        room -= n_grams
+        if room < 0:
+            entries, is_rare = store(_entries(counts)).rows, F.col("count") <= count
+            # The single bytes are all that follows the empty context.
+            root = model_of(counts.where(F.col("gram").between(0, 255)))
+            common = root.part(np.zeros(0, np.int64), entries.where(~is_rare).toArrow())
+            return common, entries.where(is_rare)
+    return model_of(counts), None
+
+
+def _entries(counts: DataFrame) -> DataFrame:
+    """Add each gram's `escape` and `total` as a context, as `MarkovModel.of` does in memory."""
+    contexts = counts.groupBy(F.shiftrightunsigned("gram", 8).alias("gram")).agg(
+        F.sum("count").alias("followed"), F.count("*").alias("followers")
+    )
+    total = F.col("count") + F.coalesce("followers", F.lit(1))
+    return (
+        counts.join(contexts, "gram", "left")
+        .withColumns({"escape": total - F.zeroifnull("followed"), "total": total})
+        .drop("followed", "followers")
+    )
+
+
+def _joined_ratios(
+    spellings: DataFrame, models: Broadcast[tuple[MarkovModel, MarkovModel]], rare: DataFrame
+) -> DataFrame:
+    """(spelling, log_ratio). A chunk of URLs asks for each gram once, so no gram is a hot key."""
+
+    def grams_of(chunk: pa.Table) -> np.ndarray:
+        return count_grams(chunk["spelling"].combine_chunks(), models.value[0].max_context)[0]
+
+    def ask(chunk: pa.Table) -> pa.Table:
+        grams = grams_of(chunk)
+        grams = grams[np.any([model.grams.get_indexer(grams) < 0 for model in models.value], 0)]
+        return pa.table({"chunk": pa.repeat(chunk["chunk"][0], len(grams)), "gram": grams})
+
+    def score(chunk: pa.Table, found: pa.Table) -> pa.Table:
+        urls, grams = chunk["spelling"].combine_chunks(), grams_of(chunk)
+        parts = [
+            model.part(grams, found.filter(pc.equal(found["rejected"], rejected)))
+            for rejected, model in zip((False, True), models.value)
+        ]
+        return pa.table({"spelling": urls, "log_ratio": _log_ratios(parts, urls)})
+
+    distinct = store(spellings.distinct())
+    n_chunks = max(n_tasks(spellings.sparkSession), distinct.n_bytes // _CHUNK_BYTES)
+    numbered = distinct.rows.withColumn("chunk", F.pmod(F.xxhash64("spelling"), n_chunks))
+    chunks = numbered.groupBy("chunk")
+    answers = chunks.applyInArrow(ask, "chunk long, gram long").join(rare, "gram").groupBy("chunk")
+    return chunks.cogroup(answers).applyInArrow(score, "spelling string, log_ratio double")
+
+
+def _shared_ratios(
+    models: Broadcast[tuple[MarkovModel, MarkovModel]], urls: pa.Array
+) -> np.ndarray:
+    return _log_ratios(models.value, urls)
+
+
+def _log_ratios(models: Sequence[MarkovModel], urls: pa.Array) -> np.ndarray:
+    accepted, rejected = (model.mean_log_likelihoods(urls) for model in models)
     return np.where(pc.binary_length(urls).to_numpy() > 0, rejected - accepted, 0.0)
 
 

@@ -81,6 +81,31 @@ def test_unruled_urls_are_judged_by_their_likeness(spark):
     assert Counter(rows_of(unruled)) == {(False, ALLOW): 150, (True, BLOCK): 150}
 
 
+def test_a_small_rejected_host_stays_blocked_among_many_unrelated_urls(spark):
+    hosts = {"qxzjwq.test": True, "fyhgcf.test": False}
+    small = [(f"http://{host}/{n}", label) for host, label in hosts.items() for n in range(15)]
+    unrelated = spark.range(400_000).selectExpr(
+        "concat(if(id < 300, 'library.example/books/', 'win-big.example/casino?ref='), id % 500)",
+        "id >= 300",
+    )
+    examples = frame_of(spark, small, "url string, rejected boolean")
+    model = url_filter.train(examples.union(unrelated))
+    judged = url_filter.judge(pages(spark, [f"http://{host}/99" for host in hosts]), [], model)
+    assert rows_of(judged, "host", "verdict") == [("fyhgcf.test", ALLOW), ("qxzjwq.test", BLOCK)]
+
+
+@pytest.mark.parametrize("max_context, max_grams", [(6, 0), (7, 300)])
+def test_the_bound_on_broadcast_grams_changes_no_result(spark, max_context, max_grams):
+    rows = [(f"http://{word}.test/{n % 9}", n % 200 < 70) for n, word in enumerate(WORDS[:600])]
+    examples = frame_of(spark, rows, "url string, rejected boolean")
+    asked = pages(spark, [*RULED, *RULED, *(url for url, _ in rows[::7])])
+    whole = url_filter.train(examples, max_context)
+    split = url_filter.train(examples, max_context, max_grams=max_grams)
+    assert all(len(model.grams) <= max_grams for model in split.models.value)
+    expected, found = (sorted(url_filter.judge(asked, [], own).collect()) for own in (whole, split))
+    assert found == expected
+
+
 def test_probabilities_are_calibrated(spark):
     pick, rates = random.Random(1), {"maple": 0.1, "quartz": 0.7}
     rows = [
