@@ -10,7 +10,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daybook.llm import blocks, ngrams
+from daybook.llm import blocks, joined_bigrams, ngrams
 from daybook.llm.documents import readable
 from daybook.llm.ngrams import BEGIN, END, WORD_BITS, Models, Vocabulary
 from daybook.llm.workers import Batches, map_texts
@@ -31,27 +31,36 @@ def cross_entropy_difference(
 
     One bigram model is counted on all of `target` (text), and one on all of `docs`. Both use
     interpolated absolute discounting, and one vocabulary: the target's words with `min_count`
-    occurrences, up to `max_words`, and one token for every other word. The losses are in bits per
-    token, and `score` is their difference. The default discount of 1 takes an occurrence out of its
-    own count, so that a document doesn't seem likely for having been counted.
+    occurrences, and one token for every other word. The losses are in bits per token, and `score`
+    is their difference. The default discount of 1 takes an occurrence out of its own count, so that
+    a document doesn't seem likely for having been counted.
+
+    A vocabulary of up to `max_words` is broadcast. A larger one is joined, with the same results.
 
     The end of a text is a token, so a null or empty text has one. Rows that share a `doc_id`, null
     included, give one row. Repeated rows are counted each time. An empty target knows no word.
     """
-    models = _matched_models(docs, target, min_count, max_words, discount)
-    losses = ngrams.cross_entropies(docs, models)
+    if not 0 < discount <= 1:
+        raise ValueError("the discount must be above 0 and at most 1")
+    if not 0 <= max_words <= ngrams.MAX_WORDS:
+        raise ValueError(f"at most {ngrams.MAX_WORDS} words can be broadcast")
+    target = target.select(readable().alias("text"))
+    words = ngrams.word_counts(target, min_count)
+    if words.n_rows <= max_words:
+        models = _matched_models(docs, target, Vocabulary.of_counts(words.rows), discount)
+        losses = ngrams.cross_entropies(docs, models)
+    else:
+        losses = joined_bigrams.cross_entropies(docs, target, words, discount)
+    words.discard()
     return losses.withColumn("score", F.col("target_loss") - F.col("background_loss"))
 
 
 def _matched_models(
-    docs: DataFrame, target: DataFrame, min_count: int, max_words: int, discount: float
+    docs: DataFrame, target: DataFrame, words: Vocabulary, discount: float
 ) -> Models:
-    if not 0 < discount <= 1:
-        raise ValueError("the discount must be above 0 and at most 1")
     share = docs.sparkSession.sparkContext.broadcast
-    target = target.select(readable().alias("text"), F.lit(0).alias("model"))
-    texts = target.union(docs.select(readable(), F.lit(1)))
-    vocabulary = share(Vocabulary.of(target, min_count, max_words))
+    texts = target.withColumn("model", F.lit(0)).union(docs.select(readable(), F.lit(1)))
+    vocabulary = share(words)
 
     n_bytes = texts.agg(F.zeroifnull(F.sum(F.octet_length("text")))).first()[0]
     n_shards = blocks.shards_for(n_bytes // _BYTES_PER_TOKEN)

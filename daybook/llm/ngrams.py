@@ -28,7 +28,7 @@ from daybook.llm.arrays import bounds_of, enumerate_runs, scramble
 from daybook.llm.documents import ids_and_texts
 from daybook.llm.words import words_and_marks
 from daybook.llm.workers import Batches, map_batches, map_texts
-from daybook.scratch import store
+from daybook.scratch import Stored, store
 
 # An n-gram is one number: the ids of its words side by side, the last word lowest. No id is 0.
 WORD_BITS = 21
@@ -57,21 +57,21 @@ class Vocabulary:
         """The words with `min_count` occurrences; with more, if they'd be over `max_words`."""
         if not 0 <= max_words <= MAX_WORDS:
             raise ValueError(f"a vocabulary has at most {MAX_WORDS} words")
-        counts = store(
-            map_texts(texts.select("text"), _count_words, "word long, count long")
-            .groupBy("word")
-            .agg(F.sum("count").alias("count"))
-            .where(F.col("count") >= min_count)
-        )
+        counts = word_counts(texts, min_count)
         # A text of n words has fewer than sqrt(2n) different counts.
         surplus, spectrum = counts.n_rows - max_words, counts.rows.groupBy("count").count()
         for count, n_words in sorted(spectrum.collect()) if surplus > 0 else ():
             min_count, surplus = count + 1, surplus - n_words
             if surplus <= 0:
                 break
-        words = counts.rows.where(F.col("count") >= min_count).toArrow()
+        vocabulary = Vocabulary.of_counts(counts.rows.where(F.col("count") >= min_count))
         counts.discard()
-        ranked = words.sort_by([("count", "descending"), ("word", "ascending")])
+        return vocabulary
+
+    @staticmethod
+    def of_counts(counts: DataFrame) -> Vocabulary:
+        """All of up to `MAX_WORDS` rows (word, count)."""
+        ranked = counts.toArrow().sort_by([("count", "descending"), ("word", "ascending")])
         return Vocabulary(pd.Index(ranked["word"].to_numpy()))
 
     @property
@@ -116,6 +116,16 @@ class Models:
     total_count: int
 
 
+def word_counts(texts: DataFrame, min_count: int) -> Stored:
+    """(word, count) for the hash of every word with `min_count` occurrences."""
+    return store(
+        map_texts(texts.select("text"), _count_words, "word long, count long")
+        .groupBy("word")
+        .agg(F.sum("count").alias("count"))
+        .where(F.col("count") >= min_count)
+    )
+
+
 def in_units(bits: np.ndarray) -> np.ndarray:
     return np.rint(bits * UNITS_PER_BIT).astype(np.int64)
 
