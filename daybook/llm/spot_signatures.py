@@ -46,7 +46,8 @@ class Spots:
     """A chain takes every `distance`-th content word after its anchor, `chain_length` times.
 
     In a text with fewer than `min_signatures`, such as a short or foreign one, every word also
-    anchors the words after it, so that such texts don't all look alike.
+    anchors the words after it, so that such texts don't all look alike. These plain chains count
+    only between two such texts.
     """
 
     anchors: tuple[str, ...] = ANCHORS
@@ -61,6 +62,11 @@ def signatures(text: Column, spots: Spots = Spots()) -> Column:
 
     Words are runs of letters and digits, in lower case. The end of the text may cut a chain short.
     """
+    return signature_sets(text, spots)["signatures"]
+
+
+def signature_sets(text: Column, spots: Spots = Spots()) -> Column:
+    """A text's `signatures`, and the same `bare` of plain chains; that is null if it needs none."""
 
     def is_common(word: Column) -> Column:
         return word.isin(*spots.anchors, *spots.fillers)
@@ -84,14 +90,15 @@ def signatures(text: Column, spots: Spots = Spots()) -> Column:
         def padded(found: Column) -> Column:
             plain = F.transform(words, lambda word, place: chain(word, words, place + 1))
             few = F.size(found) < spots.min_signatures
-            return F.when(few, F.array_union(found, plain)).otherwise(found)
+            whole = F.sort_array(F.when(few, F.array_union(found, plain)).otherwise(found))
+            return F.struct(whole.alias("signatures"), F.when(few, found).alias("bare"))
 
         content = F.filter(words, lambda word: ~is_common(word))
         return _let(_let(content, lambda own: anchored(words, own)), padded)
 
     lowered = F.lower(F.coalesce(text.cast("string"), F.lit("")))
     words = F.regexp_extract_all(lowered, F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
-    return F.sort_array(_let(words, of_words))
+    return _let(words, of_words)
 
 
 def fingerprint(signature_set: Column) -> Column:
@@ -110,10 +117,20 @@ def jaccard(left: Column, right: Column, at_least: float = 0.0) -> Column:
     return F.when(sum(sizes) == 0, 1.0).when(pruned, 0.0).otherwise(ratio)
 
 
+def likeness(left: Column, right: Column, at_least: float = 0.0) -> Column:
+    """The `jaccard` of two `signature_sets`: of spot signatures alone, if either has enough."""
+    both_few = left["bare"].isNotNull() & right["bare"].isNotNull()
+
+    def compared(sets: Column) -> Column:
+        return F.coalesce(F.when(~both_few, sets["bare"]), sets["signatures"])
+
+    return jaccard(compared(left), compared(right), at_least)
+
+
 def near_duplicate_groups(
     docs: DataFrame, threshold: float = 0.8, spots: Spots = Spots()
 ) -> DataFrame:
-    """(doc_id, fingerprint, component_id) for every row; no link from `threshold` up is lost.
+    """(doc_id, fingerprint, component_id) for every row; every `likeness` from `threshold` links.
 
     Sets are partitioned by length, and meet only in their own or a neighbouring partition, and only
     on a signature so rare that the commoner ones could still reach the threshold. Such a bucket is
@@ -125,10 +142,10 @@ def near_duplicate_groups(
     """
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
-    signed = docs.select("doc_id", signatures(F.col("text"), spots).alias("signatures"))
+    signed = docs.select("doc_id", F.inline(F.array(signature_sets(F.col("text"), spots))))
     signed = store(signed.withColumn("fingerprint", F.xxhash64("signatures"))).rows
     sets = store(signed.drop("doc_id").dropDuplicates(["fingerprint"]))
-    postings = store(_postings(sets.rows, threshold))
+    postings = store(_postings(sets.rows, threshold, spots.min_signatures))
     listed = postings.rows.select("fingerprint").distinct()
     compared = store(lookup(sets.rows, listed, ["fingerprint"], "left_semi"))
     sets.discard()
@@ -146,17 +163,22 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
-def _postings(sets: DataFrame, threshold: float) -> DataFrame:
-    """(signature, partition, fingerprint, size, rest, is_host): where each set can meet another.
+def _postings(sets: DataFrame, threshold: float, min_signatures: int) -> DataFrame:
+    """(signature, partition, fingerprint, is_bare, size, rest, is_host): where sets can meet.
 
     With the signatures ordered from rare to common, `rest` counts a set's from this one on, which
     bounds the overlap of two sets that first meet here. A set is listed in its own partition and in
     the one below. As the smaller one of a pair, its host, it needs a larger rest.
+
+    A text with plain chains is also listed bare of them, to meet texts with enough signatures.
     """
-    sized = sets.withColumn("size", F.size("signatures"))
-    listed = sized.select("fingerprint", "size", F.explode("signatures").alias("signature"))
+    bare = F.when(F.size("bare") + _SLACK >= threshold * min_signatures, F.col("bare"))
+    forms = sets.select("fingerprint", F.posexplode(F.array("signatures", bare)))
+    sized = forms.selectExpr("fingerprint", "pos = 1 AS is_bare", "size(col) AS size", "col")
+    listed = sized.select("fingerprint", "is_bare", "size", F.explode("col").alias("signature"))
     shared = listed.groupBy("signature").count().where("count > 1")
-    commonest_first = Window.partitionBy("fingerprint").orderBy(F.desc("count"), "signature")
+    of_set = Window.partitionBy("fingerprint", "is_bare")
+    commonest_first = of_set.orderBy(F.desc("count"), "signature")
     own = F.floor(F.log(1 / threshold + _SLACK, "size"))
     hosts = F.col("rest") + _SLACK >= 2 * threshold / (1 + threshold) * F.col("size")
     return (
@@ -185,11 +207,19 @@ def _feasible_pairs(meetings: DataFrame, threshold: float) -> DataFrame:
 
 
 def _central_pairs(postings: DataFrame, threshold: float) -> DataFrame:
-    """Every posting with the host in its bucket that has the fewest rarer signatures."""
+    """Every posting with the host in its bucket that has the fewest rarer signatures.
+
+    A bare set is no centre. As the smaller of its pairs, it takes a centre that needn't be a host.
+    """
     centrality = F.struct(F.col("rest") / F.col("size"), "fingerprint")
-    hosts = postings.where("is_host").groupBy(*_BUCKET)
-    centres = hosts.agg(F.max_by(_member(), centrality).alias("host"))
-    return _feasible_pairs(lookup(postings, centres, _BUCKET, "inner"), threshold)
+    buckets = postings.where("NOT is_bare").groupBy(*_BUCKET)
+    centres = buckets.agg(
+        F.max_by(_member(), F.when(F.col("is_host"), centrality)).alias("host"),
+        F.max_by(_member(), centrality).alias("centre"),
+    )
+    meetings = lookup(postings, centres, _BUCKET, "inner")
+    partner = F.expr("if(is_bare, centre, host)")
+    return _feasible_pairs(meetings.withColumn("host", partner), threshold)
 
 
 def _pairs_across_groups(postings: DataFrame, components: DataFrame, threshold: float) -> DataFrame:
@@ -210,7 +240,7 @@ def _pairs_across_groups(postings: DataFrame, components: DataFrame, threshold:
         named = hosts.where("is_host").select(
             *_BUCKET, _member().alias("host"), F.col("group").alias("host_group")
         )
-        return guests.join(named, _BUCKET).where("group != host_group")
+        return guests.where("NOT is_bare").join(named, _BUCKET).where("group != host_group")
 
     outsiders, insiders = members.where(outside), members.where(~outside)
     both = meetings(outsiders, members).union(meetings(insiders, outsiders))
@@ -220,7 +250,8 @@ def _pairs_across_groups(postings: DataFrame, components: DataFrame, threshold:
 def _verified(pairs: DataFrame, sets: Stored, threshold: float) -> DataFrame:
     pairs = store(pairs.distinct()).rows
     for end in ("source", "target"):
-        named = sets.rows.selectExpr(f"fingerprint AS {end}", f"signatures AS {end}_set")
+        named = sets.rows.select("fingerprint", F.struct("signatures", "bare"))
+        named = named.toDF(end, f"{end}_sets")
         pairs = join_sized(pairs, named, [end], "inner", sets.n_bytes)
-    alike = jaccard(F.col("source_set"), F.col("target_set"), threshold) >= threshold
+    alike = likeness(F.col("source_sets"), F.col("target_sets"), threshold) >= threshold
     return pairs.where(alike).select("source", "target")

@@ -8,7 +8,9 @@ from daybook.llm.spot_signatures import (
     Spots,
     fingerprint,
     jaccard,
+    likeness,
     near_duplicate_groups,
+    signature_sets,
     signatures,
 )
 from tests.llm.support import (
@@ -40,6 +42,22 @@ def plain_jaccard(left, right):
     return len(left & right) / len(left | right) if left or right else 1.0
 
 
+def plain_sets(text):
+    return plain_signatures(text, Spots(min_signatures=0)), plain_signatures(text)
+
+
+def plain_likeness(left, right):
+    bare, padded = zip(left, right)
+    return plain_jaccard(*(bare if max(map(len, bare)) >= Spots().min_signatures else padded))
+
+
+def short_text(n_signatures, topic="a", ending="z"):
+    """Fifty words, the last twenty of which are in no spot signature."""
+    words = [*(f"{topic}{n}" for n in range(30)), *(f"{ending}{n}" for n in range(20))]
+    words[: 4 * n_signatures : 4] = ["the"] * n_signatures
+    return " ".join(words)
+
+
 @pytest.mark.parametrize("spots", [Spots(), Spots(distance=2, chain_length=2, min_signatures=0)])
 def test_signatures_and_similarities_are_those_of_plain_sets(spark, spots):
     texts = [prose(1), edited(prose(1), 1, 5), prose(1).upper(), *(r[1] for r in ODD_DOCUMENTS)]
@@ -60,14 +78,29 @@ def test_groups_are_those_of_comparing_all_pairs(spark, threshold):
     copies = [edited(prose(n % 5, 150), n, n % 13) for n in range(120)]
     growing = [prose("grows", n_words) for n_words in (60, 70, 90, 110, 160, 200, 390, 900)]
     texts = [*drifting, *(f"{copy} {footer}" for copy in copies), *growing]
+    texts += (short_text(n % 8, f"t{n // 3}x", f"e{n % 5}x") for n in range(60))
     rows = [*numbered(texts), *ODD_DOCUMENTS]
 
-    printed = [(doc_id, plain_signatures(text)) for doc_id, text, *_ in rows]
-    leaders = least_ids(printed, lambda left, right: plain_jaccard(left, right) >= threshold)
+    printed = [(doc_id, plain_sets(text)) for doc_id, text, *_ in rows]
+    leaders = least_ids(printed, lambda left, right: plain_likeness(left, right) >= threshold)
     grouped = near_duplicate_groups(documents(spark, rows), threshold)
     expected = zip((row[0] for row in rows), leaders)
     assert rows_of(grouped, "doc_id", "component_id") == in_order(expected)
 
 
+def test_plain_chains_count_only_if_both_texts_have_few_signatures(spark):
+    pairs = [(short_text(4), short_text(5)), (short_text(5), short_text(4)), ("b c d", "x b c d")]
+    frame = frame_of(spark, pairs, "a string, b string")
+    found = frame.select(likeness(signature_sets(frame.a), signature_sets(frame.b)).alias("alike"))
+    assert rows_of(found) == [(0.75,), (0.8,), (0.8,)]
+
+
+def test_near_copies_with_few_and_with_enough_signatures_are_linked(spark):
+    across = [short_text(4), short_text(5), short_text(4, ending="y")]
+    both_few = [short_text(4, "b", "v"), short_text(4, "b", "w")]
+    grouped = near_duplicate_groups(documents(spark, numbered(across + both_few)))
+    assert rows_of(grouped, "doc_id", "component_id") == list(enumerate([0, 0, 0, 3, 4]))
+
+
 def test_no_documents_give_no_groups(spark):
     assert near_duplicate_groups(documents(spark, [])).count() == 0
