@@ -2,12 +2,12 @@
 
 As a Spark row, an n-gram takes several times the bytes of its text. So a task sends all its entries
 for one shard as one row (shard, block). A table is a matrix with a column per entry, whose first
-row holds the keys.
+row holds the keys unless they are given apart.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import groupby
 from operator import itemgetter
 
@@ -23,6 +23,8 @@ from daybook.llm.workers import Batches, map_batches
 
 SCHEMA = "shard int, block binary"
 
+Change = Callable[[np.ndarray], np.ndarray]
+
 # A task holds the distinct keys of one shard in memory.
 _KEYS_PER_SHARD = 3_000_000
 _MIN_SHARDS = 64
@@ -49,20 +51,25 @@ def unpack(block: bytes) -> np.ndarray:
     return digits.mT.copy().view("<i8")[..., 0]
 
 
-def deal(table: np.ndarray, n_shards: int) -> pa.RecordBatch:
+def deal(table: np.ndarray, n_shards: int, keys: np.ndarray | None = None) -> pa.RecordBatch:
     """The entries as one block for each shard that gets any."""
-    shards = shard_of(scramble(table[0]), n_shards).astype(np.min_scalar_type(n_shards))
+    hashes = scramble(table[0] if keys is None else keys)
+    shards = shard_of(hashes, n_shards).astype(np.min_scalar_type(n_shards))
     order = np.argsort(shards, kind="stable")
-    starts = _run_starts(shards[order])
+    starts = run_starts(shards[order])
     parts = np.split(table.take(order, axis=1), starts, axis=1)[1:]
     return _batch(shards[order[starts]].tolist(), parts)
 
 
-def summed(table: np.ndarray) -> np.ndarray:
-    """One entry per key, in ascending order, with the sums of the other rows."""
-    table = table.take(np.argsort(table[0]), axis=1)
-    starts = _run_starts(table[0])
-    return np.vstack([table[0, starts], np.add.reduceat(table[1:], starts, axis=1)])
+def summed(table: np.ndarray, keys: np.ndarray | None = None, n_labels: int = 1) -> np.ndarray:
+    """One entry per key, in ascending order, with the sums of all rows but the first `n_labels`."""
+    keys = table[0] if keys is None else keys
+    order = np.argsort(keys)
+    starts = run_starts(keys[order])
+    sums = table.take(order[starts], axis=1)
+    for row in range(n_labels, len(table)):
+        sums[row] = np.add.reduceat(table[row].take(order), starts)
+    return sums
 
 
 def gathered(tables: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
@@ -72,50 +79,63 @@ def gathered(tables: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
         held.append(table)
         n_entries += table.shape[1]
         if n_entries >= _ENTRIES_AT_ONCE:
-            yield np.hstack(held)
-            held, n_entries = [], 0
+            held, n_entries = [np.hstack(held)], 0
+            yield held.pop()
     if held:
-        yield np.hstack(held)
+        held = [np.hstack(held)]
+        yield held.pop()
 
 
 def each_row(batches: Batches) -> Iterator[dict]:
     return (row for batch in batches for row in batch.to_pylist())
 
 
-def from_rows(rows: DataFrame, n_shards: int) -> DataFrame:
-    """Blocks for rows of integers without nulls, the first column being the key."""
+def as_tables(batches: Batches) -> Iterator[np.ndarray]:
+    """Rows of integers without nulls as tables of a bounded size."""
+    return gathered(np.stack([column.to_numpy() for column in own.columns]) for own in batches)
+
+
+def from_rows(rows: DataFrame, split: Callable[[np.ndarray], pa.RecordBatch]) -> DataFrame:
+    """The blocks that `split` makes of rows of integers without nulls."""
+    return map_batches(rows, lambda batches: map(split, as_tables(batches)), SCHEMA)
 
-    def convert(batches: Batches) -> Batches:
-        tables = (np.stack([column.to_numpy() for column in batch.columns]) for batch in batches)
-        return (deal(summed(table), n_shards) for table in gathered(tables))
 
-    return map_batches(rows, convert, SCHEMA)
+def to_rows(blocks: DataFrame, function: Change, names: Sequence[str]) -> DataFrame:
+    """What `function` makes of every block's table, as rows of integers under `names`."""
+    return transform(blocks, lambda table: _rows(function(table), names), _schema(names))
 
 
-def sum_by_key(blocks: DataFrame) -> DataFrame:
+def sum_by_key(blocks: DataFrame, add_up: Change = summed) -> DataFrame:
     """One block per shard, with the entries of each key added up."""
-    return _per_shard(blocks, lambda shard, table: _batch([shard], [table]), SCHEMA)
+    return _per_shard(blocks, add_up, lambda shard, table: _batch([shard], [table]), SCHEMA)
 
 
-def sums_as_rows(blocks: DataFrame, names: list[str]) -> DataFrame:
+def sums_as_rows(blocks: DataFrame, names: Sequence[str]) -> DataFrame:
     """The entries of each key added up, as one row of integers under `names`."""
-    schema = ", ".join(f"{name} long" for name in names)
-    return _per_shard(blocks, lambda _, table: pa.record_batch(list(table), names), schema)
+    return _per_shard(blocks, summed, lambda _, table: _rows(table, names), _schema(names))
 
 
 def transform(
-    blocks: DataFrame, function: Callable[[np.ndarray], np.ndarray], n_shards: int
+    blocks: DataFrame, function: Callable[[np.ndarray], pa.RecordBatch], schema: str = SCHEMA
 ) -> DataFrame:
-    """Apply `function` to the table of every block, and shard the results by their keys."""
+    """Apply `function` to the table of every block."""
 
     def apply(batches: Batches) -> Batches:
-        return (deal(function(unpack(row["block"])), n_shards) for row in each_row(batches))
+        return (function(unpack(row["block"])) for row in each_row(batches))
 
-    return map_batches(blocks, apply, SCHEMA)
+    return map_batches(blocks, apply, schema)
+
+
+def run_starts(values: np.ndarray) -> np.ndarray:
+    """Where each run of equal values begins."""
+    return np.flatnonzero(np.r_[len(values) > 0, values[1:] != values[:-1]])
 
 
 def _per_shard(
-    blocks: DataFrame, finish: Callable[[int, np.ndarray], pa.RecordBatch], schema: str
+    blocks: DataFrame,
+    add_up: Change,
+    finish: Callable[[int, np.ndarray], pa.RecordBatch],
+    schema: str,
 ) -> DataFrame:
     """Sum each shard and `finish` it in one step; a second would take a second Python process."""
 
@@ -123,15 +143,19 @@ def _per_shard(
         for shard, rows in groupby(each_row(batches), itemgetter("shard")):
             total = []
             for table in gathered(unpack(row["block"]) for row in rows):
-                total = [summed(np.hstack([*total, table]))]
+                total = [add_up(np.hstack([*total, table]) if total else table)]
             yield finish(shard, *total)
 
     dealt = blocks.repartitionById(n_tasks(blocks.sparkSession), F.col("shard"))
     return map_batches(dealt.sortWithinPartitions("shard"), merge, schema)
 
 
-def _run_starts(values: np.ndarray) -> np.ndarray:
-    return np.flatnonzero(np.r_[len(values) > 0, values[1:] != values[:-1]])
+def _schema(names: Sequence[str]) -> str:
+    return ", ".join(f"{name} long" for name in names)
+
+
+def _rows(table: np.ndarray, names: Sequence[str]) -> pa.RecordBatch:
+    return pa.record_batch(list(table), list(names))
 
 
 def _batch(shards: list[int], tables: list[np.ndarray]) -> pa.RecordBatch:

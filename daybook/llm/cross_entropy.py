@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
@@ -10,13 +12,14 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daybook.llm import blocks, joined_bigrams, ngrams
-from daybook.llm.documents import readable
-from daybook.llm.ngrams import BEGIN, END, WORD_BITS, Models, Vocabulary
-from daybook.llm.workers import Batches, map_texts
-from daybook.scratch import store
+from daybook.llm import blocks, joined_bigrams, margins, ngrams
+from daybook.llm.documents import ids_and_texts, readable
+from daybook.llm.ngrams import WORD_BITS, Models, Vocabulary
+from daybook.llm.workers import Batches, map_batches, text_runs
+from daybook.scratch import Stored, settle
 
 _NAMES = ("target_loss", "background_loss")
+_SUMS = ("target", "background", "target_followers", "background_followers")
 _BYTES_PER_TOKEN = 6
 
 
@@ -35,7 +38,7 @@ def cross_entropy_difference(
     is their difference. The default discount of 1 takes an occurrence out of its own count, so that
     a document doesn't seem likely for having been counted.
 
-    A vocabulary of up to `max_words` is broadcast. A larger one is joined, with the same results.
+    Up to `max_words` of the vocabulary are broadcast. Rarer ones are joined, with the same results.
 
     The end of a text is a token, so a null or empty text has one. Rows that share a `doc_id`, null
     included, give one row. Repeated rows are counted each time. An empty target knows no word.
@@ -46,85 +49,106 @@ def cross_entropy_difference(
         raise ValueError(f"at most {ngrams.MAX_WORDS} words can be broadcast")
     target = target.select(readable().alias("text"))
     words = ngrams.word_counts(target, min_count)
-    if words.n_rows <= max_words:
-        models = _matched_models(docs, target, Vocabulary.of_counts(words.rows), discount)
-        losses = ngrams.cross_entropies(docs, models)
-    else:
-        losses = joined_bigrams.cross_entropies(docs, target, words, discount)
+    vocabulary = docs.sparkSession.sparkContext.broadcast(Vocabulary.of_counts(words, max_words))
+    background = ids_and_texts(docs).withColumn("model", F.lit(1))
+    texts = background.unionByName(target.withColumn("model", F.lit(0)), allowMissingColumns=True)
+    rare = corrected = None
+    if vocabulary.value.n_rare:
+        rare = joined_bigrams.rare_bigrams(texts, words, vocabulary)
+        # Under a mistaken id a bigram is in no shard, so it is asked for again under the right one.
+        corrected = rare.rows.where("mistaken AND model = 1").select("doc_id", "word", "context")
     words.discard()
+    models = _matched_models(texts.drop("doc_id"), rare, vocabulary, discount)
+    losses = ngrams.cross_entropies(docs, models, corrected)
+    if rare:
+        rare.discard()
     return losses.withColumn("score", F.col("target_loss") - F.col("background_loss"))
 
 
 def _matched_models(
-    docs: DataFrame, target: DataFrame, words: Vocabulary, discount: float
+    texts: DataFrame, rare: Stored | None, vocabulary: Broadcast[Vocabulary], discount: float
 ) -> Models:
-    share = docs.sparkSession.sparkContext.broadcast
-    texts = target.withColumn("model", F.lit(0)).union(docs.select(readable(), F.lit(1)))
-    vocabulary = share(words)
-
+    words = vocabulary.value
     n_bytes = texts.agg(F.zeroifnull(F.sum(F.octet_length("text")))).first()[0]
     n_shards = blocks.shards_for(n_bytes // _BYTES_PER_TOKEN)
     count = partial(_count_bigrams, vocabulary=vocabulary, n_shards=n_shards)
-    counts = store(blocks.sum_by_key(map_texts(texts, count, blocks.SCHEMA)))
-
-    # These have an entry per word of the vocabulary.
-    margins = np.zeros((2 * len(_NAMES), vocabulary.value.n_ids))
-    by_word = blocks.transform(counts.rows, _margins, blocks.shards_for(margins.shape[1]))
-    for row in blocks.sum_by_key(by_word).collect():
-        table = blocks.unpack(row["block"])
-        margins[:, table[0]] = table[1:]
-    occurrences, followers = np.split(margins, 2)
-
-    totals = occurrences.sum(axis=1, keepdims=True)
-    unigram = (occurrences + 1) / (totals + vocabulary.value.n_outcomes)
-    released = discount * followers
-    # Each word is the context of the next token. For a text's end, that of its first token counts.
-    released[:, END] = released[:, BEGIN]
-    backoff = np.divide(released, occurrences, out=np.ones_like(released), where=occurrences > 0)
-    weigh = partial(_weigh_bigrams, tables=share((unigram, released)), discount=discount)
-    shards = store(blocks.transform(counts.rows, weigh, n_shards))
+    counted = map_batches(texts, count, blocks.SCHEMA)
+    if rare:
+        entries = rare.rows.selectExpr("word", "context", "1 - model AS target", "model")
+        counted = counted.union(blocks.from_rows(entries, partial(_deal, n_shards=n_shards)))
+    counts = settle(blocks.sum_by_key(counted, partial(ngrams.summed, order=2)))
+
+    by_word = blocks.transform(counts.rows, partial(_margins, n_words=words.n_outcomes))
+    sums = settle(
+        blocks.sums_as_rows(by_word, ["word", *_SUMS]),
+        **{name: F.zeroifnull(F.sum(name)) for name in _SUMS},
+    )
+    totals, n_grams = np.split(np.array([[sums.metrics[name]] for name in _SUMS]), 2)
+    smoothing = _AbsoluteDiscounting(discount, totals + words.n_outcomes)
+    word_weights, shards = margins.weigh(counts.rows, sums, smoothing, words, n_shards)
     counts.discard()
+    sums.discard()
     return Models(
         names=_NAMES,
         order=2,
         vocabulary=vocabulary,
-        word_weights=ngrams.in_units(np.log2(unigram * backoff)),
-        shards=shards.rows,
+        word_weights=word_weights,
+        shards=shards,
         n_shards=n_shards,
-        n_grams=int(followers.sum()),
+        n_grams=int(n_grams.sum()) + words.n_rare,
         total_count=int(totals.sum()),
     )
 
 
-def _count_bigrams(
-    batch: pa.RecordBatch, vocabulary: Broadcast[Vocabulary], n_shards: int
-) -> Batches:
-    """Entries of a bigram and its count for each model."""
-    models = batch["model"].to_numpy()
-    for model in np.unique(models):
-        _, (_, bigrams) = vocabulary.value.grams(batch["text"].filter(models == model), 2)
-        distinct, counts = np.unique(bigrams, return_counts=True)
-        yield blocks.deal(np.stack([distinct, counts * (1 - model), counts * model]), n_shards)
+def _count_bigrams(batches: Batches, vocabulary: Broadcast[Vocabulary], n_shards: int) -> Batches:
+    """Entries of a bigram without rare words, and its count for each model."""
+
+    def occurrences() -> Iterator[np.ndarray]:
+        for batch in text_runs(batches):
+            lengths, bigrams = vocabulary.value.grams(batch["text"], 2)
+            keys, models = ngrams.keys_of(bigrams), np.repeat(batch["model"].to_numpy(), lengths)
+            yield (keys << 1 | models)[None, keys >= 0]
+
+    for table in blocks.gathered(occurrences()):
+        distinct, counts = np.unique(table, return_counts=True)
+        (contexts, words), models = np.divmod(distinct >> 1, 2**WORD_BITS), distinct & 1
+        yield _deal(np.stack([words, contexts, counts * (1 - models), counts * models]), n_shards)
 
 
-def _margins(table: np.ndarray) -> np.ndarray:
+def _deal(counts: np.ndarray, n_shards: int) -> pa.RecordBatch:
+    return blocks.deal(counts, n_shards, ngrams.keys_of(counts[:2]))
+
+
+def _margins(counts: np.ndarray, n_words: int) -> pa.RecordBatch:
     """Entries of a word, its occurrences for each model, and the distinct words that follow it."""
-    contexts, words = np.divmod(table[0], 2**WORD_BITS)
-    occurrences = blocks.summed(np.vstack([words, table[1:]]))
-    followers = blocks.summed(np.vstack([contexts, table[1:] > 0]))
-    return np.hstack(
-        [
-            np.vstack([occurrences, 0 * occurrences[1:]]),
-            np.vstack([followers[0], 0 * followers[1:], followers[1:]]),
-        ]
-    )
+    followers = np.vstack([counts[1], counts[2:] > 0])
+    return margins.by_word(np.delete(counts, 1, axis=0), followers, n_words)
+
+
+@dataclass(frozen=True)
+class _AbsoluteDiscounting(margins.Smoothing):
+    """`totals` has each model's number of tokens, with one more for every outcome."""
+
+    discount: float
+    totals: np.ndarray
+
+    fields = ("word", "context", "seen", "target", "background")
+    n_words = 2
+
+    def entries(self, counts: np.ndarray) -> np.ndarray:
+        """Bigrams that gain nothing over backing off are left out."""
+        counts = counts.compress((counts[2:] > self.discount).any(axis=0), axis=1)
+        return np.insert(counts, 2, counts[2:].sum(axis=0), axis=0)
+
+    def weigh_words(self, sums: np.ndarray) -> np.ndarray:
+        occurrences, followers = np.split(sums, 2)
+        released = self.discount * followers
+        backoff = np.where(occurrences > 0, released / np.maximum(occurrences, 1), 1)
+        return ngrams.in_units(np.log2(self._unigram(sums) * backoff))
 
+    def weigh_grams(self, grams: np.ndarray, words: np.ndarray, contexts: np.ndarray) -> np.ndarray:
+        backed_off = self.discount * np.maximum(contexts[2:], 1) * self._unigram(words)
+        return ngrams.in_units(np.log2(1 + np.maximum(grams[3:] - self.discount, 0) / backed_off))
 
-def _weigh_bigrams(table: np.ndarray, tables: Broadcast[tuple], discount: float) -> np.ndarray:
-    """The bits that each bigram gains over backing off. Those that gain none are left out."""
-    unigram, released = tables.value
-    table = table[:, (table[1:] > discount).any(axis=0)]
-    contexts, words = np.divmod(table[0], 2**WORD_BITS)
-    backed_off = np.maximum(released[:, contexts], discount) * unigram[:, words]
-    gains = np.log2(1 + np.maximum(table[1:] - discount, 0) / backed_off)
-    return np.vstack([table[0], table[1:].sum(axis=0), ngrams.in_units(gains)])
+    def _unigram(self, sums: np.ndarray) -> np.ndarray:
+        return (sums[:2] + 1.0) / self.totals

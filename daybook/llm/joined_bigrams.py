@@ -1,98 +1,53 @@
-"""The bigram models of `cross_entropy`, for a vocabulary that is too large to broadcast.
+"""The bigrams of `cross_entropy` with a word that is too rare to be broadcast.
 
-Words go by their hashes, and the vocabulary, the counts and the weights all stay in tables.
+A task only knows that such a word may be in the vocabulary, and a join with all words decides.
+They are the rarest words, so few of a text's bigrams come this way.
 """
 
 from __future__ import annotations
 
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark import Broadcast
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daybook.frames import union_all
 from daybook.llm.arrays import enumerate_runs
-from daybook.llm.documents import ids_and_texts
-from daybook.llm.ngrams import END, UNITS_PER_BIT, UNKNOWN
-from daybook.llm.words import words_and_marks
+from daybook.llm.ngrams import RARE_BIT, UNKNOWN, Vocabulary
 from daybook.llm.workers import Batches, map_texts
-from daybook.operators.joins import join_sized, lookup
-from daybook.scratch import Stored, store
-
-_MODELS = ("target", "background")
-_BIGRAM = ["context", "word"]
-
-
-def cross_entropies(
-    docs: DataFrame, target: DataFrame, words: Stored, discount: float
-) -> DataFrame:
-    """(doc_id, n_tokens, target_loss, background_loss) over the vocabulary `words` (word)."""
-    bigrams = _known_bigrams(docs, target, words)
-    # Beside the words, a model chooses from `UNKNOWN` and `END`.
-    weights = _weights(bigrams, words.n_rows + 2, discount)
-    weighed = lookup(bigrams.where("NOT in_target"), weights, _BIGRAM, "inner")
-    n_tokens = F.sum("count")
-    losses = (
-        (-F.sum(F.col("count") * F.col(model)) / n_tokens / UNITS_PER_BIT).alias(f"{model}_loss")
-        for model in _MODELS
-    )
-    return weighed.groupBy("doc_id").agg(n_tokens.alias("n_tokens"), *losses)
-
-
-def _count(batch: pa.RecordBatch) -> Batches:
-    """The bigrams of each document. `END` is also the context of a text's first token."""
-    words = words_and_marks(batch["text"])
-    tokens = np.insert(words.hashes().view(np.int64)[words.codes], words.bounds[1:], END)
-    owners, _ = enumerate_runs(words.lengths + 1)
-    keys = {name: batch[name].take(owners) for name in ("doc_id", "in_target")}
-    bigrams = pa.table({**keys, "context": np.roll(tokens, 1), "word": tokens})
-    counted = bigrams.group_by(bigrams.column_names, False).aggregate([([], "count_all")])
-    return counted.rename_columns({"count_all": "count"}).to_batches()
-
-
-def _known_bigrams(docs: DataFrame, target: DataFrame, words: Stored) -> DataFrame:
-    """(doc_id, in_target, context, word, count), with `UNKNOWN` for all but `words`."""
-    corpora = {True: target, False: ids_and_texts(docs)}
-    texts = union_all(rows.withColumn("in_target", F.lit(flag)) for flag, rows in corpora.items())
-    schema = "doc_id long, in_target boolean, context long, word long, count long"
-    bigrams = map_texts(texts, _count, schema)
-    for end in _BIGRAM:
-        known = words.rows.selectExpr(f"word AS {end}", "true AS known")
-        token = F.when(F.col("known") | (F.col(end) == END), F.col(end)).otherwise(UNKNOWN)
-        bigrams = join_sized(bigrams, known, [end], "left", words.n_bytes)
-        bigrams = bigrams.withColumn(end, token).drop("known")
-    return store(bigrams).rows
-
-
-def _weights(bigrams: DataFrame, n_outcomes: int, discount: float) -> DataFrame:
-    """(context, word, target, background): what a bigram gains, plus the weight of its word."""
-    counts = store(
-        bigrams.groupBy(*_BIGRAM).agg(
-            F.expr("sum(if(in_target, count, 0)) AS target"),
-            F.expr("sum(if(in_target, 0, count)) AS background"),
-        ),
-        **{model: F.zeroifnull(F.sum(model)) for model in _MODELS},
-    )
-    words = counts.rows.groupBy("word").agg(
-        *(F.sum(model).alias(f"{model}_occurrences") for model in _MODELS)
-    )
-    contexts = counts.rows.groupBy("context").agg(
-        *(F.count_if(F.col(model) > 0).alias(f"{model}_alternatives") for model in _MODELS)
-    )
-    words = words.join(contexts.toDF("word", *(f"{model}_followers" for model in _MODELS)), "word")
-
-    def weight(model: str) -> Column:
-        occurrences = F.col(f"{model}_occurrences")
-        unigram = (occurrences + 1) / (counts.metrics[model] + n_outcomes)
-        released = discount * F.col(f"{model}_followers")
-        backoff = F.when(occurrences > 0, released / occurrences).otherwise(1.0)
-        backed_off = discount * F.greatest(f"{model}_alternatives", F.lit(1)) * unigram
-        gain = 1 + F.greatest(F.col(model) - discount, F.lit(0)) / backed_off
-        return (_in_units(unigram * backoff) + _in_units(gain)).alias(model)
-
-    joined = lookup(lookup(counts.rows, words, ["word"], "inner"), contexts, ["context"], "inner")
-    return joined.select(*_BIGRAM, *map(weight, _MODELS))
-
-
-def _in_units(factor: Column) -> Column:
-    return F.rint(F.log2(factor) * UNITS_PER_BIT).cast("long")
+from daybook.operators.joins import join_sized
+from daybook.scratch import Stored, settle, store
+
+
+def rare_bigrams(texts: DataFrame, words: Stored, vocabulary: Broadcast[Vocabulary]) -> Stored:
+    """(doc_id, model, word, context, mistaken) for each bigram of `texts` with a negative id.
+
+    An id that belongs to none of `words` (word, count) becomes `UNKNOWN`, and its row `mistaken`.
+    """
+    find = partial(_find, vocabulary=vocabulary)
+    found = store(map_texts(texts, find, "doc_id long, model int, word long, context long"))
+    rare = words.rows.where(F.col("count") < vocabulary.value.listed_from)
+    n_bytes = words.n_bytes * vocabulary.value.n_rare // words.n_rows
+    bigrams = found.rows.withColumn("mistaken", F.lit(False))
+    for end in ("word", "context"):
+        known = rare.select(F.col("word").bitwiseOR(RARE_BIT), F.lit(True)).toDF(end, "known")
+        is_unknown = (F.col(end) < 0) & F.isnull("known")
+        settled = {
+            end: F.when(is_unknown, UNKNOWN).otherwise(F.col(end)),
+            "mistaken": F.col("mistaken") | is_unknown,
+        }
+        bigrams = join_sized(bigrams, known, [end], "left", n_bytes)
+        bigrams = bigrams.withColumns(settled).drop("known")
+    checked = settle(bigrams)
+    found.discard()
+    return checked
+
+
+def _find(batch: pa.RecordBatch, vocabulary: Broadcast[Vocabulary]) -> Batches:
+    lengths, (words, contexts) = vocabulary.value.grams(batch["text"], 2)
+    rare = np.flatnonzero((words | contexts) < 0)
+    owners, _ = enumerate_runs(lengths)
+    keys = {name: batch[name].take(owners[rare]) for name in ("doc_id", "model")}
+    yield pa.record_batch({**keys, "word": words[rare], "context": contexts[rare]})

@@ -56,7 +56,8 @@ def train(
     word_weights += word_weights[0] - ngrams.in_units(np.log2(words.n_outcomes))
 
     n_shards = blocks.shards_for(weights.n_rows)
-    shards = store(blocks.sum_by_key(blocks.from_rows(weights.rows.where(~is_word), n_shards)))
+    dealt = blocks.from_rows(weights.rows.where(~is_word), partial(ngrams.deal, n_shards=n_shards))
+    shards = store(blocks.sum_by_key(dealt))
     weights.discard()
     return Models(
         names=["loss"],

@@ -11,9 +11,11 @@ Both are bounded in size, and neither changes a result.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pandas as pd
@@ -22,19 +24,21 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daybook.frames import n_tasks
+from daybook.frames import n_tasks, union_all
 from daybook.llm import blocks
 from daybook.llm.arrays import bounds_of, enumerate_runs, scramble
 from daybook.llm.documents import ids_and_texts
 from daybook.llm.words import words_and_marks
-from daybook.llm.workers import Batches, map_batches, map_texts
-from daybook.scratch import Stored, store
+from daybook.llm.workers import Batches, map_batches, map_texts, text_runs
+from daybook.scratch import Stored, settle
 
 # An n-gram is one number: the ids of its words side by side, the last word lowest. No id is 0.
 WORD_BITS = 21
 MAX_ORDER = 63 // WORD_BITS
 BEGIN, END, UNKNOWN, _FIRST_WORD = range(1, 5)
 MAX_WORDS = 2**WORD_BITS - _FIRST_WORD
+# Further words are rare. They, and the n-grams with one, go by a hash in which this bit is set.
+RARE_BIT = -(2**63)
 # Weights are whole multiples of a bit's fraction, so their sums don't depend on the order.
 UNITS_PER_BIT = 2**16
 # An n-gram is common if it is over one in so many of all. That also bounds their number.
@@ -42,67 +46,90 @@ COMMON_GRAMS = 2**21
 
 _MIN_COMMON_COUNT = 3
 _FILTER_BITS_PER_GRAM, _MAX_FILTER_BITS = 16, 2**28
+_RARE_PER_SLOT, _MAX_SLOTS, _SLOT_SHIFTS = 4, 2**21, (40, 46, 52)
+_LAST_PAIR = 2 ** (2 * WORD_BITS) - 1
 _NULL_ID = np.iinfo(np.int64).min
 _MODEL, _QUESTIONS, _SUMS = range(3)
 
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """Ids for lower-cased words and marks, the commonest first. All others are `UNKNOWN`."""
+    """Ids for lower-cased words and marks, in a bounded space however many there are.
+
+    The words with `listed_from` occurrences are listed in `hashes`, the commonest first. Of the
+    `n_rare` others there is only a Bloom filter, and a word that passes it gets a negative id from
+    its hash. All else is `UNKNOWN`.
+    """
 
     hashes: pd.Index
+    listed_from: int = 0
+    n_rare: int = 0
+    rare_filter: np.ndarray | None = None
 
     @staticmethod
     def of(texts: DataFrame, min_count: int, max_words: int) -> Vocabulary:
         """The words with `min_count` occurrences; with more, if they'd be over `max_words`."""
-        if not 0 <= max_words <= MAX_WORDS:
-            raise ValueError(f"a vocabulary has at most {MAX_WORDS} words")
         counts = word_counts(texts, min_count)
+        vocabulary = Vocabulary.of_counts(counts, max_words)
+        counts.discard()
+        return Vocabulary(vocabulary.hashes)
+
+    @staticmethod
+    def of_counts(counts: Stored, max_words: int) -> Vocabulary:
+        """All words of the rows (word, count), of which up to `max_words` are listed."""
+        if not 0 <= max_words <= MAX_WORDS:
+            raise ValueError(f"at most {MAX_WORDS} words can be broadcast")
         # A text of n words has fewer than sqrt(2n) different counts.
         surplus, spectrum = counts.n_rows - max_words, counts.rows.groupBy("count").count()
+        listed_from = n_rare = 0
         for count, n_words in sorted(spectrum.collect()) if surplus > 0 else ():
-            min_count, surplus = count + 1, surplus - n_words
-            if surplus <= 0:
+            listed_from, n_rare = count + 1, n_rare + n_words
+            if n_rare >= surplus:
                 break
-        vocabulary = Vocabulary.of_counts(counts.rows.where(F.col("count") >= min_count))
-        counts.discard()
-        return vocabulary
-
-    @staticmethod
-    def of_counts(counts: DataFrame) -> Vocabulary:
-        """All of up to `MAX_WORDS` rows (word, count)."""
-        ranked = counts.toArrow().sort_by([("count", "descending"), ("word", "ascending")])
-        return Vocabulary(pd.Index(ranked["word"].to_numpy()))
+        is_listed = F.col("count") >= listed_from
+        listed = counts.rows.where(is_listed).toArrow()
+        ranked = listed.sort_by([("count", "descending"), ("word", "ascending")])
+        rare_filter = _word_filter(counts.rows.where(~is_listed), n_rare) if n_rare else None
+        return Vocabulary(pd.Index(ranked["word"].to_numpy()), listed_from, n_rare, rare_filter)
 
     @property
     def n_ids(self) -> int:
+        """The number of ids that aren't negative."""
         return _FIRST_WORD + len(self.hashes)
 
     @property
     def n_outcomes(self) -> int:
         """How many tokens a model chooses from: the words, `UNKNOWN` and `END`."""
-        return self.n_ids - END
+        return self.n_ids + self.n_rare - END
 
-    def grams(self, texts: pa.Array, order: int) -> tuple[np.ndarray, list[np.ndarray]]:
-        """Each text's number of tokens, `END` included, and per n the n-gram up to every token."""
+    def grams(self, texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
+        """Each text's number of tokens, `END` included, and the n-gram up to every token.
+
+        An n-gram is a column of ids here: that of its last word, then those before it.
+        """
         words = words_and_marks(texts)
-        ranks = self.hashes.get_indexer(words.hashes().view(np.int64))
+        hashes = words.hashes().view(np.int64)
+        ranks = self.hashes.get_indexer(hashes)
         known = np.where(ranks < 0, UNKNOWN, ranks + _FIRST_WORD)
-        ids, lengths = np.insert(known[words.codes], words.bounds[1:], END), words.lengths + 1
-        grams, earlier, starts = [ids], ids, bounds_of(lengths)[:-1]
-        for back in range(1, order):
-            earlier = np.roll(earlier, 1)
-            earlier[starts] = BEGIN
-            grams.append(earlier << (WORD_BITS * back) | grams[-1])
-        return lengths, grams
+        if self.n_rare:
+            slots, is_rare = self.rare_filter[hashes % len(self.rare_filter)], ranks < 0
+            for shift in _SLOT_SHIFTS:
+                is_rare &= slots >> (hashes >> shift & 63) & 1 == 1
+            known[is_rare] = hashes[is_rare] | RARE_BIT
+        grams, lengths = [np.insert(known[words.codes], words.bounds[1:], END)], words.lengths + 1
+        for _ in range(1, order):
+            grams.append(np.roll(grams[-1], 1))
+            grams[-1][bounds_of(lengths)[:-1]] = BEGIN
+        return lengths, np.stack(grams)
 
 
 @dataclass(frozen=True)
 class Models:
     """The weights of one or more models over one vocabulary.
 
-    `word_weights` has a row per model and a column per id. `shards` has a block for each shard,
-    with the rows: n-gram of two or more words, its count in the training text, a weight per model.
+    `word_weights` has a row per model and a column per id. `shards` has up to two blocks for each
+    shard, with the rows: n-gram of two or more words, its count in the training text, a weight per
+    model. They also hold the rare words, with what these weigh more than `UNKNOWN`.
     `n_grams` and `total_count` are upper bounds on the number of entries and the sum of the counts.
     """
 
@@ -118,7 +145,7 @@ class Models:
 
 def word_counts(texts: DataFrame, min_count: int) -> Stored:
     """(word, count) for the hash of every word with `min_count` occurrences."""
-    return store(
+    return settle(
         map_texts(texts.select("text"), _count_words, "word long, count long")
         .groupBy("word")
         .agg(F.sum("count").alias("count"))
@@ -130,17 +157,54 @@ def in_units(bits: np.ndarray) -> np.ndarray:
     return np.rint(bits * UNITS_PER_BIT).astype(np.int64)
 
 
-def cross_entropies(docs: DataFrame, models: Models) -> DataFrame:
+def keys_of(grams: np.ndarray) -> np.ndarray:
+    """The number of each column of ids. A shorter n-gram may be filled up with zeros."""
+    keys = grams[0]
+    for back, earlier in enumerate(grams[1:], 1):
+        rare = np.flatnonzero(((earlier | keys) < 0) & (earlier != 0))
+        hashes = scramble(scramble(keys[rare]) + earlier[rare].view(np.uint64))
+        keys = earlier << (WORD_BITS * back) | keys
+        keys[rare] = hashes.view(np.int64) | RARE_BIT
+    return keys
+
+
+def summed(table: np.ndarray, order: int) -> np.ndarray:
+    """One entry per n-gram, for a table that starts with `order` rows of ids."""
+    return blocks.summed(table, keys_of(table[:order]), order)
+
+
+def deal(table: np.ndarray, n_shards: int) -> pa.RecordBatch:
+    """The blocks of a model's shards, for a table whose keys are n-grams."""
+    return blocks.deal(table, n_shards, _homes(table[0]))
+
+
+def cross_entropies(
+    docs: DataFrame, models: Models, further: DataFrame | None = None, n_passes: int = 1
+) -> DataFrame:
     """(doc_id, n_tokens) and each model's loss in bits per token, under the model's name.
 
     There is one row per `doc_id`: rows that share one, null included, are scored together.
+    `further` (doc_id, word, context) lists bigrams of ids that count beside those of the texts.
+    Each of `n_passes` scores a share of the documents, so that only its n-grams take up disk.
     """
-    spark = docs.sparkSession
     texts = ids_and_texts(docs)
-    summary = spark.sparkContext.broadcast(_Summary.of(models))
+    summary = docs.sparkSession.sparkContext.broadcast(_Summary.of(models))
     ask = partial(_ask, vocabulary=models.vocabulary, summary=summary, order=models.order)
-    asked = map_texts(texts, ask, f"{blocks.SCHEMA}, kind int")
-
+    ask_for = partial(_ask_for, n_shards=models.n_shards)
+    answer = partial(_answer, summary=summary, n_doc_shards=blocks.shards_for(texts.count()))
+    parts = []
+    for number in range(n_passes):
+        is_due = F.pmod(F.xxhash64("doc_id"), F.lit(n_passes)) == number
+        asked = map_batches(texts.where(is_due), ask, f"{blocks.SCHEMA}, kind int")
+        if further is not None:
+            due = further.where(is_due).withColumn("doc_id", F.ifnull("doc_id", F.lit(_NULL_ID)))
+            asked = asked.union(blocks.from_rows(due, ask_for).select("*", F.lit(_QUESTIONS)))
+        parts.append(settle(_losses(asked, models, answer)).rows)
+    return union_all(parts)
+
+
+def _losses(asked: DataFrame, models: Models, answer: Callable[[Batches], Batches]) -> DataFrame:
+    spark = asked.sparkSession
     # With fewer shards than tasks, several tasks get a copy of a shard and share its questions.
     n_copies = max(n_tasks(spark) // models.n_shards, 1)
     copies = F.explode(F.sequence(F.lit(0), F.lit(n_copies - 1)))
@@ -150,7 +214,6 @@ def cross_entropies(docs: DataFrame, models: Models) -> DataFrame:
         .repartitionById(n_tasks(spark), F.col("shard") * n_copies + F.col("copy"))
         .sortWithinPartitions("shard", "kind")
     )
-    answer = partial(_answer, n_doc_shards=blocks.shards_for(texts.count()))
     answers = map_batches(together, answer, blocks.SCHEMA)
     rows = blocks.sums_as_rows(answers, ["doc_id", "n_tokens", *models.names])
     losses = {name: -F.col(name) / F.col("n_tokens") / UNITS_PER_BIT for name in models.names}
@@ -162,6 +225,7 @@ class _Summary:
     """What every task knows of the models. The last column of `common_weights` is zero."""
 
     word_weights: np.ndarray
+    common_from: int
     common: pd.Index
     common_weights: np.ndarray
     filters: np.ndarray
@@ -176,16 +240,31 @@ class _Summary:
         tables = [np.zeros((2 + len(models.names), 0), np.int64)]
         for shard, common, bits in parts.collect():
             tables.append(blocks.unpack(common))
-            filters[shard] = np.frombuffer(bits, np.uint8)
-        return _Summary(models.word_weights, *_indexed(np.hstack(tables)), filters)
+            filters[shard] |= np.frombuffer(bits, np.uint8)
+        return _Summary(models.word_weights, min_count, *_indexed(np.hstack(tables)), filters)
 
     def may_hold(self, grams: np.ndarray) -> np.ndarray:
-        hashes = scramble(grams)
         n_shards, n_bytes = self.filters.shape
-        bits = blocks.shard_of(hashes, n_shards) * (8 * n_bytes) + _filter_bit(hashes, 8 * n_bytes)
+        shards = blocks.shard_of(scramble(_homes(grams)), n_shards)
+        bits = shards * (8 * n_bytes) + _filter_bit(scramble(grams), 8 * n_bytes)
         return self.filters.take(bits.view(np.int64) >> 3) >> (bits & 7).astype(np.uint8) & 1 == 1
 
 
+def _word_filter(words: DataFrame, n_words: int) -> np.ndarray:
+    """A Bloom filter in which each of the hashes (word) sets a few bits of one slot."""
+    slots = np.zeros(min(n_words // _RARE_PER_SLOT + 1, _MAX_SLOTS), np.int64)
+    bits = (f"shiftleft(1L, int(shiftright(word, {shift}) & 63))" for shift in _SLOT_SHIFTS)
+    by_slot = words.groupBy(F.pmod("word", F.lit(len(slots))))
+    filled = by_slot.agg(F.bit_or(F.expr(" | ".join(bits)))).toArrow()
+    slots[filled[0].to_numpy()] = filled[1].to_numpy()
+    return slots
+
+
+def _homes(grams: np.ndarray) -> np.ndarray:
+    """The keys that choose the shards. Without rare words, a trigram lies with its last two."""
+    return np.where(grams < 0, grams, grams & _LAST_PAIR)
+
+
 def _filter_bit(hashes: np.ndarray, n_bits: int) -> np.ndarray:
     return blocks.shard_of(hashes << 32, n_bits)
 
@@ -217,41 +296,75 @@ def _summarize(batches: Batches, min_count: int, n_bits: int) -> Batches:
 
 
 def _ask(
-    batch: pa.RecordBatch,
+    batches: Batches,
     vocabulary: Broadcast[Vocabulary],
     summary: Broadcast[_Summary],
     order: int,
 ) -> Batches:
     """Add up the weights that are known here, and ask the shards for the others."""
-    known, doc_ids = summary.value, batch["doc_id"].fill_null(_NULL_ID).to_numpy()
-    lengths, (ids, *longer) = vocabulary.value.grams(batch["text"], order)
+    known, sums = summary.value, []
+
+    def questions() -> Iterator[np.ndarray]:
+        for batch in text_runs(batches):
+            doc_ids = batch["doc_id"].fill_null(_NULL_ID).to_numpy()
+            own, asked = _look_up(doc_ids, *vocabulary.value.grams(batch["text"], order), known)
+            # Sums only pass through a shard, so any one will do for all of them.
+            sums.append(blocks.deal(own, len(known.filters), np.full_like(doc_ids, doc_ids.sum())))
+            yield asked
+
+    def marked(dealt: pa.RecordBatch, kind: int) -> pa.RecordBatch:
+        return dealt.append_column("kind", pa.array([kind] * len(dealt), pa.int32()))
+
+    for table in blocks.gathered(questions()):
+        yield marked(deal(table, len(known.filters)), _QUESTIONS)
+        while sums:
+            yield marked(sums.pop(), _SUMS)
+
+
+def _look_up(
+    doc_ids: np.ndarray, lengths: np.ndarray, ids: np.ndarray, known: _Summary
+) -> tuple[np.ndarray, np.ndarray]:
+    """Entries of a document, its length and its known weights; and of an n-gram and who asks."""
     starts, (owners, _) = bounds_of(lengths)[:-1], enumerate_runs(lengths)
-    sums = np.add.reduceat(known.word_weights.take(ids, axis=1), starts, axis=1)
-    questions = [np.zeros((2, 0), np.int64)]
-    for grams in longer:
+    is_rare = ids[0] < 0
+    word_weights = known.word_weights.take(np.where(is_rare, UNKNOWN, ids[0]), axis=1)
+    sums = np.add.reduceat(word_weights, starts, axis=1)
+    questions = [np.stack([ids[0, is_rare], doc_ids[owners[is_rare]]])]
+    is_open = np.ones(len(owners), bool)
+    for n_words in range(len(ids), 1, -1):
+        grams = keys_of(ids[:n_words])
         places = known.common.get_indexer(grams)
         sums += np.add.reduceat(known.common_weights.take(places, axis=1), starts, axis=1)
-        unanswered = np.flatnonzero(places < 0)
+        unanswered = np.flatnonzero((places < 0) & is_open)
         unanswered = unanswered[known.may_hold(grams[unanswered])]
         questions.append(np.stack([grams[unanswered], doc_ids[owners[unanswered]]]))
-    tables = {_QUESTIONS: np.hstack(questions), _SUMS: np.vstack([doc_ids, lengths, sums])}
-    for kind, table in tables.items():
-        dealt = blocks.deal(table, len(known.filters))
-        yield dealt.append_column("kind", pa.array([kind] * len(dealt), pa.int32()))
+        # The answer for a trigram covers the bigram with which it lies.
+        is_open[unanswered] = grams[unanswered] < 0
+    return np.vstack([doc_ids, lengths, sums]), np.hstack(questions)
+
+
+def _ask_for(table: np.ndarray, n_shards: int) -> pa.RecordBatch:
+    return deal(np.stack([keys_of(table[1:]), table[0]]), n_shards)
 
 
-def _answer(batches: Batches, n_doc_shards: int) -> Batches:
+def _answer(batches: Batches, summary: Broadcast[_Summary], n_doc_shards: int) -> Batches:
     """Turn the questions that follow each shard into sums by document."""
 
     def sums() -> Iterator[np.ndarray]:
-        for row in blocks.each_row(batches):
-            table = blocks.unpack(row["block"])
-            if row["kind"] == _MODEL:
-                grams, weights = _indexed(table)
-            elif row["kind"] == _QUESTIONS:
-                found = weights.take(grams.get_indexer(table[0]), axis=1)
-                yield blocks.summed(np.vstack([table[1], 0 * table[1], found]))
+        # A shard without n-grams has no block. Those of another shard match none of its questions.
+        grams, weights = _indexed(np.zeros((2 + len(summary.value.word_weights), 0), np.int64))
+        for (_, kind), rows in groupby(blocks.each_row(batches), itemgetter("shard", "kind")):
+            tables = (blocks.unpack(row["block"]) for row in rows)
+            if kind == _MODEL:
+                grams, weights = _indexed(np.hstack(list(tables)))
+            elif kind == _QUESTIONS:
+                for asked, doc_ids in blocks.gathered(tables):
+                    found = weights.take(grams.get_indexer(asked), axis=1)
+                    longer, pairs = np.flatnonzero(asked > _LAST_PAIR), asked & _LAST_PAIR
+                    longer = longer[summary.value.common.get_indexer(pairs[longer]) < 0]
+                    found[:, longer] += weights[:, grams.get_indexer(pairs[longer])]
+                    yield blocks.summed(np.vstack([doc_ids, 0 * doc_ids, found]))
             else:
-                yield table
+                yield from tables
 
     return (blocks.deal(blocks.summed(table), n_doc_shards) for table in blocks.gathered(sums()))

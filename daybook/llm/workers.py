@@ -41,13 +41,17 @@ def map_texts(
     """Apply `function` to runs of whole rows with about `SLICE_BYTES` in their column `text`."""
 
     def apply(batches: Batches) -> Batches:
-        for batch in batches:
-            for start, stop in _slices(batch["text"]):
-                yield from function(batch[start:stop])
+        for batch in text_runs(batches):
+            yield from function(batch)
 
     return map_batches(rows, apply, schema)
 
 
+def text_runs(batches: Batches) -> Batches:
+    """The rows in runs with about `SLICE_BYTES` in their column `text`."""
+    return (batch[start:stop] for batch in batches for start, stop in _slices(batch["text"]))
+
+
 def per_text(
     spark: SparkSession, function: Callable[[pa.Array], np.ndarray], kind: str
 ) -> Callable[[Column | str], Column]:

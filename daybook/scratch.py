@@ -19,6 +19,8 @@ from daybook.filesystem import TemporaryFolder, literal_path
 
 SLOT_BYTES = 8
 
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def scratch_folder(spark: SparkSession) -> TemporaryFolder:
     """A new, empty folder that all executors can reach, for as long as the application runs."""
@@ -58,6 +60,17 @@ def store(rows: DataFrame, compression: str | None = None, **metrics: Column) ->
     return Stored(written, measured["n_rows"], measured["n_bytes"] or 0, measured, folder)
 
 
+def settle(rows: DataFrame, **metrics: Column) -> Stored:
+    """Like `store`, and Spark frees the shuffles at once, not at some later garbage collection."""
+    conf = rows.sparkSession.conf
+    before = conf.get(_FREE_SHUFFLES)
+    conf.set(_FREE_SHUFFLES, True)
+    try:
+        return store(rows, **metrics)
+    finally:
+        conf.set(_FREE_SHUFFLES, before)
+
+
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()

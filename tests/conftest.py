@@ -21,6 +21,8 @@ def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
+        # `measured` reads every stage of its jobs, and Spark forgets skipped stages first.
+        "spark.ui.retainedStages": "100000",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
     }
     session = build_session("local[*]", settings)

@@ -4,11 +4,11 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from daybook.llm import blocks, kneser_ney
+from daybook.llm import blocks, kneser_ney, ngrams
 from daybook.llm.cross_entropy import cross_entropy_difference
 from daybook.llm.ngrams import Vocabulary, cross_entropies
 from tests.llm.support import ODD_DOCUMENTS, documents, numbered, prose, words_and_marks
-from tests.support import rows_of
+from tests.support import measured, rows_of
 
 TRUSTED = [prose(n, 60, 20 + 5 * n) + "." for n in range(30)]
 ALIKE = [prose(100 + n, 60, 30) + "." for n in range(16)]
@@ -115,6 +115,22 @@ def test_a_vocabulary_beyond_the_broadcast_bound_loses_no_word(spark, either_joi
     assert rows_of(joined) == rows_of(whole)
 
 
+def test_words_that_pass_the_filter_by_mistake_stay_unknown(spark, monkeypatch):
+    monkeypatch.setattr(ngrams, "_word_filter", lambda *_: np.array([-1]))
+    docs, target = documents(spark, ROWS), documents(spark, numbered(TRUSTED))
+    joined = cross_entropy_difference(docs, target, max_words=20)
+    assert rows_of(joined) == rows_of(cross_entropy_difference(docs, target))
+
+
+def test_a_word_beyond_the_broadcast_bound_shuffles_no_row_per_bigram(spark):
+    words = np.random.default_rng(1).integers(400, size=(20, 5000))
+    texts = [" ".join(f"w{word}" for word in own) for own in words]
+    docs = documents(spark, numbered([*texts, "seldom seldom"]))
+    with measured(spark) as work:
+        assert len(cross_entropy_difference(docs, docs, max_words=400).collect()) == 21
+    assert work.rows_shuffled < words.size / 5
+
+
 def test_models_of_nothing_find_all_tokens_as_likely(spark):
     nothing, some = documents(spark, []), documents(spark, numbered(["a b"]))
     model = kneser_ney.train(nothing)
