@@ -2,6 +2,7 @@
 
 Every iteration ends in a stored table, which cuts the lineage and measures whether the state is
 small enough to broadcast. If it isn't, the joins are salted, so a hub never lands in one task.
+PageRank's state is never broadcast: all of it would be gathered anew in each of dozens of steps.
 """
 
 from __future__ import annotations
@@ -12,8 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daybook.frames import union_all
-from daybook.operators.joins import join_sized
-from daybook.scratch import Stored, store
+from daybook.operators.joins import hot_keys, join_salted, join_sized
+from daybook.scratch import Stored, settle, store
 
 # Steps that run as one plan between two stored states.
 _RANK_STEPS = 5
@@ -83,29 +84,30 @@ def page_rank(
     for end in ("source", "target"):
         numbered = join_sized(edges, named.rows.toDF(end, "number"), [end], "inner", named.n_bytes)
         edges = numbered.drop(end).withColumnRenamed("number", end)
-    ranks = _ranks(named.rows.select(F.col("number").alias("node")), edges, damping, tolerance)
+    links = settle(edges)
+    ranks = _ranks(named.rows.select(F.col("number").alias("node")), links.rows, damping, tolerance)
+    links.discard()
     return named.rows.join(ranks.withColumnRenamed("node", "number"), "number").drop("number")
 
 
 def _ranks(nodes: DataFrame, edges: DataFrame, damping: float, tolerance: float) -> DataFrame:
     state = store(nodes.withColumn("rank", F.lit(1.0)), total=F.sum("rank"))
-    n_nodes, ranks_bytes = state.n_rows, state.n_bytes
+    n_nodes, hubs = state.n_rows, hot_keys(edges, ["source"])
     totals = edges.groupBy("source").agg(F.sum("weight").alias("total"))
-    moves = join_sized(edges, totals, ["source"], "inner", ranks_bytes).select(
+    moves = join_salted(edges, totals, ["source"], "inner", hubs).select(
         F.col("source").alias("node"),
         "target",
         (damping * F.col("weight") / F.col("total")).alias("share"),
     )
     # A loop without a share keeps every node in the result, and shows it its rank of a step before.
     loops = nodes.withColumn("target", F.col("node"))
-    # With a target's edges stored together, each step adds them up before it shuffles.
-    shares = store(union_all([moves, loops]).hint("rebalance", "target"))
+    shares = settle(union_all([moves, loops]))
 
     # Solving rank = jump + shares * rank and scaling the result accounts for nodes without edges,
     # since their walkers jump like all others.
     def step(ranks: DataFrame, jump: float) -> DataFrame:
         return (
-            join_sized(shares.rows, ranks.select("node", "rank"), ["node"], "inner", ranks_bytes)
+            join_salted(shares.rows, ranks.select("node", "rank"), ["node"], "inner", hubs)
             .groupBy(F.col("target").alias("node"))
             .agg(
                 F.expr(f"coalesce(sum(share * rank), 0) + {jump!r}D AS rank"),
@@ -121,7 +123,7 @@ def _ranks(nodes: DataFrame, edges: DataFrame, damping: float, tolerance: float)
         previous, ranks = state, state.rows
         for _ in range(_RANK_STEPS):
             ranks = step(ranks, jump)
-        state = store(
+        state = settle(
             ranks,
             total=F.sum("rank"),
             lost=F.expr("avg(before - rank)"),

@@ -49,7 +49,13 @@ def join_sized(
     """Like `lookup`, for facts whose size is known closely enough not to measure it."""
     if is_small(facts_bytes):
         return rows.join(F.broadcast(facts), list(keys), how)
-    hot = [] if rows.isStreaming else _hot_keys(rows, keys)
+    return join_salted(rows, facts, keys, how, [] if rows.isStreaming else hot_keys(rows, keys))
+
+
+def join_salted(
+    rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str, hot: Sequence[Row]
+) -> DataFrame:
+    """Join by a shuffle at any size, with the `hot_keys` of `rows` spread over several tasks."""
     if not hot:
         return rows.join(facts.hint("merge"), list(keys), how)
 
@@ -107,7 +113,7 @@ def with_group_total(rows: DataFrame, keys: Sequence[str], value: str, name: str
     return lookup(rows, totals, keys, "inner")
 
 
-def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[Row]:
+def hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[Row]:
     """The hashes of the commonest keys and the salts they need. A sample tells well enough."""
     fraction = min(_SAMPLED_PER_SALT / ROWS_PER_SALT, 1.0)
     return (

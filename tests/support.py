@@ -91,7 +91,8 @@ def files_under(folder):
 def measured(spark):
     """The `jobs` that this thread starts meanwhile, their `bytes_read` and `rows_shuffled`.
 
-    `most_rows_fetched` is the largest number of shuffled rows that one task got.
+    `most_rows_fetched` is the largest number of shuffled rows that one task got, and
+    `bytes_returned` the size of all tasks' results, what they give to broadcasts included.
     """
     work, context, group = SimpleNamespace(), spark.sparkContext, uuid.uuid4().hex
     context.setLocalProperty("spark.jobGroup.id", group)
@@ -105,6 +106,7 @@ def measured(spark):
     work.jobs = len(jobs)
     work.bytes_read = sum(attempt.inputBytes() for attempt in attempts)
     work.rows_shuffled = sum(attempt.shuffleWriteRecords() for attempt in attempts)
+    work.bytes_returned = sum(attempt.resultSize() for attempt in attempts)
     greatest = context._gateway.new_array(context._jvm.double, 1)
     greatest[0] = 1.0
     fetching = (attempt for attempt in attempts if attempt.shuffleReadRecords())

@@ -6,8 +6,9 @@ import pytest
 
 from daybook.analytics import queries
 from daybook.frames import frame_of
+from daybook.operators import joins
 from daybook.operators.graphs import connected_components, hop_distances, page_rank
-from tests.support import assert_same_rows, click, rows_of, sql_rows, write_tables
+from tests.support import assert_same_rows, click, measured, rows_of, sql_rows, write_tables
 
 MOVES = "SELECT from_page, to_page, count(*) FROM moves WHERE from_page <> to_page GROUP BY ALL"
 PAGES = "SELECT DISTINCT to_page FROM moves"
@@ -59,6 +60,26 @@ def test_ranks_with_a_hub_dead_ends_and_a_trap(spark):
     assert dict(rows_of(ranks)) == pytest.approx(plain_ranks(nodes, edges), rel=0.001)
 
 
+def test_ranks_with_a_hub_that_is_spread_over_tasks(spark, monkeypatch):
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", 20)
+    nodes, edges = list(range(100)), [(0, leaf, leaf) for leaf in range(1, 100)]
+    ranks = page_rank(
+        frame_of(spark, zip(nodes), "node int"),
+        frame_of(spark, edges, "source int, target int, weight bigint"),
+    )
+    assert dict(rows_of(ranks)) == pytest.approx(plain_ranks(nodes, edges), rel=0.001)
+
+
+def test_ranks_are_not_gathered_in_every_step(spark):
+    n_nodes = 300_000
+    nodes = spark.range(n_nodes).toDF("node")
+    ring = nodes.selectExpr("node AS source", f"(node + 1) % {n_nodes} AS target", "1 AS weight")
+    with measured(spark) as work:
+        extremes = page_rank(nodes, ring).selectExpr("min(rank)", "max(rank)").first()
+    assert list(extremes) == pytest.approx([1 / n_nodes] * 2)
+    assert work.bytes_returned < 40 * n_nodes
+
+
 def test_distances_have_no_limit_and_follow_the_direction(spark, either_join):
     edges = [*((n, n + 1) for n in range(12)), (12, 0), (2, 5), (99, 0)]
     found = hop_distances(
