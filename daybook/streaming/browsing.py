@@ -13,16 +13,19 @@ from daybook.analytics.pages import hourly_views
 from daybook.analytics.sessions import PAYMENT_KEY, clicks_before
 from daybook.datasets import CLICKSTREAM, INGEST_DATE
 from daybook.frames import side_by_side, union_all
-from daybook.functions.times import micros, micros_between, time_slice, utc_date
+from daybook.functions.times import micros, micros_between, shifted, time_slice, utc_date
 from daybook.operators.cleaning import read_values
 from daybook.operators.joins import Sieve
 from daybook.operators.visits import LONGEST_PAUSE, click_spans, join_spans, with_visit_no
 from daybook.plans.merges import ClickHistory
+from daybook.scratch import store
 from daybook.sinks.warehouse import Warehouse
 from daybook.streaming.arrivals import StreamingJob
 
 _DAY = timedelta(days=1)
 _EPOCH = date(1970, 1, 1)
+# Sieves of time spans are this much smaller than usual. At worst, a few rows in a hundred slip by.
+_SIEVE_THRIFT = 4
 
 
 class _ClickSummary(StreamingJob):
@@ -121,8 +124,9 @@ class Visits(_ClickSummary):
 class ClicksBeforePayments(StreamingJob):
     """Each payment's clicks in the time before it, whichever of the two arrives first.
 
-    Both sides are stored, and a batch matches them again for its own users on the days that it can
-    have changed. Matches only ever gain clicks, so merging them again does no harm.
+    Both sides are stored with the batch that first brought them. A batch matches just the payments
+    that lie near a click of their payer, where one of the two is its own, with the clicks near
+    those. Matches only ever gain clicks, so merging them again does no harm.
     """
 
     def __init__(self, warehouse: Warehouse, lookback: timedelta = timedelta(minutes=30)):
@@ -133,7 +137,7 @@ class ClicksBeforePayments(StreamingJob):
         self._clicks = ClickHistory(warehouse, f"{self.folder}/clicks")
         key = ", ".join(f"{name} {warehouse.transactions.types[name]}" for name in PAYMENT_KEY)
         self._payments = warehouse.table(
-            f"{self.folder}/payments", f"{key}, txn_date date", "txn_date"
+            f"{self.folder}/payments", f"{key}, batch_id bigint, txn_date date", "txn_date"
         )
         self._matches = warehouse.versioned_table(
             f"{self.folder}/result",
@@ -143,7 +147,7 @@ class ClicksBeforePayments(StreamingJob):
 
     def prepare(self, *streams: DataFrame) -> DataFrame:
         clicks, transactions = streams
-        payments = read_values(transactions.select(*PAYMENT_KEY), self.inputs[1]).dropna()
+        payments = transactions.select(*PAYMENT_KEY)
         return union_all([clicks.withColumn("is_click", F.lit(True)), payments])
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
@@ -151,32 +155,68 @@ class ClicksBeforePayments(StreamingJob):
         clicked, paid = side_by_side(
             batch.sparkSession,
             lambda: self._clicks.merge(new_clicks, batch_id),
-            lambda: self._store_payments(batch.where(F.isnull("is_click"))),
+            lambda: self._store_payments(batch.where(F.isnull("is_click")), batch_id),
         )
         days = _around(clicked.keys() - {None}, 0, 1) | paid.keys()
         if not days:
             return
-        users = Sieve(batch, ["user_id"], sum([*clicked.values(), *paid.values()]))
-        payments = users.passed(self._payments.read(days))
-        clicks = users.passed(self._clicks.table.read(_around(days, -1, 0)))
-        stored = self._matches.read(_parts(days))
+        payments = self._payments.read(days)
+        clicks = self._clicks.table.read(_around(days, -1, 0)).where(F.isnotnull("user_id"))
+        n_clicked, n_paid = sum(clicked.values()), sum(paid.values())
+
+        # A payment that was stored without its batch may be this one's.
+        is_new = F.ifnull("batch_id", F.lit(batch_id)) == batch_id
+        before_new = _Spans(payments.where(is_new), "txn_time", -self._lookback, n_paid)
+        telling = clicks.where(is_new).union(before_new.passed(clicks.where(~is_new), "click_time"))
+        after_clicks = _Spans(telling, "click_time", self._lookback, max(n_clicked, n_paid))
+        due = store(after_clicks.passed(payments, "txn_time").select(*PAYMENT_KEY))
+        if due.n_rows:
+            self._match(due.rows, due.n_rows, clicks, _parts(days))
+        due.discard()
+
+    def read(self) -> DataFrame:
+        return self._matches.read()
+
+    def _store_payments(self, delivered: DataFrame, batch_id: int) -> dict[date, int]:
+        payments = read_values(delivered.select(*PAYMENT_KEY), self.inputs[1]).dropna()
+        stamps = {"batch_id": F.lit(batch_id).cast("long"), "txn_date": utc_date(F.col("txn_time"))}
+        return self._payments.insert_missing(payments.withColumns(stamps), PAYMENT_KEY)
+
+    def _match(self, due: DataFrame, n_due: int, clicks: DataFrame, parts: set[int]) -> None:
+        periods = _Spans(due, "txn_time", -self._lookback, n_due)
+        stored = self._matches.read(parts)
         matches = (
-            users.passed(stored)
-            .unionByName(clicks_before(payments, clicks, self._lookback))
+            periods.passed(stored, "txn_time")
+            .unionByName(clicks_before(due, periods.passed(clicks, "click_time"), self._lookback))
             .groupBy(*PAYMENT_KEY)
             .agg(
                 F.max("n_clicks").alias("n_clicks"),
                 F.min("first_click_time").alias("first_click_time"),
             )
         )
-        self._matches.commit(matches, _parts(days), unchanged=users.held_back(stored))
+        self._matches.commit(matches, parts, unchanged=periods.held_back(stored, "txn_time"))
 
-    def read(self) -> DataFrame:
-        return self._matches.read()
 
-    def _store_payments(self, payments: DataFrame) -> dict[date, int]:
-        dated = payments.select(*PAYMENT_KEY, utc_date(F.col("txn_time")).alias("txn_date"))
-        return self._payments.insert_missing(dated, PAYMENT_KEY)
+class _Spans:
+    """A sieve for the span of each row's user from its `time` to `reach` later, or earlier."""
+
+    def __init__(self, rows: DataFrame, time: str, reach: timedelta, n_rows: int):
+        # A span is shorter than a slice, so it lies within those of its two ends.
+        self._width = 2 * abs(reach)
+        ends = (time_slice(end, self._width) for end in (F.col(time), shifted(F.col(time), reach)))
+        slices = rows.select("user_id", F.explode(F.array(*ends)).alias("slice"))
+        self._sieve = Sieve(slices, ["user_id", "slice"], n_rows // _SIEVE_THRIFT)
+
+    def passed(self, rows: DataFrame, time: str) -> DataFrame:
+        """All rows whose `time` lies in a span of their user, and some others."""
+        return self._sieve.passed(self._sliced(rows, time)).drop("slice")
+
+    def held_back(self, rows: DataFrame, time: str) -> DataFrame:
+        """Exactly the rows that don't pass."""
+        return self._sieve.held_back(self._sliced(rows, time)).drop("slice")
+
+    def _sliced(self, rows: DataFrame, time: str) -> DataFrame:
+        return rows.withColumn("slice", time_slice(F.col(time), self._width))
 
 
 def _part_of(time_column: str) -> Column:

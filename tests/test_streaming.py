@@ -12,6 +12,7 @@ from daybook.datasets import CLICKSTREAM, TRANSACTIONS
 from daybook.rates.book import RateBook
 from daybook.sinks.versioned_table import VersionedTable
 from daybook.sources.tables import RawTables
+from daybook.streaming import browsing
 from daybook.streaming.arrivals import read_arrivals
 from daybook.streaming.browsing import ClicksBeforePayments, HourlyPageViews, Visits
 from daybook.streaming.loads import StreamingLoad
@@ -164,6 +165,26 @@ def test_a_late_click_reaches_a_payment_after_midnight(warehouse, tmp_path):
     assert rows_of(ClicksBeforePayments(warehouse).read()) == [match]
 
 
+def test_late_rows_are_matched_without_the_rest_of_their_day(warehouse, tmp_path, monkeypatch):
+    times = [f"2024-03-01 {hour:02}:40:00" for hour in range(0, 24, 3)]
+    arrive(tmp_path, "clickstream", [click(time=time) for time in times])
+    arrive(tmp_path, "transactions", [payment(n, time=time) for n, time in enumerate(times)])
+    work_off(ClicksBeforePayments(warehouse), tmp_path)
+    sizes, match = [], browsing.clicks_before
+
+    def counting(payments, clicks, lookback):
+        sizes.append((payments.count(), clicks.count()))
+        return match(payments, clicks, lookback)
+
+    monkeypatch.setattr(browsing, "clicks_before", counting)
+    arrive(tmp_path, "clickstream", [click(time="2024-03-01 00:20:00", on=9)])
+    arrive(tmp_path, "transactions", [payment(8, time="2024-03-01 13:05:00", on=9)])
+    work_off(ClicksBeforePayments(warehouse), tmp_path)
+    matches = rows_of(ClicksBeforePayments(warehouse).read(), "transaction_id", "n_clicks")
+    assert matches == [(0, 2), *((n, 1) for n in range(1, 9))]
+    assert sizes == [(3, 3)]
+
+
 def test_a_running_stream_uses_rates_that_were_archived_after_its_start(spark, warehouse, tmp_path):
     archive = warehouse.rate_archive
 
