@@ -1,77 +1,98 @@
 """A quality filter by perplexity under a model of trusted text, as in CCNet (Wenzek et al. 2020).
 
-The model has interpolated modified Kneser-Ney smoothing (Chen and Goodman 1998). It is estimated
-by grouping and joining tables of counts, and stays in shards.
+The model has interpolated modified Kneser-Ney smoothing (Chen and Goodman 1998). Trigrams are
+grouped by their first two words and then by their last two, and the model stays in those shards.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daybook.frames import union_all
-from daybook.llm import blocks, ngrams
+from daybook.llm import blocks, margins, ngrams
 from daybook.llm.documents import ids_and_texts, join_key
-from daybook.llm.ngrams import BEGIN, END, WORD_BITS, Models, Vocabulary
-from daybook.llm.workers import Batches, map_texts
+from daybook.llm.ngrams import BEGIN, END, Models, Vocabulary
+from daybook.llm.workers import Batches, map_batches, text_runs
 from daybook.operators.joins import lookup
 from daybook.operators.quantiles import exact_quantiles
-from daybook.scratch import Stored, store
+from daybook.scratch import Stored, settle, store
 
 # For counts of 1, 2 and more, where there is too little text to estimate them.
 _FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
+# A token takes about six bytes, and its entry here as much room as three keys with their counts.
+_BYTES_PER_KEY = 2
+# The counts have these rows: three ids, the occurrences, and how many words follow a context once,
+# twice and more often. A trigram has its own context there. A bigram's third id is 0, and the
+# context is the bigram itself.
+_COUNTS = ("word", "context", "earlier", "seen", "once", "twice", "often")
+_SUMS = ("word", "count", "total", "once", "twice", "often")
 
 
 def train(
     trusted: DataFrame,
     order: int = 3,
-    max_examples: int | None = 4000,
+    max_examples: int | None = None,
     max_words: int = ngrams.MAX_WORDS,
 ) -> Models:
-    """A model of the distinct texts of `trusted` (doc_id, text), each taken whole.
+    """A model of all distinct texts of `trusted` (doc_id, text), each taken whole.
 
-    `max_examples` bounds their number by a sample that is drawn by their hash; None takes all.
-    Words beyond the commonest `max_words` are one token. Without texts, all tokens are as likely.
+    Every word has its own counts: up to `max_words` are broadcast, and rarer ones are joined, with
+    the same results. Without texts, all tokens are as likely. For a quick trial, `max_examples`
+    asks for a sample of so many texts, drawn by their hash.
     """
     if not 1 <= order <= ngrams.MAX_ORDER:
         raise ValueError(f"the order must be from 1 to {ngrams.MAX_ORDER}")
-    examples = store(_examples(trusted, max_examples))
+    examples = settle(_examples(trusted, max_examples))
     words = Vocabulary.of(examples.rows, 1, max_words)
     vocabulary = trusted.sparkSession.sparkContext.broadcast(words)
-    levels = _adjusted_counts(examples.rows, vocabulary, order)
-    weights = store(_weights(levels, words.n_outcomes), total_count=F.sum("seen"))
-    for table in (examples, *levels):
-        table.discard()
-
-    # The entry 0 is the cost of backing off from the empty context, which every token bears.
-    is_word = F.col("gram") < 2**WORD_BITS
-    singles = weights.rows.where(is_word).toArrow()
-    word_weights = np.zeros(words.n_ids, np.int64)
-    np.add.at(word_weights, singles["gram"].to_numpy(), singles["weight"].to_numpy())
-    word_weights += word_weights[0] - ngrams.in_units(np.log2(words.n_outcomes))
-
-    n_shards = blocks.shards_for(weights.n_rows)
-    dealt = blocks.from_rows(weights.rows.where(~is_word), partial(ngrams.deal, n_shards=n_shards))
-    shards = store(blocks.sum_by_key(dealt))
-    weights.discard()
+    n_shards = blocks.shards_for(examples.n_bytes // _BYTES_PER_KEY)
+    count = partial(_count, vocabulary=vocabulary, order=order, n_shards=n_shards)
+    counted = map_batches(examples.rows, count, blocks.SCHEMA)
+    longest = settle(blocks.sum_by_key(counted, partial(ngrams.summed, order=3)))
+    examples.discard()
+    regrouped = blocks.transform(longest.rows, partial(_with_contexts, n_shards=n_shards))
+    counts = settle(blocks.sum_by_key(regrouped, _summed_by_last_word))
+    longest.discard()
+
+    by_word = partial(_margins, order=order, n_words=words.n_outcomes)
+    sums = settle(
+        blocks.sums_as_rows(blocks.transform(counts.rows, by_word), _SUMS),
+        total=F.zeroifnull(F.sum("count")),
+        often=F.count_if(F.col("count") >= 3),
+        **{f"n{count}": F.count_if(F.col("count") == count) for count in range(1, 5)},
+    )
+    sizes, bigrams, trigrams, opening = _totals(counts.rows, order)
+    spectra = ([sums.metrics[f"n{count}"] for count in range(1, 5)], bigrams, trigrams)
+    empty_context = np.array([[sums.metrics[name]] for name in ("total", "n1", "n2", "often")])
+    discounts = np.array([_discounts(spectrum) for spectrum in spectra])
+    smoothing = _KneserNey(order, discounts, empty_context, words.n_outcomes)
+    word_weights, shards = margins.weigh(counts.rows, sums, smoothing, words, n_shards)
+    counts.discard()
+    sums.discard()
+    # The context before a text's first token occurs once per text, as the end token does.
+    word_weights[:, END] += smoothing.backoff(2, np.array(opening)[:, None])
     return Models(
         names=["loss"],
         order=order,
         vocabulary=vocabulary,
-        word_weights=word_weights[None],
-        shards=shards.rows,
+        word_weights=word_weights,
+        shards=shards,
         n_shards=n_shards,
-        n_grams=weights.n_rows,
-        total_count=weights.metrics["total_count"] or 0,
+        n_grams=sizes[0] + words.n_rare,
+        total_count=sizes[1],
     )
 
 
-def classify(docs: DataFrame, model: Models, keep_share: float = 0.9) -> DataFrame:
+def classify(
+    docs: DataFrame, model: Models, keep_share: float = 0.9, n_splits: int = 2
+) -> DataFrame:
     """(doc_id, lang, n_tokens, perplexity, threshold, keep) for `docs` (doc_id, text, lang).
 
     `threshold` is the exact quantile `keep_share` of all perplexities in the document's language,
@@ -79,6 +100,7 @@ def classify(docs: DataFrame, model: Models, keep_share: float = 0.9) -> DataFra
 
     A null or blank text has no perplexity, counts for no quantile and isn't kept. Rows that share
     a `doc_id`, null included, give one row, under the least of their languages.
+    More splits of the documents and the model take less disk and more time, for the same rows.
     """
     if not 0 < keep_share <= 1:
         raise ValueError("keep_share must be above 0 and at most 1")
@@ -86,7 +108,7 @@ def classify(docs: DataFrame, model: Models, keep_share: float = 0.9) -> DataFra
     languages = by_id.agg(F.min("lang").alias("lang"))
     perplexity = F.when(F.col("n_tokens") > 1, F.pow(2.0, "loss")).alias("perplexity")
     scored = store(
-        ngrams.cross_entropies(docs, model)
+        ngrams.cross_entropies(docs, model, n_splits=n_splits)
         .select("*", join_key("doc_id"))
         .join(languages, "key")
         .select("doc_id", "lang", "n_tokens", perplexity, join_key("lang"))
@@ -106,75 +128,131 @@ def _examples(trusted: DataFrame, max_examples: int | None) -> DataFrame:
     return texts.select("text").distinct()
 
 
-def _count(batch: pa.RecordBatch, vocabulary: Broadcast[Vocabulary], order: int) -> Batches:
-    _, grams = vocabulary.value.grams(batch["text"], order)
-    yield pa.record_batch(list(np.unique(grams[-1], return_counts=True)), ["gram", "count"])
+def _count(
+    batches: Batches, vocabulary: Broadcast[Vocabulary], order: int, n_shards: int
+) -> Batches:
+    """Entries of three ids and their occurrences, sharded by the first two words."""
+    found = (vocabulary.value.grams(batch["text"], order)[1] for batch in text_runs(batches))
+    for ids in blocks.gathered(found):
+        table = np.pad(ids, ((0, 4 - order), (0, 0)))
+        table[3] = 1
+        table = ngrams.summed(table, 3)
+        yield blocks.deal(table, n_shards, ngrams.keys_of(table[:order][-2:]))
+
+
+def _by_size(counts: np.ndarray) -> np.ndarray:
+    return np.stack([counts == 1, counts == 2, counts >= 3])
+
+
+def _with_contexts(table: np.ndarray, n_shards: int) -> pa.RecordBatch:
+    """Entries of `_COUNTS`, sharded by the last two words."""
+    counts = np.pad(table, ((0, 3), (0, 0)))
+    if table[2].any():
+        keys = ngrams.keys_of(table[1:3])
+        contexts = blocks.summed(np.vstack([table[1:], _by_size(table[3])]), keys, 2)
+        counts[4:] = contexts[3:].take(np.searchsorted(ngrams.keys_of(contexts[:2]), keys), axis=1)
+        # Every bigram is a context, unless it ends a text.
+        closing = counts[:, counts[0] == END]
+        closing[2] = closing[4:] = 0
+        counts = np.hstack([counts, np.insert(contexts, 2, 0, axis=0), closing])
+    return blocks.deal(counts, n_shards, ngrams.keys_of(counts[:2]))
+
 
+def _summed_by_last_word(counts: np.ndarray) -> np.ndarray:
+    """In this order a bigram lies next to its trigrams, which lets their ids compress."""
+    return blocks.summed(counts, ngrams.keys_of(counts[2::-1]), 3)
 
-def _last_words(n_words: int) -> Column:
-    return F.col("gram").bitwiseAND(2 ** (WORD_BITS * n_words) - 1)
 
+def _pair_counts(counts: np.ndarray, order: int) -> np.ndarray:
+    """What each entry's last two words count: below the highest order, the words before them."""
+    if order < 3:
+        return counts[3]
+    _, pairs, sizes = np.unique(ngrams.keys_of(counts[:2]), return_inverse=True, return_counts=True)
+    return sizes[pairs] - 1
 
-def _adjusted_counts(
-    texts: DataFrame, vocabulary: Broadcast[Vocabulary], order: int
-) -> list[Stored]:
-    """(gram, count, seen) for each length from 1 up, and the numbers of counts from 1 to 4.
 
-    `seen` counts occurrences. Below the highest order, `count` counts the distinct words before.
+def _margins(counts: np.ndarray, order: int, n_words: int) -> pa.RecordBatch:
+    """Entries of `_SUMS`: what a word counts, and what the bigrams that start with it count."""
+    is_short = counts[2] == 0
+    (words, contexts), own = counts[:2, is_short], _pair_counts(counts, order)[is_short]
+    of_words = np.stack([words, own if order == 1 else own > 0])
+    of_contexts = np.vstack([contexts, own, _by_size(own)]).compress(contexts != 0, axis=1)
+    return margins.by_word(of_words, of_contexts, n_words)
+
+
+def _totals(counts: DataFrame, order: int) -> list[Sequence[int]]:
+    """What is summed over all shards.
+
+    These are the entries and their occurrences, the numbers of bigrams and of trigrams that count
+    1 to 4, and the counts of the context before a text's first token.
     """
-    spectrum = {f"n{count}": F.count_if(F.col("count") == count) for count in range(1, 5)}
-    count = partial(_count, vocabulary=vocabulary, order=order)
-    counted = map_texts(texts, count, "gram long, count long").groupBy("gram")
-    longest = counted.agg(F.sum("count").alias("count")).withColumn("seen", F.col("count"))
-    levels = [store(longest, **spectrum)]
-    for n_words in range(order - 1, 0, -1):
-        shorter = levels[0].rows.groupBy(_last_words(n_words).alias("gram"))
-        shorter = shorter.agg(F.count("*").alias("count"), F.sum("seen").alias("seen"))
-        levels.insert(0, store(shorter, **spectrum))
-    return levels
-
-
-def _discount(level: Stored) -> Column:
-    n = [level.metrics[f"n{count}"] for count in range(1, 5)]
-    discounts = _FALLBACK_DISCOUNTS
-    if all(n):
-        scale = n[0] / (n[0] + 2 * n[1])
-        estimates = [count - (count + 1) * scale * n[count] / n[count - 1] for count in (1, 2, 3)]
-        discounts = estimates if min(estimates) > 0 else discounts
-    return F.array(*map(F.lit, discounts))[F.least("count", F.lit(3)) - 1]
-
-
-def _weights(levels: list[Stored], n_outcomes: int) -> DataFrame:
-    """(gram, seen, weight): a row for each n-gram's gain, and one for each context's backoff.
-
-    Facts about single words are broadcast, since the vocabulary bounds them. In the other joins a
-    key has at most one row per word.
+
+    def of_shard(table: np.ndarray) -> np.ndarray:
+        is_short = table[2] == 0
+        levels = (_pair_counts(table, order)[is_short], table[3, ~is_short])
+        spectra = [np.count_nonzero(own == count) for own in levels for count in range(1, 5)]
+        opening = table[3:, table[0] == BEGIN].sum(axis=1)
+        return np.array([table.shape[1], table[3].sum(), *spectra, *opening])[:, None]
+
+    names = [f"total_{place}" for place in range(14)]
+    totals = blocks.to_rows(counts, of_shard, names).groupBy().sum().fillna(0).first()
+    return [totals[:2], totals[2:6], totals[6:10], totals[10:]]
+
+
+def _discounts(n: Sequence[int]) -> Sequence[float]:
+    """For counts of 1, 2 and more, from the numbers of n-grams that count 1 to 4."""
+    if not all(n):
+        return _FALLBACK_DISCOUNTS
+    scale = n[0] / (n[0] + 2 * n[1])
+    estimates = [count - (count + 1) * scale * n[count] / n[count - 1] for count in (1, 2, 3)]
+    return estimates if min(estimates) > 0 else _FALLBACK_DISCOUNTS
+
+
+@dataclass(frozen=True)
+class _KneserNey(margins.Smoothing):
+    """`discounts` has a row for each length of context.
+
+    A context is given by the total count of its n-grams, and their numbers `_by_size`.
     """
-    parts, shorter = [], None
-    for n_before, level in enumerate(levels):
-        strategy = "broadcast" if n_before < 2 else "merge"
-        context, suffix = F.shiftright("gram", WORD_BITS), _last_words(n_before)
-        contexts = level.rows.groupBy(context.alias("context")).agg(
-            F.sum("count").alias("total"), F.sum(_discount(level)).alias("released")
-        )
-        if shorter is None:
-            grams = level.rows.withColumn("lower", F.lit(1 / n_outcomes))
-        else:
-            grams = level.rows.join(shorter.hint(strategy), suffix == F.col("suffix"))
-        grams = grams.join(contexts.hint(strategy), context == F.col("context"))
-
-        backed_off = F.col("released") * F.col("lower")
-        mass = F.col("count") - _discount(level) + backed_off
-        estimates = {"chance": mass / F.col("total"), "factor": mass / backed_off}
-        grams = grams.withColumns(estimates).select("gram", "seen", *estimates)
-        if level is not levels[-1]:
-            grams = store(grams).rows
-            shorter = grams.selectExpr("gram AS suffix", "chance AS lower")
-        parts.append(grams.drop("chance"))
-        # The context before a text's first token occurs once per text, as the end token does.
-        opening = sum(BEGIN << (WORD_BITS * n) for n in range(max(n_before, 1)))
-        gram = F.when(F.col("context") == opening, END).otherwise(F.col("context"))
-        backoff = F.col("released") / F.col("total")
-        parts.append(contexts.select(gram, F.lit(0), backoff).toDF("gram", "seen", "factor"))
-    weight = F.rint(F.log2("factor") * ngrams.UNITS_PER_BIT).cast("long")
-    return union_all(parts).select("gram", "seen", weight.alias("weight"))
+
+    order: int
+    discounts: np.ndarray
+    empty_context: np.ndarray
+    n_outcomes: int
+
+    fields = (*_COUNTS, "pair_count")
+    n_words = 3
+
+    def entries(self, counts: np.ndarray) -> np.ndarray:
+        grams = np.vstack([counts, _pair_counts(counts, self.order)])
+        return grams if self.order > 1 else grams[:, :0]
+
+    def weigh_words(self, sums: np.ndarray) -> np.ndarray:
+        _, gain = self._estimate(0, sums[0], self.empty_context, 1 / self.n_outcomes)
+        unseen = self.backoff(0, self.empty_context) - ngrams.in_units(np.log2(self.n_outcomes))
+        return (unseen + gain + self.backoff(1, sums[1:]))[None]
+
+    def weigh_grams(self, grams: np.ndarray, words: np.ndarray, contexts: np.ndarray) -> np.ndarray:
+        chance, _ = self._estimate(0, words[0], self.empty_context, 1 / self.n_outcomes)
+        chance, as_bigram = self._estimate(1, grams[7], contexts[1:], chance)
+        _, as_trigram = self._estimate(2, grams[3], grams[3:7], chance)
+        return np.where(grams[2] == 0, as_bigram + self.backoff(2, grams[3:7]), as_trigram)[None]
+
+    def backoff(self, n_before: int, contexts: np.ndarray) -> np.ndarray:
+        """The weight of backing off from contexts of `n_before` words."""
+        total, released = self._masses(n_before, contexts)
+        return ngrams.in_units(np.log2(released / total))
+
+    def _estimate(
+        self, n_before: int, counts: np.ndarray, contexts: np.ndarray, lower: np.ndarray | float
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The n-grams' chances, and their gains over backing off, which need no context's total."""
+        total, released = self._masses(n_before, contexts)
+        backed_off = released * lower
+        mass = counts - np.r_[0, self.discounts[n_before]][np.minimum(counts, 3)] + backed_off
+        return mass / total, ngrams.in_units(np.log2(mass / backed_off))
+
+    def _masses(self, n_before: int, contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each context's total and what its discounts release. An unseen one releases all."""
+        released = sum(discount * n for discount, n in zip(self.discounts[n_before], contexts[1:]))
+        return np.where(released > 0, contexts[0], 1), np.where(released > 0, released, 1)

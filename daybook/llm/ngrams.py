@@ -12,9 +12,9 @@ Both are bounded in size, and neither changes a result.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
-from itertools import groupby
+from itertools import groupby, product
 from operator import itemgetter
 
 import numpy as np
@@ -62,17 +62,17 @@ class Vocabulary:
     """
 
     hashes: pd.Index
-    listed_from: int = 0
-    n_rare: int = 0
-    rare_filter: np.ndarray | None = None
+    listed_from: int
+    n_rare: int
+    rare_filter: np.ndarray | None
 
     @staticmethod
     def of(texts: DataFrame, min_count: int, max_words: int) -> Vocabulary:
-        """The words with `min_count` occurrences; with more, if they'd be over `max_words`."""
+        """The words with `min_count` occurrences, of which up to `max_words` are listed."""
         counts = word_counts(texts, min_count)
         vocabulary = Vocabulary.of_counts(counts, max_words)
         counts.discard()
-        return Vocabulary(vocabulary.hashes)
+        return vocabulary
 
     @staticmethod
     def of_counts(counts: Stored, max_words: int) -> Vocabulary:
@@ -179,13 +179,14 @@ def deal(table: np.ndarray, n_shards: int) -> pa.RecordBatch:
 
 
 def cross_entropies(
-    docs: DataFrame, models: Models, further: DataFrame | None = None, n_passes: int = 1
+    docs: DataFrame, models: Models, further: DataFrame | None = None, n_splits: int = 1
 ) -> DataFrame:
     """(doc_id, n_tokens) and each model's loss in bits per token, under the model's name.
 
     There is one row per `doc_id`: rows that share one, null included, are scored together.
     `further` (doc_id, word, context) lists bigrams of ids that count beside those of the texts.
-    Each of `n_passes` scores a share of the documents, so that only its n-grams take up disk.
+    Documents and shards are each cut into `n_splits` parts. One part of each meets at a time, so
+    that only their n-grams take up disk.
     """
     texts = ids_and_texts(docs)
     summary = docs.sparkSession.sparkContext.broadcast(_Summary.of(models))
@@ -193,17 +194,22 @@ def cross_entropies(
     ask_for = partial(_ask_for, n_shards=models.n_shards)
     answer = partial(_answer, summary=summary, n_doc_shards=blocks.shards_for(texts.count()))
     parts = []
-    for number in range(n_passes):
-        is_due = F.pmod(F.xxhash64("doc_id"), F.lit(n_passes)) == number
+    for of_docs, of_shards in product(range(n_splits), repeat=2):
+        is_due = F.pmod(F.xxhash64("doc_id"), F.lit(n_splits)) == of_docs
         asked = map_batches(texts.where(is_due), ask, f"{blocks.SCHEMA}, kind int")
         if further is not None:
             due = further.where(is_due).withColumn("doc_id", F.ifnull("doc_id", F.lit(_NULL_ID)))
             asked = asked.union(blocks.from_rows(due, ask_for).select("*", F.lit(_QUESTIONS)))
-        parts.append(settle(_losses(asked, models, answer)).rows)
-    return union_all(parts)
+        in_part = F.expr(f"shard * {n_splits} div {models.n_shards}") == of_shards
+        part = replace(models, shards=models.shards.where(in_part))
+        parts.append(settle(_sums(asked.where(in_part), part, answer)).rows)
+    n_tokens = F.sum("n_tokens")
+    losses = ((-F.sum(name) / n_tokens / UNITS_PER_BIT).alias(name) for name in models.names)
+    by_id = union_all(parts).groupBy("doc_id").agg(n_tokens.alias("n_tokens"), *losses)
+    return by_id.withColumn("doc_id", F.nullif("doc_id", F.lit(_NULL_ID)))
 
 
-def _losses(asked: DataFrame, models: Models, answer: Callable[[Batches], Batches]) -> DataFrame:
+def _sums(asked: DataFrame, models: Models, answer: Callable[[Batches], Batches]) -> DataFrame:
     spark = asked.sparkSession
     # With fewer shards than tasks, several tasks get a copy of a shard and share its questions.
     n_copies = max(n_tasks(spark) // models.n_shards, 1)
@@ -215,9 +221,7 @@ def _losses(asked: DataFrame, models: Models, answer: Callable[[Batches], Batche
         .sortWithinPartitions("shard", "kind")
     )
     answers = map_batches(together, answer, blocks.SCHEMA)
-    rows = blocks.sums_as_rows(answers, ["doc_id", "n_tokens", *models.names])
-    losses = {name: -F.col(name) / F.col("n_tokens") / UNITS_PER_BIT for name in models.names}
-    return rows.withColumns({"doc_id": F.nullif("doc_id", F.lit(_NULL_ID)), **losses})
+    return blocks.sums_as_rows(answers, ["doc_id", "n_tokens", *models.names])
 
 
 @dataclass(frozen=True)

@@ -67,7 +67,7 @@ def trigram_model(spark):
     return kneser_ney.train(documents(spark, numbered([*TRUSTED, TRUSTED[0]])))
 
 
-@pytest.mark.parametrize("order", [1, 3])
+@pytest.mark.parametrize("order", [1, 2, 3])
 def test_kneser_ney_losses_are_those_of_the_recursive_formula(spark, trigram_model, order):
     trusted = documents(spark, numbered(TRUSTED))
     model = trigram_model if order == 3 else kneser_ney.train(trusted, order, max_examples=None)
@@ -88,6 +88,18 @@ def test_each_language_is_cut_at_its_own_quantile(spark, trigram_model):
     assert {(row.perplexity, row.keep) for row in judged if row.doc_id >= 600} == {(None, False)}
 
 
+def test_every_trusted_text_is_counted(spark):
+    model = kneser_ney.train(documents(spark, numbered([f"w{n}" for n in range(4100)])))
+    assert model.vocabulary.value.n_outcomes == 4100 + 2
+
+
+def test_words_beyond_the_broadcast_bound_keep_their_own_counts(spark, trigram_model):
+    joined = kneser_ney.train(documents(spark, numbered(TRUSTED)), max_words=20)
+    docs = documents(spark, ROWS)
+    whole = rows_of(cross_entropies(docs, trigram_model))
+    assert rows_of(cross_entropies(docs, joined, n_splits=2)) == whole
+
+
 def test_the_sample_of_trusted_texts_is_bounded(spark):
     model = kneser_ney.train(documents(spark, numbered("abcdefgh")), order=1, max_examples=3)
     assert len(model.vocabulary.value.hashes) == 3
