@@ -7,6 +7,7 @@ row holds the keys unless they are given apart.
 
 from __future__ import annotations
 
+import struct
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import groupby
 from operator import itemgetter
@@ -23,12 +24,18 @@ from daybook.llm.workers import Batches, map_batches
 
 SCHEMA = "shard int, block binary"
 
+# So many entries and their working arrays fit into a processor's cache.
+ENTRIES_IN_CACHE = 2**15
+
 Change = Callable[[np.ndarray], np.ndarray]
 
 # A task holds the distinct keys of one shard in memory.
 _KEYS_PER_SHARD = 3_000_000
 _MIN_SHARDS = 64
 _ENTRIES_AT_ONCE = 2**20
+# A block starts with its table's shape and, for each row, whether it is in runs, the offset of its
+# values and their width in bytes.
+_SHAPE, _ROW = struct.Struct("<BI"), struct.Struct("<?qB")
 
 
 def shards_for(n_keys: int) -> int:
@@ -40,45 +47,80 @@ def shard_of(hashes: np.ndarray, n_shards: int) -> np.ndarray:
     return (hashes >> 32) * n_shards >> 32
 
 
-def pack(table: np.ndarray) -> bytes:
-    """Bytes of equal significance are laid side by side, which lets small numbers compress."""
-    digits = np.ascontiguousarray(table, "<i8").view(np.uint8).reshape(*table.shape, 8)
-    return bytes([len(table)]) + zstandard.compress(digits.mT.tobytes(), 1)
+def pack(table: np.ndarray | Sequence[np.ndarray]) -> bytes:
+    """Values take only the bytes that their row needs, and a row of runs has each value once.
+
+    Bytes of equal significance are laid side by side, which lets small numbers compress.
+    """
+    parts = [_SHAPE.pack(len(table), len(table[0]))]
+    for values in table:
+        changes = values[1:] != values[:-1]
+        in_runs = np.count_nonzero(changes) < len(changes) // 2
+        if in_runs:
+            parts.append(np.packbits(changes))
+            values = np.append(values[0], values[1:].compress(changes))
+        offset = int(values.min(initial=0))
+        width = ((int(values.max(initial=0)) - offset).bit_length() + 7) // 8
+        digits = (values - offset).astype("<i8", copy=False).view(np.uint8)
+        parts += (digits[place::8].copy() for place in range(width))
+        parts[0] += _ROW.pack(in_runs, offset, width)
+    stream = zstandard.ZstdCompressor(1).compressobj(sum(map(len, parts)))
+    apart = zstandard.COMPRESSOBJ_FLUSH_BLOCK
+    return b"".join(stream.compress(part) + stream.flush(apart) for part in parts) + stream.flush()
 
 
 def unpack(block: bytes) -> np.ndarray:
-    digits = np.frombuffer(zstandard.decompress(block[1:]), np.uint8).reshape(block[0], 8, -1)
-    return digits.mT.copy().view("<i8")[..., 0]
-
-
-def deal(table: np.ndarray, n_shards: int, keys: np.ndarray | None = None) -> pa.RecordBatch:
+    stream = zstandard.ZstdDecompressor().stream_reader(block)
+
+    def read(n_bytes: int) -> np.ndarray:
+        return np.frombuffer(stream.read(n_bytes), np.uint8)
+
+    table = np.empty(_SHAPE.unpack(read(_SHAPE.size)), np.int64)
+    for row, (in_runs, offset, width) in zip(table, _ROW.iter_unpack(read(_ROW.size * len(table)))):
+        n_values, last = len(row), len(row) - 1
+        if in_runs:
+            changes = np.unpackbits(read((last + 7) // 8)).view(bool)
+            lengths = np.diff(np.flatnonzero(changes), prepend=[-1], append=[last])
+            n_values = len(lengths)
+        values = np.zeros(n_values, "<i8")
+        for place in range(width):
+            values.view(np.uint8)[place::8] = read(n_values)
+        np.add(values.repeat(lengths) if in_runs else values, offset, out=row)
+    return table
+
+
+def deal(
+    table: np.ndarray,
+    n_shards: int,
+    keys: np.ndarray | None = None,
+    write: Callable[[np.ndarray], bytes] = pack,
+) -> pa.RecordBatch:
     """The entries as one block for each shard that gets any."""
-    hashes = scramble(table[0] if keys is None else keys)
-    shards = shard_of(hashes, n_shards).astype(np.min_scalar_type(n_shards))
+    keys = table[0] if keys is None else keys
+    shards = shard_of(scramble(keys), n_shards).astype(np.min_scalar_type(n_shards))
     order = np.argsort(shards, kind="stable")
     starts = run_starts(shards[order])
-    parts = np.split(table.take(order, axis=1), starts, axis=1)[1:]
-    return _batch(shards[order[starts]].tolist(), parts)
+    parts = (table.take(own, axis=1) for own in np.split(order, starts)[1:])
+    packed = map(write, [table] if len(starts) == 1 else parts)
+    return _batch(shards[order[starts]].tolist(), packed)
 
 
 def summed(table: np.ndarray, keys: np.ndarray | None = None, n_labels: int = 1) -> np.ndarray:
     """One entry per key, in ascending order, with the sums of all rows but the first `n_labels`."""
-    keys = table[0] if keys is None else keys
-    order = np.argsort(keys)
-    starts = run_starts(keys[order])
-    sums = table.take(order[starts], axis=1)
+    first, further, places = _grouped(table[0] if keys is None else keys)
+    sums = table.take(first, axis=1)
     for row in range(n_labels, len(table)):
-        sums[row] = np.add.reduceat(table[row].take(order), starts)
+        np.add.at(sums[row], places, table[row].take(further))
     return sums
 
 
-def gathered(tables: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
+def gathered(tables: Iterable[np.ndarray], at_once: int = _ENTRIES_AT_ONCE) -> Iterator[np.ndarray]:
     """The same entries in fewer, larger tables of a bounded size."""
     held, n_entries = [], 0
     for table in tables:
         held.append(table)
         n_entries += table.shape[1]
-        if n_entries >= _ENTRIES_AT_ONCE:
+        if n_entries >= at_once:
             held, n_entries = [np.hstack(held)], 0
             yield held.pop()
     if held:
@@ -107,7 +149,7 @@ def to_rows(blocks: DataFrame, function: Change, names: Sequence[str]) -> DataFr
 
 def sum_by_key(blocks: DataFrame, add_up: Change = summed) -> DataFrame:
     """One block per shard, with the entries of each key added up."""
-    return _per_shard(blocks, add_up, lambda shard, table: _batch([shard], [table]), SCHEMA)
+    return _per_shard(blocks, add_up, lambda shard, table: _batch([shard], [pack(table)]), SCHEMA)
 
 
 def sums_as_rows(blocks: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -131,6 +173,15 @@ def run_starts(values: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.r_[len(values) > 0, values[1:] != values[:-1]])
 
 
+def _grouped(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """One entry of each key, in ascending order; all further entries; and their keys' ranks."""
+    order = np.argsort(keys)
+    is_further = np.ones(len(keys), bool)
+    is_further[run_starts(keys[order])] = False
+    further = np.flatnonzero(is_further)
+    return order[~is_further], order[further], further - np.arange(len(further)) - 1
+
+
 def _per_shard(
     blocks: DataFrame,
     add_up: Change,
@@ -139,12 +190,15 @@ def _per_shard(
 ) -> DataFrame:
     """Sum each shard and `finish` it in one step; a second would take a second Python process."""
 
+    def of_shard(rows: Iterable[dict]) -> np.ndarray:
+        total = []
+        for table in gathered(unpack(row["block"]) for row in rows):
+            total = [add_up(np.hstack([total.pop(), table]) if total else table)]
+        return total.pop()
+
     def merge(batches: Batches) -> Batches:
         for shard, rows in groupby(each_row(batches), itemgetter("shard")):
-            total = []
-            for table in gathered(unpack(row["block"]) for row in rows):
-                total = [add_up(np.hstack([*total, table]) if total else table)]
-            yield finish(shard, *total)
+            yield finish(shard, of_shard(rows))
 
     dealt = blocks.repartitionById(n_tasks(blocks.sparkSession), F.col("shard"))
     return map_batches(dealt.sortWithinPartitions("shard"), merge, schema)
@@ -158,6 +212,6 @@ def _rows(table: np.ndarray, names: Sequence[str]) -> pa.RecordBatch:
     return pa.record_batch(list(table), list(names))
 
 
-def _batch(shards: list[int], tables: list[np.ndarray]) -> pa.RecordBatch:
-    packed = pa.array([pack(table) for table in tables], pa.binary())
-    return pa.record_batch({"shard": pa.array(shards, pa.int32()), "block": packed})
+def _batch(shards: list[int], packed: Iterable[bytes]) -> pa.RecordBatch:
+    blocks = pa.array(packed, pa.binary())
+    return pa.record_batch({"shard": pa.array(shards, pa.int32()), "block": blocks})

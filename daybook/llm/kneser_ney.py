@@ -11,6 +11,7 @@ from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
@@ -100,7 +101,7 @@ def classify(
 
     A null or blank text has no perplexity, counts for no quantile and isn't kept. Rows that share
     a `doc_id`, null included, give one row, under the least of their languages.
-    More splits of the documents and the model take less disk and more time, for the same rows.
+    More splits of the documents take less disk and more time, for the same rows.
     """
     if not 0 < keep_share <= 1:
         raise ValueError("keep_share must be above 0 and at most 1")
@@ -132,12 +133,18 @@ def _count(
     batches: Batches, vocabulary: Broadcast[Vocabulary], order: int, n_shards: int
 ) -> Batches:
     """Entries of three ids and their occurrences, sharded by the first two words."""
-    found = (vocabulary.value.grams(batch["text"], order)[1] for batch in text_runs(batches))
-    for ids in blocks.gathered(found):
-        table = np.pad(ids, ((0, 4 - order), (0, 0)))
+
+    def occurrences(batch: pa.RecordBatch) -> np.ndarray:
+        table = np.pad(vocabulary.value.grams(batch["text"], order)[1], ((0, 4 - order), (0, 0)))
         table[3] = 1
-        table = ngrams.summed(table, 3)
-        yield blocks.deal(table, n_shards, ngrams.keys_of(table[:order][-2:]))
+        return table
+
+    def deal(table: np.ndarray) -> pa.RecordBatch:
+        return blocks.deal(table, n_shards, ngrams.keys_of(table[:order][-2:]))
+
+    # Unlike the variables of a loop, `map` holds no table while the next one is made.
+    found = blocks.gathered(map(occurrences, text_runs(batches)))
+    return map(deal, map(partial(ngrams.summed, order=3), found))
 
 
 def _by_size(counts: np.ndarray) -> np.ndarray:
@@ -167,8 +174,11 @@ def _pair_counts(counts: np.ndarray, order: int) -> np.ndarray:
     """What each entry's last two words count: below the highest order, the words before them."""
     if order < 3:
         return counts[3]
-    _, pairs, sizes = np.unique(ngrams.keys_of(counts[:2]), return_inverse=True, return_counts=True)
-    return sizes[pairs] - 1
+    keys = ngrams.keys_of(counts[:2])
+    starts = blocks.run_starts(keys)
+    # Only entries with a rare word lie apart from the others of their pair.
+    pairs, lengths = pd.factorize(keys[starts])[0], np.diff(starts, append=len(keys))
+    return (np.bincount(pairs, lengths).astype(np.int64)[pairs] - 1).repeat(lengths)
 
 
 def _margins(counts: np.ndarray, order: int, n_words: int) -> pa.RecordBatch:

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from daybook.llm import blocks, ngrams
 from daybook.llm.ngrams import BEGIN, END, UNKNOWN, Vocabulary
 from daybook.operators.joins import join_sized
-from daybook.scratch import Stored, settle, store
+from daybook.scratch import Stored, settle, store, store_in_buckets
 
 
 class Smoothing(ABC):
@@ -66,22 +66,28 @@ def weigh(
     listed = listed.astype(np.min_scalar_type(listed.max()))
     shared = counts.sparkSession.sparkContext.broadcast(listed)
 
+    def weigh_some(grams: np.ndarray) -> np.ndarray:
+        return _weighed(smoothing, grams, *(shared.value.take(ids, axis=1) for ids in grams[:2]))
+
     def weigh_listed(table: np.ndarray) -> pa.RecordBatch:
-        grams = _entries(table, smoothing, rare=False)
-        own = (shared.value.take(ids, axis=1) for ids in grams[:2])
-        return _weighed(smoothing, n_shards, grams, *own)
+        n_parts = table.shape[1] // blocks.ENTRIES_IN_CACHE + 1
+        parts = map(weigh_some, np.array_split(_entries(table, smoothing, rare=False), n_parts, 1))
+        return ngrams.deal(np.hstack(list(parts)), n_shards)
 
-    shards = store(blocks.transform(counts, weigh_listed)).rows
-    shared.unpersist()
+    weighed, rare = blocks.transform(counts, weigh_listed), None
     if words.n_rare:
-        unknown = word_weights[:, [UNKNOWN]]
-        shards = shards.union(_weigh_rare(counts, sums, smoothing, unknown, n_shards))
+        rare = _weigh_rare(counts, sums, smoothing, word_weights[:, [UNKNOWN]], n_shards)
+        weighed = weighed.union(rare.rows)
+    shards = store_in_buckets(weighed, "shard", n_shards)
+    shared.destroy()
+    if rare:
+        rare.discard()
     return word_weights, shards
 
 
 def _weigh_rare(
     counts: DataFrame, sums: Stored, smoothing: Smoothing, unknown: np.ndarray, n_shards: int
-) -> DataFrame:
+) -> Stored:
     names, n_fields = list(smoothing.fields), len(smoothing.fields)
     rare = store(blocks.to_rows(counts, partial(_entries, smoothing=smoothing, rare=True), names))
     rows = rare.rows
@@ -91,7 +97,8 @@ def _weigh_rare(
         names = [*names, *added]
 
     def weigh_grams(table: np.ndarray) -> pa.RecordBatch:
-        return _weighed(smoothing, n_shards, table[:n_fields], *np.split(table[n_fields:], 2))
+        weighed = _weighed(smoothing, table[:n_fields], *np.split(table[n_fields:], 2))
+        return ngrams.deal(weighed, n_shards)
 
     def weigh_words(table: np.ndarray) -> pa.RecordBatch:
         weights = smoothing.weigh_words(table[1:]) - unknown
@@ -99,9 +106,9 @@ def _weigh_rare(
 
     grams = blocks.from_rows(rows.select(*names), weigh_grams)
     words = blocks.from_rows(sums.rows.where("word < 0"), weigh_words)
-    shards = settle(blocks.sum_by_key(grams.union(words)))
+    shards = settle(ngrams.sum_by_gram(grams.union(words)))
     rare.discard()
-    return shards.rows
+    return shards
 
 
 def _entries(counts: np.ndarray, smoothing: Smoothing, rare: bool) -> np.ndarray:
@@ -111,8 +118,7 @@ def _entries(counts: np.ndarray, smoothing: Smoothing, rare: bool) -> np.ndarray
 
 
 def _weighed(
-    smoothing: Smoothing, n_shards: int, grams: np.ndarray, words: np.ndarray, contexts: np.ndarray
-) -> pa.RecordBatch:
+    smoothing: Smoothing, grams: np.ndarray, words: np.ndarray, contexts: np.ndarray
+) -> np.ndarray:
     keys, seen = ngrams.keys_of(grams[: smoothing.n_words]), grams[smoothing.n_words]
-    weights = smoothing.weigh_grams(grams, words, contexts)
-    return ngrams.deal(np.vstack([keys, seen, weights]), n_shards)
+    return np.vstack([keys, seen, smoothing.weigh_grams(grams, words, contexts)])

@@ -11,20 +11,20 @@ Both are bounded in size, and neither changes a result.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 from functools import partial
-from itertools import groupby, product
+from itertools import groupby
 from operator import itemgetter
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from daybook.frames import n_tasks, union_all
+from daybook.frames import union_all
 from daybook.llm import blocks
 from daybook.llm.arrays import bounds_of, enumerate_runs, scramble
 from daybook.llm.documents import ids_and_texts
@@ -47,7 +47,9 @@ COMMON_GRAMS = 2**21
 _MIN_COMMON_COUNT = 3
 _FILTER_BITS_PER_GRAM, _MAX_FILTER_BITS = 16, 2**28
 _RARE_PER_SLOT, _MAX_SLOTS, _SLOT_SHIFTS = 4, 2**21, (40, 46, 52)
-_LAST_PAIR = 2 ** (2 * WORD_BITS) - 1
+# One copy of a shard answers for so much text at a time.
+_TEXT_BYTES_PER_COPY = 32 * 2**20
+_LAST_WORD, _LAST_PAIR = 2**WORD_BITS - 1, 2 ** (2 * WORD_BITS) - 1
 _NULL_ID = np.iinfo(np.int64).min
 _MODEL, _QUESTIONS, _SUMS = range(3)
 
@@ -129,7 +131,8 @@ class Models:
 
     `word_weights` has a row per model and a column per id. `shards` has up to two blocks for each
     shard, with the rows: n-gram of two or more words, its count in the training text, a weight per
-    model. They also hold the rare words, with what these weigh more than `UNKNOWN`.
+    model. They also hold the rare words, with what these weigh more than `UNKNOWN`. The blocks come
+    from `deal`, and are stored in `n_shards` buckets.
     `n_grams` and `total_count` are upper bounds on the number of entries and the sum of the counts.
     """
 
@@ -142,6 +145,11 @@ class Models:
     n_grams: int
     total_count: int
 
+    @property
+    def common_from(self) -> int:
+        """The count from which every task has an n-gram's weights."""
+        return max(self.total_count // COMMON_GRAMS + 1, _MIN_COMMON_COUNT)
+
 
 def word_counts(texts: DataFrame, min_count: int) -> Stored:
     """(word, count) for the hash of every word with `min_count` occurrences."""
@@ -160,8 +168,9 @@ def in_units(bits: np.ndarray) -> np.ndarray:
 def keys_of(grams: np.ndarray) -> np.ndarray:
     """The number of each column of ids. A shorter n-gram may be filled up with zeros."""
     keys = grams[0]
+    with_rare = np.flatnonzero((grams < 0).any(axis=0))
     for back, earlier in enumerate(grams[1:], 1):
-        rare = np.flatnonzero(((earlier | keys) < 0) & (earlier != 0))
+        rare = with_rare[((earlier[with_rare] | keys[with_rare]) < 0) & (earlier[with_rare] != 0)]
         hashes = scramble(scramble(keys[rare]) + earlier[rare].view(np.uint64))
         keys = earlier << (WORD_BITS * back) | keys
         keys[rare] = hashes.view(np.int64) | RARE_BIT
@@ -175,7 +184,12 @@ def summed(table: np.ndarray, order: int) -> np.ndarray:
 
 def deal(table: np.ndarray, n_shards: int) -> pa.RecordBatch:
     """The blocks of a model's shards, for a table whose keys are n-grams."""
-    return blocks.deal(table, n_shards, _homes(table[0]))
+    return blocks.deal(table, n_shards, _homes(table[0]), _pack)
+
+
+def sum_by_gram(dealt: DataFrame) -> DataFrame:
+    """The blocks of `deal` as one for each shard, with one entry per n-gram."""
+    return blocks.sum_by_key(dealt, lambda table: blocks.summed(table, _side_by_side(table), 3))
 
 
 def cross_entropies(
@@ -185,41 +199,47 @@ def cross_entropies(
 
     There is one row per `doc_id`: rows that share one, null included, are scored together.
     `further` (doc_id, word, context) lists bigrams of ids that count beside those of the texts.
-    Documents and shards are each cut into `n_splits` parts. One part of each meets at a time, so
-    that only their n-grams take up disk.
+    The documents are scored in `n_splits**2` parts, one after another, so that only the n-grams of
+    one part take up disk.
     """
     texts = ids_and_texts(docs)
     summary = docs.sparkSession.sparkContext.broadcast(_Summary.of(models))
     ask = partial(_ask, vocabulary=models.vocabulary, summary=summary, order=models.order)
     ask_for = partial(_ask_for, n_shards=models.n_shards)
-    answer = partial(_answer, summary=summary, n_doc_shards=blocks.shards_for(texts.count()))
+    n_docs, n_bytes = texts.agg(F.count("*"), F.zeroifnull(F.sum(F.octet_length("text")))).first()
+    n_parts = n_splits**2
+    n_copies = n_bytes // (n_parts * models.n_shards * _TEXT_BYTES_PER_COPY) + 1
     parts = []
-    for of_docs, of_shards in product(range(n_splits), repeat=2):
-        is_due = F.pmod(F.xxhash64("doc_id"), F.lit(n_splits)) == of_docs
+    for part in range(n_parts):
+        is_due = F.pmod(F.xxhash64("doc_id"), F.lit(n_parts)) == part
         asked = map_batches(texts.where(is_due), ask, f"{blocks.SCHEMA}, kind int")
         if further is not None:
             due = further.where(is_due).withColumn("doc_id", F.ifnull("doc_id", F.lit(_NULL_ID)))
             asked = asked.union(blocks.from_rows(due, ask_for).select("*", F.lit(_QUESTIONS)))
-        in_part = F.expr(f"shard * {n_splits} div {models.n_shards}") == of_shards
-        part = replace(models, shards=models.shards.where(in_part))
-        parts.append(settle(_sums(asked.where(in_part), part, answer)).rows)
+        parts.append(settle(_sums(asked, models, n_copies, blocks.shards_for(n_docs))).rows)
     n_tokens = F.sum("n_tokens")
     losses = ((-F.sum(name) / n_tokens / UNITS_PER_BIT).alias(name) for name in models.names)
     by_id = union_all(parts).groupBy("doc_id").agg(n_tokens.alias("n_tokens"), *losses)
     return by_id.withColumn("doc_id", F.nullif("doc_id", F.lit(_NULL_ID)))
 
 
-def _sums(asked: DataFrame, models: Models, answer: Callable[[Batches], Batches]) -> DataFrame:
-    spark = asked.sparkSession
-    # With fewer shards than tasks, several tasks get a copy of a shard and share its questions.
-    n_copies = max(n_tasks(spark) // models.n_shards, 1)
-    copies = F.explode(F.sequence(F.lit(0), F.lit(n_copies - 1)))
+def _sums(asked: DataFrame, models: Models, n_copies: int, n_doc_shards: int) -> DataFrame:
+    shards, n_buckets = models.shards.withColumn("kind", F.lit(_MODEL)), models.n_shards * n_copies
+    if n_copies > 1:
+        # With far more text than model, the questions to a shard are shared among copies of it.
+        first = F.col("shard") * n_copies
+        asked = asked.withColumn("shard", first + F.spark_partition_id() % n_copies)
+        copies = shards.withColumn("shard", F.explode(F.sequence(first, first + n_copies - 1)))
+        shards = copies.repartition(n_buckets, "shard")
+    # Both sides are partitioned alike, so the window finds the shards where they are stored.
     together = (
-        asked.withColumn("copy", F.spark_partition_id() % n_copies)
-        .unionByName(models.shards.withColumns({"kind": F.lit(_MODEL), "copy": copies}))
-        .repartitionById(n_tasks(spark), F.col("shard") * n_copies + F.col("copy"))
+        asked.repartition(n_buckets, "shard")
+        .unionByName(shards)
+        .withColumn("is_asked", F.max("kind").over(Window.partitionBy("shard")) != _MODEL)
+        .where("is_asked")
         .sortWithinPartitions("shard", "kind")
     )
+    answer = partial(_answer, len(models.names), models.common_from, n_doc_shards)
     answers = map_batches(together, answer, blocks.SCHEMA)
     return blocks.sums_as_rows(answers, ["doc_id", "n_tokens", *models.names])
 
@@ -229,7 +249,6 @@ class _Summary:
     """What every task knows of the models. The last column of `common_weights` is zero."""
 
     word_weights: np.ndarray
-    common_from: int
     common: pd.Index
     common_weights: np.ndarray
     filters: np.ndarray
@@ -238,14 +257,13 @@ class _Summary:
     def of(models: Models) -> _Summary:
         n_bits = min(_FILTER_BITS_PER_GRAM * models.n_grams, _MAX_FILTER_BITS)
         filters = np.zeros((models.n_shards, n_bits // (8 * models.n_shards) + 1), np.uint8)
-        min_count = max(models.total_count // COMMON_GRAMS + 1, _MIN_COMMON_COUNT)
-        summarize = partial(_summarize, min_count=min_count, n_bits=8 * filters.shape[1])
+        summarize = partial(_summarize, min_count=models.common_from, n_bits=8 * filters.shape[1])
         parts = map_batches(models.shards, summarize, "shard long, common binary, filter binary")
         tables = [np.zeros((2 + len(models.names), 0), np.int64)]
         for shard, common, bits in parts.collect():
             tables.append(blocks.unpack(common))
             filters[shard] |= np.frombuffer(bits, np.uint8)
-        return _Summary(models.word_weights, min_count, *_indexed(np.hstack(tables)), filters)
+        return _Summary(models.word_weights, *_indexed(np.hstack(tables)), filters)
 
     def may_hold(self, grams: np.ndarray) -> np.ndarray:
         n_shards, n_bytes = self.filters.shape
@@ -269,6 +287,23 @@ def _homes(grams: np.ndarray) -> np.ndarray:
     return np.where(grams < 0, grams, grams & _LAST_PAIR)
 
 
+def _pack(table: np.ndarray) -> bytes:
+    """Each n-gram is written as the ids of its words, which are small and repeat."""
+    grams = table[0]
+    ids = [grams & _LAST_WORD, grams >> WORD_BITS & _LAST_WORD, grams >> 2 * WORD_BITS]
+    return blocks.pack([*ids, *table[1:]])
+
+
+def _unpack(block: bytes) -> np.ndarray:
+    table = blocks.unpack(block)
+    table[2] = _side_by_side(table)
+    return table[2:]
+
+
+def _side_by_side(ids: np.ndarray) -> np.ndarray:
+    return ids[2] << 2 * WORD_BITS | ids[1] << WORD_BITS | ids[0]
+
+
 def _filter_bit(hashes: np.ndarray, n_bits: int) -> np.ndarray:
     return blocks.shard_of(hashes << 32, n_bits)
 
@@ -286,7 +321,7 @@ def _count_words(batch: pa.RecordBatch) -> Batches:
 
 def _summarize(batches: Batches, min_count: int, n_bits: int) -> Batches:
     for row in blocks.each_row(batches):
-        table = blocks.unpack(row["block"])
+        table = _unpack(row["block"])
         is_common = table[1] >= min_count
         bits = np.zeros(n_bits, bool)
         bits[_filter_bit(scramble(table[0, ~is_common]), n_bits)] = True
@@ -319,8 +354,8 @@ def _ask(
     def marked(dealt: pa.RecordBatch, kind: int) -> pa.RecordBatch:
         return dealt.append_column("kind", pa.array([kind] * len(dealt), pa.int32()))
 
-    for table in blocks.gathered(questions()):
-        yield marked(deal(table, len(known.filters)), _QUESTIONS)
+    for dealt in map(partial(deal, n_shards=len(known.filters)), blocks.gathered(questions())):
+        yield marked(dealt, _QUESTIONS)
         while sums:
             yield marked(sums.pop(), _SUMS)
 
@@ -351,24 +386,37 @@ def _ask_for(table: np.ndarray, n_shards: int) -> pa.RecordBatch:
     return deal(np.stack([keys_of(table[1:]), table[0]]), n_shards)
 
 
-def _answer(batches: Batches, summary: Broadcast[_Summary], n_doc_shards: int) -> Batches:
+def _answer(n_models: int, common_from: int, n_doc_shards: int, batches: Batches) -> Batches:
     """Turn the questions that follow each shard into sums by document."""
 
-    def sums() -> Iterator[np.ndarray]:
-        # A shard without n-grams has no block. Those of another shard match none of its questions.
-        grams, weights = _indexed(np.zeros((2 + len(summary.value.word_weights), 0), np.int64))
-        for (_, kind), rows in groupby(blocks.each_row(batches), itemgetter("shard", "kind")):
-            tables = (blocks.unpack(row["block"]) for row in rows)
+    def of_shard(rows: Iterator[dict]) -> Iterator[np.ndarray]:
+        # A shard without n-grams has no block.
+        shard = np.zeros((2 + n_models, 0), np.int64)
+        for kind, own in groupby(rows, itemgetter("kind")):
+            packed = map(itemgetter("block"), own)
             if kind == _MODEL:
-                grams, weights = _indexed(np.hstack(list(tables)))
+                shard = np.hstack(list(map(_unpack, packed)))
             elif kind == _QUESTIONS:
-                for asked, doc_ids in blocks.gathered(tables):
-                    found = weights.take(grams.get_indexer(asked), axis=1)
-                    longer, pairs = np.flatnonzero(asked > _LAST_PAIR), asked & _LAST_PAIR
-                    longer = longer[summary.value.common.get_indexer(pairs[longer]) < 0]
-                    found[:, longer] += weights[:, grams.get_indexer(pairs[longer])]
-                    yield blocks.summed(np.vstack([doc_ids, 0 * doc_ids, found]))
+                yield from _answers(shard, map(_unpack, packed), common_from)
             else:
-                yield from tables
-
-    return (blocks.deal(blocks.summed(table), n_doc_shards) for table in blocks.gathered(sums()))
+                yield from map(blocks.unpack, packed)
+
+    by_shard = groupby(blocks.each_row(batches), itemgetter("shard"))
+    sums = blocks.gathered(table for _, rows in by_shard for table in of_shard(rows))
+    return (blocks.deal(blocks.summed(table), n_doc_shards) for table in sums)
+
+
+def _answers(
+    shard: np.ndarray, questions: Iterator[np.ndarray], common_from: int
+) -> Iterator[np.ndarray]:
+    """Entries of a document, no length, and the weights of some n-grams for which it asked."""
+    grams, weights = _indexed(shard)
+    # A trigram's answer covers its bigram, unless the asking task had that among the common ones.
+    pair_weights = weights * np.append(shard[1] < common_from, False)
+    for asked, doc_ids in blocks.gathered(questions, blocks.ENTRIES_IN_CACHE):
+        found = weights.take(grams.get_indexer(asked), axis=1)
+        pairs = np.where(asked > _LAST_PAIR, asked & _LAST_PAIR, 0)
+        found += pair_weights.take(grams.get_indexer(pairs), axis=1)
+        starts = blocks.run_starts(doc_ids)
+        sums = np.vstack([doc_ids[starts], 0 * starts, np.add.reduceat(found, starts, axis=1)])
+        yield sums.compress(sums[2:].any(axis=0), axis=1)

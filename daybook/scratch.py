@@ -7,6 +7,7 @@ gets a new folder of its own, which is removed when the application ends.
 from __future__ import annotations
 
 import tempfile
+import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass
 from typing import Any
@@ -71,6 +72,21 @@ def settle(rows: DataFrame, **metrics: Column) -> Stored:
         conf.set(_FREE_SHUFFLES, before)
 
 
+def store_in_buckets(rows: DataFrame, key: str, n_buckets: int) -> DataFrame:
+    """Write `rows` once, so that they meet a `repartition(n_buckets, key)` without a shuffle.
+
+    Only a table of the catalog can have buckets. It is listed there until its files are found.
+    """
+    spark = rows.sparkSession
+    name, path = f"daybook_{uuid.uuid4().hex}", f"{scratch_folder(spark).path}/rows"
+    writer = rows.write.bucketBy(n_buckets, key).option("__globPaths__", False)
+    try:
+        writer.saveAsTable(name, "parquet", path=path)
+        return spark.table(name)
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()

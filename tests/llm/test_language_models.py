@@ -4,6 +4,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
+from daybook import scratch
 from daybook.llm import blocks, kneser_ney, ngrams
 from daybook.llm.cross_entropy import cross_entropy_difference
 from daybook.llm.ngrams import Vocabulary, cross_entropies
@@ -100,6 +101,43 @@ def test_words_beyond_the_broadcast_bound_keep_their_own_counts(spark, trigram_m
     assert rows_of(cross_entropies(docs, joined, n_splits=2)) == whole
 
 
+def test_scoring_in_parts_cuts_each_text_into_words_once(spark, trigram_model, monkeypatch):
+    n_texts, ask = spark.sparkContext.accumulator(0), ngrams._ask
+
+    def counting(batches, **arguments):
+        batches = list(batches)
+        n_texts.add(sum(map(len, batches)))
+        return ask(batches, **arguments)
+
+    monkeypatch.setattr(ngrams, "_ask", counting)
+    kneser_ney.classify(documents(spark, ROWS), trigram_model).collect()
+    assert n_texts.value == len(ROWS)
+
+
+def test_scoring_does_not_shuffle_the_model(spark):
+    words = np.random.default_rng(1).integers(5000, size=(20, 10_000))
+    texts = [" ".join(f"w{word}" for word in own) for own in words]
+    model = kneser_ney.train(documents(spark, numbered(texts)))
+    with measured(spark) as work:
+        assert kneser_ney.classify(documents(spark, numbered([texts[0][:200]])), model).count() == 1
+    assert work.bytes_shuffled < model.shards.selectExpr("sum(length(block))").first()[0] / 10
+
+
+def test_copies_of_a_small_model_give_the_same_losses(spark, trigram_model, monkeypatch):
+    docs = documents(spark, ROWS)
+    whole = rows_of(cross_entropies(docs, trigram_model))
+    monkeypatch.setattr(ngrams, "_TEXT_BYTES_PER_COPY", 4000)
+    assert rows_of(cross_entropies(docs, trigram_model)) == whole
+
+
+def test_a_model_leaves_no_table_in_the_catalog(spark, trigram_model, tmp_path, monkeypatch):
+    monkeypatch.setattr(scratch, "_shared_root", lambda _: str(tmp_path / "check points [1]"))
+    docs, before = documents(spark, ROWS), spark.catalog.listTables()
+    model = kneser_ney.train(documents(spark, numbered(TRUSTED)))
+    assert spark.catalog.listTables() == before
+    assert rows_of(cross_entropies(docs, model)) == rows_of(cross_entropies(docs, trigram_model))
+
+
 def test_the_sample_of_trusted_texts_is_bounded(spark):
     model = kneser_ney.train(documents(spark, numbered("abcdefgh")), order=1, max_examples=3)
     assert len(model.vocabulary.value.hashes) == 3
@@ -161,3 +199,16 @@ def test_blocks_hold_any_integers():
     table = np.array([[0, -1, 2**63 - 1, -(2**63)], [1, 2, 3, 4]])
     assert (blocks.unpack(blocks.pack(table)) == table).all()
     assert blocks.unpack(blocks.pack(table[:, :0])).shape == (2, 0)
+
+
+@pytest.mark.parametrize("n_entries", [1, 2, 3, 8, 9, 10, 17, 25])
+def test_blocks_hold_runs_of_any_integers(n_entries):
+    runs = np.repeat([[0] * 5, [-(2**63), 2**63 - 1, 0, -1, 256], [7, 7, 300, 7, 0]], 5, axis=1)
+    assert blocks.unpack(blocks.pack(runs[:, :n_entries])).tolist() == runs[:, :n_entries].tolist()
+
+
+def test_a_run_takes_little_more_room_than_its_value():
+    pick = np.random.default_rng(1)
+    ids = pick.integers(2**21, size=(1, 10_000))
+    runs = ids.repeat(pick.integers(1, 6, size=ids.size), axis=1)
+    assert len(blocks.pack(runs)) < 1.25 * len(blocks.pack(ids))

@@ -93,6 +93,7 @@ def measured(spark):
 
     `most_rows_fetched` is the largest number of shuffled rows that one task got, and
     `bytes_returned` the size of all tasks' results, what they give to broadcasts included.
+    `bytes_shuffled` is the room that the shuffled rows take on disk.
     """
     work, context, group = SimpleNamespace(), spark.sparkContext, uuid.uuid4().hex
     context.setLocalProperty("spark.jobGroup.id", group)
@@ -106,6 +107,7 @@ def measured(spark):
     work.jobs = len(jobs)
     work.bytes_read = sum(attempt.inputBytes() for attempt in attempts)
     work.rows_shuffled = sum(attempt.shuffleWriteRecords() for attempt in attempts)
+    work.bytes_shuffled = sum(attempt.shuffleWriteBytes() for attempt in attempts)
     work.bytes_returned = sum(attempt.resultSize() for attempt in attempts)
     greatest = context._gateway.new_array(context._jvm.double, 1)
     greatest[0] = 1.0
